@@ -43,3 +43,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that multiplies the rows.
+
+    Spark merges partitions by their size before such a step, which would leave few, huge tasks.
+    """
+    spark = rows.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    return rows.repartition(max(int(configured), spark.sparkContext.defaultParallelism), *keys)
