@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from farelake.events import EVENT_COLUMNS, EVENT_KEY, RAW_FIELDS, SOURCE_PATH, select_travels
 from farelake.functions.parsing import is_blank
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import look_up
+from farelake.session import checkpointed
 from farelake.silver.conform import conform, is_good_row, typed_columns
 
 
@@ -70,14 +71,13 @@ def reconcile_with_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     # Silver is far larger than a delivery. Cutting it down by a hash of the key first leaves only
     # a few rows for the exact comparisons, which a collision cannot mislead.
     key_hash = F.xxhash64(*EVENT_KEY).alias("key_hash")
-    related = silver.select(*EVENT_COLUMNS, key_hash).join(
-        delivered.select(key_hash).distinct(), "key_hash", "left_semi"
-    )
+    delivered_keys = delivered.select(key_hash).distinct()
+    related = checkpointed(look_up(silver.select(*EVENT_COLUMNS, key_hash), delivered_keys, ["key_hash"], "left_semi"))
     stored_rows = related.select(*EVENT_COLUMNS).distinct().withColumn("same_row", F.lit(True))
     stored_keys = related.select(*EVENT_KEY).distinct().withColumn("same_key", F.lit(True))
 
     lines = delivered.groupBy(*delivered.columns).count()
-    compared = join_null_safe(lines, stored_rows, list(EVENT_COLUMNS), "left").join(stored_keys, EVENT_KEY, "left")
+    compared = look_up(lines, stored_rows, list(EVENT_COLUMNS), "left").join(stored_keys, EVENT_KEY, "left")
     verdict = (
         F.when(~F.col("good"), "bad_rows")
         .when(F.col("same_row"), "stored_rows")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.events import select_travels
 from farelake.functions.aggregates import most_frequent
+from farelake.operators.spells import value_periods
 
 
 def summarise_vehicle_days(events: DataFrame) -> DataFrame:
@@ -53,13 +54,6 @@ def route_history(events: DataFrame) -> DataFrame:
         .groupBy("id_transporte", "fecha_evento")
         .agg(most_frequent("idrutaestacion", "count").alias("id_ruta"))
     )
-    vehicle = Window.partitionBy("id_transporte")
-    by_date = vehicle.orderBy("fecha_evento")
-    periods = (
-        main_routes.withColumn("changed", ~F.col("id_ruta").eqNullSafe(F.lag("id_ruta").over(by_date)))
-        .withColumn("period", F.count_if("changed").over(by_date))
-        .groupBy("id_transporte", "period", "id_ruta")
-        .agg(F.min("fecha_evento").alias("valid_from"), F.count("*").cast("int").alias("service_days"))
-    )
-    valid_to = F.lead("valid_from").over(vehicle.orderBy("valid_from")).alias("valid_to")
-    return periods.select("id_transporte", "valid_from", valid_to, "id_ruta", "service_days")
+    service_days = F.count("*").cast("int").alias("service_days")
+    periods = value_periods(main_routes, ["id_transporte"], "fecha_evento", "id_ruta", service_days)
+    return periods.select("id_transporte", "valid_from", "valid_to", "id_ruta", "service_days")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import look_up
 from farelake.session import checkpointed
 
 
@@ -29,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = checkpointed(_small_star(_large_star(links)))
 
     sizes = links.groupBy("parent").agg((F.count("*") + 1).alias("size"))
-    members = links.join(sizes, "parent").unionByName(sizes.withColumn("node", F.col("parent")))
+    members = look_up(links, sizes, ["parent"]).unionByName(sizes.withColumn("node", F.col("parent")))
     return members.select("node", F.col("parent").alias("component"), "size")
 
 
@@ -39,13 +40,13 @@ def _least_parents(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Let every link skip its parent and point at that parent's least parent."""
-    joined = links.join(_least_parents(links, "parent"), "parent", "left")
+    joined = look_up(links, _least_parents(links, "parent"), ["parent"], "left")
     return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node only its least parent, and hand its other parents to that one."""
-    joined = links.join(_least_parents(links, "node"), "node")
+    joined = look_up(links, _least_parents(links, "node"), ["node"])
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 

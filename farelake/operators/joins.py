@@ -1,4 +1,4 @@
-"""Joins in which null equals null."""
+"""Joins in which null equals null, and that a hot key cannot hold up."""
 
 from __future__ import annotations
 
@@ -8,8 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Like ``left.join(right, on, how)`` for inner and left joins, but nulls match each other."""
+def look_up(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``rows.join(per_key, on, how)``, for inner and left joins with one row per key on the right.
+
+    Nulls match each other. Comparing that way also has Spark shuffle an aggregate on the right
+    afresh instead of reusing its partitions, and only then can it split a hot key of ``rows`` over
+    several tasks.
+    """
     renamed = {name: f"_right_{name}" for name in on}
     condition = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    return rows.join(per_key.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not in ``seen``: ``rows.subtract(seen)`` with one shuffle, not two."""
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")

@@ -7,13 +7,14 @@ is tapped for cash riders holds a large part of all events.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.functions.times import time_slot
+from farelake.operators.joins import look_up
+from farelake.operators.skew import hot_keys
 
 # The length of a slot in multiples of the look-back, so one row in this many is copied.
 _SLOT_REACHES = 10
@@ -35,48 +36,21 @@ def consecutive_pairs(
 ) -> DataFrame:
     """Pair each distinct ``order`` tuple of a key with the one before it, in a struct ``previous``.
 
-    ``stretch`` cuts a key's rows into pieces and must never decrease along ``order``. Rows first
-    look back within their stretch. Then only the two ends of each stretch meet per key, to link
-    the stretches up. The result has the ``keys`` and ``order`` columns of the pairs that satisfy
-    ``where``. A key's first row is in no pair, unless ``cyclic`` makes it follow the key's last.
-    """
-    current, previous = F.struct(*order), F.col("previous")
-    wanted = previous.isNotNull() if where is None else previous.isNotNull() & where
+    The result has the ``keys`` and ``order`` columns of the pairs that satisfy ``where``. A key's
+    first row is in no pair, unless ``cyclic`` makes it follow the key's last.
 
-    within = Window.partitionBy(*keys, "_stretch").orderBy(*order)
-    is_end = previous.isNull() | F.col("_is_last")
-    linked = (
-        rows.select(*keys, *order)
-        .distinct()
-        .withColumn("_stretch", stretch)
-        .withColumns(
-            {"previous": F.lag(current).over(within), "_is_last": F.lead(F.lit(1)).over(within).isNull()}
-        )
-        .where(is_end | wanted)
-    )
-
-    # Inner rows already have their partner and stay grouped by stretch; only the ends come together.
-    across = Window.partitionBy(*keys, F.when(~is_end, F.col("_stretch"))).orderBy(*order)
-    candidates = [previous, F.lag(current).over(across)]
-    if cyclic:
-        whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        candidates.append(F.last(current).over(whole))
-    return linked.select(*keys, *order, F.coalesce(*candidates).alias("previous")).where(wanted)
-
-
-def previous_within(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta, found: str) -> DataFrame:
-    """The rows whose key has an earlier row at most ``reach`` before, with that row's time as ``found``.
-
-    A key's rows must have distinct times.
+    Calling this scans the first key column for hot values. Ordinary keys take a single shuffle and
+    sort. Hot ones are cut into pieces by ``stretch``, which must never decrease along ``order``.
     """
-    moment, slots = F.col(time), _Slots(time, reach)
-    before = F.lag(moment).over(Window.partitionBy(*keys, "_slot").orderBy(time))
-    return (
-        rows.withColumn("_slot", slots.in_reach())
-        .withColumn(found, before)
-        .where((moment - F.col(found) <= reach) & (F.col("_slot") == slots.own()))
-        .drop("_slot")
-    )
+    rows = rows.select(*keys, *order)
+    wanted = F.col("previous").isNotNull() if where is None else F.col("previous").isNotNull() & where
+    hot = hot_keys(rows, keys[0])
+    if not hot:
+        return _pair_whole_keys(rows, keys, order, cyclic).where(wanted)
+
+    is_hot = F.col(keys[0]).isin(hot) | F.col(keys[0]).isNull()
+    ordinary = _pair_whole_keys(rows.where(~is_hot), keys, order, cyclic)
+    return ordinary.union(_pair_stretches(rows.where(is_hot), keys, order, cyclic, stretch, wanted)).where(wanted)
 
 
 def latest_within(
@@ -85,15 +59,17 @@ def latest_within(
     """As-of join: each distinct probe with, as ``found``, the time of its key's latest event.
 
     That event lies at most ``reach`` before the probe and not after it; without one ``found`` is
-    null. The work is one sort, however many events a probe could match.
+    null. Time is cut into slots, and events near a slot's end are copied to the next, so that each
+    slot can be searched on its own. The work is one sort, however many events a probe could match.
     """
-    moment, slots = F.col(time), _Slots(time, reach)
-    timeline = (
-        events.select(*keys, time, slots.in_reach().alias("_slot"), F.lit(False).alias("_is_probe"))
-        .union(probes.select(*keys, time, slots.own(), F.lit(True)))
-        .distinct()
-    )
-    so_far = Window.partitionBy(*keys, "_slot").orderBy(time, "_is_probe")
+    moment, length = F.col(time), _SLOT_REACHES * reach
+    slots_in_reach = F.explode(F.sequence(time_slot(moment, length), time_slot(moment + reach, length)))
+    probes = probes.select(*keys, time, time_slot(moment, length).alias("_slot"), F.lit(True).alias("_is_probe"))
+    events = events.select(*keys, time, slots_in_reach.alias("_slot"), F.lit(False).alias("_is_probe"))
+
+    slot = [*keys, "_slot"]
+    timeline = look_up(events, probes.select(*slot).distinct(), slot, "left_semi").union(probes).distinct()
+    so_far = Window.partitionBy(*slot).orderBy(time, "_is_probe")
     return (
         timeline.withColumn(found, F.max(F.when(~F.col("_is_probe"), moment)).over(so_far))
         .where("_is_probe")
@@ -101,16 +77,36 @@ def latest_within(
     )
 
 
-@dataclass(frozen=True)
-class _Slots:
-    """Time slots that can be searched on their own, once rows near a slot's end are copied to the next."""
+def _pair_whole_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cyclic: bool) -> DataFrame:
+    current, in_order = F.struct(*order), Window.partitionBy(*keys).orderBy(*order)
+    return (
+        rows.withColumns({"_before": F.lag(current).over(in_order), "_wrapped": _wrapped(current, in_order, cyclic)})
+        .where(~current.eqNullSafe(F.col("_before")))
+        .select(*keys, *order, F.coalesce("_before", "_wrapped").alias("previous"))
+    )
+
 
-    time: str
-    reach: timedelta
+def _pair_stretches(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cyclic: bool, stretch: Column, wanted: Column
+) -> DataFrame:
+    """Rows look back within their stretch; then only the two ends of each stretch meet per key."""
+    current, previous = F.struct(*order), F.col("previous")
+    within = Window.partitionBy(*keys, "_stretch").orderBy(*order)
+    is_end = previous.isNull() | F.col("_is_last")
+    linked = (
+        rows.distinct()
+        .withColumn("_stretch", stretch)
+        .withColumns({"previous": F.lag(current).over(within), "_is_last": F.lead(F.lit(1)).over(within).isNull()})
+        .where(is_end | wanted)
+    )
+
+    # Inner rows already have their partner and stay grouped by stretch.
+    across = Window.partitionBy(*keys, F.when(~is_end, F.col("_stretch"))).orderBy(*order)
+    partner = F.coalesce(previous, F.lag(current).over(across), _wrapped(current, across, cyclic))
+    return linked.select(*keys, *order, partner.alias("previous"))
 
-    def own(self) -> Column:
-        return time_slot(F.col(self.time), _SLOT_REACHES * self.reach)
 
-    def in_reach(self) -> Column:
-        last = time_slot(F.col(self.time) + self.reach, _SLOT_REACHES * self.reach)
-        return F.explode(F.sequence(self.own(), last))
+def _wrapped(current: Column, in_order: WindowSpec, cyclic: bool) -> Column:
+    """The partner of a window's first row: its last one if the order is cyclic, else none."""
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.last(current).over(whole) if cyclic else F.lit(None)

@@ -1,4 +1,4 @@
-"""Chaining boardings into spells that end after a given silence: journeys of cards, shifts of vehicles."""
+"""Cutting a key's history into spells: by silences, as journeys and shifts, or by changes of a value."""
 
 from __future__ import annotations
 
@@ -30,17 +30,18 @@ def spell_pieces(travels: DataFrame, keys: Sequence[str | Column], gap: timedelt
     )
 
 
-def merge_pieces(pieces: DataFrame, keys: Sequence[str], gap: timedelta, *measures: Column) -> DataFrame:
-    """Merge a key's pieces that overlap or are at most ``gap`` apart; ``spell_no`` counts from 1.
-
-    The result is made of pieces again, so late pieces can be merged into it at any time.
-    """
+def number_spells(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Add ``spell_no``, counted from 1, which a key's pieces share if they are at most ``gap`` apart."""
     in_order = Window.partitionBy(*keys).orderBy("first_boarding")
     reached = F.max("last_boarding").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_boarding") - reached > gap, F.lit(True))
+    return pieces.withColumn("_opens", opens).withColumn("spell_no", F.count_if("_opens").over(in_order)).drop("_opens")
+
+
+def merge_pieces(pieces: DataFrame, keys: Sequence[str], gap: timedelta, *measures: Column) -> DataFrame:
+    """One row per spell. The result is made of pieces again, so late ones can be merged in at any time."""
     return (
-        pieces.withColumn("_opens", opens)
-        .withColumn("spell_no", F.count_if("_opens").over(in_order))
+        number_spells(pieces, keys, gap)
         .groupBy(*keys, "spell_no")
         .agg(
             F.min("first_boarding").alias("first_boarding"),
@@ -50,3 +51,20 @@ def merge_pieces(pieces: DataFrame, keys: Sequence[str], gap: timedelta, *measur
             *measures,
         )
     )
+
+
+def value_periods(days: DataFrame, keys: Sequence[str], day: str, value: str, *measures: Column) -> DataFrame:
+    """From one row per key and ``day``, the periods in which ``value`` stays the same.
+
+    A period runs from ``valid_from`` until just before ``valid_to``, which is null for the last.
+    Days without a row do not end one.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(day)
+    return (
+        days.withColumn("_changed", ~F.col(value).eqNullSafe(F.lag(value).over(in_order)))
+        .withColumn("_period", F.count_if("_changed").over(in_order))
+        .groupBy(*keys, "_period", value)
+        .agg(F.min(day).alias("valid_from"), *measures)
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from")))
+        .drop("_period")
+    )

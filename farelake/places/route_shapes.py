@@ -50,9 +50,8 @@ def find_stops(boardings: DataFrame) -> DataFrame:
 
     ``stop`` is the packed cell, and ``boardings`` counts those fixes.
     """
-    cells = boardings.groupBy("id_ruta", "cell").agg(
-        F.count("*").alias("boardings"), F.sum("latitude").alias("latitude"), F.sum("longitude").alias("longitude")
-    )
+    sums = (F.sum(axis).alias(axis) for axis in ("latitude", "longitude"))
+    cells = checkpointed(boardings.groupBy("id_ruta", "cell").agg(F.count("*").alias("boardings"), *sums))
     peaks = (
         cells.withColumn("stop", _cells_around("cell"))
         .groupBy("id_ruta", "stop")
@@ -83,7 +82,7 @@ def count_hops(boardings: DataFrame, stops: DataFrame) -> DataFrame:
     time, before = F.col("time"), F.col("previous.time")
     moves = consecutive_pairs(
         at_stops(boardings, stops, "stop"),
-        ["id_ruta", "id_transporte"],
+        ["id_transporte", "id_ruta"],
         ["time", "stop"],
         by_minute("time"),
         where=(F.col("stop") != F.col("previous.stop")) & (time - before <= MAX_HOP_TIME),

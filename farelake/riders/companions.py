@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.events import select_travels
 from farelake.operators.components import connected_components
+from farelake.operators.joins import look_up
 from farelake.operators.neighbours import by_minute, consecutive_pairs
 
 
@@ -30,8 +31,7 @@ def link_companions(events: DataFrame, within: timedelta = timedelta(seconds=10)
     )
     dates = taps.groupBy("card").agg(F.count_distinct(day).alias("dates"))
     return (
-        links.withColumn("card", F.explode(F.array("one", "other")))
-        .join(dates, "card")
+        look_up(links.withColumn("card", F.explode(F.array("one", "other"))), dates, ["card"])
         .groupBy("one", "other")
         .agg(F.bool_and(2 * F.col("shared_dates") >= F.col("dates")).alias("habitual"))
         .where("habitual")

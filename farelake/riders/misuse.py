@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from farelake.events import select_travels
 from farelake.functions.geo import distance_km, has_position
 from farelake.functions.times import seconds_between
-from farelake.operators.neighbours import by_minute, consecutive_pairs, previous_within
+from farelake.operators.neighbours import by_minute, consecutive_pairs
 
 
 def find_double_charges(events: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Fares charged to a card at most ``within`` after its previous fare on the same vehicle."""
     keys = ["serialtarjeta", "idsam"]
-    charges = (
-        select_travels(events, *keys, "fechahoraevento")
-        .where("montoevento > 0")
-        .groupBy(*keys, F.col("fechahoraevento").alias("charged_at"))
-        .agg(F.max("montoevento").alias("amount"))
+    fares = select_travels(events, *keys, "fechahoraevento").where("montoevento > 0")
+    time, before = F.col("charged_at"), F.col("previous.charged_at")
+    # Rows of one time are one charge. Its greatest amount sorts first, and so meets the charge before.
+    repeated = consecutive_pairs(
+        fares.selectExpr(*keys, "fechahoraevento AS charged_at", "-montoevento AS debit"),
+        keys,
+        ["charged_at", "debit"],
+        by_minute("charged_at"),
+        where=(time > before) & (time - before <= within),
     )
-    repeated = previous_within(charges, keys, "charged_at", within, "previous_at")
-    return repeated.select(*keys, "charged_at", "previous_at", "amount")
+    return repeated.select(*keys, time, before.alias("previous_at"), (-F.col("debit")).alias("amount"))
 
 
 def find_impossible_travel(events: DataFrame, min_km: float = 5.0, max_kmh: float = 100.0) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -11,12 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark's defaults suit a cluster. On one machine they start hundreds of idle tasks per shuffle, run
+# a job just to list a table's dates, and leave all of a small write's files to a single task.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to the cluster; the jobs need no particular setting."""
     builder = SparkSession.builder.appName("farelake").config("spark.ui.enabled", "false")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
@@ -26,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _is_local(context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
     return context.getCheckpointDir()
@@ -38,11 +45,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where the result outlives any executor.
+
+    It is kept as Parquet, so Spark knows its true size when it plans the joins that follow, and
+    reads only the columns that they need.
+    """
+    folder = scratch_folder(rows.sparkSession, "checkpoint")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -53,3 +63,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     return rows.repartition(max(int(configured), spark.sparkContext.defaultParallelism), *keys)
+
+
+def _is_local(master: str) -> bool:
+    return master.startswith("local")

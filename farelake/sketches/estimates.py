@@ -1,8 +1,7 @@
-"""Distinct counts, quantiles and frequent values from Spark's built-in sketches."""
+"""Distinct counts and quantiles from Spark's built-in sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +16,6 @@ from farelake.sources.table import EVERYTHING
 # 2**13 registers: about 4 KB a sketch, and a standard error of about 1.1%.
 SKETCH_BITS = 13
 
-# How many tasks share the first step of merging frequent-value sketches.
-_MERGE_GROUPS = 256
-
 
 def store_route_sketches(lake: Lake, events: DataFrame, period: DateRange | None = None) -> None:
     """Store each route's travels and a sketch of its cards per day, for ``period`` or for all dates."""
@@ -77,28 +73,6 @@ def daily_spend_quantiles(events: DataFrame, rank_error: float = 1e-4) -> DataFr
     return found.select("fecha_evento", "cards", *(F.get("spends", i).alias(name) for i, name in enumerate(quantiles)))
 
 
-def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values of text ``columns`` that hold at least ``share`` of all rows, found in one scan.
-
-    The sketches track enough values to count to within a tenth of ``share``, so no such value is
-    missed, and none that holds less than half of it is reported.
-    """
-    tracked, listed = ceil(40 / share), ceil(2 / share)
-    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("_rows"), *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) {name}") for name in columns)
-    )
-    merged = partial.agg(
-        F.sum("_rows").alias("_rows"), *(F.expr(f"approx_top_k_combine({name}, {tracked}) {name}") for name in columns)
-    )
-    tops = ", ".join(f"'{name}', approx_top_k_estimate({name}, {listed})" for name in columns)
-    return (
-        merged.selectExpr("_rows", f"explode(map({tops})) AS (column_name, top)")
-        .selectExpr("_rows", "column_name", "inline(top) AS (key_value, approx_rows)")
-        .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= 0.75 * share * F.col("_rows")))
-        .drop("_rows")
-    )
-
-
 def _sketch_cards() -> Column:
     # Hashed first, because the sketch would ignore an empty serial.
     return F.hll_sketch_agg(F.xxhash64("serialtarjeta"), SKETCH_BITS).alias("cards_sketch")

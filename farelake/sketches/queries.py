@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.operators.skew import heavy_keys
 from farelake.sketches import estimates
 from farelake.sources.dataset import QUARTER, read_events
 from farelake.sources.lake import Lake
@@ -29,4 +30,4 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards, readers and routes that hold 1% or more of all events."""
-    return estimates.heavy_keys(read_events(spark, data_dir), ["serialtarjeta", "idsam", "idrutaestacion"])
+    return heavy_keys(read_events(spark, data_dir), ["serialtarjeta", "idsam", "idrutaestacion"])

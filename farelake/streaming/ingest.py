@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.dates import distinct_dates
 from farelake.events import EVENT_COLUMNS, SOURCE_PATH
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import unseen_rows
 from farelake.silver.load import LOADED, STREAMED, store_files
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import FILE_LEDGER, LIVE_EVENTS, SILVER_EVENTS
@@ -35,6 +35,6 @@ def start_event_dedupe(lake: Lake, events: DataFrame, every: str | None = None)
 
     def append_unseen(batch: DataFrame, key: str) -> None:
         seen = table.read(distinct_dates(batch, "fecha_evento"))
-        table.write(join_null_safe(batch.distinct(), seen, list(EVENT_COLUMNS), "left_anti"), key=key)
+        table.write(unseen_rows(batch, seen), key=key)
 
     return start_stream(events.select(*EVENT_COLUMNS), table, append_unseen, every)

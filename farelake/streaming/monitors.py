@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.dates import distinct_dates
 from farelake.events import select_travels
 from farelake.network.routes import route_travels
+from farelake.session import checkpointed
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import LIVE_QUALITY, LIVE_ROUTE_QUARTERS
 from farelake.sources.table import EVERYTHING
@@ -33,7 +34,8 @@ def start_route_load(lake: Lake, events: DataFrame, every: str | None = None) ->
         .selectExpr("id_ruta", "window.start AS quarter_start", "travels", "revenue", "date(window.start) AS day")
     )
 
-    def upsert(changed: DataFrame, key: str) -> None:
+    def upsert(batch: DataFrame, key: str) -> None:
+        changed = checkpointed(batch)
         touched = distinct_dates(changed, "day")
         unchanged = table.read(touched).join(changed, ["id_ruta", "quarter_start"], "left_anti")
         table.write(unchanged.unionByName(changed), replace=touched, key=key)
@@ -55,11 +57,8 @@ def start_quality_monitor(lake: Lake, events: DataFrame, every: str | None = Non
     """Publish each entity's daily counts of faulty travels to ``live.travel_faults`` after every batch."""
     table = lake.table(LIVE_QUALITY)
     conditions = {**_FAULTS, "faulty_travels": " OR ".join([*_FAULTS.values(), "fecha_evento IS NULL"])}
-    counts = (
-        select_travels(events)
-        .groupBy("identidad", "fecha_evento")
-        .agg(F.count("*").alias("travels"), *(F.count_if(F.expr(test)).alias(name) for name, test in conditions.items()))
-    )
+    faults = (F.count_if(F.expr(test)).alias(name) for name, test in conditions.items())
+    counts = select_travels(events).groupBy("identidad", "fecha_evento").agg(F.count("*").alias("travels"), *faults)
 
     def publish(current: DataFrame, key: str) -> None:
         table.write(current, replace=EVERYTHING, key=key)

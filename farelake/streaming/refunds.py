@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.dates import ONE_DAY, distinct_dates
 from farelake.events import REFUND, TRAVEL
 from farelake.operators.neighbours import latest_within
+from farelake.session import checkpointed
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import LIVE_FARES, LIVE_REFUNDS
 from farelake.streaming.runner import start_stream
@@ -36,11 +37,11 @@ def start_refund_matching(lake: Lake, events: DataFrame, every: str | None = Non
 
     def rematch(batch: DataFrame, key: str) -> None:
         touched = distinct_dates(batch, F.explode(F.array("day", (F.col("time") + REFUND_TIME).cast("date"))))
-        new_fares, new_refunds = (batch.where(F.col("tipoevento") == kind).drop("tipoevento") for kind in (TRAVEL, REFUND))
-        rows = match_refunds(
-            matches.read(touched).drop("charged_at").withColumnRenamed("refunded_at", "time").unionByName(new_refunds),
-            fares.read(touched | {day - ONE_DAY for day in touched}).unionByName(new_fares),
-        ).withColumn("day", F.col("refunded_at").cast("date"))
+        new_fares = batch.where(F.col("tipoevento") == TRAVEL).drop("tipoevento")
+        new_refunds = batch.where(F.col("tipoevento") == REFUND).select(*_CHARGE, "time")
+        refunds = checkpointed(new_refunds.union(matches.read(touched).select(*_CHARGE, "refunded_at")))
+        in_reach = fares.read(touched | {day - ONE_DAY for day in touched}).unionByName(new_fares)
+        rows = match_refunds(refunds, in_reach).withColumn("day", F.col("refunded_at").cast("date"))
         matches.commits.commit([matches.stage(rows, replace=touched), fares.stage(new_fares)], key)
 
     charges = (

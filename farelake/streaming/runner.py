@@ -42,12 +42,8 @@ def start_stream(
         if table.commits.is_done(key):
             # Spark's state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        batch.persist()
-        try:
+        else:
             apply_batch(batch, key)
-        finally:
-            batch.unpersist()
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.location}/_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.dates import distinct_dates
 from farelake.events import select_travels
 from farelake.gold.travels import keyed_travels
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import unseen_rows
 from farelake.operators.spells import merge_pieces, spell_pieces
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import HOURLY_KEY, LIVE_HOURLY_CARDS, LIVE_HOURLY_TRAVELS, LIVE_VEHICLE_SPELLS
@@ -31,8 +31,7 @@ def start_hourly_travels(lake: Lake, events: DataFrame, every: str | None = None
 
     def add(batch: DataFrame, key: str) -> None:
         touched = distinct_dates(batch, "fecha_viaje")
-        cards = batch.where("card IS NOT NULL").drop("amount").distinct()
-        unseen = seen.stage(join_null_safe(cards, seen.read(touched), cards.columns, "left_anti"))
+        unseen = seen.stage(unseen_rows(batch.where("card IS NOT NULL").drop("amount"), seen.read(touched)))
         new_cards = seen.read_staged(unseen).selectExpr(*HOURLY_KEY, "NULL", "1", "0")
         new_travels = batch.selectExpr(*HOURLY_KEY, "amount", "0", "1")
         totals = (F.sum(name).alias(name) for name in ("total_recaudado", "cantidad_tarjetas", "cantidad_viajes"))
