@@ -13,14 +13,15 @@ from farelake.sources.lake import Lake
 
 
 def run_active_users(
-    lake: Lake, events: DataFrame, options: RunOptions, carried_state: DataFrame | None = None
+    lake: Lake, events: DataFrame, options: RunOptions, carried_state: DataFrame | None = None, *, retire: bool = False
 ) -> date:
     """Load one day of card activity, fold it into the cumulated table, and return the new snapshot's date.
 
     Without a given day, each table takes the day after its own last one. An empty cumulated table
-    starts from ``carried_state``. If the daily load raises, nothing is folded.
+    starts from ``carried_state``. With ``retire``, idle cards are archived instead of carried on.
+    If the daily load raises, nothing is folded.
     """
     if carried_state is not None:
         seed_cumulated(lake, carried_state)
     load_daily(lake, events, options)
-    return load_cumulated(lake, options)
+    return load_cumulated(lake, options, retire=retire)
