@@ -36,5 +36,10 @@ def is_well_formed(text: Column, data_type: str) -> Column:
     """Whether the text is null or a valid spelling of ``data_type``. The result is never null."""
     if data_type == "double":
         return text.isNull() | text.rlike(DECIMAL_OR_BLANK_PATTERN)
-    pattern = {"timestamp_ntz": TIME_PATTERN, "int": INTEGER_PATTERN}[data_type]
-    return text.isNull() | (text.rlike(pattern) & parse(text, data_type).isNotNull())
+    value = parse(text, data_type)
+    if data_type == "int":
+        # Most numbers are spelled as Spark would print them, which is far quicker to see than a match.
+        return text.isNull() | F.when(value.cast("string") == text, True).otherwise(
+            value.isNotNull() & text.rlike(INTEGER_PATTERN)
+        )
+    return text.isNull() | (text.rlike(TIME_PATTERN) & value.isNotNull())

@@ -21,6 +21,7 @@ from farelake.gold.cumulated import (
     seed_cumulated,
 )
 from farelake.gold.daily import backfill_daily, daily_activity, load_daily, merge_daily
+from farelake.gold.state_audit import check_continuity
 from farelake.plans.load_window import RunOptions
 from farelake.silver.conform import conform
 from farelake.silver.queries import ALL_EVENTS_SQL, TYPED_BRONZE_SQL
@@ -241,3 +242,28 @@ SELECT DISTINCT * FROM card_state
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM card_state) AND user_id IS NOT NULL
   AND len(list_filter(activity_array, lambda active: active > 0)) > 0
 """
+
+
+def card_state_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each card of the stored state, whether a snapshot follows from the one before it."""
+    return check_continuity(read_table(spark, data_dir, "card_state"))
+
+
+STATE_CONTINUITY_SQL = f"""
+WITH handed_on AS (
+    SELECT user_id, snapshot_date + 1 AS snapshot_date, {_each_array("{array}[1:29]")} FROM card_state
+), present AS (
+    SELECT user_id, snapshot_date, {_each_array("{array}[2:30]")} FROM card_state
+), pasts AS (
+    SELECT *, 'continued' AS outcome FROM (FROM present INTERSECT FROM handed_on)
+    UNION ALL SELECT *, IF(activity_array = [], 'started', 'unexplained') FROM (FROM present EXCEPT FROM handed_on)
+    UNION ALL SELECT *, 'lost' FROM (FROM handed_on EXCEPT FROM present)
+)
+SELECT user_id, snapshot_date, count(*) FILTER (outcome = 'continued') AS continued,
+       count(*) FILTER (outcome = 'started') AS started, count(*) FILTER (outcome = 'unexplained') AS unexplained,
+       count(*) FILTER (outcome = 'lost') AS lost, list(outcome) IN (['continued'], ['started']) AS is_consistent
+FROM pasts
+WHERE user_id IS NOT NULL
+  AND snapshot_date IN (SELECT snapshot_date FROM present INTERSECT SELECT snapshot_date FROM handed_on)
+GROUP BY ALL
+"""

@@ -19,6 +19,7 @@ from farelake.gold.travels import (
     HOURLY_TRAVELS_TESTS,
     TravelsRun,
     catch_up_travels,
+    drop_superseded_loads,
     hourly_travels,
     load_travels,
     publish_audited,
@@ -32,6 +33,8 @@ from farelake.sources.dataset import QUARTER, YEAR_TO_DATE, read_bronze, read_ev
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import HOURLY_TRAVELS, HOURLY_TRAVELS_AUDIT
 
+_MARCH = DateRange.of("2022-03-01", "2022-03-31")
+
 _HOURLY_ROWS_SQL = """
 SELECT idsam AS id_transporte, idrutaestacion AS id_ruta, tipotransporte AS tipo_transporte, latitude, longitude,
        time_bucket(INTERVAL 1 HOUR, fechahoraevento) AS hora_viaje, fecha_evento AS fecha_viaje,
@@ -82,7 +85,7 @@ HOURLY_HISTORY_SQL = f"FROM ({HOURLY_TRAVELS_SQL}) WHERE fecha_viaje BETWEEN '20
 def travels_custom_range_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks of February backfilled into a table that holds March. The range wins over other modes."""
     lake, events = Lake.scratch(spark), read_events(spark, data_dir)
-    load_travels(lake, events, RunOptions.for_range(DateRange.of("2022-03-01", "2022-03-31")))
+    load_travels(lake, events, RunOptions.for_range(_MARCH))
     backfill = RunOptions(
         custom_range=True,
         start_date=date(2022, 2, 1),
@@ -116,6 +119,26 @@ FROM ({HOURLY_TRAVELS_SQL}) WHERE fecha_viaje BETWEEN '2022-01-01' AND '2022-03-
 """
 
 
+def travels_reload_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter after March was appended again with its late events, and the older load dropped."""
+    lake, events = Lake.scratch(spark), read_events(spark, data_dir)
+    arrivals = conform(read_bronze(spark, data_dir)).drop(SOURCE_PATH)
+    runs = [
+        load_travels(lake, events, RunOptions.for_range(QUARTER)),
+        load_travels(lake, events.unionByName(arrivals), RunOptions.for_range(_MARCH)),
+    ]
+    drop_superseded_loads(lake)
+    return _with_run_no(lake.read(HOURLY_TRAVELS), runs).drop("loaded_timestamp")
+
+
+LATEST_LOADS_SQL = f"""
+SELECT *, 1 AS run_no FROM ({HOURLY_TRAVELS_SQL}) WHERE fecha_viaje BETWEEN '2022-01-01' AND '2022-02-28'
+UNION ALL
+SELECT *, 2 FROM ({_HOURLY_ROWS_SQL.format(events=f"({ALL_EVENTS_SQL})")})
+WHERE fecha_viaje BETWEEN '2022-03-01' AND '2022-03-31'
+"""
+
+
 def travels_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after the raw rows' dates have been rebuilt; ``rebuilt`` marks the rows written anew."""
     lake, events = Lake.scratch(spark), read_events(spark, data_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farelake.dates import DateRange, distinct_dates
 from farelake.events import select_travels
 from farelake.functions.times import start_of_hour, wall_clock
+from farelake.operators.joins import look_up
 from farelake.operators.quality import NotNegative, NotNull, Recency, with_failed_tests
 from farelake.plans.load_window import RunOptions
 from farelake.session import checkpointed
@@ -100,6 +101,17 @@ def refresh_late_dates(lake: Lake, events: DataFrame, arrivals: DataFrame, perio
     return TravelsRun(period, loaded_at, touched)
 
 
+def drop_superseded_loads(lake: Lake) -> set[date | None]:
+    """Keep only the latest load of each date that several runs appended, and return those dates."""
+    table, loaded = lake.table(HOURLY_TRAVELS), F.col("loaded_timestamp")
+    loads = table.read().groupBy("fecha_viaje").agg(F.min(loaded).alias("first"), F.max(loaded).alias("latest"))
+    latest = checkpointed(loads.where("first < latest").selectExpr("fecha_viaje", "latest AS loaded_timestamp"))
+    reloaded = distinct_dates(latest, "fecha_viaje")
+    if reloaded:
+        table.write(look_up(table.read(reloaded), latest, latest.columns, "left_semi"), replace=reloaded)
+    return reloaded
+
+
 def publish_audited(lake: Lake, events: DataFrame) -> None:
     """Rebuild the whole table from ``events``, holding rows that fail a test back in the audit table."""
     published, audit = lake.table(HOURLY_TRAVELS), lake.table(HOURLY_TRAVELS_AUDIT)

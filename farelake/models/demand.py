@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.dates import WEEK_DAYS, DateRange
+from farelake.dates import ONE_DAY, WEEK_DAYS, DateRange
 from farelake.functions.times import at_hour
 from farelake.network.routes import route_travels
 
@@ -16,6 +16,11 @@ HALF_LIFE_DAYS = 28
 PRIOR_TRAVELS = 3.0
 
 
+def forecast_next_week(events: DataFrame, history: DateRange) -> DataFrame:
+    """``forecast_demand`` for the seven days that follow the history."""
+    return forecast_demand(events, history, DateRange.ending(history.end + WEEK_DAYS * ONE_DAY, WEEK_DAYS))
+
+
 def forecast_demand(events: DataFrame, history: DateRange, ahead: DateRange) -> DataFrame:
     """Predicted and actual travels for each route of the ``history`` and every hour of ``ahead``."""
     travels = route_travels(events).selectExpr("id_ruta", "date(fechahoraevento) day", "hour(fechahoraevento) hour")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.dates import WEEK_DAYS, DateRange
 from farelake.models.anomalies import flag_vehicle_days
 from farelake.models.churn import HORIZON, score_churn
-from farelake.models.demand import forecast_demand
+from farelake.models.demand import forecast_next_week
 from farelake.models.route_imputation import impute_routes
 from farelake.models.segments import segment_riders
 from farelake.sources.dataset import QUARTER, read_events
@@ -29,7 +29,7 @@ def rider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's hourly travels in the quarter's last week, forecast from the weeks before."""
     history = DateRange(QUARTER.start, QUARTER.end - timedelta(days=WEEK_DAYS))
-    return forecast_demand(read_events(spark, data_dir), history, DateRange.ending(QUARTER.end, WEEK_DAYS))
+    return forecast_next_week(read_events(spark, data_dir), history)
 
 
 def missing_route_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.network import revenue, routes, vehicles
+from farelake.network import capping, revenue, routes, settlement, vehicles
 from farelake.sources.dataset import QUARTER, read_events
 
 _ROUTE_TRAVELS_SQL = (
@@ -173,3 +173,87 @@ SELECT idsam, fecha_evento, count(*) AS travels, count(*) FILTER (excess <> 0) A
        sum(greatest(excess, 0))::BIGINT AS overcharged, -sum(least(excess, 0))::BIGINT AS undercharged
 FROM compared GROUP BY idsam, fecha_evento HAVING deviating_travels > 0
 """
+
+
+def tariff_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fare each product had on each bus type, from when until when, and how demand answered a change."""
+    return revenue.trace_tariffs(read_events(spark, data_dir))
+
+
+TARIFF_PERIODS_SQL = """
+WITH days AS (
+    SELECT producto, tipotransporte, fecha_evento, first(montoevento ORDER BY travels DESC, montoevento) AS usual_fare,
+           sum(travels) AS travels
+    FROM (
+        SELECT producto, tipotransporte, fecha_evento, montoevento, count(*) AS travels FROM silver_events
+        WHERE tipoevento = 4 AND (producto || tipotransporte || fecha_evento || montoevento) IS NOT NULL GROUP BY ALL
+    )
+    GROUP BY ALL
+), periods AS (
+    SELECT producto, tipotransporte, min(fecha_evento) AS valid_from, usual_fare, count(*)::INT AS service_days,
+           sum(travels)::BIGINT AS travels
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY producto, tipotransporte ORDER BY fecha_evento)
+                - row_number() OVER (PARTITION BY producto, tipotransporte, usual_fare ORDER BY fecha_evento) AS island
+        FROM days
+    )
+    GROUP BY producto, tipotransporte, usual_fare, island
+)
+SELECT producto, tipotransporte, valid_from, lead(valid_from) OVER tariff AS valid_to, usual_fare, service_days,
+       travels, usual_fare / nullif(lag(usual_fare) OVER tariff, 0) AS fare_ratio,
+       travels / service_days / lag(travels / service_days) OVER tariff AS demand_ratio
+FROM periods WINDOW tariff AS (PARTITION BY producto, tipotransporte ORDER BY valid_from)
+"""
+
+
+def fare_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three candidate fare caps would have cost in each week of the quarter."""
+    return capping.price_caps(read_events(spark, data_dir), QUARTER)
+
+
+CAPPED_WEEKS_SQL = """
+WITH days AS (
+    SELECT serialtarjeta, fecha_evento, sum(montoevento) AS spent, count(*) AS travels FROM silver_events
+    WHERE tipoevento = 4 AND serialtarjeta IS NOT NULL AND montoevento IS NOT NULL
+      AND fecha_evento BETWEEN '2022-01-01' AND '2022-03-31'
+    GROUP BY ALL
+), weeks AS (
+    SELECT serialtarjeta, date_trunc('week', fecha_evento)::DATE AS week_start, daily_cap, sum(spent) AS paid,
+           IF(max(travels) > 20, sum(spent), least(sum(least(spent, daily_cap)), 4 * daily_cap)) AS capped
+    FROM (SELECT *, unnest([6000, 8000, 10000]) AS daily_cap FROM days) GROUP BY 1, 2, 3
+)
+SELECT week_start, daily_cap, 4 * daily_cap AS weekly_cap, count(*) AS cards,
+       count(*) FILTER (capped < paid) AS capped_cards, sum(paid)::BIGINT AS revenue,
+       sum(paid - capped)::BIGINT AS forgone
+FROM weeks GROUP BY ALL
+"""
+
+
+def entity_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each operating company is owed, or owes, per month for journeys shared with others."""
+    return settlement.settle_entities(read_events(spark, data_dir))
+
+
+SETTLEMENT_SQL = """
+WITH marked AS (
+    SELECT *, fechahoraevento > lag(fechahoraevento) OVER card + INTERVAL 60 MINUTE AS opens FROM silver_events
+    WHERE tipoevento = 4 AND serialtarjeta IS NOT NULL AND fechahoraevento IS NOT NULL AND identidad IS NOT NULL
+    WINDOW card AS (PARTITION BY serialtarjeta ORDER BY fechahoraevento)
+), numbered AS (
+    SELECT *, coalesce(montoevento, 0) AS fare,
+           (serialtarjeta, count(*) FILTER (opens) OVER (PARTITION BY serialtarjeta ORDER BY fechahoraevento)) AS trip
+    FROM marked
+), legs AS (
+    SELECT trip, identidad, fare, date_trunc('month', min(fechahoraevento) OVER journey)::DATE AS month_start,
+           sum(fare) OVER journey AS pool, count(*) OVER journey AS legs,
+           row_number() OVER (journey ORDER BY identidad) AS leg,
+           legs <= 4 AND min(identidad) OVER journey < max(identidad) OVER journey AS is_shared
+    FROM numbered WINDOW journey AS (PARTITION BY trip)
+)
+SELECT month_start, identidad, count(DISTINCT trip) AS journeys,
+       count(DISTINCT trip) FILTER (is_shared) AS shared_journeys, count(*) AS boardings,
+       sum(fare)::BIGINT AS collected,
+       sum(IF(is_shared, pool * leg // legs - pool * (leg - 1) // legs, fare))::BIGINT AS earned,
+       earned - collected AS balance
+FROM legs GROUP BY month_start, identidad
+"""

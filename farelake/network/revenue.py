@@ -1,12 +1,13 @@
-"""Fare statements, and fares that differ from the tariff."""
+"""Fare statements, the tariff as it was charged, and fares that differ from it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.events import select_travels
 from farelake.functions.aggregates import most_frequent
+from farelake.operators.spells import value_periods
 
 _STATEMENT_DIMENSIONS = ["month_start", "identidad", "tipotransporte", "producto"]
 
@@ -41,10 +42,26 @@ def usual_fares(charges: DataFrame) -> DataFrame:
         charges.groupBy(*TARIFF, "montoevento")
         .agg(F.sum("count").alias("count"))
         .groupBy(*TARIFF)
-        .agg(most_frequent("montoevento", "count").alias("usual_fare"))
+        .agg(most_frequent("montoevento", "count").alias("usual_fare"), F.sum("count").alias("tariff_travels"))
     )
 
 
+def trace_tariffs(events: DataFrame) -> DataFrame:
+    """The periods in which the usual fare of a product and bus type stayed the same, and the demand in them.
+
+    ``fare_ratio`` and ``demand_ratio`` compare the fare and the travels per day with the period before.
+    """
+    charge, tariff = [*TARIFF, "montoevento"], ["producto", "tipotransporte"]
+    days = usual_fares(select_travels(events, *charge).groupBy(*charge).count())
+    measures = (F.count("*").cast("int").alias("service_days"), F.sum("tariff_travels").alias("travels"))
+    periods = value_periods(days, tariff, "fecha_evento", "usual_fare", *measures)
+
+    in_order = Window.partitionBy(*tariff).orderBy("valid_from")
+    levels = {"fare_ratio": F.col("usual_fare"), "demand_ratio": F.col("travels") / F.col("service_days")}
+    ratios = (F.try_divide(level, F.lag(level).over(in_order)).alias(name) for name, level in levels.items())
+    return periods.select(*tariff, "valid_from", "valid_to", "usual_fare", "service_days", "travels", *ratios)
+
+
 def find_fare_deviations(events: DataFrame) -> DataFrame:
     """Vehicles and dates with charges other than the day's most frequent fare for the product and bus type."""
     charge = ["idsam", *TARIFF, "montoevento"]

@@ -14,6 +14,11 @@ from farelake.session import checkpointed
 _FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
+def with_cell(travels: DataFrame, cells_per_degree: int) -> DataFrame:
+    """The travels that have a valid position, each with its packed map ``cell``."""
+    return travels.where(has_position()).withColumn("cell", pack_cell(*map_cell(cells_per_degree)))
+
+
 def heatmap(events: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Travels, distinct cards and revenue per map cell and hour of the day."""
     return (

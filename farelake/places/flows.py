@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.events import select_travels
-from farelake.functions.geo import has_position, map_cell, pack_cell, unpack_cell
+from farelake.functions.geo import unpack_cell
 from farelake.operators.neighbours import by_minute, consecutive_pairs
 from farelake.operators.pagerank import pagerank
+from farelake.places.cells import with_cell
 
 
 def cell_moves(events: DataFrame, cells_per_degree: int, *, return_home: bool = False) -> DataFrame:
@@ -16,7 +17,7 @@ def cell_moves(events: DataFrame, cells_per_degree: int, *, return_home: bool =
 
     With ``return_home``, a day's last boarding leads back to the cell of its first.
     """
-    boardings = _located(select_travels(events, "serialtarjeta", "fechahoraevento"), cells_per_degree)
+    boardings = with_cell(select_travels(events, "serialtarjeta", "fechahoraevento"), cells_per_degree)
     moves = consecutive_pairs(
         boardings.withColumn("day", F.col("fechahoraevento").cast("date")),
         ["serialtarjeta", "day"],
@@ -44,7 +45,7 @@ def balance_moves(events: DataFrame, cells_per_degree: int = 100, iterations: in
     The fitting works on the aggregated matrix, in which an origin or destination has at most one
     row per cell of the map, however many events there are.
     """
-    boardings = _located(select_travels(events), cells_per_degree).groupBy("cell").count()
+    boardings = with_cell(select_travels(events), cells_per_degree).groupBy("cell").count()
     flows = (
         cell_moves(events, cells_per_degree)
         .groupBy("source", "target")
@@ -65,9 +66,5 @@ def rank_places(events: DataFrame, cells_per_degree: int = 1000, iterations: int
     return pagerank(edges, iterations).select(*unpack_cell(F.col("node"), "cell"), "score")
 
 
-def _located(travels: DataFrame, cells_per_degree: int) -> DataFrame:
-    return travels.where(has_position()).withColumn("cell", pack_cell(*map_cell(cells_per_degree)))
-
-
 def _with_cell_columns(matrix: DataFrame, *measures: str) -> DataFrame:
     return matrix.select(*unpack_cell(F.col("source"), "from"), *unpack_cell(F.col("target"), "to"), *measures)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.places import cells, flows, onboard, route_shapes
+from farelake.places import anchors, cells, flows, onboard, route_shapes
 from farelake.sources.dataset import read_events
 
 _LOCATED_SQL = """(
@@ -116,6 +116,33 @@ SELECT cell[1] AS cell_lat, cell[2] AS cell_lon, score FROM ranked WHERE step =
 """
 
 
+def card_anchor_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's usual first and last boarding place on weekdays, and the length of that commute."""
+    return anchors.find_anchors(read_events(spark, data_dir))
+
+
+ANCHOR_PLACES_SQL = f"""
+WITH days AS (
+    SELECT serialtarjeta AS user_id, fechahoraevento::DATE, max(fechahoraevento) - min(fechahoraevento) AS span,
+           list([cell_lat, cell_lon] ORDER BY fechahoraevento, cell_lat, cell_lon) AS cells
+    FROM {_LOCATED_SQL.format(scale=200)} WHERE serialtarjeta IS NOT NULL AND isodow(fechahoraevento) < 6 GROUP BY ALL
+), homes AS (
+    SELECT user_id, cells[1] AS home, count(*) AS home_days, sum(count(*)) OVER (PARTITION BY user_id) AS weekdays
+    FROM days GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY home_days DESC, home) = 1
+), works AS (
+    SELECT user_id, cells[-1] AS away, count(*) AS work_days
+    FROM days WHERE span >= INTERVAL 4 HOUR AND cells[1] <> cells[-1]
+    GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY work_days DESC, away) = 1
+)
+SELECT user_id, weekdays::BIGINT AS weekdays, home[1] AS home_lat, home[2] AS home_lon, home_days,
+       away[1] AS work_lat, away[2] AS work_lon, coalesce(work_days, 0) AS work_days,
+       2 * 6371 * asin(sqrt(
+           sin(radians(work_lat - home_lat) / 400) ^ 2 + sin(radians(work_lon - home_lon) / 400) ^ 2
+           * cos(radians(home_lat + 0.5) / 200) * cos(radians(work_lat + 0.5) / 200))) AS commute_km
+FROM homes LEFT JOIN works USING (user_id)
+"""
+
+
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's ordered stops per direction, reconstructed from the positions of its boardings."""
     return route_shapes.infer_route_shapes(read_events(spark, data_dir))

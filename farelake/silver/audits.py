@@ -1,4 +1,4 @@
-"""Signs in the silver table that events were stored twice, or never arrived."""
+"""Signs in the silver table that events were stored twice, were timed wrongly, or never arrived."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from farelake.dates import ONE_DAY, DateRange
 from farelake.events import EVENT_COLUMNS, EVENT_KEY, TRAVEL
+from farelake.operators.joins import look_up
 from farelake.operators.neighbours import consecutive_pairs
+from farelake.session import checkpointed
 
 
 def find_key_conflicts(events: DataFrame) -> DataFrame:
@@ -60,3 +62,33 @@ def find_counter_gaps(events: DataFrame) -> DataFrame:
         counter.alias("counter_after"),
         missing.alias("missing_events"),
     )
+
+
+def find_clock_faults(events: DataFrame, plausible: DateRange) -> DataFrame:
+    """The distinct events timed outside ``plausible``, with their reader and bounds on when they took place.
+
+    A card counts its events itself, whatever a reader's clock says. So the event came ``not_before``
+    the card's previous one and ``not_after`` its next; a bound is null if that event is missing or
+    has no plausible time either.
+    """
+    time = F.col("fechahoraevento")
+    timed = events.dropna(subset=[*EVENT_KEY, "fechahoraevento"]).withColumn("day", time.cast("date"))
+    faults = timed.where(~plausible.covers("day")).select("idsam", *EVENT_KEY, time.alias("recorded_at"))
+    sides = checkpointed(faults.distinct()).selectExpr("*", "explode(array(-1L, 1L)) AS side")
+    sides = sides.withColumn("counter", F.col("consecutivoevento") + F.col("side"))
+
+    key = ["serialtarjeta", "counter"]
+    sound = timed.where(plausible.covers("day")).withColumn("counter", F.col("consecutivoevento").cast("bigint"))
+    neighbours = (
+        look_up(sound, sides.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+    )
+    return (
+        look_up(sides, neighbours, key, "left")
+        .groupBy(*faults.columns)
+        .agg(
+            F.min(F.when(F.col("side") < 0, F.col("earliest"))).alias("not_before"),
+            F.max(F.when(F.col("side") > 0, F.col("latest"))).alias("not_after"),
+        )
+    )

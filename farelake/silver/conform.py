@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from farelake.events import EVENT_COLUMNS, RAW_FIELDS, SOURCE_PATH
 from farelake.functions.parsing import is_well_formed, parse
 
-_TYPED_FIELDS = {name: EVENT_COLUMNS[name] for name in RAW_FIELDS if EVENT_COLUMNS[name] != "string"}
+TYPED_FIELDS = {name: EVENT_COLUMNS[name] for name in RAW_FIELDS if EVENT_COLUMNS[name] != "string"}
+
+# The quarantine's reason for a row with a field that cannot be typed.
+MALFORMED = "malformed"
 
 
 def is_good_row() -> Column:
@@ -22,11 +25,16 @@ def is_good_row() -> Column:
 def typed_columns() -> list[Column]:
     """The thirteen event columns of a good raw row."""
     typed = {name: F.col(name) for name in RAW_FIELDS}
-    typed |= {name: parse(typed[name], data_type) for name, data_type in _TYPED_FIELDS.items()}
+    typed |= {name: parse(typed[name], data_type) for name, data_type in TYPED_FIELDS.items()}
     typed["fecha_evento"] = typed["fechahoraevento"].cast("date")
     return [column.alias(name) for name, column in typed.items()]
 
 
+def silver_columns() -> list[Column]:
+    """A good raw row as the silver table stores it."""
+    return [*typed_columns(), F.col(SOURCE_PATH), F.lit(1).alias("copies")]
+
+
 def conform(bronze: DataFrame) -> DataFrame:
     """The good raw rows as typed events, each with its ``source_path``. Repeats are kept."""
     return bronze.where(is_good_row()).select(*typed_columns(), SOURCE_PATH)
@@ -37,9 +45,9 @@ def malformed_rows(bronze: DataFrame) -> DataFrame:
     checks = _field_checks()
     faults = F.array_compact(F.array(*(F.when(~passes, name) for name, passes in checks.items())))
     return bronze.where(~reduce(and_, checks.values())).select(
-        *RAW_FIELDS, SOURCE_PATH, faults.alias("bad_columns"), F.lit("malformed").alias("reason")
+        *RAW_FIELDS, SOURCE_PATH, faults.alias("bad_columns"), F.lit(MALFORMED).alias("reason")
     )
 
 
 def _field_checks() -> dict[str, Column]:
-    return {name: is_well_formed(F.col(name), data_type) for name, data_type in _TYPED_FIELDS.items()}
+    return {name: is_well_formed(F.col(name), data_type) for name, data_type in TYPED_FIELDS.items()}

@@ -10,14 +10,17 @@ from __future__ import annotations
 import logging
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.events import SOURCE_PATH
-from farelake.silver.conform import conform, malformed_rows
+from farelake.operators.joins import look_up
+from farelake.session import checkpointed
+from farelake.silver.conform import is_good_row, malformed_rows, silver_columns
+from farelake.sources.commits import Change
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingFolder
-from farelake.sources.layouts import FILE_LEDGER, QUARANTINE, SILVER_EVENTS
+from farelake.sources.layouts import BRONZE_COLUMNS, FILE_LEDGER, QUARANTINE, SILVER_EVENTS
 from farelake.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -37,12 +40,8 @@ def load_landing_folder(
     """
     lake.table(SILVER_EVENTS)
     new_files = _not_yet_loaded(lake, landing.list_files())
-    bronze = landing.read()
-    names = (row[SOURCE_PATH] for row in new_files.toLocalIterator())
-    return [
-        store_files(lake, bronze.where(F.col(SOURCE_PATH).isin(*batch)), strict=strict)
-        for batch in batched(names, files_per_run)
-    ]
+    entries = (row.entry for row in new_files.toLocalIterator())
+    return [store_files(lake, landing.read(batch), strict=strict) for batch in batched(entries, files_per_run)]
 
 
 def load_bronze(lake: Lake, bronze: DataFrame, *, strict: bool = False, run_no: int | None = None) -> int | None:
@@ -76,25 +75,31 @@ def store_files(
     silver, quarantine, ledger = lake.table(SILVER_EVENTS), lake.table(QUARANTINE), lake.table(FILE_LEDGER)
     run_no = run_no or _last_run(ledger) + 1
 
-    bad_change = quarantine.stage(malformed_rows(bronze))
-    bad_rows = quarantine.read_staged(bad_change)
-    events = conform(bronze).withColumn("copies", F.lit(1))
     if strict:
-        events = events.join(bad_rows.select(SOURCE_PATH).distinct(), SOURCE_PATH, "left_anti")
-    good_change = silver.stage(events)
-
-    entries = _count_by_file(silver.read_staged(good_change), bad_rows).withColumns(
+        bad_rows = checkpointed(malformed_rows(bronze).select(SOURCE_PATH))
+        clean_files = look_up(bronze, bad_rows.distinct(), [SOURCE_PATH], "left_anti")
+        events, quarantined = silver.stage(clean_files.select(*silver_columns())), []
+    else:
+        events, bad_rows = _stage_good_rows(silver, bronze)
+        quarantined = [quarantine.stage(malformed_rows(bad_rows), rebalance=False)]
+
+    entries = _count_by_file(silver.read_staged(events), bad_rows).withColumns(
         {
             "run_no": F.lit(run_no),
             "status": F.when(F.lit(strict) & (F.col("bad_rows") > 0), REFUSED).otherwise(status),
         }
     )
-    changes = [good_change, ledger.stage(entries, rebalance=False)]
-    silver.commits.commit(changes if strict else [*changes, bad_change], key)
-    logger.info("run %d added events on %d dates", run_no, len(good_change.added))
+    silver.commits.commit([events, ledger.stage(entries, rebalance=False), *quarantined], key)
+    logger.info("run %d added events on %d dates", run_no, len(events.added))
     return run_no
 
 
+def events_of_run(lake: Lake, run_no: int) -> DataFrame:
+    """The silver rows of the files that a run loaded."""
+    files = lake.read(FILE_LEDGER).where((F.col("run_no") == run_no) & (F.col("status") != REFUSED))
+    return lake.read(SILVER_EVENTS).join(files, SOURCE_PATH, "left_semi")
+
+
 def refused_files(lake: Lake) -> DataFrame:
     """The files that strict runs refused and no run has loaded since, with their last count of bad rows."""
     refusals = lake.read(FILE_LEDGER).where(F.col("status") == REFUSED)
@@ -116,6 +121,13 @@ def import_events(lake: Lake, events: DataFrame) -> Table:
     return silver
 
 
+def _stage_good_rows(silver: Table, bronze: DataFrame) -> tuple[Change, DataFrame]:
+    """Stage the good rows, and return the bad ones as they came, from a single pass over ``bronze``."""
+    fields = F.when(~is_good_row(), F.array(*BRONZE_COLUMNS)).alias("raw_fields")
+    change, rejected = silver.stage_accepted(bronze.select(*silver_columns(), fields), "raw_fields")
+    return change, rejected.selectExpr(*(f"raw_fields[{place}] {name}" for place, name in enumerate(BRONZE_COLUMNS)))
+
+
 def _not_yet_loaded(lake: Lake, rows: DataFrame) -> DataFrame:
     ledger = lake.table(FILE_LEDGER)
     if not ledger.has_files():

@@ -8,19 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.events import EVENT_COLUMNS, SOURCE_PATH
-from farelake.silver.audits import find_calendar_gaps, find_counter_gaps, find_key_conflicts
-from farelake.silver.conform import conform
+from farelake.silver.audits import find_calendar_gaps, find_clock_faults, find_counter_gaps, find_key_conflicts
+from farelake.silver.conform import conform, malformed_rows
 from farelake.silver.load import import_events, load_bronze, load_one_file
 from farelake.silver.maintenance import remove_repeats
+from farelake.silver.repair import replay_quarantine
 from farelake.silver.upsert import upsert_events
-from farelake.sources.dataset import QUARTER, read_bronze, read_events
+from farelake.sources.dataset import QUARTER, YEAR_TO_DATE, read_bronze, read_events
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import SILVER_EVENTS
+from farelake.sources.layouts import QUARANTINE, SILVER_EVENTS
 
 RESENT_FILE = "landing/2022-04-06/e1/depot's resend.csv"
 
 EVENT_LIST_SQL = ", ".join(EVENT_COLUMNS)
 
+_INTEGER_FIELDS = [name for name, data_type in EVENT_COLUMNS.items() if data_type == "int"]
+
 
 def _integer_fault(name: str) -> str:
     matches = rf"regexp_full_match({name}, '[ \t-\r]*[+-]?[0-9]+[ \t-\r]*')"
@@ -113,6 +116,33 @@ UNION ALL SELECT * FROM winners
 """
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that mending recovers from the quarantined raw rows, each with its file."""
+    lake = Lake.scratch(spark)
+    lake.table(QUARANTINE).write(malformed_rows(read_bronze(spark, data_dir)))
+    replay_quarantine(lake)
+    return lake.read(SILVER_EVENTS).drop("copies")
+
+
+def _respelled(name: str, pattern: str, proper: str) -> str:
+    text = rf"regexp_replace({name}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g')"
+    return f"IF(lower({text}) IN ('', 'null'), NULL, regexp_replace({text}, '^{pattern}$', '{proper}')) AS {name}"
+
+
+_LOOSE_TIME = r"(\d{4})[-/](\d\d)[-/](\d\d)[T ](\d\d:\d\d:\d\d)(\.(\d{1,3})\d*)?"
+
+RECOVERED_EVENTS_SQL = rf"""
+WITH mended AS (
+    SELECT * EXCLUDE (bad_columns) REPLACE (
+        {_respelled("fechahoraevento", _LOOSE_TIME, r"\1/\2/\3 \4.\60")},
+        {", ".join(_respelled(name, r"([-+]?\d+),(\d+)", r"\1.\2") for name in ("latitude", "longitude"))},
+        {", ".join(_respelled(name, r"\$?([-+]?\d+)(\.0*)?", r"\1") for name in _INTEGER_FIELDS)})
+    FROM ({CHECKED_BRONZE_SQL}) WHERE len(bad_columns) > 0
+)
+{TYPED_BRONZE_SQL.replace("bronze_events", "mended")}
+"""
+
+
 def silver_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events after repeats have been removed, each with how often it occurred before."""
     lake = Lake.scratch(spark)
@@ -171,3 +201,24 @@ FROM (
 )
 WHERE missing_events > 0
 """
+
+
+def reader_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that a wrong clock dated outside the year to date, with bounds on their true time."""
+    return find_clock_faults(read_events(spark, data_dir), YEAR_TO_DATE)
+
+
+CLOCK_FAULTS_SQL = """
+WITH timed AS (
+    SELECT DISTINCT idsam, serialtarjeta, consecutivoevento, fechahoraevento AS recorded_at,
+           fechahoraevento::DATE BETWEEN '2022-01-01' AND '2022-04-21' AS plausible
+    FROM silver_events WHERE serialtarjeta IS NOT NULL AND consecutivoevento IS NOT NULL
+)
+SELECT fault.* EXCLUDE (plausible),
+       min(sound.recorded_at) FILTER (sound.consecutivoevento < fault.consecutivoevento) AS not_before,
+       max(sound.recorded_at) FILTER (sound.consecutivoevento > fault.consecutivoevento) AS not_after
+FROM (FROM timed WHERE NOT plausible) fault
+LEFT JOIN (FROM timed WHERE plausible) sound
+  ON sound.serialtarjeta = fault.serialtarjeta AND abs(sound.consecutivoevento::BIGINT - fault.consecutivoevento) = 1
+GROUP BY ALL
+"""

@@ -77,7 +77,7 @@ class CommitLog:
                 self._set_aside(change)
             self._file_under(f"{self._folder}/{_CLEARING}/{note}", _FILLING, note)
         for change in changes:
-            self._move_entries(change.staged, change.location)
+            self._storage.move_all(self._moves(change.staged, change.location))
             self._on_published(change)
         self._file_under(f"{self._folder}/{_FILLING}/{note}", _DONE, note)
 
@@ -90,17 +90,18 @@ class CommitLog:
             return
         shelf = f"{change.location}/_replaced/{unique_name()}"
         self._storage.make_folder(shelf)
-        for name in set(change.replaced).intersection(self._storage.names(change.location)):
-            self._storage.move(f"{change.location}/{name}", f"{shelf}/{name}")
+        left = set(change.replaced).intersection(self._storage.names(change.location))
+        self._storage.move_all({f"{change.location}/{name}": f"{shelf}/{name}" for name in left})
 
-    def _move_entries(self, source: str, target: str) -> None:
-        """Move whatever is left in ``source``. File names are unique; date folders may need merging."""
-        present = set(self._storage.names(target))
+    def _moves(self, source: str, target: str) -> dict[str, str]:
+        """The renames of whatever is left in ``source``. File names are unique; date folders may need merging."""
+        moves, present = {}, set(self._storage.names(target))
         for name in self._storage.names(source):
             if name not in present:
-                self._storage.move(f"{source}/{name}", f"{target}/{name}")
+                moves[f"{source}/{name}"] = f"{target}/{name}"
             elif "=" in name:
-                self._move_entries(f"{source}/{name}", f"{target}/{name}")
+                moves |= self._moves(f"{source}/{name}", f"{target}/{name}")
+        return moves
 
 
 def _note_name(key: str) -> str:

@@ -14,6 +14,10 @@ from farelake.sources.storage import Storage
 from farelake.sources.table import EVERYTHING, Dates, Table, sql_text
 
 
+class MissingTable(LookupError):
+    """No job has written the table yet."""
+
+
 class UnfinishedWrite(RuntimeError):
     """A table is being published, or its writer stopped while publishing."""
 
@@ -56,17 +60,26 @@ class Lake:
         return table
 
     def read(self, layout: Layout, dates: Dates = EVERYTHING) -> DataFrame:
-        """Read a table that another job writes, refusing it while it is half published."""
+        """Read the chosen dates of a table that another job writes, refusing it while it is half published."""
+        return self._readable(layout).read(dates)
+
+    def query(self, layout: Layout) -> DataFrame:
+        """Read such a table by way of the catalog, which lists only the dates that later filters select."""
+        self._readable(layout)
+        return self.spark.table(self._create_if_absent(layout).name).select(*layout.columns)
+
+    def register(self, layouts: Iterable[Layout]) -> list[Table]:
+        """Make those of the tables that are stored available to ``spark.sql``, and return them."""
+        stored = (layout for layout in layouts if self.storage.exists(self._locate(layout).location))
+        return [self._create_if_absent(layout) for layout in stored]
+
+    def _readable(self, layout: Layout) -> Table:
         table = self._locate(layout)
+        if not self.storage.exists(table.location):
+            raise MissingTable(f"{layout.name} has not been created at {table.location}")
         if table.commits.unfinished():
             raise UnfinishedWrite(f"{layout.name} is half written; wait for its job or run that again")
-        return table.read(dates)
-
-    def register(self, layouts: Iterable[Layout]) -> None:
-        """Make those of the tables that are stored available to ``spark.sql``."""
-        for layout in layouts:
-            if self.storage.exists(self._locate(layout).location):
-                self._create_if_absent(layout)
+        return table
 
     def _namespace_folder(self, namespace: str) -> str:
         return self._locations.get(namespace, f"{self.root}/{namespace}")

@@ -8,6 +8,7 @@ parts instead, inside a folder named ``source_path=<percent-encoded name>``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,13 +38,18 @@ class LandingFolder:
     multiline: bool = False
 
     def list_files(self) -> DataFrame:
-        """The distinct ``source_path`` of the files that hold anything, without opening them."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(escape_glob(self.folder)).select(self._source_path()).distinct()
+        """The files that hold anything, unopened: each ``source_path`` with the ``entry`` that selects it."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(self.folder))
+        return files.select(self._source_path(), self._entry().alias("entry")).distinct()
 
-    def read(self) -> DataFrame:
-        """All raw rows. A filter on ``source_path`` keeps Spark from opening the other files."""
+    def read(self, entries: Sequence[str] | None = None) -> DataFrame:
+        """The raw rows of all files, or of the listed ones.
+
+        Files are opened only if they are among the ``entries`` and pass any later filter on ``source_path``.
+        """
         rows = self.spark.read.options(**self._options()).csv(escape_glob(self.folder), RAW_SCHEMA)
+        if entries is not None:
+            rows = rows.where(self._entry().isin(*entries))
         return rows.select("*", self._source_path())
 
     def read_stream(self, files_per_batch: int) -> DataFrame:
@@ -64,12 +70,18 @@ class LandingFolder:
             **({"lineSep": "\n"} if self.multiline else {}),
         }
 
-    def _source_path(self) -> Column:
+    def _entry(self) -> Column:
+        """A row's file, or folder of parts, within the landing folder; percent-encoded as in a URI."""
         root = Storage(self.spark).uri(self.folder)
-        path = _percent_decode(F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 2)))
-        parts_name = F.substr(F.substring_index(path, "/", 1), F.lit(len(_PARTS_PREFIX) + 1))
+        path = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 2))
         in_parts = F.col("_metadata.file_path").startswith(f"{root}/{_PARTS_PREFIX}")
-        return F.when(in_parts, _percent_decode(parts_name)).otherwise(path).alias(SOURCE_PATH)
+        return F.when(in_parts, F.substring_index(path, "/", 1)).otherwise(path)
+
+    def _source_path(self) -> Column:
+        entry = self._entry()
+        name = _percent_decode(entry)
+        parts_name = _percent_decode(F.substr(name, F.lit(len(_PARTS_PREFIX) + 1)))
+        return F.when(entry.startswith(_PARTS_PREFIX), parts_name).otherwise(name).alias(SOURCE_PATH)
 
 
 def _percent_decode(text: Column) -> Column:

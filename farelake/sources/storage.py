@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 8
+
 
 class Storage:
     """The few Hadoop file-system calls that publishing a write needs."""
@@ -58,6 +62,11 @@ class Storage:
         if not system.rename(path, self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, moves: Mapping[str, str]) -> None:
+        """Make several renames at once: on a remote store, each is mostly spent waiting."""
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(self.move, moves.keys(), moves.values()))
+
     def write_text(self, location: str, text: str) -> None:
         """Write a new small file."""
         system, path = self._resolve(location)

@@ -7,6 +7,7 @@ from collections.abc import Container, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.sources.commits import Change, CommitLog, unique_name
 from farelake.sources.layouts import Layout, ddl
@@ -83,16 +84,24 @@ class Table:
         Rebalancing brings each date's rows together and lets Spark split large dates over many
         tasks. Turn it off for rows that are already spread well, such as one date's aggregate.
         """
-        layout = self.layout
-        partitioning = [layout.date_column] if layout.date_column else []
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in layout.columns.items()))
-        if rebalance:
-            rows = rows.hint("rebalance", *partitioning)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*partitioning, *layout.sort_by)
-        staged = f"{self.location}/_staging/{unique_name()}"
-        rows.write.partitionBy(*partitioning).parquet(staged)
-        return Change(self.name, self.location, staged, self._storage.names(staged), self._entries(replace))
+        staged = self._write_hidden(self._cast(rows), rebalance)
+        return self._change(staged, replace)
+
+    def stage_accepted(self, rows: DataFrame, reject: str) -> tuple[Change, DataFrame]:
+        """Stage the rows whose extra column ``reject`` is null, and return that column of the others.
+
+        Both kinds are written by one job, so that ``rows``, which may be costly text, is read once.
+        """
+        accepted = F.col(reject).isNull()
+        rows = self._cast(rows, reject).withColumn("accepted", accepted)
+        if self.layout.date_column:
+            rows = rows.withColumn(self.layout.date_column, F.when(accepted, F.col(self.layout.date_column)))
+        staged = self._write_hidden(rows, True, "accepted")
+        kept, rejected = f"{staged}/accepted=true", f"{staged}/accepted=false"
+        for folder in (kept, rejected):
+            self._storage.make_folder(folder)
+        reader = self.spark.read.schema(rows.select(reject).schema).option("recursiveFileLookup", True)
+        return self._change(kept, ()), reader.parquet(escape_glob(rejected))
 
     def write(
         self, rows: DataFrame, replace: Dates = (), *, rebalance: bool = True, key: str | None = None
@@ -102,6 +111,23 @@ class Table:
         self.commits.commit([change], key)
         return dates_of(change.added)
 
+    def _cast(self, rows: DataFrame, *extra: str) -> DataFrame:
+        columns = (f"CAST({name} AS {kind}) {name}" for name, kind in self.layout.columns.items())
+        return rows.selectExpr(*columns, *extra)
+
+    def _write_hidden(self, rows: DataFrame, rebalance: bool, *outer_folders: str) -> str:
+        partitioning = [name for name in (*outer_folders, self.layout.date_column) if name]
+        if rebalance:
+            rows = rows.hint("rebalance", *partitioning)
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(*partitioning, *self.layout.sort_by)
+        staged = f"{self.location}/_staging/{unique_name()}"
+        rows.write.partitionBy(*partitioning).parquet(staged)
+        return staged
+
+    def _change(self, staged: str, replace: Dates) -> Change:
+        return Change(self.name, self.location, staged, self._storage.names(staged), self._entries(replace))
+
     def _entries(self, dates: Dates) -> list[str]:
         names = self._storage.names(self.location) if dates else []
         return [name for name in names if dates is EVERYTHING or _date_of(name) in dates]

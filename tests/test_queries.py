@@ -21,10 +21,12 @@ STATEMENTS = {
     silver.silver_load_strict: silver.EVENTS_OF_CLEAN_FILES_SQL,
     silver.silver_load_one_file: silver.EVENTS_OF_RESENT_FILE_SQL,
     silver.silver_upsert: silver.MERGED_EVENTS_SQL,
+    silver.quarantine_replay: silver.RECOVERED_EVENTS_SQL,
     silver.silver_dedupe: silver.COUNTED_EVENTS_SQL,
     silver.silver_key_conflicts: silver.KEY_CONFLICTS_SQL,
     silver.silver_calendar_gaps: silver.CALENDAR_GAPS_SQL,
     silver.card_counter_gaps: silver.COUNTER_GAPS_SQL,
+    silver.reader_clock_faults: silver.CLOCK_FAULTS_SQL,
     bronze.bronze_file_inventory: bronze.FILE_INVENTORY_SQL,
     bronze.bronze_resent_files: bronze.RESENT_FILES_SQL,
     bronze.bronze_quarantine: bronze.MALFORMED_ROWS_SQL,
@@ -37,6 +39,7 @@ STATEMENTS = {
     travels.travels_custom_range_load: travels.BACKFILLED_RANGE_SQL,
     travels.travels_reprocess_date: travels.REPROCESSED_DATE_SQL,
     travels.travels_late_refresh: travels.REFRESHED_HISTORY_SQL,
+    travels.travels_reload_cleanup: travels.LATEST_LOADS_SQL,
     travels.travels_quality_report: travels.TRAVELS_TEST_RESULTS_SQL,
     travels.travels_quality_failures: travels.FAILING_HOURLY_ROWS_SQL,
     cards.daily_activity_rows: cards.DAILY_ACTIVITY_SQL,
@@ -50,6 +53,7 @@ STATEMENTS = {
     cards.cumulated_rollup: cards.ROLLED_UP_STATE_SQL,
     cards.card_state_unnest: cards.UNNESTED_STATE_SQL,
     cards.card_state_retire: cards.LIVE_STATE_SQL,
+    cards.card_state_continuity: cards.STATE_CONTINUITY_SQL,
     starter.starter_table_refresh: starter.STARTER_MODEL_SQL,
     starter.starter_quality_report: starter.STARTER_TEST_RESULTS_SQL,
     words.word_count: words.WORD_COUNT_SQL,
@@ -76,11 +80,15 @@ STATEMENTS = {
     network.route_shared_riders: network.SHARED_RIDERS_SQL,
     network.revenue_subtotals: network.FARE_STATEMENT_SQL,
     network.fare_deviations: network.FARE_DEVIATIONS_SQL,
+    network.tariff_history: network.TARIFF_PERIODS_SQL,
+    network.fare_cap_impact: network.CAPPED_WEEKS_SQL,
+    network.entity_settlement: network.SETTLEMENT_SQL,
     places.boarding_heatmap: places.HEATMAP_SQL,
     places.boarding_zones: places.ZONES_SQL,
     places.origin_destination_matrix: places.TRIP_MATRIX_SQL,
     places.origin_destination_balance: places.BALANCED_MOVES_SQL,
     places.place_rank: places.PLACE_RANK_SQL,
+    places.card_anchor_places: places.ANCHOR_PLACES_SQL,
 }
 
 
