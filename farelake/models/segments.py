@@ -26,10 +26,16 @@ def travel_time_shares(events: DataFrame) -> DataFrame:
 
 
 def segment_riders(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each card's shares and its ``segment``, found by k-means on the unscaled shares."""
+    """Each card's shares and its ``segment``, found by k-means on the unscaled shares.
+
+    Cards with equal shares are one weighted point, and there are no more segments than such points.
+    """
+    features = array_to_vector(F.array(*_SHARES))
     cards = checkpointed(travel_time_shares(events))
-    if cards.isEmpty():
+    points = cards.groupBy(*_SHARES).count()
+    segments = min(segments, points.count())
+    if segments < 2:
         return cards.withColumn("segment", F.lit(0))
-    points = cards.withColumn("features", array_to_vector(F.array(*_SHARES)))
     learner = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, weightCol="count", predictionCol="segment")
-    return learner.fit(points.groupBy("features").count()).transform(points).drop("features")
+    model = learner.fit(points.withColumn("features", features))
+    return model.transform(cards.withColumn("features", features)).drop("features")

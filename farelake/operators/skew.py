@@ -26,13 +26,13 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("_rows"), *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) {name}") for name in columns)
     )
-    merged = partial.agg(
+    # Grouped by a constant, because Spark fails to combine sketches in a task that gets none.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("_rows").alias("_rows"), *(F.expr(f"approx_top_k_combine({name}, {tracked}) {name}") for name in columns)
     )
     tops = ", ".join(f"'{name}', approx_top_k_estimate({name}, {listed})" for name in columns)
     return (
-        merged.where("_rows > 0")
-        .selectExpr("_rows", f"explode(map({tops})) AS (column_name, top)")
+        merged.selectExpr("_rows", f"explode(map({tops})) AS (column_name, top)")
         .selectExpr("_rows", "column_name", "inline(top) AS (key_value, approx_rows)")
         .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= 0.75 * share * F.col("_rows")))
         .drop("_rows")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 from datetime import timedelta
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from farelake.functions.geo import distance_km, has_position, map_cell, pack_cel
 from farelake.functions.times import seconds_between
 from farelake.network.routes import route_travels
 from farelake.operators.neighbours import by_minute, consecutive_pairs
+from farelake.places.stop_order import best_order
 from farelake.session import checkpointed
 
 # Cells of about 110 m: a stop takes in its own cell and the eight around it.
@@ -95,46 +100,19 @@ def count_hops(boardings: DataFrame, stops: DataFrame) -> DataFrame:
 def order_stops(stops: DataFrame, hops: DataFrame) -> DataFrame:
     """Add each stop's ``position`` along its route, from 0 at the end that lies further south.
 
-    The order is a short path through all stops: the best nearest-neighbour path, improved by 2-opt.
-    Two stops count as further apart the less often vehicles hop between them, which keeps the path
-    from cutting across where a route doubles back. A task sees only one route's stops and hop counts.
+    A task sees only one route's stops and hop counts.
     """
 
-    def arrange(route_stops, route_hops):
-        import numpy as np
-
+    def arrange(route_stops: pa.Table, route_hops: pa.Table) -> pa.Table:
         route_stops = route_stops.sort_by("stop")
-        names, size = route_stops["stop"].to_numpy(), route_stops.num_rows
-        north = route_stops["latitude"].to_numpy()
-        east = route_stops["longitude"].to_numpy() * np.cos(np.radians(north.mean()))
-        links = np.zeros((size, size))
+        names, counts = route_stops["stop"].to_numpy(), np.zeros((route_stops.num_rows,) * 2)
         ends = tuple(names.searchsorted(route_hops[end].to_numpy()) for end in ("stop", "next_stop"))
-        links[ends] = route_hops["hops"].to_numpy()
-        links += links.T
-        possible = np.minimum.outer(links.sum(axis=0), links.sum(axis=0))
-        # One more stop, free to reach from all others, turns the open path into a tour.
-        cost = np.zeros((size + 1, size + 1))
-        cost[:size, :size] = np.hypot(north - north[:, None], east - east[:, None]) * np.sqrt((possible + 5) / (links + 5))
-
-        def nearest_first(start):
-            tour, unvisited = [size, start], np.arange(size) != start
-            while unvisited.any():
-                tour.append(np.where(unvisited, cost[tour[-1], :size], np.inf).argmin())
-                unvisited[tour[-1]] = False
-            return np.array([*tour, size])
-
-        tour = min(map(nearest_first, range(size)), key=lambda path: cost[path[:-1], path[1:]].sum())
-        while True:
-            tails, heads = tour[:-1], tour[1:]
-            legs = cost[tails, heads]
-            gains = np.triu(legs + legs[:, None] - cost[np.ix_(tails, tails)] - cost[np.ix_(heads, heads)], 2)
-            first, last = np.unravel_index(gains.argmax(), gains.shape)
-            if gains[first, last] < 1e-12:
-                break
-            tour[first + 1 : last + 1] = tour[last:first:-1].copy()
-        path = tour[1:-1] if tour[1] <= tour[-2] else tour[-2:0:-1]
+        counts[ends] = route_hops["hops"].to_numpy()
+        path = best_order(route_stops["latitude"].to_numpy(), route_stops["longitude"].to_numpy(), counts)
         return route_stops.append_column("position", [path.argsort().astype(np.int32)])
 
+    # The code travels with the task, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(inspect.getmodule(best_order))
     schema = ", ".join([*(f"{name} {kind}" for name, kind in stops.dtypes), "position int"])
     return stops.groupBy("id_ruta").cogroup(hops.groupBy("id_ruta")).applyInArrow(arrange, schema)
 
@@ -171,10 +149,12 @@ def infer_route_shapes(events: DataFrame) -> DataFrame:
     along = Window.partitionBy("id_ruta", "direction").orderBy(F.expr("IF(direction = 0, position, -position)"))
     here = (F.col("latitude"), F.col("longitude"))
     leg_km = F.zeroifnull(distance_km(*(F.lag(axis).over(along) for axis in here), *here))
+    leg = ["id_ruta", "stop", "next_stop"]
     return (
-        served.withColumns({"stop_no": F.row_number().over(along), "next_stop": F.lead("stop").over(along), "km": leg_km})
-        .withColumn("km_from_start", F.sum("km").over(along))
-        .join(hops.drop("hops").withColumnRenamed("seconds", "seconds_to_next"), ["id_ruta", "stop", "next_stop"], "left")
+        served.withColumns({"stop_no": F.row_number().over(along), "next_stop": F.lead("stop").over(along)})
+        .withColumn("leg_km", leg_km)
+        .withColumn("km_from_start", F.sum("leg_km").over(along))
+        .join(hops.selectExpr(*leg, "seconds AS seconds_to_next"), leg, "left")
         .select("id_ruta", "direction", "stop_no", "latitude", "longitude", "km_from_start", "seconds_to_next", "hops")
     )
 

@@ -29,6 +29,21 @@ def lake(spark):
     return Lake.scratch(spark)
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A dataset that is large enough to measure the accuracy of estimates and models on."""

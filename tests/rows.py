@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelake.events import EVENT_COLUMNS, TRAVEL
+from farelake.events import EVENT_COLUMNS, RAW_FIELDS, REFUND, TOP_UP, TRAVEL
 from farelake.sources.layouts import ARRAY_COLUMNS, BRONZE_COLUMNS, STATE_COLUMNS, ddl
 
 _SHORT_NAMES = {
@@ -43,6 +45,11 @@ _USUAL = {
 }
 
 
+def jan(day: int) -> date:
+    """A date of January 2022; the days past 31 run on into February."""
+    return date(2021, 12, 31) + timedelta(days=day)
+
+
 def event(time: str | datetime | None = "2022-01-01 08:00", **fields) -> dict:
     """A typed travel, dated by its time unless ``day`` is given."""
     moment = datetime.fromisoformat(time) if isinstance(time, str) else time
@@ -63,10 +70,14 @@ def state(card: str | None, amounts: Sequence[int | None], day: str = "2021-12-3
     return {"user_id": card, **arrays, "snapshot_date": date.fromisoformat(day)}
 
 
-def frame(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Mapping]) -> DataFrame:
+def frame(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows as a DataFrame, by way of Arrow so that reading it needs no Python workers."""
-    schema = StructType.fromDDL(ddl(columns))
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
+
+
+def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping | tuple]) -> pa.Table:
+    named = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(StructType.fromDDL(ddl(columns))))
 
 
 def events_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
@@ -79,3 +90,36 @@ def bronze_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
 
 def state_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, STATE_COLUMNS, rows)
+
+
+def random_events(seed: int, count: int, days: int = 5, **choices: Sequence) -> list[dict]:
+    """Events from 1 January on that share few values, nulls among them. Card ``hot`` has a third of them."""
+    chance = random.Random(seed)
+    choices = {
+        "card": ["hot", "hot", "hot", "A", "B", "C", "D", "", None],
+        "vehicle": ["V1", "V2", None],
+        "amount": [100, 100, 250, -30, None],
+        "kind": [TRAVEL, TRAVEL, TRAVEL, TRAVEL, REFUND, TOP_UP],
+        "route": ["R1", "R2", None],
+        "bus": [0, 1, 3, 9, None],
+        **choices,
+    }
+    times = (datetime(2022, 1, 1) + timedelta(minutes=5 * chance.randrange(288 * days)) for _ in range(count))
+    return [event(time, **{name: chance.choice(values) for name, values in choices.items()}) for time in times]
+
+
+def as_raw(row: Mapping, path: str) -> dict:
+    """A typed event as a landing file would spell it."""
+    fields = {name: None if row[name] is None else str(row[name]) for name in RAW_FIELDS}
+    return {**fields, "fechahoraevento": f"{row['fechahoraevento']:%Y/%m/%d %H:%M:%S.%f}", "source_path": path}
+
+
+def land(folder: Path, rows: Iterable[Mapping]) -> str:
+    """Write raw rows to the landing files that they name, and return the folder."""
+    for row in rows:
+        fields = ("" if row[name] is None else '"{}"'.format(row[name].replace('"', '""')) for name in RAW_FIELDS)
+        file = folder / row["source_path"]
+        file.parent.mkdir(parents=True, exist_ok=True)
+        with file.open("a", encoding="utf-8", newline="") as lines:
+            lines.write(",".join(fields) + "\n")
+    return str(folder)
