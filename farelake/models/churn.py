@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.dates import MONTH_DAYS, WEEK_DAYS, DateRange
@@ -31,13 +31,8 @@ def score_churn(events: DataFrame, cutoff: date, horizon: timedelta = HORIZON) -
         _habits(events, cutoff - horizon, horizon).groupBy(*_HABITS, "churned").count().orderBy(*_HABITS, "churned")
     )
     churned, known = examples.selectExpr("nvl(sum(churned * count), 0)", "nvl(sum(count), 0)").first()
-    if 0 < churned < known:
-        learner = LogisticRegression(labelCol="churned", weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
-        scored = learner.fit(_with_features(examples)).transform(_with_features(cards))
-        scored = scored.withColumn("churn_score", vector_to_array("probability")[1])
-    else:
-        scored = cards.withColumn("churn_score", F.lit((churned + 1) / (known + 2)))
-    return scored.select("user_id", "active_days_30d", "churned", "churn_score")
+    chance = _learn_chance(examples) if 0 < churned < known else F.lit((churned + 1) / (known + 2))
+    return cards.select("user_id", "active_days_30d", "churned", chance.alias("churn_score"))
 
 
 def _habits(events: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
@@ -63,8 +58,12 @@ def _habits(events: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
     )
 
 
-def _with_features(cards: DataFrame) -> DataFrame:
+def _learn_chance(examples: DataFrame) -> Column:
+    """The fitted regression as a plain expression over the habits, so that scoring needs no model object."""
     # A silence says more about a daily rider than about an occasional one.
     pace = F.col("active_days_30d") / (F.col("known_days") - F.col("idle_days") + WEEK_DAYS)
     features = [*map(F.log1p, _HABITS), pace, F.log1p(pace * F.col("idle_days"))]
-    return cards.withColumn("features", array_to_vector(F.array(*features)))
+    learner = LogisticRegression(labelCol="churned", weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+    log_odds = sum(feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-(log_odds + model.intercept)))

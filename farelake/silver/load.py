@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.events import SOURCE_PATH
@@ -38,7 +38,7 @@ def load_landing_folder(
 
     Files that the ledger already lists are not opened, so the cost follows the new files only.
     """
-    lake.table(SILVER_EVENTS)
+    _open_tables(lake)
     new_files = _not_yet_loaded(lake, landing.list_files())
     entries = (row.entry for row in new_files.toLocalIterator())
     return [store_files(lake, landing.read(batch), strict=strict) for batch in batched(entries, files_per_run)]
@@ -46,7 +46,7 @@ def load_landing_folder(
 
 def load_bronze(lake: Lake, bronze: DataFrame, *, strict: bool = False, run_no: int | None = None) -> int | None:
     """Load the raw rows of files not loaded before. Returns the run's number, or None if there are none."""
-    lake.table(SILVER_EVENTS)
+    _open_tables(lake)
     if _not_yet_loaded(lake, bronze.select(SOURCE_PATH).distinct()).isEmpty():
         logger.info("no new files")
         return None
@@ -72,7 +72,7 @@ def store_files(
     Bad rows go to the quarantine. With ``strict``, a file that has any is refused as a whole: it
     adds no rows to either table, and the ledger reports how many of its rows are bad.
     """
-    silver, quarantine, ledger = lake.table(SILVER_EVENTS), lake.table(QUARANTINE), lake.table(FILE_LEDGER)
+    silver, quarantine, ledger = _open_tables(lake)
     run_no = run_no or _last_run(ledger) + 1
 
     if strict:
@@ -121,6 +121,11 @@ def import_events(lake: Lake, events: DataFrame) -> Table:
     return silver
 
 
+def _open_tables(lake: Lake) -> tuple[Table, Table, Table]:
+    """Create the load's tables if absent. Opening silver also completes a stopped run's ledger entries."""
+    return lake.table(SILVER_EVENTS), lake.table(QUARANTINE), lake.table(FILE_LEDGER)
+
+
 def _stage_good_rows(silver: Table, bronze: DataFrame) -> tuple[Change, DataFrame]:
     """Stage the good rows, and return the bad ones as they came, from a single pass over ``bronze``."""
     fields = F.when(~is_good_row(), F.array(*BRONZE_COLUMNS)).alias("raw_fields")
