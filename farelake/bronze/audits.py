@@ -74,10 +74,10 @@ def reconcile_with_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     delivered_keys = delivered.select(key_hash).distinct()
     related = checkpointed(look_up(silver.select(*EVENT_COLUMNS, key_hash), delivered_keys, ["key_hash"], "left_semi"))
     stored_rows = related.select(*EVENT_COLUMNS).distinct().withColumn("same_row", F.lit(True))
-    stored_keys = related.select(*EVENT_KEY).distinct().withColumn("same_key", F.lit(True))
+    stored_keys = related.select(*EVENT_KEY).dropna().distinct().withColumn("same_key", F.lit(True))
 
     lines = delivered.groupBy(*delivered.columns).count()
-    compared = look_up(lines, stored_rows, list(EVENT_COLUMNS), "left").join(stored_keys, EVENT_KEY, "left")
+    compared = look_up(look_up(lines, stored_rows, list(EVENT_COLUMNS), "left"), stored_keys, EVENT_KEY, "left")
     verdict = (
         F.when(~F.col("good"), "bad_rows")
         .when(F.col("same_row"), "stored_rows")

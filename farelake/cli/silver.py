@@ -27,7 +27,7 @@ def add_commands(commands: Commands) -> None:
     add_command(commands, "dedupe-silver", _dedupe)
 
     compaction = add_command(commands, "compact", _compact)
-    compaction.add_argument("table", choices=[name for name, layout in LAYOUTS.items() if layout.date_column])
+    compaction.add_argument("table", choices=LAYOUTS, metavar="TABLE", help="one of %(choices)s")
     compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size to aim for")
 
 
@@ -65,5 +65,5 @@ def _dedupe(lake: Lake, args: Namespace) -> None:
 
 
 def _compact(lake: Lake, args: Namespace) -> None:
-    """Merge the small files of each date of a table."""
+    """Merge a table's small files, date by date."""
     print("dates rewritten:", compact(lake.table(LAYOUTS[args.table]), args.file_bytes))

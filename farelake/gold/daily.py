@@ -68,6 +68,18 @@ def backfill_daily(lake: Lake, events: DataFrame, period: DateRange) -> list[dat
     return lake.table(DAILY_ACTIVITY).write(rows, replace=period)
 
 
+def refresh_daily(lake: Lake, events: DataFrame, arrivals: DataFrame, period: DateRange) -> list[date]:
+    """Rebuild from ``events`` the days of ``period`` on which ``arrivals`` have a travel, and return them.
+
+    Unlike ``merge_daily``, this reads those days' events again, but may be repeated at any time.
+    """
+    touched = sorted(distinct_dates(select_travels(arrivals, period=period), "fecha_evento"))
+    if touched:
+        rows = daily_activity(events.where(F.col("fecha_evento").isin(touched)))
+        lake.table(DAILY_ACTIVITY).write(rows, replace=touched)
+    return touched
+
+
 def merge_daily(table: Table, arrivals: DataFrame, delivery: str) -> set[date]:
     """Add events that a daily table has not counted yet, and return the dates rewritten.
 

@@ -86,7 +86,8 @@ def _observed_days(events: DataFrame, period: DateRange) -> DataFrame:
 def _with_silent_days(observed: DataFrame) -> DataFrame:
     """Add the days on which the network ran but a vehicle did not report, and the ``network``'s travels."""
     network = observed.groupBy("fecha_evento").agg(F.sum("travels").alias("network"))
-    spans = observed.groupBy("id_transporte").agg(F.sequence(F.min("fecha_evento"), F.max("fecha_evento")).alias("days"))
+    days = F.sequence(F.min("fecha_evento"), F.max("fecha_evento"))
+    spans = observed.groupBy("id_transporte").agg(days.alias("days"))
     return (
         spans.select("id_transporte", F.explode("days").alias("fecha_evento"))
         .join(network, "fecha_evento")

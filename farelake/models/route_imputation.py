@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.events import select_travels
 from farelake.functions.aggregates import most_frequent
+from farelake.session import checkpointed
 
 
 def impute_routes(events: DataFrame, held_out: Column | None = None) -> DataFrame:
@@ -20,7 +21,7 @@ def impute_routes(events: DataFrame, held_out: Column | None = None) -> DataFram
     travels = select_travels(events).withColumns(
         {"day": F.col("fechahoraevento").cast("date"), "route": F.when(~is_hidden, F.col("idrutaestacion"))}
     )
-    tally = travels.groupBy("idsam", "day", "route").agg(F.count("route").alias("known"))
+    tally = checkpointed(travels.groupBy("idsam", "day", "route").agg(F.count("route").alias("known")))
     busiest = tally.groupBy("route").agg(F.sum("known").alias("known")).agg(most_frequent("route", "known")).first()[0]
     main_routes = tally.groupBy("idsam", "day").agg(most_frequent("route", "known").alias("route"))
 

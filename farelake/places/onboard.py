@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.geo import distance_km
 from farelake.functions.times import seconds_between
+from farelake.operators.joins import look_up
 from farelake.operators.neighbours import by_minute, consecutive_pairs
 from farelake.places.route_shapes import (
     MAX_HOP_TIME,
@@ -21,6 +24,9 @@ from farelake.session import checkpointed
 # How far riders are taken to walk from where they get off to where they next board.
 MAX_WALK_KM = 1.0
 
+# A card that boards again sooner was tapped twice or is used by many, and tells nothing of an exit.
+MIN_RIDE_TIME = timedelta(minutes=3)
+
 _VISIT = ["id_transporte", "minute", "id_ruta", "position"]
 _RUN = ["id_transporte", "id_ruta", "direction", "run_started_at"]
 
@@ -42,9 +48,14 @@ def estimate_load(events: DataFrame, crowded_quantile: float = 0.95) -> DataFram
     ).withColumns({"minute": by_minute("time"), "day": F.col("time").cast("date")})
 
     rides = checkpointed(_rides(assign_runs(taps), chain_exits(taps, stops)))
-    stretches = _accumulate(_with_usual_exits(rides, stops))
+    stretches = checkpointed(_accumulate(_with_usual_exits(rides, stops)))
     limits = stretches.groupBy("id_ruta").agg(F.percentile("riders_aboard", crowded_quantile).alias("limit"))
-    return stretches.join(limits, "id_ruta").select(*stretches.columns, F.expr("riders_aboard > limit AS is_crowded"))
+    marked = look_up(stretches, checkpointed(limits), ["id_ruta"])
+    for end in ("from", "to"):
+        places = stops.selectExpr("id_ruta", f"position + 1 {end}_stop", f"latitude {end}_lat", f"longitude {end}_lon")
+        marked = marked.join(places, ["id_ruta", f"{end}_stop"])
+    is_crowded = (F.col("riders_aboard") > F.col("limit")).alias("is_crowded")
+    return marked.select(*stretches.columns, is_crowded, "from_lat", "from_lon", "to_lat", "to_lon")
 
 
 def assign_runs(taps: DataFrame) -> DataFrame:
@@ -81,15 +92,18 @@ def chain_exits(taps: DataFrame, stops: DataFrame) -> DataFrame:
 
     The last ride of a card's day is taken to lead back to where its first began.
     """
-    chained = consecutive_pairs(
+    pairs = consecutive_pairs(
         taps.where("serialtarjeta IS NOT NULL"),
         ["serialtarjeta", "day"],
         ["time", *_VISIT],
         F.col("minute"),
+        where=F.abs(F.col("time") - F.col("previous.time")) >= MIN_RIDE_TIME,
         cyclic=True,
-    ).selectExpr("previous.*", "id_ruta AS next_route", "position AS next_position")
+    )
+    chained = checkpointed(pairs.selectExpr("previous.*", "id_ruta next_route", "position next_position").drop("time"))
 
-    along_route = stops.groupBy("id_ruta").agg(F.collect_list(F.struct("position", "latitude", "longitude")).alias("all"))
+    places = F.collect_list(F.struct("position", "latitude", "longitude"))
+    along_route = stops.groupBy("id_ruta").agg(places.alias("all"))
     walks = F.transform(
         "all",
         lambda stop: F.struct(
@@ -106,7 +120,7 @@ def chain_exits(taps: DataFrame, stops: DataFrame) -> DataFrame:
         .select(*onward, F.array_min(walks).alias("nearest"))
         .where(F.col("nearest.km") <= MAX_WALK_KM)
     )
-    return chained.join(exits, onward).groupBy(*_VISIT, "nearest.exit").agg(F.count("*").alias("riders"))
+    return look_up(chained, exits, onward).groupBy(*_VISIT, "nearest.exit").agg(F.count("*").alias("riders"))
 
 
 def _rides(visits: DataFrame, exits: DataFrame) -> DataFrame:
@@ -128,7 +142,8 @@ def _with_usual_exits(rides: DataFrame, stops: DataFrame) -> DataFrame:
     usual = rides.groupBy(*origin).agg(F.percentile("exit", 0.5, F.col("riders")).cast("int").alias("usual_exit"))
     ends = stops.groupBy("id_ruta").agg(F.max("position").alias("last_position"))
     halfway = F.expr("int(IF(direction = 0, position + last_position + 1, position) div 2)")
-    return rides.join(usual.join(ends, "id_ruta"), origin).withColumn("exit", F.coalesce("exit", "usual_exit", halfway))
+    filled = look_up(rides, usual.join(ends, "id_ruta"), origin)
+    return filled.withColumn("exit", F.coalesce("exit", "usual_exit", halfway))
 
 
 def _accumulate(rides: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ WITH RECURSIVE busy AS (
     FROM {_LOCATED_SQL.format(scale=5000)} GROUP BY ALL HAVING count(*) >= 3
 ), touching AS (
     SELECT a.cell AS other, b.cell AS neighbour
-    FROM busy a JOIN busy b ON b.cell_lat BETWEEN a.cell_lat - 1 AND a.cell_lat + 1 AND abs(a.cell_lon - b.cell_lon) <= 1
+    FROM busy a JOIN busy b
+      ON b.cell_lat BETWEEN a.cell_lat - 1 AND a.cell_lat + 1 AND abs(a.cell_lon - b.cell_lon) <= 1
 ), reached(cell, other) AS (
     SELECT cell, cell FROM busy UNION SELECT cell, neighbour FROM reached JOIN touching USING (other)
 )

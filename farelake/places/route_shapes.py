@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farelake.functions.geo import distance_km, has_position, map_cell, pack_cell
 from farelake.functions.times import seconds_between
 from farelake.network.routes import route_travels
+from farelake.operators.joins import look_up
 from farelake.operators.neighbours import by_minute, consecutive_pairs
 from farelake.places.stop_order import best_order
 from farelake.session import checkpointed
@@ -79,7 +80,7 @@ def at_stops(boardings: DataFrame, stops: DataFrame, label: str) -> DataFrame:
         .groupBy("id_ruta", "cell")
         .agg(F.max(F.struct("boardings", label))[label].alias(label))
     )
-    return boardings.join(catchment, ["id_ruta", "cell"])
+    return look_up(boardings, catchment, ["id_ruta", "cell"])
 
 
 def count_hops(boardings: DataFrame, stops: DataFrame) -> DataFrame:

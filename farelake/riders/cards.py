@@ -63,13 +63,14 @@ def profile_cards(events: DataFrame) -> DataFrame:
 def keep_ledger(events: DataFrame) -> DataFrame:
     """Each card's top-ups, fares and refunds per day, with their running balance. Repeats count once."""
     amounts = {"topped_up": TOP_UP, "spent": TRAVEL, "refunded": REFUND}
+    sums = (F.expr(f"sum(IF(tipoevento = {code}, nvl(montoevento, 0), 0)) {name}") for name, code in amounts.items())
     days = (
         events.select(*EVENT_COLUMNS)
         .where("serialtarjeta IS NOT NULL AND fecha_evento IS NOT NULL")
         .where(F.col("tipoevento").isin(*amounts.values()))
         .distinct()
         .groupBy(F.col("serialtarjeta").alias("user_id"), "fecha_evento")
-        .agg(*(F.expr(f"sum(IF(tipoevento = {code}, nvl(montoevento, 0), 0)) {name}") for name, code in amounts.items()))
+        .agg(*sums)
     )
     change = F.col("topped_up") - F.col("spent") + F.col("refunded")
     return days.withColumn("balance", F.sum(change).over(Window.partitionBy("user_id").orderBy("fecha_evento")))

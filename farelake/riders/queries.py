@@ -98,7 +98,8 @@ MEDIAN_HOURS_SQL = f"""
 SELECT serialtarjeta AS user_id, count(*)::INT AS active_days, median(first_hour) AS median_first_hour,
        median(last_hour) AS median_last_hour
 FROM (
-    SELECT serialtarjeta, fecha_evento, min(hour(fechahoraevento)) AS first_hour, max(hour(fechahoraevento)) AS last_hour
+    SELECT serialtarjeta, fecha_evento, min(hour(fechahoraevento)) AS first_hour,
+           max(hour(fechahoraevento)) AS last_hour
     FROM {_CARD_TRAVELS_SQL}
     WHERE fechahoraevento IS NOT NULL AND fecha_evento BETWEEN '2022-03-02' AND '2022-03-31' GROUP BY ALL
 )

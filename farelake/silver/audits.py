@@ -13,17 +13,18 @@ from farelake.session import checkpointed
 
 
 def find_key_conflicts(events: DataFrame) -> DataFrame:
-    """Pairs of card and counter that have several rows; ``versions`` is 1 if those are plain repeats."""
-    versions = events.dropna(subset=EVENT_KEY).groupBy(*EVENT_COLUMNS).count()
-    return (
-        versions.groupBy(*EVENT_KEY)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("versions"),
-            F.min("montoevento").alias("min_amount"),
-            F.max("montoevento").alias("max_amount"),
-        )
-        .where("row_count > 1")
+    """Pairs of card and counter that have several rows; ``versions`` is 1 if those are plain repeats.
+
+    The keys alone are counted first, so that whole rows are compared only for the few that repeat.
+    """
+    keyed = events.dropna(subset=EVENT_KEY)
+    repeated = checkpointed(keyed.groupBy(*EVENT_KEY).count().where("count > 1").select(*EVENT_KEY))
+    versions = look_up(keyed, repeated, EVENT_KEY, "left_semi").groupBy(*EVENT_COLUMNS).count()
+    return versions.groupBy(*EVENT_KEY).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("versions"),
+        F.min("montoevento").alias("min_amount"),
+        F.max("montoevento").alias("max_amount"),
     )
 
 

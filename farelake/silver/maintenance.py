@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
 from itertools import accumulate
 from math import ceil
 
@@ -35,22 +37,16 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     Dates that would not end up with fewer files are left alone. Each new file is written by a task
     of its own, so a large date is spread over many.
     """
-    sizes = table.file_sizes()
-    needed = {day: ceil(sum(files) / target_bytes) for day, files in sizes.items()}
-    wanted = {day: files for day, files in needed.items() if 0 < files < len(sizes[day])}
+    stored = table.footprints()
+    needed = {day: ceil(footprint.bytes / target_bytes) for day, footprint in stored.items()}
+    wanted = {day: files for day, files in needed.items() if files < stored[day].files}
     if not wanted:
         return 0
 
-    # A row's place in its old file spreads even identical rows, and is the same if a task is retried.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    labels = F.lit([str(day) for day in wanted])
-    label = F.coalesce(F.col(table.layout.date_column).cast("string"), F.lit(str(None)))
-    position = F.array_position(labels, label).cast("int")
-    first_task = F.element_at(F.lit(list(accumulate(wanted.values(), initial=0))), position)
-    task = first_task + F.pmod(place, F.element_at(F.lit(list(wanted.values())), position))
-
-    rows = table.read(wanted).withColumn("_task", task.cast("int"))
-    table.write(rows.repartitionById(sum(wanted.values()), "_task"), replace=wanted, rebalance=False)
+    date_column = table.layout.date_column
+    dates, day = (wanted, F.col(date_column)) if date_column else (EVERYTHING, F.lit(None).cast("date"))
+    rows = table.read(dates).withColumn("_file", _file_number(day, wanted))
+    table.write(rows.repartitionById(sum(wanted.values()), "_file"), replace=dates, rebalance=False)
     return len(wanted)
 
 
@@ -69,3 +65,13 @@ def summarise_dates(silver: DataFrame) -> DataFrame:
         F.max("last_event").alias("last_event"),
         F.count("*").alias("data_files"),
     )
+
+
+def _file_number(day: Column, files_by_date: Mapping[date | None, int]) -> Column:
+    """Deal each date's rows out to that date's own range of file numbers."""
+    dates = list(filter(None, files_by_date))
+    counts = [files_by_date.get(day, 0) for day in (None, *dates)]
+    position = F.zeroifnull(F.array_position(F.lit(dates).cast("array<date>"), day))
+    # A row's place in its old file spreads even identical rows, and is the same if a task is retried.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return (F.lit(list(accumulate(counts, initial=0)))[position] + F.pmod(place, F.lit(counts)[position])).cast("int")

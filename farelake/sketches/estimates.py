@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.dates import MONTH_DAYS, WEEK_DAYS, DateRange
 from farelake.events import select_travels
+from farelake.session import checkpointed
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import ROUTE_CARD_SKETCHES
 from farelake.sources.table import EVERYTHING
@@ -36,7 +37,7 @@ def monthly_route_cards(sketches: DataFrame) -> DataFrame:
 
 def rolling_entity_cards(events: DataFrame, period: DateRange) -> DataFrame:
     """Each entity's estimated weekly and monthly active cards on every date of ``period``."""
-    days = (
+    days = checkpointed(
         select_travels(events, "serialtarjeta", "identidad", period=period)
         .groupBy("identidad", "fecha_evento")
         .agg(_sketch_cards())

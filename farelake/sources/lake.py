@@ -66,12 +66,16 @@ class Lake:
     def query(self, layout: Layout) -> DataFrame:
         """Read such a table by way of the catalog, which lists only the dates that later filters select."""
         self._readable(layout)
-        return self.spark.table(self._create_if_absent(layout).name).select(*layout.columns)
+        (table,) = self.register([layout])
+        return self.spark.table(table.name).select(*layout.columns)
 
     def register(self, layouts: Iterable[Layout]) -> list[Table]:
         """Make those of the tables that are stored available to ``spark.sql``, and return them."""
         stored = (layout for layout in layouts if self.storage.exists(self._locate(layout).location))
-        return [self._create_if_absent(layout) for layout in stored]
+        tables = [self._create_if_absent(layout) for layout in stored]
+        for table in tables:
+            table.refresh_catalog()
+        return tables
 
     def _readable(self, layout: Layout) -> Table:
         table = self._locate(layout)

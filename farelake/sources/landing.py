@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farelake.events import RAW_FIELDS, SOURCE_PATH
 from farelake.sources.layouts import ddl
 from farelake.sources.storage import Storage
-from farelake.sources.table import escape_glob
+from farelake.sources.table import escape_glob, list_files
 
 RAW_SCHEMA = ddl(dict.fromkeys(RAW_FIELDS, "string"))
 
@@ -39,7 +39,7 @@ class LandingFolder:
 
     def list_files(self) -> DataFrame:
         """The files that hold anything, unopened: each ``source_path`` with the ``entry`` that selects it."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(self.folder))
+        files = list_files(self.spark, self.folder)
         return files.select(self._source_path(), self._entry().alias("entry")).distinct()
 
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:

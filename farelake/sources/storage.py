@@ -22,12 +22,6 @@ class Storage:
         path = self._path(location)
         return path.getFileSystem(self._settings), path
 
-    def _visible_entries(self, folder: str) -> dict:
-        system, path = self._resolve(folder)
-        statuses = system.listStatus(path) if system.exists(path) else []
-        entries = {status.getPath().getName(): status for status in statuses}
-        return {name: status for name, status in entries.items() if not name.startswith(("_", "."))}
-
     def qualify(self, location: str) -> str:
         """The location as an absolute path with its scheme."""
         system, path = self._resolve(location)
@@ -44,11 +38,9 @@ class Storage:
 
     def names(self, folder: str) -> list[str]:
         """The entries of a folder that Spark would read, that is, without ``_x`` and ``.x``."""
-        return sorted(self._visible_entries(folder))
-
-    def sizes(self, folder: str) -> list[int]:
-        """The length in bytes of each of those entries."""
-        return [status.getLen() for status in self._visible_entries(folder).values()]
+        system, path = self._resolve(folder)
+        entries = (status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else ()
+        return sorted(name for name in entries if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, if absent."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Container, Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ class _Everything:
 EVERYTHING = _Everything()
 
 
+class Footprint(NamedTuple):
+    """What a date takes up in the store."""
+
+    files: int
+    bytes: int
+
+
 class Table:
     """A table with a declared layout, known to Spark SQL as ``name``. Get one from ``Lake.table``."""
 
@@ -49,7 +57,13 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.layout.columns)}) "
             f"USING parquet {partitioning} LOCATION {sql_text(self.location)}"
         )
+        if self.has_files():
+            self.refresh_catalog()
+
+    def refresh_catalog(self) -> None:
+        """Tell the catalog of dates and files that jobs in other sessions have stored."""
         self._add_partitions(self.name, self._storage.names(self.location))
+        self.spark.catalog.refreshTable(self.name)
 
     def dates(self) -> list[date | None]:
         """The dates that hold rows, from the folder listing alone."""
@@ -63,10 +77,11 @@ class Table:
         """Whether anything has been stored yet."""
         return bool(self._storage.names(self.location))
 
-    def file_sizes(self) -> dict[date | None, list[int]]:
-        """The length in bytes of each date's files."""
-        folders = (name for name in self._storage.names(self.location) if "=" in name)
-        return {_date_of(name): self._storage.sizes(f"{self.location}/{name}") for name in folders}
+    def footprints(self) -> dict[date | None, Footprint]:
+        """The number and total length of each date's files, unopened; a table without dates counts as None."""
+        day = F.regexp_extract("path", f"/{self.layout.date_column}=([^/]*)/[^/]*$", 1).try_cast("date")
+        totals = list_files(self.spark, self.location).groupBy(day).agg(F.count("*"), F.sum("length"))
+        return {day: Footprint(*figures) for day, *figures in totals.collect()}
 
     def read(self, dates: Dates = EVERYTHING) -> DataFrame:
         """The rows of the chosen dates, in declared column order. Other dates are not even listed."""
@@ -165,6 +180,11 @@ def dates_of(entries: Iterable[str]) -> list[date | None]:
     return [_date_of(entry) for entry in entries if "=" in entry]
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``length`` of the files below a folder that are neither hidden nor empty."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(folder))
+
+
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally, even if it holds brackets or braces."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

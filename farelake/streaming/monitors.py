@@ -13,7 +13,7 @@ from farelake.session import checkpointed
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import LIVE_QUALITY, LIVE_ROUTE_QUARTERS
 from farelake.sources.table import EVERYTHING
-from farelake.streaming.runner import start_stream
+from farelake.streaming.runner import start_aggregate_stream
 
 # What would make a travel fail the tests of the hourly table, by the column that counts it.
 _FAULTS = {
@@ -40,7 +40,7 @@ def start_route_load(lake: Lake, events: DataFrame, every: str | None = None) ->
         unchanged = table.read(touched).join(changed, ["id_ruta", "quarter_start"], "left_anti")
         table.write(unchanged.unionByName(changed), replace=touched, key=key)
 
-    return start_stream(quarters, table, upsert, every, output_mode="update")
+    return start_aggregate_stream(quarters, table, upsert, every, output_mode="update")
 
 
 def read_route_load(lake: Lake) -> DataFrame:
@@ -63,4 +63,4 @@ def start_quality_monitor(lake: Lake, events: DataFrame, every: str | None = Non
     def publish(current: DataFrame, key: str) -> None:
         table.write(current, replace=EVERYTHING, key=key)
 
-    return start_stream(counts, table, publish, every, output_mode="complete")
+    return start_aggregate_stream(counts, table, publish, every, output_mode="complete")

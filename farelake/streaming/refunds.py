@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +36,12 @@ def start_refund_matching(lake: Lake, events: DataFrame, every: str | None = Non
     matches, fares = lake.table(LIVE_REFUNDS), lake.table(LIVE_FARES)
 
     def rematch(batch: DataFrame, key: str) -> None:
-        touched = distinct_dates(batch, F.explode(F.array("day", (F.col("time") + REFUND_TIME).cast("date"))))
+        last_in_reach = F.least((F.col("time") + REFUND_TIME).cast("date"), F.lit(date.max))
+        touched = distinct_dates(batch, F.explode(F.array("day", last_in_reach)))
         new_fares = batch.where(F.col("tipoevento") == TRAVEL).drop("tipoevento")
         new_refunds = batch.where(F.col("tipoevento") == REFUND).select(*_CHARGE, "time")
         refunds = checkpointed(new_refunds.union(matches.read(touched).select(*_CHARGE, "refunded_at")))
-        in_reach = fares.read(touched | {day - ONE_DAY for day in touched}).unionByName(new_fares)
+        in_reach = fares.read(touched | {day - ONE_DAY for day in touched - {date.min}}).unionByName(new_fares)
         rows = match_refunds(refunds, in_reach).withColumn("day", F.col("refunded_at").cast("date"))
         matches.commits.commit([matches.stage(rows, replace=touched), fares.stage(new_fares)], key)
 

@@ -13,9 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.events import EVENT_COLUMNS
+from farelake.session import session_setting
 from farelake.sources.layouts import ddl
 from farelake.sources.table import Table
 
+ApplyBatch = Callable[[DataFrame, str], object]
+
+# Every partition of a query's state writes files in every batch, whether it holds a key or not.
+_STATE_PARTITIONS = 8
+
 
 def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Typed events from Parquet files as they appear in a folder to which files are only ever added."""
@@ -24,11 +30,7 @@ def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int) ->
 
 
 def start_stream(
-    rows: DataFrame,
-    table: Table,
-    apply_batch: Callable[[DataFrame, str], object],
-    every: str | None,
-    output_mode: str = "append",
+    rows: DataFrame, table: Table, apply_batch: ApplyBatch, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Call ``apply_batch(batch, key)``, which must commit to ``table`` under that key, for each new batch.
 
@@ -48,3 +50,11 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.location}/_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).foreachBatch(process).start()
+
+
+def start_aggregate_stream(
+    totals: DataFrame, table: Table, apply_batch: ApplyBatch, every: str | None, output_mode: str
+) -> StreamingQuery:
+    """``start_stream`` for an aggregate over few keys, whose state needs few partitions on any cluster."""
+    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        return start_stream(totals, table, apply_batch, every, output_mode)

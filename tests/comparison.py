@@ -51,7 +51,8 @@ def assert_same_rows(actual: Iterable[tuple] | DataFrame, expected: Iterable[tup
 
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float)]
-    return repr(exact), [value is None for value in row], [f"{v + 0.0:.6e}" for v in row if isinstance(v, float)], repr(row)
+    rough = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+    return repr(exact), [value is None for value in row], rough, repr(row)
 
 
 def _is_close(found: tuple, wanted: tuple) -> bool:

@@ -1,11 +1,16 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
+import pyarrow.parquet as pq
 import pytest
 
 from farelake import Lake, build_session
+from farelake.session import session_setting
+from farelake.sources.dataset import DATASET_TABLES
 from tests.odd_rows import write_odd_dataset
+from tests.rows import arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -32,16 +37,8 @@ def lake(spark):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changed:
+        yield lambda settings: [changed.enter_context(session_setting(spark, *pair)) for pair in settings.items()]
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +53,12 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """A dataset whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, columns in DATASET_TABLES.items():
+        pq.write_table(arrow_table(columns, []), folder / f"{name}.parquet")
+    return str(folder)

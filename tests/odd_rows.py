@@ -53,10 +53,12 @@ def odd_events() -> list[dict]:
     rows += [event(moment, **{field: text}) for text in ODD_TEXTS for field in ("card", "vehicle", "route", "product")]
     rows += [event(moment, amount=value, counter=value) for value in (INT_MAX, INT_MAX - 1, INT_MIN, 65535, 65537, -1)]
     rows += [event(moment, kind=kind, amount=INT_MAX) for kind in (TOP_UP, REFUND, -4)]
-    positions = [(nan, nan), (inf, -inf), (0.0, 0.0), (-0.0, 5.0), (0.0, 5.0), (90.0, 180.0), (-90.0, -180.0), (91.0, 0.0)]
+    positions = [(nan, nan), (inf, -inf), (0.0, 0.0), (-0.0, 5.0), (0.0, 5.0)]
+    positions += [(90.0, 180.0), (-90.0, -180.0), (91.0, 0.0)]
     rows += [event(moment, card="far", lat=lat, lon=lon) for lat, lon in positions]
-    clocks = ["0001-01-02 12:00", "1969-12-31 23:59:59.5", "1970-01-01 00:00:00.5", "9999-12-30 12:00"]
-    clocks += ["2021-12-31 23:59:59.999", "2022-01-01 00:00", "2022-03-13 02:30", "2022-03-13 03:30", "2022-03-31 23:59"]
+    clocks = ["0001-01-01 01:00", "1969-12-31 23:59:59.5", "1970-01-01 00:00:00.5", "9999-12-31 22:59"]
+    clocks += ["2021-12-31 23:59:59.999", "2022-01-01 00:00", "2022-03-31 23:59"]
+    clocks += ["2022-03-13 02:30", "2022-03-13 03:30"]
     rows += [event(time, card="clock", kind=kind) for time in clocks for kind in (4, REFUND)]
     rows += [event(moment, day=date(2022, 2, 9), entity=77), event(moment, card="first day", amount=None)]
     return rows * 2

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
-from farelake.cli import main
+from farelake.cli import main, reports
 from farelake.events import EVENT_COLUMNS
 from farelake.sources import layouts
 from tests.comparison import assert_same_rows, rows_of
@@ -76,6 +77,12 @@ def test_imported_history_is_cleaned_backfilled_and_reported(farelake, lake, tmp
         assert pq.read_table(tmp_path / report).num_rows == rows
 
 
+def test_every_report_takes_what_the_command_gives_it():
+    for table, given in ((reports.PERIOD_REPORTS, 2), (reports.EVENT_REPORTS, 1), (reports.STATE_REPORTS, 1)):
+        for report in table.values():
+            inspect.signature(report).bind(*[None] * given)
+
+
 def test_strict_load_fails_after_loading_the_clean_files(farelake, tmp_path, capsys):
     landing = land(tmp_path / "landing", [travel(1), travel(1, bus="tram", path="broken.csv")])
     assert farelake("--location", f"silver.events={tmp_path}/silver", "load-silver", landing, "--strict") == 1

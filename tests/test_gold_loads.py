@@ -43,6 +43,13 @@ def test_reprocessed_date_is_appended_unless_it_is_to_be_replaced(spark, lake, r
     assert_same_rows(lake.read(HOURLY_TRAVELS).select("cantidad_viajes"), zip(counts))
 
 
+def test_only_dates_with_several_loads_are_cleaned_up(spark, lake):
+    travels.load_travels(lake, travels_on(spark, 1, 2), RunOptions.for_range(FIRST_DAYS))
+    travels.load_travels(lake, travels_on(spark, 2, 2), RunOptions(reprocess_date=jan(2)))
+    assert travels.drop_superseded_loads(lake) == {jan(2)}
+    assert_same_rows(lake.read(HOURLY_TRAVELS).select("fecha_viaje", "cantidad_viajes"), [(jan(1), 1), (jan(2), 2)])
+
+
 def test_audited_publish_holds_back_failing_rows(spark, lake):
     rows = [event(vehicle="fine"), event(vehicle="owes", amount=-5), event(vehicle="lost", route=None)]
     travels.publish_audited(lake, events_of(spark, rows))

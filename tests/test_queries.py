@@ -8,13 +8,15 @@ from farelake.bronze import queries as bronze
 from farelake.gold import card_queries as cards
 from farelake.gold import starter_queries as starter
 from farelake.gold import travel_queries as travels
+from farelake.models import queries as models
 from farelake.network import queries as network
 from farelake.operators import words
 from farelake.places import queries as places
 from farelake.plans import queries as plans
 from farelake.riders import queries as riders
 from farelake.silver import queries as silver
-from tests.comparison import assert_matches_sql
+from farelake.sketches import queries as sketches
+from tests.comparison import assert_matches_sql, rows_of
 
 STATEMENTS = {
     silver.silver_conform: silver.TYPED_EVENTS_SQL,
@@ -39,7 +41,6 @@ STATEMENTS = {
     travels.travels_custom_range_load: travels.BACKFILLED_RANGE_SQL,
     travels.travels_reprocess_date: travels.REPROCESSED_DATE_SQL,
     travels.travels_late_refresh: travels.REFRESHED_HISTORY_SQL,
-    travels.travels_reload_cleanup: travels.LATEST_LOADS_SQL,
     travels.travels_quality_report: travels.TRAVELS_TEST_RESULTS_SQL,
     travels.travels_quality_failures: travels.FAILING_HOURLY_ROWS_SQL,
     cards.daily_activity_rows: cards.DAILY_ACTIVITY_SQL,
@@ -91,7 +92,28 @@ STATEMENTS = {
     places.card_anchor_places: places.ANCHOR_PLACES_SQL,
 }
 
+WITHOUT_STATEMENT = [
+    sketches.approx_route_cards,
+    sketches.approx_rolling_active_cards,
+    sketches.approx_spend_quantiles,
+    sketches.approx_heavy_keys,
+    models.card_churn_scores,
+    models.rider_segments,
+    models.route_demand_forecast,
+    models.missing_route_imputation,
+    models.vehicle_day_anomalies,
+    places.route_shape_inference,
+    places.onboard_load_estimate,
+]
+
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir).drop("loaded_timestamp"), STATEMENTS[query], odd_dir)
+def test_query_matches_its_sql(spark, odd_dir, empty_dir, query):
+    for data_dir in (odd_dir, empty_dir):
+        assert_matches_sql(query(spark, data_dir).drop("loaded_timestamp"), STATEMENTS[query], data_dir)
+
+
+@pytest.mark.parametrize("query", WITHOUT_STATEMENT, ids=lambda query: query.__name__)
+def test_query_without_sql_copes_with_odd_rows_and_with_none(spark, odd_dir, empty_dir, query):
+    odd, empty = query(spark, odd_dir), query(spark, empty_dir)
+    assert odd.dtypes == empty.dtypes and rows_of(odd) and not rows_of(empty)

@@ -98,4 +98,4 @@ def test_nameless_state_rows_are_spread_in_the_fold(spark, skewed):
 @pytest.mark.usefixtures("as_if_large")
 def test_large_date_is_written_by_many_tasks(spark, lake):
     silver = import_events(lake, events_of(spark, random_events(1, 5000, days=1)))
-    assert len(silver.file_sizes()[jan(1)]) > 1
+    assert silver.footprints()[jan(1)].files > 1

@@ -59,10 +59,12 @@ def test_replacing_touches_only_the_chosen_dates(spark, lake):
         assert_same_rows(rows, [(jan(1), 1), (jan(1), 10), (jan(2), 20), (None, 40)])
 
 
-def test_new_catalog_entry_takes_over_the_stored_dates(spark, lake):
-    lake.table(NUMBERS).write(numbers(spark, (jan(1), 1), (None, 2)))
-    (table,) = Lake(spark, lake.root, prefix=f"other_{lake.prefix}").register([NUMBERS, NOTES])
-    assert_same_rows(spark.sql(f"SELECT day, number FROM {table.name}"), [(jan(1), 1), (None, 2)])
+def test_reader_with_a_catalog_of_its_own_sees_every_write(spark, lake):
+    reader, written = Lake(spark, lake.root, prefix=f"other_{lake.prefix}"), []
+    for rows in ([(jan(1), 1), (None, 2)], [(jan(1), 3), (jan(2), 4)]):
+        lake.table(NUMBERS).write(numbers(spark, *rows))
+        written += rows
+        assert_same_rows(reader.query(NUMBERS), written)
 
 
 def test_table_can_be_kept_in_any_folder(spark, lake, tmp_path):
@@ -112,13 +114,21 @@ def test_compaction_merges_small_files_and_splits_large_dates(spark, lake):
     table.write(numbers(spark, (jan(2), 1)))
     before, untouched = rows_of(table.read()), data_files(table, jan(2))
 
-    assert compact(table, target_bytes=sum(table.file_sizes()[jan(1)]) // 2 + 1) == 2
+    assert compact(table, target_bytes=table.footprints()[jan(1)].bytes // 2 + 1) == 2
 
-    assert {day: len(sizes) for day, sizes in table.file_sizes().items()} == {jan(1): 2, jan(2): 1, None: 1}
+    assert {day: stored.files for day, stored in table.footprints().items()} == {jan(1): 2, jan(2): 1, None: 1}
     assert data_files(table, jan(2)) == untouched
     assert_same_rows(table.read(), before)
 
 
+def test_compaction_of_a_table_without_dates(spark, lake):
+    table = lake.table(NOTES)
+    for _ in range(2):
+        table.write(frame(spark, NOTES.columns, [("same",)]))
+    assert [compact(table), compact(table)] == [1, 0]
+    assert table.footprints()[None].files == 1 and rows_of(table.read()) == [("same",)] * 2
+
+
 def test_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "/shared/"})) == "/shared"
