@@ -12,7 +12,7 @@ from farelake.models import anomalies, route_imputation, segments
 from farelake.models.churn import score_churn
 from farelake.models.demand import forecast_next_week
 from farelake.network import capping, revenue, routes, settlement, vehicles
-from farelake.places import anchors, cells, flows, onboard, route_shapes
+from farelake.places import anchors, cells, flows, headways, onboard, route_shapes
 from farelake.riders import cards, companions, engagement, misuse
 from farelake.silver import audits
 from farelake.silver.conform import malformed_rows
@@ -47,6 +47,7 @@ EVENT_REPORTS = {
     "double-charges": misuse.find_double_charges,
     "fare-deviations": revenue.find_fare_deviations,
     "fare-statement": revenue.fare_statement,
+    "headways": headways.measure_headways,
     "heatmap": cells.heatmap,
     "impossible-travel": misuse.find_impossible_travel,
     "journeys": cards.chain_journeys,
@@ -61,6 +62,7 @@ EVENT_REPORTS = {
     "shared-riders": routes.shared_riders,
     "spend-quantiles": estimates.daily_spend_quantiles,
     "tariff-history": revenue.trace_tariffs,
+    "top-ups": cards.follow_top_ups,
     "top-vehicles": vehicles.top_vehicles,
     "transfers": routes.count_transfers,
     "trip-matrix": flows.trip_matrix,

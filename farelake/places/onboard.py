@@ -8,17 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.geo import distance_km
-from farelake.functions.times import seconds_between
 from farelake.operators.joins import look_up
-from farelake.operators.neighbours import by_minute, consecutive_pairs
-from farelake.places.route_shapes import (
-    MAX_HOP_TIME,
-    at_stops,
-    count_hops,
-    find_stops,
-    locate_boardings,
-    order_stops,
-)
+from farelake.operators.neighbours import consecutive_pairs
+from farelake.places.runs import RUN, VISIT, assign_runs, place_taps
 from farelake.session import checkpointed
 
 # How far riders are taken to walk from where they get off to where they next board.
@@ -27,9 +19,6 @@ MAX_WALK_KM = 1.0
 # A card that boards again sooner was tapped twice or is used by many, and tells nothing of an exit.
 MIN_RIDE_TIME = timedelta(minutes=3)
 
-_VISIT = ["id_transporte", "minute", "id_ruta", "position"]
-_RUN = ["id_transporte", "id_ruta", "direction", "run_started_at"]
-
 
 def estimate_load(events: DataFrame, crowded_quantile: float = 0.95) -> DataFrame:
     """``riders_aboard`` each run of a vehicle, on every stretch between two stops where somebody is.
@@ -38,15 +27,7 @@ def estimate_load(events: DataFrame, crowded_quantile: float = 0.95) -> DataFram
     stretch ``is_crowded`` if it carries more riders than ``crowded_quantile`` of its route's do.
     Only boardings that can be placed at a stop are counted.
     """
-    boardings = locate_boardings(events)
-    stops = checkpointed(find_stops(boardings))
-    stops = checkpointed(order_stops(stops, count_hops(boardings, stops)))
-    taps = checkpointed(
-        at_stops(boardings, stops, "position")
-        .select("serialtarjeta", "time", "id_transporte", "id_ruta", "position")
-        .distinct()
-    ).withColumns({"minute": by_minute("time"), "day": F.col("time").cast("date")})
-
+    stops, taps = place_taps(events)
     rides = checkpointed(_rides(assign_runs(taps), chain_exits(taps, stops)))
     stretches = checkpointed(_accumulate(_with_usual_exits(rides, stops)))
     limits = stretches.groupBy("id_ruta").agg(F.percentile("riders_aboard", crowded_quantile).alias("limit"))
@@ -58,35 +39,6 @@ def estimate_load(events: DataFrame, crowded_quantile: float = 0.95) -> DataFram
     return marked.select(*stretches.columns, is_crowded, "from_lat", "from_lon", "to_lat", "to_lon")
 
 
-def assign_runs(taps: DataFrame) -> DataFrame:
-    """Group taps into visits of a stop, and give each visit the ``direction`` and start of its run.
-
-    A vehicle has at most one visit per minute and stop, which bounds the rows of its day. Next to a
-    turn, the hops into and out of a stop disagree; the quicker one is taken, since the other went
-    by way of the terminus.
-    """
-    visits = taps.groupBy(*_VISIT, "day").agg(F.min("time").alias("time"), F.count("*").alias("boarded"))
-    service_day = Window.partitionBy("id_transporte", "id_ruta", "day")
-    forwards = service_day.orderBy("time", "position")
-    step = F.col("position") - F.lag("position").over(forwards)
-    waited = seconds_between(F.lag("time").over(forwards), F.col("time"))
-    hop = F.when(step != 0, F.struct((waited / F.abs(step)).alias("pace"), (step < 0).cast("int").alias("direction")))
-    arrives = F.coalesce((step != 0) | (waited > MAX_HOP_TIME.total_seconds()), F.lit(True))
-
-    halt = Window.partitionBy("id_transporte", "id_ruta", "day", "halt_no")
-    directed = (
-        visits.withColumns({"hop": hop, "arrives": arrives})
-        .withColumns({"halt_no": F.count_if("arrives").over(forwards), "next_hop": F.lead("hop").over(forwards)})
-        .withColumn("direction", F.zeroifnull(F.min(F.least("hop", "next_hop")).over(halt)["direction"]))
-    )
-    direction = F.col("direction")
-    carries_on = direction.eqNullSafe(F.col("hop.direction")) & direction.eqNullSafe(F.lag(direction).over(forwards))
-    return (
-        directed.withColumn("starts_at", F.when(F.col("arrives") & ~carries_on, F.col("time")))
-        .select(*_VISIT, "boarded", "direction", F.max("starts_at").over(forwards).alias("run_started_at"))
-    )
-
-
 def chain_exits(taps: DataFrame, stops: DataFrame) -> DataFrame:
     """Per visit, how many ``riders`` left at each ``exit``: the route's stop nearest their next boarding.
 
@@ -95,7 +47,7 @@ def chain_exits(taps: DataFrame, stops: DataFrame) -> DataFrame:
     pairs = consecutive_pairs(
         taps.where("serialtarjeta IS NOT NULL"),
         ["serialtarjeta", "day"],
-        ["time", *_VISIT],
+        ["time", *VISIT],
         F.col("minute"),
         where=F.abs(F.col("time") - F.col("previous.time")) >= MIN_RIDE_TIME,
         cyclic=True,
@@ -120,18 +72,18 @@ def chain_exits(taps: DataFrame, stops: DataFrame) -> DataFrame:
         .select(*onward, F.array_min(walks).alias("nearest"))
         .where(F.col("nearest.km") <= MAX_WALK_KM)
     )
-    return look_up(chained, exits, onward).groupBy(*_VISIT, "nearest.exit").agg(F.count("*").alias("riders"))
+    return look_up(chained, exits, onward).groupBy(*VISIT, "nearest.exit").agg(F.count("*").alias("riders"))
 
 
 def _rides(visits: DataFrame, exits: DataFrame) -> DataFrame:
     """Split each visit's riders by ``exit``; it is null for those without a known one further on."""
-    known = exits.groupBy(*_VISIT).agg(F.collect_list(F.struct("exit", "riders")).alias("exits"))
+    known = exits.groupBy(*VISIT).agg(F.collect_list(F.struct("exit", "riders")).alias("exits"))
     ahead = "filter(nvl(exits, array()), e -> IF(direction = 0, e.exit > position, e.exit < position))"
     rest = "struct(int(NULL) AS exit, aggregate(ahead, boarded, (rest, e) -> rest - e.riders) AS riders)"
     return (
-        visits.join(known, _VISIT, "left")
+        visits.join(known, VISIT, "left")
         .withColumn("ahead", F.expr(ahead))
-        .selectExpr(*_RUN, "position", f"inline(array_append(ahead, {rest}))")
+        .selectExpr(*RUN, "position", f"inline(array_append(ahead, {rest}))")
         .where("riders > 0")
     )
 
@@ -148,13 +100,13 @@ def _with_usual_exits(rides: DataFrame, stops: DataFrame) -> DataFrame:
 
 def _accumulate(rides: DataFrame) -> DataFrame:
     changes = (
-        rides.selectExpr(*_RUN, "stack(2, position + 1, riders, exit + 1, -riders) AS (from_stop, change)")
-        .groupBy(*_RUN, "from_stop")
+        rides.selectExpr(*RUN, "stack(2, position + 1, riders, exit + 1, -riders) AS (from_stop, change)")
+        .groupBy(*RUN, "from_stop")
         .agg(F.sum("change").alias("change"))
     )
-    along = Window.partitionBy(*_RUN).orderBy(F.expr("IF(direction = 0, from_stop, -from_stop)"))
+    along = Window.partitionBy(*RUN).orderBy(F.expr("IF(direction = 0, from_stop, -from_stop)"))
     return changes.select(
-        *_RUN,
+        *RUN,
         "from_stop",
         F.lead("from_stop").over(along).alias("to_stop"),
         F.sum("change").over(along).alias("riders_aboard"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.places import anchors, cells, flows, onboard, route_shapes
+from farelake.places import anchors, cells, flows, headways, onboard, route_shapes
 from farelake.sources.dataset import read_events
 
 _LOCATED_SQL = """(
@@ -152,3 +152,8 @@ def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def onboard_load_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The riders aboard each vehicle between stops, with the crowded stretches marked."""
     return onboard.estimate_load(read_events(spark, data_dir))
+
+
+def route_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long riders wait on each route by hour of the day, and how often its vehicles come in bunches."""
+    return headways.measure_headways(read_events(spark, data_dir))

@@ -76,6 +76,33 @@ def keep_ledger(events: DataFrame) -> DataFrame:
     return days.withColumn("balance", F.sum(change).over(Window.partitionBy("user_id").orderBy("fecha_evento")))
 
 
+def follow_top_ups(events: DataFrame) -> DataFrame:
+    """For each day on which a card was topped up, when fares had used that money up, or how much is ``unspent``.
+
+    Fares, less refunds, use the oldest money first. A card's opening balance is not known, and is
+    taken as the least with which it never owes anything.
+    """
+    so_far = Window.partitionBy("user_id").orderBy("fecha_evento")
+    lifetime = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opening = F.greatest(-F.min("balance").over(lifetime), F.lit(0))
+    days = keep_ledger(events).withColumns(
+        {
+            "paid_in": opening + F.sum("topped_up").over(so_far),
+            "used": F.sum(F.col("spent") - F.col("refunded")).over(so_far),
+        }
+    )
+    # Both running totals go on one scale, where a top-up is used up by the first day that lies above it.
+    marks = days.selectExpr("*", "stack(2, used, false, paid_in, true) AS (level, is_top_up)")
+    from_above = Window.partitionBy("user_id").orderBy(F.desc("level"), "is_top_up")
+    used_up_on = F.min(F.when(~F.col("is_top_up"), F.col("fecha_evento"))).over(from_above)
+    unspent = F.col("paid_in") - F.max("used").over(Window.partitionBy("user_id"))
+    return (
+        marks.withColumns({"used_up_on": used_up_on, "unspent": F.least(F.greatest(unspent, F.lit(0)), "topped_up")})
+        .where("is_top_up AND topped_up > 0")
+        .select("user_id", F.col("fecha_evento").alias("topped_up_on"), "topped_up", "used_up_on", "unspent")
+    )
+
+
 def chain_journeys(events: DataFrame, gap: timedelta = TRANSFER_TIME) -> DataFrame:
     """Each card's journeys: boardings that follow each other within ``gap``."""
     travels = select_travels(events, "serialtarjeta", "fechahoraevento")

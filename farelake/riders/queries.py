@@ -148,6 +148,24 @@ FROM (
 """
 
 
+def top_up_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each top-up lasted, and how much prepaid money still lies on the cards."""
+    return cards.follow_top_ups(read_events(spark, data_dir))
+
+
+TOP_UP_USAGE_SQL = f"""
+WITH days AS (
+    SELECT *, sum(topped_up) OVER card - least(min(balance) OVER (PARTITION BY user_id), 0) AS paid_in,
+           sum(topped_up) OVER card - balance AS used
+    FROM ({RUNNING_BALANCE_SQL}) WINDOW card AS (PARTITION BY user_id ORDER BY fecha_evento)
+)
+SELECT user_id, paid.fecha_evento AS topped_up_on, paid.topped_up,
+       min(other.fecha_evento) FILTER (other.used >= paid.paid_in) AS used_up_on,
+       min(least(greatest(paid.paid_in - other.used, 0), paid.topped_up))::BIGINT AS unspent
+FROM days paid JOIN days other USING (user_id) WHERE paid.topped_up > 0 GROUP BY ALL
+"""
+
+
 def card_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's boardings chained into journeys, so that a trip with transfers counts once."""
     return cards.chain_journeys(read_events(spark, data_dir))

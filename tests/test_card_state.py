@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from farelake import DateRange
-from farelake.gold.card_state import DAILY_VALUES, fold_day, fold_period, roll_up, with_figures
+from farelake.gold.card_state import DAILY_VALUES, fold_day, roll_up, with_figures
 from farelake.gold.cumulated import backfill_cumulated
 from farelake.gold.daily import daily_activity
+from farelake.gold.period_fold import fold_period
 from farelake.gold.state_audit import check_continuity
 from farelake.sources.layouts import CUMULATED_ACTIVITY, DAILY_COLUMNS, STATE_COLUMNS
 from tests.comparison import assert_same_rows, rows_of

@@ -68,6 +68,7 @@ STATEMENTS = {
     riders.card_median_hours: riders.MEDIAN_HOURS_SQL,
     riders.card_profile: riders.CARD_PROFILE_SQL,
     riders.card_running_balance: riders.RUNNING_BALANCE_SQL,
+    riders.top_up_usage: riders.TOP_UP_USAGE_SQL,
     riders.card_journeys: riders.JOURNEYS_SQL,
     riders.double_charges: riders.DOUBLE_CHARGES_SQL,
     riders.impossible_travel: riders.IMPOSSIBLE_TRAVEL_SQL,
@@ -104,6 +105,7 @@ WITHOUT_STATEMENT = [
     models.vehicle_day_anomalies,
     places.route_shape_inference,
     places.onboard_load_estimate,
+    places.route_headways,
 ]
 
 

@@ -1,4 +1,4 @@
-"""Stops and loads of an invented route whose true shape and riders are known."""
+"""Stops, loads and headways of an invented route whose true shape and riders are known."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from farelake.places.headways import measure_headways
 from farelake.places.onboard import estimate_load
 from farelake.places.route_shapes import infer_route_shapes
+from tests.comparison import assert_same_rows
 from tests.rows import event, events_of
 
 # A hairpin: its two sides lie closer to each other than its stops do.
@@ -55,3 +57,15 @@ def test_loads_are_those_of_the_commuters(events):
     true_loads = {stop: sum(home < stop <= work for home, work in COMMUTES) for stop in range(1, len(STOPS))}
     assert sorted((direction, start.hour) for direction, start in runs) == [(0, 7)] * DAYS + [(1, 17)] * DAYS
     assert list(runs.values()) == [true_loads] * 2 * DAYS
+
+
+def test_headways_count_a_follower_at_the_stops_where_nobody_boarded_it(spark):
+    def run(vehicle, minute, stops):
+        for stop in stops:
+            time = datetime(2022, 1, 3, 7) + timedelta(minutes=minute + 4 * stop)
+            yield event(time, vehicle=vehicle, lat=STOPS[stop][0], lon=STOPS[stop][1])
+
+    rows = [*run("leader", 0, range(8)), *run("follower", 1, [0, 7]), *run("next", 20, range(8)), event(lat=None)]
+    rows += run("after a break", 300, range(8))
+    wait = (60**2 + 1140**2) / (2 * 1200)
+    assert_same_rows(measure_headways(events_of(spark, rows * 2)), [("R1", 0, 7, 16, 600.0, wait, 0.5)])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from farelake import DateRange
 from farelake.events import select_travels
-from farelake.gold.card_state import fold_day, fold_period, with_figures
+from farelake.gold.card_state import fold_day, with_figures
 from farelake.gold.daily import daily_activity
+from farelake.gold.period_fold import fold_period
 from farelake.operators.joins import look_up
 from farelake.operators.neighbours import consecutive_pairs
 from farelake.session import checkpointed

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from farelake import DateRange
 from farelake.events import EVENT_COLUMNS, REFUND, select_travels
-from farelake.gold.card_state import fold_period
 from farelake.gold.daily import daily_activity
+from farelake.gold.period_fold import fold_period
 from farelake.gold.travels import hourly_travels
 from farelake.silver.load import audit_ledger, load_landing_folder
 from farelake.sources import layouts
