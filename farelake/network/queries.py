@@ -247,7 +247,8 @@ WITH marked AS (
     SELECT trip, identidad, fare, date_trunc('month', min(fechahoraevento) OVER journey)::DATE AS month_start,
            sum(fare) OVER journey AS pool, count(*) OVER journey AS legs,
            row_number() OVER (journey ORDER BY identidad) AS leg,
-           legs <= 4 AND min(identidad) OVER journey < max(identidad) OVER journey AS is_shared
+           legs <= 4 AND pool BETWEEN 0 AND 100000
+               AND min(identidad) OVER journey < max(identidad) OVER journey AS is_shared
     FROM numbered WINDOW journey AS (PARTITION BY trip)
 )
 SELECT month_start, identidad, count(DISTINCT trip) AS journeys,

@@ -13,13 +13,16 @@ from farelake.operators.spells import number_spells, spell_pieces
 # A chain of more boardings is not one rider's journey, but a card that many use.
 MAX_JOURNEY_BOARDINGS = 4
 
+# A journey that seems to cost more, or less than nothing, was misread, and no money should change hands for it.
+MAX_JOURNEY_FARE = 100_000
+
 
 def settle_entities(events: DataFrame, gap: timedelta = TRANSFER_TIME) -> DataFrame:
     """Per month and entity, the fares that it ``collected`` and ``earned``, and the ``balance`` due to it.
 
     A journey's fares are pooled and shared by the number of boardings, in whole currency units, so a
-    month's balances add up to exactly 0. A journey belongs to the month in which it began. In an
-    overlong chain each entity keeps what it collected.
+    month's balances add up to exactly 0. A journey belongs to the month in which it began. Of an
+    implausible journey each entity keeps what it collected.
     """
     return (
         share_journeys(events, gap)
@@ -55,10 +58,11 @@ def share_journeys(events: DataFrame, gap: timedelta = TRANSFER_TIME) -> DataFra
             "legs_so_far": F.sum("boardings").over(so_far),
         }
     )
+    is_plausible = (F.col("legs") <= MAX_JOURNEY_BOARDINGS) & F.col("pool").between(0, MAX_JOURNEY_FARE)
     # Cutting the running share to whole units, not each entity's own, leaves no remainder.
     share = "pool * legs_so_far div legs - pool * (legs_so_far - boardings) div legs"
     return (
-        pooled.withColumn("is_shared", F.expr(f"boardings < legs AND legs <= {MAX_JOURNEY_BOARDINGS}"))
+        pooled.withColumn("is_shared", is_plausible & (F.col("boardings") < F.col("legs")))
         .withColumn("earned", F.expr(f"IF(is_shared, {share}, collected)"))
         .drop("pool", "legs", "legs_so_far")
     )

@@ -31,12 +31,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting for the length of a ``with`` block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def shared_folder(spark: SparkSession) -> str:

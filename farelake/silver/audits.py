@@ -15,11 +15,11 @@ from farelake.session import checkpointed
 def find_key_conflicts(events: DataFrame) -> DataFrame:
     """Pairs of card and counter that have several rows; ``versions`` is 1 if those are plain repeats.
 
-    The keys alone are counted first, so that whole rows are compared only for the few that repeat.
+    The keys alone are counted first. If few repeat, Spark filters by them before it compares whole rows.
     """
     keyed = events.dropna(subset=EVENT_KEY)
     repeated = checkpointed(keyed.groupBy(*EVENT_KEY).count().where("count > 1").select(*EVENT_KEY))
-    versions = look_up(keyed, repeated, EVENT_KEY, "left_semi").groupBy(*EVENT_COLUMNS).count()
+    versions = look_up(keyed.groupBy(*EVENT_COLUMNS).count(), repeated, EVENT_KEY, "left_semi")
     return versions.groupBy(*EVENT_KEY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("versions"),
@@ -80,11 +80,8 @@ def find_clock_faults(events: DataFrame, plausible: DateRange) -> DataFrame:
 
     key = ["serialtarjeta", "counter"]
     sound = timed.where(plausible.covers("day")).withColumn("counter", F.col("consecutivoevento").cast("bigint"))
-    neighbours = (
-        look_up(sound, sides.select(*key).distinct(), key, "left_semi")
-        .groupBy(*key)
-        .agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
-    )
+    times = sound.groupBy(*key).agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+    neighbours = look_up(times, sides.select(*key).distinct(), key, "left_semi")
     return (
         look_up(sides, neighbours, key, "left")
         .groupBy(*faults.columns)

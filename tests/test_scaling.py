@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake import DateRange
 from farelake.events import select_travels
-from farelake.gold.card_state import fold_day, with_figures
+from farelake.gold.card_state import fold_day, roll_up, with_figures
 from farelake.gold.daily import daily_activity
 from farelake.gold.period_fold import fold_period
 from farelake.operators.joins import look_up
@@ -93,7 +93,8 @@ def test_nameless_state_rows_are_spread_in_the_fold(spark, skewed):
     arrays = (f"CAST(array(id) AS {kind}) AS {array}" for array, kind in ARRAY_COLUMNS.items())
     previous = skewed.selectExpr("nullif(key, 'hot') AS user_id", *arrays)
     daily = daily_activity(events_of(spark, random_events(1, 20, days=1)))
-    assert largest_task_share(fold_day(previous, daily, jan(1))) < 0.1
+    published = roll_up(fold_day(previous, daily, jan(1)))
+    assert published.toArrow().num_rows > ROWS and "skew=true" in plan_of(published)
 
 
 @pytest.mark.usefixtures("as_if_large")
