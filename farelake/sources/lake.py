@@ -88,10 +88,13 @@ class Lake:
     def _namespace_folder(self, namespace: str) -> str:
         return self._locations.get(namespace, f"{self.root}/{namespace}")
 
-    def _locate(self, layout: Layout) -> Table:
+    def _table_folder(self, layout: Layout) -> str:
         namespace, name = layout.name.split(".")
-        location = self._locations.get(layout.name, f"{self._namespace_folder(namespace)}/{name}")
-        return Table(self.spark, self.storage, layout, self.prefix + layout.name, location)
+        return self._locations.get(layout.name, f"{self._namespace_folder(namespace)}/{name}")
+
+    def _locate(self, layout: Layout) -> Table:
+        notes = f"{self._table_folder(layout.committed_with or layout)}/_commits"
+        return Table(self.spark, self.storage, layout, self.prefix + layout.name, self._table_folder(layout), notes)
 
     def _create_if_absent(self, layout: Layout) -> Table:
         table = self._locate(layout)

@@ -10,12 +10,17 @@ from farelake.events import EVENT_COLUMNS, RAW_FIELDS, SOURCE_PATH
 
 @dataclass(frozen=True)
 class Layout:
-    """A Parquet table ``<namespace>.<table>``, with one folder per date if it has a date column."""
+    """A Parquet table ``<namespace>.<table>``, with one folder per date if it has a date column.
+
+    A table that jobs change together with another names that one as ``committed_with``. The two
+    then share their commit notes, so that opening either finds a write that was stopped.
+    """
 
     name: str
     columns: Mapping[str, str]
     date_column: str | None = None
     sort_by: tuple[str, ...] = ()
+    committed_with: Layout | None = None
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -91,11 +96,14 @@ SILVER_EVENTS = Layout(
     ("fechahoraevento",),
 )
 QUARANTINE = Layout(
-    "silver.quarantine", {**BRONZE_COLUMNS, "bad_columns": "array<string>", "reason": "string"}
+    "silver.quarantine",
+    {**BRONZE_COLUMNS, "bad_columns": "array<string>", "reason": "string"},
+    committed_with=SILVER_EVENTS,
 )
 FILE_LEDGER = Layout(
     "silver.file_ledger",
     {SOURCE_PATH: "string", "run_no": "int", "status": "string", "loaded_rows": "bigint", "bad_rows": "bigint"},
+    committed_with=SILVER_EVENTS,
 )
 
 HOURLY_TRAVELS = Layout(
@@ -105,7 +113,9 @@ HOURLY_TRAVELS = Layout(
     ("hora_viaje",),
 )
 HOURLY_TRAVELS_AUDIT = Layout(
-    "gold.hourly_travels_audit", {**HOURLY_TRAVELS.columns, "failed_tests": "array<string>"}
+    "gold.hourly_travels_audit",
+    {**HOURLY_TRAVELS.columns, "failed_tests": "array<string>"},
+    committed_with=HOURLY_TRAVELS,
 )
 DAILY_ACTIVITY = Layout("gold.daily_activity", DAILY_COLUMNS, "snapshot_date")
 CUMULATED_ACTIVITY = Layout("gold.cumulated_activity", CUMULATED_COLUMNS, "snapshot_date")
@@ -121,10 +131,14 @@ RESTATEMENTS = Layout(
         "previous_amount_30d": "bigint",
         "delivery": "string",
     },
+    committed_with=CUMULATED_ACTIVITY,
 )
 CARRIED_STATE = Layout("gold.carried_state", STATE_COLUMNS, "snapshot_date")
 RETIRED_STATE = Layout(
-    "gold.retired_state", {**STATE_COLUMNS, "reason": "string", "copies": "bigint"}, "snapshot_date"
+    "gold.retired_state",
+    {**STATE_COLUMNS, "reason": "string", "copies": "bigint"},
+    "snapshot_date",
+    committed_with=CARRIED_STATE,
 )
 STARTER = Layout("gold.starter", {"id": "bigint"})
 ROUTE_CARD_SKETCHES = Layout(
@@ -138,7 +152,10 @@ LIVE_EVENTS = Layout("live.distinct_events", EVENT_COLUMNS, "fecha_evento", ("fe
 LIVE_DAILY_ACTIVITY = Layout("live.daily_activity", DAILY_COLUMNS, "snapshot_date")
 LIVE_HOURLY_TRAVELS = Layout("live.hourly_travels", HOURLY_COLUMNS, "fecha_viaje", ("hora_viaje",))
 LIVE_HOURLY_CARDS = Layout(
-    "live.hourly_cards", {**{name: HOURLY_COLUMNS[name] for name in HOURLY_KEY}, "card": "string"}, "fecha_viaje"
+    "live.hourly_cards",
+    {**{name: HOURLY_COLUMNS[name] for name in HOURLY_KEY}, "card": "string"},
+    "fecha_viaje",
+    committed_with=LIVE_HOURLY_TRAVELS,
 )
 LIVE_CARD_STATE = Layout(
     "live.card_state", {"user_id": "string", "first_date": "date", "spent_by_date": "map<date, bigint>"}
@@ -174,11 +191,13 @@ LIVE_QUALITY = Layout(
     },
 )
 _CHARGE_COLUMNS = {"serialtarjeta": "string", "idsam": "string", "montoevento": "int"}
-LIVE_FARES = Layout("live.fares", {**_CHARGE_COLUMNS, "time": "timestamp_ntz", "day": "date"}, "day")
 LIVE_REFUNDS = Layout(
     "live.refund_matches",
     {**_CHARGE_COLUMNS, "refunded_at": "timestamp_ntz", "charged_at": "timestamp_ntz", "day": "date"},
     "day",
 )
+LIVE_FARES = Layout(
+    "live.fares", {**_CHARGE_COLUMNS, "time": "timestamp_ntz", "day": "date"}, "day", committed_with=LIVE_REFUNDS
+)
 
 LAYOUTS = {layout.name: layout for layout in list(globals().values()) if isinstance(layout, Layout)}

@@ -38,12 +38,12 @@ class Footprint(NamedTuple):
 class Table:
     """A table with a declared layout, known to Spark SQL as ``name``. Get one from ``Lake.table``."""
 
-    def __init__(self, spark: SparkSession, storage: Storage, layout: Layout, name: str, location: str):
+    def __init__(self, spark: SparkSession, storage: Storage, layout: Layout, name: str, location: str, notes: str):
         self.spark = spark
         self.layout = layout
         self.name = name
         self.location = location
-        self.commits = CommitLog(storage, f"{location}/_commits", self._tell_catalog)
+        self.commits = CommitLog(storage, notes, self._tell_catalog)
         self._storage = storage
 
     def create_if_absent(self) -> None:
@@ -162,8 +162,11 @@ class Table:
             raise ValueError(f"{self.name} already names {known}; give this lake its own catalog prefix")
 
     def _tell_catalog(self, change: Change) -> None:
-        self._add_partitions(change.table, set(change.added) - set(change.replaced))
-        self.spark.catalog.refreshTable(change.table)
+        # After a restart, the catalog may not know a commit's other tables; they catch up when they are opened.
+        table = self.name if change.location == self.location else change.table
+        if self.spark.catalog.tableExists(table):
+            self._add_partitions(table, change.added)
+            self.spark.catalog.refreshTable(table)
 
     def _add_partitions(self, table: str, entries: Iterable[str]) -> None:
         folders = (entry.split("=") for entry in entries if "=" in entry)

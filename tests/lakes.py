@@ -6,6 +6,7 @@ from itertools import count
 from pathlib import Path
 
 from farelake import Lake
+from farelake.sources.layouts import LAYOUTS, Layout
 from farelake.sources.storage import Storage
 from farelake.sources.table import Table
 
@@ -14,8 +15,11 @@ class Stopped(Exception):
     """Stands for the death of the application."""
 
 
-def reopened(lake: Lake) -> Lake:
-    """The same lake, as a job that starts afresh would see it."""
+def reopened(lake: Lake, *layouts: Layout) -> Lake:
+    """The same lake, as a job that starts afresh would see it: with none of its tables in the catalog."""
+    for name in (lake.prefix + layout.name for layout in layouts or LAYOUTS.values()):
+        if lake.spark.catalog.tableExists(name):
+            lake.spark.sql(f"DROP TABLE {name}")
     return Lake(lake.spark, lake.root, prefix=lake.prefix)
 
 

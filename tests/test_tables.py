@@ -19,7 +19,7 @@ from tests.lakes import Stopped, data_files, reopened, stopping_after
 from tests.rows import frame, jan
 
 NUMBERS = Layout("test.numbers", {"day": "date", "number": "bigint"}, "day", ("number",))
-NOTES = Layout("test.notes", {"note": "string"})
+NOTES = Layout("test.notes", {"note": "string"}, committed_with=NUMBERS)
 
 
 def numbers(spark, *rows):
@@ -95,11 +95,13 @@ def test_commit_to_two_tables_is_whole_or_absent_wherever_it_stops(spark):
             finished = True
 
         if renames and not finished:
-            with pytest.raises(UnfinishedWrite):
-                lake.read(NUMBERS)
-        recovered = reopened(lake).table(NUMBERS)
-        assert recovered.commits.is_done("mine") == (renames > 0)
-        assert_same_rows(recovered.read(), [old[0], *new] if renames else old)
+            for layout in (NUMBERS, NOTES):
+                with pytest.raises(UnfinishedWrite):
+                    lake.read(layout)
+        restarted = reopened(lake, NUMBERS, NOTES)
+        opened = restarted.table(NUMBERS if renames % 2 else NOTES)
+        assert opened.commits.is_done("mine") == (renames > 0)
+        assert_same_rows(restarted.query(NUMBERS), [old[0], *new] if renames else old)
         assert lake.read(NOTES).count() == min(renames, 1)
         if finished:
             break
