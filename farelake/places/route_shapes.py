@@ -115,7 +115,7 @@ def order_stops(stops: DataFrame, hops: DataFrame) -> DataFrame:
     # The code travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(inspect.getmodule(best_order))
     schema = ", ".join([*(f"{name} {kind}" for name, kind in stops.dtypes), "position int"])
-    return stops.groupBy("id_ruta").cogroup(hops.groupBy("id_ruta")).applyInArrow(arrange, schema)
+    return stops.groupBy("id_ruta").cogroup(hops.drop("seconds").groupBy("id_ruta")).applyInArrow(arrange, schema)
 
 
 def infer_route_shapes(events: DataFrame) -> DataFrame:

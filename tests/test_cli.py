@@ -77,6 +77,27 @@ def test_imported_history_is_cleaned_backfilled_and_reported(farelake, lake, tmp
         assert pq.read_table(tmp_path / report).num_rows == rows
 
 
+def test_streamed_files_are_corrected_and_published_again(farelake, lake, tmp_path):
+    corrections = land(tmp_path / "corrections", [travel(1, amount="70")])
+    assert farelake("stream-silver", land(tmp_path / "landing", [travel(1), travel(1, card="B", route=None)])) == 0
+    assert farelake("load-travels", "--process-all") == 0
+
+    assert farelake("audit-landing", "reconcile", corrections, "--output", tmp_path / "audit") == 0
+    assert pq.read_table(tmp_path / "audit")["changed_rows"].to_pylist() == [1]
+    assert farelake("upsert-silver", corrections) == 0
+    assert farelake("load-travels", "--reprocess-date", jan(1)) == 0
+
+    for command, revenues in (("drop-superseded", [70, 100]), ("publish-travels", [70])):
+        assert farelake(command) == 0
+        assert sorted(row.total_recaudado for row in lake.read(layouts.HOURLY_TRAVELS).collect()) == revenues
+
+
+def test_starter_table_is_refreshed_and_tested(farelake, tmp_path):
+    for ids, status in (([1, 1], 1), ([1, 2], 0)):
+        assert farelake("refresh-starter", exported(tmp_path / "ids.parquet", layouts.STARTER.columns, zip(ids))) == 0
+        assert farelake("test", "gold.starter") == status
+
+
 def test_every_report_takes_what_the_command_gives_it():
     for table, given in ((reports.PERIOD_REPORTS, 2), (reports.EVENT_REPORTS, 1), (reports.STATE_REPORTS, 1)):
         for report in table.values():
