@@ -77,7 +77,7 @@ def reconcile_with_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     stored_keys = related.select(*EVENT_KEY).dropna().distinct().withColumn("same_key", F.lit(True))
 
     lines = delivered.groupBy(*delivered.columns).count()
-    compared = look_up(look_up(lines, stored_rows, list(EVENT_COLUMNS), "left"), stored_keys, EVENT_KEY, "left")
+    compared = look_up(look_up(lines, stored_keys, EVENT_KEY, "left"), stored_rows, list(EVENT_COLUMNS), "left")
     verdict = (
         F.when(~F.col("good"), "bad_rows")
         .when(F.col("same_row"), "stored_rows")

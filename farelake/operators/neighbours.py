@@ -33,22 +33,24 @@ def consecutive_pairs(
     *,
     where: Column | None = None,
     cyclic: bool = False,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Pair each distinct ``order`` tuple of a key with the one before it, in a struct ``previous``.
 
     The result has the ``keys`` and ``order`` columns of the pairs that satisfy ``where``. A key's
     first row is in no pair, unless ``cyclic`` makes it follow the key's last.
 
-    Calling this scans the first key column for hot values. Ordinary keys take a single shuffle and
-    sort. Hot ones are cut into pieces by ``stretch``, which must never decrease along ``order``.
+    Calling this scans the first key column for its ``hot`` values, unless they are given. Ordinary
+    keys take a single shuffle and sort. Hot ones are cut into pieces by ``stretch``, which must never
+    decrease along ``order``.
     """
     rows = rows.select(*keys, *order)
     wanted = F.col("previous").isNotNull() if where is None else F.col("previous").isNotNull() & where
-    hot = hot_keys(rows, keys[0])
+    hot = hot_keys(rows, keys[0]) if hot is None else hot
     if not hot:
         return _pair_whole_keys(rows, keys, order, cyclic).where(wanted)
 
-    is_hot = F.col(keys[0]).isin(hot) | F.col(keys[0]).isNull()
+    is_hot = F.col(keys[0]).isin(*hot) | F.col(keys[0]).isNull()
     ordinary = _pair_whole_keys(rows.where(~is_hot), keys, order, cyclic)
     return ordinary.union(_pair_stretches(rows.where(is_hot), keys, order, cyclic, stretch, wanted)).where(wanted)
 

@@ -17,6 +17,7 @@ from farelake.functions.times import seconds_between
 from farelake.network.routes import route_travels
 from farelake.operators.joins import look_up
 from farelake.operators.neighbours import by_minute, consecutive_pairs
+from farelake.operators.skew import hot_keys
 from farelake.places.stop_order import best_order
 from farelake.session import checkpointed
 
@@ -92,6 +93,7 @@ def count_hops(boardings: DataFrame, stops: DataFrame) -> DataFrame:
         ["time", "stop"],
         by_minute("time"),
         where=(F.col("stop") != F.col("previous.stop")) & (time - before <= MAX_HOP_TIME),
+        hot=hot_keys(boardings, "id_transporte"),
     )
     return moves.groupBy("id_ruta", F.col("previous.stop").alias("stop"), F.col("stop").alias("next_stop")).agg(
         F.count("*").alias("hops"), F.percentile_approx(seconds_between(before, time), 0.5, 1000).alias("seconds")
