@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Spark's defaults suit a cluster. On one machine they start hundreds of idle tasks per shuffle, run
 # a job just to list a table's dates, and leave all of a small write's files to a single task.
@@ -63,10 +64,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor.
 
     It is kept as Parquet, so Spark knows its true size when it plans the joins that follow, and
-    reads only the columns that they need.
+    reads only the columns that they need. Nothing reads the shuffles behind it again, so Spark is
+    told to release their disk space at once.
     """
     folder = scratch_folder(rows.sparkSession, "checkpoint")
-    rows.write.parquet(folder)
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
