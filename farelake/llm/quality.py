@@ -29,7 +29,7 @@ _SHAPE_OF[[*string.ascii_uppercase.encode()]] = ord("A")
 _SHAPE_OF[[*string.digits.encode()]] = ord("0")
 
 # A word's first bytes stand for its stem, which carries what was learned over to unseen inflections.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = 4
 
 # The prior standard deviation of a weight, per unit of its feature's log-count ratio.
 _PRIOR_SPREAD = 10
@@ -107,7 +107,7 @@ def hashed_features(texts: pa.Array) -> SparseRows:
 
 
 def _word_traits(words: pa.Array) -> Iterator[np.ndarray]:
-    """Hashes of each word's shape, spelling and stems. The last two leave out case and outer punctuation."""
+    """Hashes of each word's shape, spelling and stem. The last two leave out case and outer punctuation."""
     data, bounds = flat_bytes(words)
     first, middle, last = (_SHAPE_OF[data[at]] for at in (bounds[:-1], (bounds[:-1] + bounds[1:]) // 2, bounds[1:] - 1))
     yield combine_hashes(combine_hashes(first, middle), last)
@@ -117,11 +117,10 @@ def _word_traits(words: pa.Array) -> Iterator[np.ndarray]:
 
     data, bounds = flat_bytes(plain)
     data, stems = np.append(data, np.uint8(0)), np.ones(len(plain), np.uint64)
-    for length in range(1, max(_STEM_BYTES) + 1):
-        at = bounds[:-1] + length - 1
+    for distance in range(_STEM_BYTES):
+        at = bounds[:-1] + distance
         stems = combine_hashes(stems, data[np.where(at < bounds[1:], at, -1)])
-        if length in _STEM_BYTES:
-            yield stems
+    yield stems
 
 
 def _example_columns(part: pa.RecordBatch) -> list:
