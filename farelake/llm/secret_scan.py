@@ -44,8 +44,8 @@ BASE_RULES = (
 DEFAULT_RULES = (
     *BASE_RULES,
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----)?"),
-    SecretRule("repository_token", r"\bgh[opsu]_[A-Za-z0-9]{30,}"),
-    SecretRule("chat_token", r"\bxox[a-z]-[A-Za-z0-9-]{10,}"),
+    SecretRule("repository_token", r"(?<!\w)gh[opsu]_[A-Za-z0-9]{30,}"),
+    SecretRule("chat_token", r"(?<!\w)xox[a-z]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("url_login", r"://[^\s:/@]+:[^\s:/@]+@"),
 )
