@@ -12,12 +12,41 @@ from pyspark.sql import functions as F
 from farelake.llm import recipe
 from farelake.llm.bpe import decode_documents, encode_documents
 from farelake.llm.curriculum import plan_mix, ramp_schedule
+from farelake.llm.jaccard import JaccardJoin
 from farelake.llm.lattice import SubwordModel
 from farelake.llm.likelihood import score_likelihood
 from farelake.llm.nearest import nearest_neighbours
 from farelake.llm.quality import grade_documents, ratings_from_flags, train_grader
 from farelake.llm.recipe import read_corpus_table
+from farelake.llm.search import SearchIndex
 from farelake.llm.secret_scan import BASE_RULES, find_secrets
+from farelake.llm.substring_dedup import remove_repeated_passages
+from farelake.llm.suffix_dedup import remove_repeated_bytes
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words or more that an earlier one holds."""
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes or more that occur twice in the corpus."""
+    cut = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), min_bytes=200)
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, by five-word shingles and a similarity of 0.8."""
+    classes = JaccardJoin(read_corpus_table(spark, data_dir, "documents")).classes()
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents, itself included, for the whole text of every fiftieth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return SearchIndex(docs).search(docs.where("doc_id % 50 = 0"), k=10)
 
 
 def projected_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
