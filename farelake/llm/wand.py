@@ -25,10 +25,10 @@ SHARD_COLUMNS = (
 # so equal documents tie exactly, in whichever shards they lie.
 SCORE_UNIT = 2.0**-32
 
-_BLOCK_DOCS = 16
+_BLOCK_DOCS = 8
 
 # A list is long if it holds more than this share of a shard's documents.
-_LONG_SHARE = 1 / 16
+_LONG_SHARE = 0.2
 
 
 class Hits(NamedTuple):
