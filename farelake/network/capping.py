@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.dates import DateRange
-from farelake.events import select_travels
-
-# A card with more travels on a day is used by many riders, and gets no cap in that week.
-MAX_PERSONAL_TRAVELS = 20
+from farelake.functions.aggregates import sums_of
+from farelake.network.fares import MAX_FARE, SET_ASIDE, screen_travels
 
 
 @dataclass(frozen=True)
@@ -26,20 +24,33 @@ class FareCap:
 CANDIDATE_CAPS = (FareCap(6_000, 24_000), FareCap(8_000, 32_000), FareCap(10_000, 40_000))
 
 
-def price_caps(events: DataFrame, period: DateRange, caps: Sequence[FareCap] = CANDIDATE_CAPS) -> DataFrame:
+def price_caps(
+    events: DataFrame,
+    period: DateRange,
+    caps: Sequence[FareCap] = CANDIDATE_CAPS,
+    *,
+    max_fare: int = MAX_FARE,
+    max_personal_travels: int = 20,
+) -> DataFrame:
     """Per week and cap, the cards that would reach it and the revenue ``forgone``, if travel stayed the same.
 
+    Only the travels that ``screen_travels`` finds sound are priced. The others are counted in its columns, the
+    misdated ones under a null week. A card with more than ``max_personal_travels`` on a day is used by many riders
+    and gets no cap in that week; what it paid is ``exempt_revenue``, like the fares without a card.
     All caps are priced from one pass over the events.
     """
-    spent = F.col("spent")
+    card, spent, is_sound = F.col("serialtarjeta"), F.col("spent"), F.col("is_sound")
+    week = F.when(period.covers("fecha_evento"), F.trunc("fecha_evento", "week")).alias("week_start")
     card_weeks = (
-        select_travels(events, "serialtarjeta", "montoevento", period=period)
-        .groupBy("serialtarjeta", "fecha_evento")
-        .agg(F.sum("montoevento").alias("spent"), F.count("*").alias("travels"))
-        .groupBy("serialtarjeta", F.trunc("fecha_evento", "week").alias("week_start"))
+        screen_travels(events, period, max_fare)
+        .withColumns({"spent": F.when(is_sound, F.col("montoevento")), "travels": is_sound.cast("int")})
+        .groupBy(card, "fecha_evento")
+        .agg(*sums_of("spent", "travels", *SET_ASIDE))
+        .groupBy(card, week)
         .agg(
-            F.sum(spent).alias("spent"),
-            (F.max("travels") <= MAX_PERSONAL_TRAVELS).alias("is_personal"),
+            *sums_of("spent", *SET_ASIDE),
+            (card.isNotNull() & (F.max("travels") > 0)).alias("is_card"),
+            (card.isNotNull() & (F.max("travels") <= max_personal_travels)).alias("is_personal"),
             F.array(*(F.sum(F.least(spent, F.lit(cap.daily))) for cap in caps)).alias("after_daily_caps"),
         )
     )
@@ -52,12 +63,15 @@ def price_caps(events: DataFrame, period: DateRange, caps: Sequence[FareCap] = C
         for place, cap in enumerate(caps)
     )
     return (
-        card_weeks.select("week_start", spent, F.inline(F.array(*outcomes)))
+        card_weeks.select("*", F.inline(F.array(*outcomes)))
         .groupBy("week_start", "daily_cap", "weekly_cap")
         .agg(
-            F.count("*").alias("cards"),
+            F.count_if("is_card").alias("cards"),
             F.count_if(F.col("saved") > 0).alias("capped_cards"),
             F.sum(spent).alias("revenue"),
             F.sum("saved").alias("forgone"),
+            F.expr("count_if(is_card AND NOT is_personal) AS exempt_cards"),
+            F.expr("sum(IF(is_personal, 0, spent)) AS exempt_revenue"),
+            *sums_of(*SET_ASIDE),
         )
     )

@@ -8,12 +8,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.network import capping, revenue, routes, settlement, vehicles
+from farelake.network.fares import SET_ASIDE
 from farelake.sources.dataset import QUARTER, read_events
 
 _ROUTE_TRAVELS_SQL = (
     "(SELECT *, idrutaestacion AS id_ruta FROM silver_events WHERE tipoevento = 4 AND idrutaestacion IS NOT NULL)"
 )
 
+_SCREENED_SQL = """
+SELECT *, coalesce(fecha_evento NOT BETWEEN '2022-01-01' AND '2022-03-31', true) AS misdated,
+       coalesce(montoevento < 0 OR montoevento > 100000, false) AS misread, NOT (misdated OR misread) AS sound
+FROM (SELECT *, count(*) AS copies FROM silver_events WHERE tipoevento = 4 GROUP BY ALL)
+"""
+
+_SET_ASIDE_SQL = """
+sum(copies - 1)::BIGINT AS repeated_rows, count(*) FILTER (misdated) AS misdated_travels,
+count(*) FILTER (misread) AS misread_travels, sum(IF(misread, montoevento, 0))::BIGINT AS misread_amount
+"""
+
 
 def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's day, with the distinct counts that hourly rows cannot be added up to give."""
@@ -177,32 +189,46 @@ FROM compared GROUP BY idsam, fecha_evento HAVING deviating_travels > 0
 
 def tariff_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fare each product had on each bus type, from when until when, and how demand answered a change."""
-    return revenue.trace_tariffs(read_events(spark, data_dir))
+    return revenue.trace_tariffs(read_events(spark, data_dir), QUARTER)
 
 
-TARIFF_PERIODS_SQL = """
-WITH days AS (
-    SELECT producto, tipotransporte, fecha_evento, first(montoevento ORDER BY travels DESC, montoevento) AS usual_fare,
-           sum(travels) AS travels
+TARIFF_PERIODS_SQL = f"""
+WITH screened AS (FROM ({_SCREENED_SQL}) WHERE (producto || tipotransporte || montoevento) IS NOT NULL), days AS (
+    SELECT producto, tipotransporte, fecha_evento, first(montoevento ORDER BY travels DESC, montoevento) AS fare,
+           max(travels) AS support, sum(travels) AS travels
     FROM (
-        SELECT producto, tipotransporte, fecha_evento, montoevento, count(*) AS travels FROM silver_events
-        WHERE tipoevento = 4 AND (producto || tipotransporte || fecha_evento || montoevento) IS NOT NULL GROUP BY ALL
+        SELECT producto, tipotransporte, fecha_evento, montoevento, count(*) AS travels FROM screened
+        WHERE sound GROUP BY ALL
     )
     GROUP BY ALL
+), proven AS (
+    SELECT *, IF(sum(support) OVER (PARTITION BY producto, tipotransporte, fare, island) >= 10, fare, NULL) AS proven
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY producto, tipotransporte ORDER BY fecha_evento) AS day_no,
+               day_no - row_number() OVER (PARTITION BY producto, tipotransporte, fare ORDER BY fecha_evento) AS island
+        FROM days
+    )
+), smoothed AS (
+    SELECT *, coalesce(
+        arg_max(proven, day_no) OVER (tariff ORDER BY day_no), arg_min(proven, day_no) OVER tariff, fare) AS usual_fare
+    FROM proven WINDOW tariff AS (PARTITION BY producto, tipotransporte)
 ), periods AS (
     SELECT producto, tipotransporte, min(fecha_evento) AS valid_from, usual_fare, count(*)::INT AS service_days,
-           sum(travels)::BIGINT AS travels
+           sum(travels)::BIGINT AS travels, sum(support) AS support
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY producto, tipotransporte ORDER BY fecha_evento)
-                - row_number() OVER (PARTITION BY producto, tipotransporte, usual_fare ORDER BY fecha_evento) AS island
-        FROM days
+        SELECT *, day_no - row_number() OVER (PARTITION BY producto, tipotransporte, usual_fare ORDER BY day_no) AS run
+        FROM smoothed
     )
-    GROUP BY producto, tipotransporte, usual_fare, island
+    GROUP BY producto, tipotransporte, usual_fare, run
 )
 SELECT producto, tipotransporte, valid_from, lead(valid_from) OVER tariff AS valid_to, usual_fare, service_days,
        travels, usual_fare / nullif(lag(usual_fare) OVER tariff, 0) AS fare_ratio,
-       travels / service_days / lag(travels / service_days) OVER tariff AS demand_ratio
-FROM periods WINDOW tariff AS (PARTITION BY producto, tipotransporte ORDER BY valid_from)
+       travels / service_days / lag(travels / service_days) OVER tariff AS demand_ratio,
+       coalesce(support, 0) >= 10 AS is_supported,
+       {", ".join(f"IF(valid_to IS NULL, {name}, 0) AS {name}" for name in SET_ASIDE)}
+FROM (SELECT producto, tipotransporte, {_SET_ASIDE_SQL} FROM screened GROUP BY ALL)
+LEFT JOIN periods USING (producto, tipotransporte)
+WINDOW tariff AS (PARTITION BY producto, tipotransporte ORDER BY valid_from)
 """
 
 
@@ -211,50 +237,64 @@ def fare_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return capping.price_caps(read_events(spark, data_dir), QUARTER)
 
 
-CAPPED_WEEKS_SQL = """
-WITH days AS (
-    SELECT serialtarjeta, fecha_evento, sum(montoevento) AS spent, count(*) AS travels FROM silver_events
-    WHERE tipoevento = 4 AND serialtarjeta IS NOT NULL AND montoevento IS NOT NULL
-      AND fecha_evento BETWEEN '2022-01-01' AND '2022-03-31'
-    GROUP BY ALL
+CAPPED_WEEKS_SQL = f"""
+WITH screened AS (
+    SELECT *, IF(misdated, NULL, date_trunc('week', fecha_evento)::DATE) AS week_start FROM ({_SCREENED_SQL})
+), days AS (
+    SELECT serialtarjeta, week_start, sum(montoevento) FILTER (sound) AS spent, count(*) FILTER (sound) AS travels
+    FROM screened GROUP BY serialtarjeta, week_start, fecha_evento
 ), weeks AS (
-    SELECT serialtarjeta, date_trunc('week', fecha_evento)::DATE AS week_start, daily_cap, sum(spent) AS paid,
-           IF(max(travels) > 20, sum(spent), least(sum(least(spent, daily_cap)), 4 * daily_cap)) AS capped
-    FROM (SELECT *, unnest([6000, 8000, 10000]) AS daily_cap FROM days) GROUP BY 1, 2, 3
+    SELECT week_start, daily_cap, IF(max(travels) > 0, serialtarjeta, NULL) AS card, coalesce(sum(spent), 0) AS paid,
+           serialtarjeta IS NULL OR max(travels) > 20 AS exempt,
+           IF(exempt, paid, least(sum(least(coalesce(spent, 0), daily_cap)), 4 * daily_cap)) AS capped
+    FROM (SELECT *, unnest([6000, 8000, 10000]) AS daily_cap FROM days) GROUP BY serialtarjeta, week_start, daily_cap
+), priced AS (
+    SELECT week_start, daily_cap, 4 * daily_cap AS weekly_cap, count(card) AS cards,
+           count(*) FILTER (capped < paid) AS capped_cards, sum(paid)::BIGINT AS revenue,
+           sum(paid - capped)::BIGINT AS forgone, count(card) FILTER (exempt) AS exempt_cards,
+           sum(IF(exempt, paid, 0))::BIGINT AS exempt_revenue
+    FROM weeks GROUP BY ALL
 )
-SELECT week_start, daily_cap, 4 * daily_cap AS weekly_cap, count(*) AS cards,
-       count(*) FILTER (capped < paid) AS capped_cards, sum(paid)::BIGINT AS revenue,
-       sum(paid - capped)::BIGINT AS forgone
-FROM weeks GROUP BY ALL
+SELECT priced.*, dirt.* EXCLUDE (week_start)
+FROM priced JOIN (SELECT week_start, {_SET_ASIDE_SQL} FROM screened GROUP BY ALL) dirt
+  ON priced.week_start IS NOT DISTINCT FROM dirt.week_start
 """
 
 
 def entity_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each operating company is owed, or owes, per month for journeys shared with others."""
-    return settlement.settle_entities(read_events(spark, data_dir))
+    return settlement.settle_entities(read_events(spark, data_dir), QUARTER)
 
 
-SETTLEMENT_SQL = """
-WITH marked AS (
-    SELECT *, fechahoraevento > lag(fechahoraevento) OVER card + INTERVAL 60 MINUTE AS opens FROM silver_events
-    WHERE tipoevento = 4 AND serialtarjeta IS NOT NULL AND fechahoraevento IS NOT NULL AND identidad IS NOT NULL
-    WINDOW card AS (PARTITION BY serialtarjeta ORDER BY fechahoraevento)
+SETTLEMENT_SQL = f"""
+WITH screened AS (
+    SELECT *, sound AND (serialtarjeta || fechahoraevento || identidad) IS NOT NULL AS linked
+    FROM (
+        SELECT * REPLACE (1 AS copies) FROM ({_SCREENED_SQL})
+        UNION ALL BY NAME
+        SELECT identidad, copies, IF(misdated, NULL, fecha_evento) AS fecha_evento, false AS misdated, false AS sound
+        FROM ({_SCREENED_SQL}) WHERE copies > 1
+    )
+), marked AS (
+    SELECT *, fechahoraevento > lag(fechahoraevento) OVER card + INTERVAL 60 MINUTE AS opens FROM screened
+    WINDOW card AS (PARTITION BY linked, serialtarjeta ORDER BY fechahoraevento)
 ), numbered AS (
-    SELECT *, coalesce(montoevento, 0) AS fare,
-           (serialtarjeta, count(*) FILTER (opens) OVER (PARTITION BY serialtarjeta ORDER BY fechahoraevento)) AS trip
-    FROM marked
+    SELECT *, IF(sound, coalesce(montoevento, 0), 0) AS fare,
+           IF(linked, (serialtarjeta, count(*) FILTER (opens) OVER card), NULL) AS trip
+    FROM marked WINDOW card AS (PARTITION BY linked, serialtarjeta ORDER BY fechahoraevento)
 ), legs AS (
-    SELECT trip, identidad, fare, date_trunc('month', min(fechahoraevento) OVER journey)::DATE AS month_start,
+    SELECT *, CASE WHEN linked THEN min(fechahoraevento) OVER journey WHEN NOT misdated THEN fecha_evento END AS began,
            sum(fare) OVER journey AS pool, count(*) OVER journey AS legs,
            row_number() OVER (journey ORDER BY identidad) AS leg,
-           legs <= 4 AND pool BETWEEN 0 AND 100000
-               AND min(identidad) OVER journey < max(identidad) OVER journey AS is_shared
+           linked AND legs <= 4 AND min(identidad) OVER journey < max(identidad) OVER journey AS is_shared
     FROM numbered WINDOW journey AS (PARTITION BY trip)
 )
-SELECT month_start, identidad, count(DISTINCT trip) AS journeys,
-       count(DISTINCT trip) FILTER (is_shared) AS shared_journeys, count(*) AS boardings,
+SELECT date_trunc('month', began)::DATE AS month_start, identidad, count(DISTINCT trip) AS journeys,
+       count(DISTINCT trip) FILTER (is_shared) AS shared_journeys,
+       count(DISTINCT trip) FILTER (legs > 4) AS overlong_journeys,
+       count(*) FILTER (sound AND NOT linked) AS unlinked_travels, count(*) FILTER (sound) AS boardings,
        sum(fare)::BIGINT AS collected,
        sum(IF(is_shared, pool * leg // legs - pool * (leg - 1) // legs, fare))::BIGINT AS earned,
-       earned - collected AS balance
+       earned - collected AS balance, {_SET_ASIDE_SQL}
 FROM legs GROUP BY month_start, identidad
 """

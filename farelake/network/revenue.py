@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.dates import DateRange
 from farelake.events import select_travels
-from farelake.functions.aggregates import most_frequent
+from farelake.functions.aggregates import most_frequent, sums_of
+from farelake.network.fares import MAX_FARE, SET_ASIDE, screen_travels
 from farelake.operators.spells import value_periods
+from farelake.session import checkpointed
 
 _STATEMENT_DIMENSIONS = ["month_start", "identidad", "tipotransporte", "producto"]
 
@@ -42,24 +45,50 @@ def usual_fares(charges: DataFrame) -> DataFrame:
         charges.groupBy(*TARIFF, "montoevento")
         .agg(F.sum("count").alias("count"))
         .groupBy(*TARIFF)
-        .agg(most_frequent("montoevento", "count").alias("usual_fare"), F.sum("count").alias("tariff_travels"))
+        .agg(
+            most_frequent("montoevento", "count").alias("usual_fare"),
+            F.max("count").alias("support"),
+            F.sum("count").alias("tariff_travels"),
+        )
     )
 
 
-def trace_tariffs(events: DataFrame) -> DataFrame:
+def trace_tariffs(events: DataFrame, period: DateRange, *, max_fare: int = MAX_FARE, min_support: int = 10) -> DataFrame:
     """The periods in which the usual fare of a product and bus type stayed the same, and the demand in them.
 
-    ``fare_ratio`` and ``demand_ratio`` compare the fare and the travels per day with the period before.
+    ``fare_ratio`` and ``demand_ratio`` compare the fare and the travels per day with the period before. A fare
+    ``is_supported`` once it was charged ``min_support`` times. Days of a fare with less do not interrupt a supported
+    one; only a tariff that has none keeps them as periods.
+
+    Only the travels that ``screen_travels`` finds sound count. A tariff's open period, the one without
+    ``valid_to``, reports all its others; a tariff without a sound travel has such a row with null figures.
     """
-    charge, tariff = [*TARIFF, "montoevento"], ["producto", "tipotransporte"]
-    days = usual_fares(select_travels(events, *charge).groupBy(*charge).count())
-    measures = (F.count("*").cast("int").alias("service_days"), F.sum("tariff_travels").alias("travels"))
-    periods = value_periods(days, tariff, "fecha_evento", "usual_fare", *measures)
+    tariff, charge = ["producto", "tipotransporte"], [*TARIFF, "montoevento", "is_sound"]
+    travels = screen_travels(events.dropna(subset=[*tariff, "montoevento"]), period, max_fare)
+    charges = checkpointed(travels.groupBy(*charge).agg(F.count("*").alias("count"), *sums_of(*SET_ASIDE)))
+
+    days = usual_fares(charges.where("is_sound")).selectExpr("*", "1 AS service_days", "tariff_travels AS travels")
+    measures = sums_of("service_days", "travels", "support")
+    spells = value_periods(days, tariff, "fecha_evento", "usual_fare", *measures)
+    in_order, is_supported = Window.partitionBy(*tariff).orderBy("valid_from"), F.col("support") >= min_support
+    latest_supported = F.last(F.when(is_supported, F.col("usual_fare")), ignorenulls=True)
+    backwards = Window.partitionBy(*tariff).orderBy(F.desc("valid_from"))
+    fare = F.coalesce(latest_supported.over(in_order), latest_supported.over(backwards), "usual_fare")
+    periods = value_periods(spells.withColumn("usual_fare", fare), tariff, "valid_from", "usual_fare", *measures)
 
-    in_order = Window.partitionBy(*tariff).orderBy("valid_from")
     levels = {"fare_ratio": F.col("usual_fare"), "demand_ratio": F.col("travels") / F.col("service_days")}
     ratios = (F.try_divide(level, F.lag(level).over(in_order)).alias(name) for name, level in levels.items())
-    return periods.select(*tariff, "valid_from", "valid_to", "usual_fare", "service_days", "travels", *ratios)
+    return periods.join(charges.groupBy(*tariff).agg(*sums_of(*SET_ASIDE)), tariff, "right").select(
+        *tariff,
+        "valid_from",
+        "valid_to",
+        "usual_fare",
+        F.col("service_days").cast("int"),
+        "travels",
+        *ratios,
+        F.coalesce(is_supported, F.lit(False)).alias("is_supported"),
+        *(F.expr(f"IF(valid_to IS NULL, {name}, 0) AS {name}") for name in SET_ASIDE),
+    )
 
 
 def find_fare_deviations(events: DataFrame) -> DataFrame:

@@ -7,38 +7,62 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.events import TRANSFER_TIME, select_travels
+from farelake.dates import DateRange
+from farelake.events import TRANSFER_TIME
+from farelake.functions.aggregates import sums_of
+from farelake.network.fares import MAX_FARE, SET_ASIDE, screen_travels
 from farelake.operators.spells import number_spells, spell_pieces
+from farelake.session import checkpointed
 
-# A chain of more boardings is not one rider's journey, but a card that many use.
-MAX_JOURNEY_BOARDINGS = 4
+_FIGURES = ["journeys", "shared_journeys", "overlong_journeys", "unlinked_travels", "boardings", "collected", "earned"]
 
-# A journey that seems to cost more, or less than nothing, was misread, and no money should change hands for it.
-MAX_JOURNEY_FARE = 100_000
+# What it takes to link a travel to others.
+_LINK = ["serialtarjeta", "fechahoraevento", "identidad"]
 
 
-def settle_entities(events: DataFrame, gap: timedelta = TRANSFER_TIME) -> DataFrame:
+def settle_entities(
+    events: DataFrame,
+    period: DateRange,
+    gap: timedelta = TRANSFER_TIME,
+    *,
+    max_fare: int = MAX_FARE,
+    max_boardings: int = 4,
+) -> DataFrame:
     """Per month and entity, the fares that it ``collected`` and ``earned``, and the ``balance`` due to it.
 
-    A journey's fares are pooled and shared by the number of boardings, in whole currency units, so a
-    month's balances add up to exactly 0. A journey belongs to the month in which it began. Of an
-    implausible journey each entity keeps what it collected.
+    A journey's fares are pooled and shared by the number of boardings, in whole currency units, so a month's
+    balances add up to exactly 0. A journey belongs to the month in which it began. Each entity keeps what it
+    collected of ``unlinked_travels``, which lack a card, a time or an entity, and of ``overlong_journeys``: a chain
+    of more than ``max_boardings`` is a card that many use. No money changes hands for the travels that
+    ``screen_travels`` sets aside. They are counted in its columns, the misdated ones under a null month.
     """
+    month = F.when(period.covers("fecha_evento"), F.trunc("fecha_evento", "month")).alias("month_start")
+    travels = screen_travels(events, period, max_fare).select(month, *_LINK, "montoevento", "is_sound", *SET_ASIDE)
+    travels = checkpointed(travels)
+    is_linked = F.expr(" AND ".join(["is_sound", *(f"{name} IS NOT NULL" for name in _LINK)]))
+
+    journeys = share_journeys(travels.where(is_linked), gap, max_boardings).withColumns(
+        {
+            "month_start": F.trunc(F.col("started_at").cast("date"), "month"),
+            "journeys": F.lit(1),
+            "shared_journeys": F.col("is_shared").cast("int"),
+            "overlong_journeys": F.col("is_overlong").cast("int"),
+        }
+    )
+    unlinked = (F.col("is_sound") & ~is_linked).cast("int")
+    fare = unlinked * F.col("montoevento")
+    rest = travels.where(~is_linked | (F.col("repeated_rows") > 0))
+    rest = rest.withColumns({"unlinked_travels": unlinked, "boardings": unlinked, "collected": fare, "earned": fare})
     return (
-        share_journeys(events, gap)
-        .groupBy(F.trunc(F.col("started_at").cast("date"), "month").alias("month_start"), "identidad")
-        .agg(
-            F.count("*").alias("journeys"),
-            F.count_if("is_shared").alias("shared_journeys"),
-            *(F.sum(name).alias(name) for name in ("boardings", "collected", "earned")),
-        )
-        .withColumn("balance", F.col("earned") - F.col("collected"))
+        journeys.unionByName(rest, allowMissingColumns=True)
+        .groupBy("month_start", "identidad")
+        .agg(*sums_of(*_FIGURES, *SET_ASIDE))
+        .selectExpr("month_start", "identidad", *_FIGURES, "earned - collected AS balance", *SET_ASIDE)
     )
 
 
-def share_journeys(events: DataFrame, gap: timedelta = TRANSFER_TIME) -> DataFrame:
+def share_journeys(travels: DataFrame, gap: timedelta, max_boardings: int) -> DataFrame:
     """One row per journey and entity that took part in it, with what the entity collected and earned."""
-    travels = select_travels(events, "serialtarjeta", "fechahoraevento", "identidad")
     parts = (
         number_spells(spell_pieces(travels, ["serialtarjeta", "identidad"], gap), ["serialtarjeta"], gap)
         .groupBy("serialtarjeta", "spell_no", "identidad")
@@ -58,11 +82,11 @@ def share_journeys(events: DataFrame, gap: timedelta = TRANSFER_TIME) -> DataFra
             "legs_so_far": F.sum("boardings").over(so_far),
         }
     )
-    is_plausible = (F.col("legs") <= MAX_JOURNEY_BOARDINGS) & F.col("pool").between(0, MAX_JOURNEY_FARE)
     # Cutting the running share to whole units, not each entity's own, leaves no remainder.
     share = "pool * legs_so_far div legs - pool * (legs_so_far - boardings) div legs"
     return (
-        pooled.withColumn("is_shared", is_plausible & (F.col("boardings") < F.col("legs")))
+        pooled.withColumn("is_overlong", F.col("legs") > max_boardings)
+        .withColumn("is_shared", ~F.col("is_overlong") & (F.col("boardings") < F.col("legs")))
         .withColumn("earned", F.expr(f"IF(is_shared, {share}, collected)"))
         .drop("pool", "legs", "legs_so_far")
     )

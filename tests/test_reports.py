@@ -24,6 +24,10 @@ def at(clock: str, day: int = 3, **fields) -> dict:
     return event(f"{jan(day)} {clock}", **fields)
 
 
+# A row stored for the second time, a misread fare and a wrong clock.
+DIRT = [at("08:00"), at("08:05", amount=2**31 - 1), event("2036-02-07 06:28")]
+
+
 def test_journey_goes_on_for_exactly_an_hour_and_across_midnight(spark):
     rows = [at("23:30"), at("00:30", 4, route="R2"), at("00:30", 4, route=None), at("01:30:00.001", 4, amount=None)]
     journeys = chain_journeys(events_of(spark, rows)).select("journey_no", "boardings", "routes", "amount_spent")
@@ -47,23 +51,62 @@ def test_settlement_shares_whole_units_of_plausible_journeys_only(spark):
     shared = [at("08:00", amount=100, entity=1), at("08:20", amount=0, entity=2), at("08:40", amount=None, entity=2)]
     misread = [at("12:00", amount=2**31 - 1, entity=1), at("12:20", entity=2)]
     overlong = [at(f"08:0{minute}", card="cash", amount=minute, entity=1 + minute % 2) for minute in range(5)]
-    settled = settle_entities(events_of(spark, shared + misread + overlong))
-    assert_same_rows(settled.select("identidad", "shared_journeys", "balance"), [(1, 1, -67), (2, 1, 67)])
+    settled = settle_entities(events_of(spark, shared + misread + overlong), JANUARY)
+    figures = settled.select("identidad", "shared_journeys", "overlong_journeys", "balance")
+    assert_same_rows(figures, [(1, 1, 1, -67), (2, 1, 1, 67)])
+
+
+def test_settlement_leaves_unlinked_fares_with_their_entity_and_pays_nothing_for_dirt(spark):
+    journey = [at("08:00", amount=100, entity=1), at("08:20", amount=0, entity=2)]
+    unlinked = [at("08:10", card=None, amount=7), event(None, day=jan(3), amount=20)]
+    assert_same_rows(
+        settle_entities(events_of(spark, journey + unlinked + DIRT), JANUARY),
+        [
+            (jan(1), 1, 1, 1, 0, 2, 3, 127, 77, -50, 1, 0, 1, 2**31 - 1),
+            (jan(1), 2, 1, 1, 0, 0, 1, 0, 50, 50, 0, 0, 0, 0),
+            (None, 1, 0, 0, 0, 0, 0, 0, 0, 0, 0, 1, 0, 0),
+        ],
+    )
+
 
+def test_daily_cap_applies_before_the_weekly_one_and_neither_to_a_shared_card_nor_to_dirt(spark):
+    rows = [at("08:00", day) for day in range(3, 8)] + [at(f"08:0{minute}", card="busy day") for minute in range(3)]
+    rows += [at("08:00", card="cash", counter=counter) for counter in range(21)]
+    priced = (jan(3), 250, 400, 3, 2, 2900, 150, 1, 2100)
+    caps = [FareCap(daily=250, weekly=400)]
+    assert_same_rows(price_caps(events_of(spark, rows), JANUARY, caps), [(*priced, 0, 0, 0, 0)])
+    assert_same_rows(
+        price_caps(events_of(spark, rows + DIRT), JANUARY, caps),
+        [(*priced, 1, 0, 1, 2**31 - 1), (None, 250, 400, 0, 0, 0, 0, 0, 0, 0, 1, 0, 0)],
+    )
+    assert price_caps(events_of(spark, rows), JANUARY, caps, max_personal_travels=21).first().forgone == 2000
+
+
+def charged(amounts_by_day: dict[int, list[int]]) -> list[dict]:
+    return [
+        at("08:00", day, amount=amount, counter=counter)
+        for day, amounts in amounts_by_day.items()
+        for counter, amount in enumerate(amounts, 1)
+    ]
 
-def test_daily_cap_applies_before_the_weekly_one_and_neither_to_a_shared_card(spark):
-    rows = [at("08:00", day, card="daily") for day in range(3, 8)] + [at("08:00", card="busy day")] * 3
-    rows += [at("08:00", card="cash")] * 21
-    priced = price_caps(events_of(spark, rows), JANUARY, [FareCap(daily=250, weekly=400)])
-    assert_same_rows(priced, [(jan(3), 250, 400, 3, 2, 2900, 150)])
+
+def test_tariff_changes_with_the_most_frequent_amount_and_not_with_dirt(spark):
+    rows = charged({2: [100, 100, 120], 3: [100], 5: [120, 120, 100]})
+    assert_same_rows(
+        trace_tariffs(events_of(spark, rows + DIRT), JANUARY).drop("producto", "tipotransporte"),
+        [
+            (jan(2), jan(5), 100, 2, 4, None, None, False, 0, 0, 0, 0),
+            (jan(5), None, 120, 1, 3, 1.2, 1.5, False, 1, 1, 1, 2**31 - 1),
+        ],
+    )
 
 
-def test_tariff_changes_with_the_most_frequent_amount(spark):
-    amounts = {1: [100, 100, 120], 2: [100], 5: [120, 120, 100]}
-    rows = [at("08:00", day, amount=amount) for day, charged in amounts.items() for amount in charged]
+def test_stray_day_does_not_interrupt_a_supported_fare(spark):
+    rows = charged({1: [70], 2: [100, 100], 3: [100], 4: [70], 5: [100], 6: [120] * 3})
+    periods = trace_tariffs(events_of(spark, rows), JANUARY, min_support=3)
     assert_same_rows(
-        trace_tariffs(events_of(spark, rows)).drop("producto", "tipotransporte"),
-        [(jan(1), jan(5), 100, 2, 4, None, None), (jan(5), None, 120, 1, 3, 1.2, 1.5)],
+        periods.select("valid_from", "valid_to", "usual_fare", "travels", "is_supported"),
+        [(jan(1), jan(6), 100, 6, True), (jan(6), None, 120, 3, True)],
     )
 
 
