@@ -10,6 +10,7 @@ from farelake.functions.geo import unpack_cell
 from farelake.operators.neighbours import by_minute, consecutive_pairs
 from farelake.operators.pagerank import pagerank
 from farelake.places.cells import with_cell
+from farelake.session import checkpointed
 
 
 def cell_moves(events: DataFrame, cells_per_degree: int, *, return_home: bool = False) -> DataFrame:
@@ -42,22 +43,25 @@ def trip_matrix(events: DataFrame, cells_per_degree: int = 100) -> DataFrame:
 def balance_moves(events: DataFrame, cells_per_degree: int = 100, iterations: int = 10) -> DataFrame:
     """Scale the observed moves up to all boardings, by iterative proportional fitting.
 
-    The fitting works on the aggregated matrix, in which an origin or destination has at most one
-    row per cell of the map, however many events there are.
+    A flow is its moves times a factor of its origin and a factor of its destination. The fitting alternates
+    between those two vectors, so the matrix is shuffled once for each side, however many iterations there are.
     """
-    boardings = with_cell(select_travels(events), cells_per_degree).groupBy("cell").count()
-    flows = (
-        cell_moves(events, cells_per_degree)
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("moves"), F.count("*").cast("double").alias("flow"))
-    )
-    scalings = []
+    boardings = checkpointed(with_cell(select_travels(events), cells_per_degree).groupBy("cell").count())
+    matrix = cell_moves(events, cells_per_degree).groupBy("source", "target").agg(F.count("*").alias("moves"))
     for side in ("source", "target"):
-        flows = flows.join(boardings.toDF(side, f"{side}_boardings"), side)
-        scalings.append(F.col("flow") * F.col(f"{side}_boardings") / F.sum("flow").over(Window.partitionBy(side)))
-    for scaled in scalings * iterations:
-        flows = flows.withColumn("flow", scaled)
-    return _with_cell_columns(flows, "moves", "flow")
+        matrix = matrix.join(boardings.toDF(side, f"{side}_boardings"), side)
+    matrix, weighted = checkpointed(matrix), F.col("moves") * F.col("factor")
+
+    def fitted(side: str, scaled: DataFrame) -> DataFrame:
+        """The matrix with the factors that make one side add up, given those of the other."""
+        factor = F.max(f"{side}_boardings") / F.sum(weighted)
+        return matrix.join(scaled.groupBy(side).agg(factor.alias("factor")), side)
+
+    scaled = fitted("source", matrix.withColumn("factor", F.lit(1.0)))
+    for _ in range(iterations - 1):
+        scaled = fitted("source", fitted("target", scaled))
+    flow = weighted * F.col("target_boardings") / F.sum(weighted).over(Window.partitionBy("target"))
+    return _with_cell_columns(scaled.withColumn("flow", flow), "moves", "flow")
 
 
 def rank_places(events: DataFrame, cells_per_degree: int = 1000, iterations: int = 20) -> DataFrame:

@@ -2,38 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import seconds_between
 from farelake.places.runs import RUN, assign_runs, place_taps
 
-# A vehicle at most this long behind another is bunched with it.
-BUNCHED_SECONDS = 120
-
-# A longer gap is a break in the service, which nobody waits out at the stop.
-MAX_HEADWAY_SECONDS = 2 * 3600
-
 
-def measure_headways(events: DataFrame) -> DataFrame:
-    """Per route, direction and hour of the day, the gaps between vehicles at the route's stops.
+def measure_headways(
+    events: DataFrame, bunched: timedelta = timedelta(minutes=2), service_break: timedelta = timedelta(hours=2)
+) -> DataFrame:
+    """Per route, direction and hour of the day in which they end, all gaps between vehicles at the route's stops.
 
-    ``mean_wait_seconds`` is that of a rider who turns up at random. It is half the mean headway if
-    vehicles come evenly, and grows towards the whole of it as they come in pairs.
+    ``mean_wait_seconds`` is that of a rider who turns up at random. It is half the mean headway if vehicles come
+    evenly, and grows towards the whole of it as they come in pairs, at most ``bunched`` apart. Gaps longer than
+    ``service_break`` count in every figure, and are also reported as ``breaks``. The night is not a gap.
     """
     _, taps = place_taps(events)
     at_stop = Window.partitionBy("id_ruta", "direction", "position", "day").orderBy("second")
     gap = F.col("gap")
+    is_break = gap > service_break.total_seconds()
     return (
-        _passages(assign_runs(taps))
+        _passages(assign_runs(taps.where("position IS NOT NULL")))
         .withColumn("gap", F.col("second") - F.lag("second").over(at_stop))
-        .where(gap <= MAX_HEADWAY_SECONDS)
+        .where(gap.isNotNull())
         .groupBy("id_ruta", "direction", (F.col("second") / 3600).cast("int").alias("hour_of_day"))
         .agg(
             F.count("*").alias("headways"),
             F.avg(gap).alias("mean_headway_seconds"),
             F.try_divide(F.sum(gap * gap), 2 * F.sum(gap)).alias("mean_wait_seconds"),
-            F.avg((gap <= BUNCHED_SECONDS).cast("int")).alias("bunched_share"),
+            F.avg((gap <= bunched.total_seconds()).cast("int")).alias("bunched_share"),
+            F.count_if(is_break).alias("breaks"),
+            F.avg(F.when(is_break, gap)).alias("mean_break_seconds"),
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.functions.geo import distance_km
 from farelake.operators.joins import look_up
 from farelake.operators.neighbours import consecutive_pairs
-from farelake.places.runs import RUN, VISIT, assign_runs, place_taps
+from farelake.places.runs import RUN, VISIT, assign_runs, place_strays, place_taps
 from farelake.session import checkpointed
 
 # How far riders are taken to walk from where they get off to where they next board.
@@ -20,23 +20,35 @@ MAX_WALK_KM = 1.0
 MIN_RIDE_TIME = timedelta(minutes=3)
 
 
-def estimate_load(events: DataFrame, crowded_quantile: float = 0.95) -> DataFrame:
+def estimate_load(events: DataFrame, capacity: int = 40) -> DataFrame:
     """``riders_aboard`` each run of a vehicle, on every stretch between two stops where somebody is.
 
-    Stops are numbered from 1 in the order of direction 0, so runs of direction 1 count down. A
-    stretch ``is_crowded`` if it carries more riders than ``crowded_quantile`` of its route's do.
-    Only boardings that can be placed at a stop are counted.
+    Stops are numbered from 1 in the order of direction 0, so runs of direction 1 count down. A stretch
+    ``is_crowded`` if it carries more riders than a vehicle's ``capacity``.
+
+    Every distinct travel is counted once. It is among those who ``boarded`` at its stop, or at the vehicle's
+    nearest stop in time if it lacks a route or a usable fix. Failing that, it is among the ``unplaced_riders``
+    of a row without a run, one per vehicle, route and day.
     """
     stops, taps = place_taps(events)
-    rides = checkpointed(_rides(assign_runs(taps), chain_exits(taps, stops)))
-    stretches = checkpointed(_accumulate(_with_usual_exits(rides, stops)))
-    limits = stretches.groupBy("id_ruta").agg(F.percentile("riders_aboard", crowded_quantile).alias("limit"))
-    marked = look_up(stretches, checkpointed(limits), ["id_ruta"])
+    ends = checkpointed(stops.groupBy("id_ruta").agg(F.max("position").alias("last_position")))
+    taps = look_up(place_strays(taps), ends, ["id_ruta"], "left")
+    is_placed = F.expr("position IS NOT NULL AND last_position > 0")
+
+    # Whoever boards at a terminus rides away from it.
+    visits = assign_runs(taps.where(is_placed), F.expr("CASE position WHEN 0 THEN 0 WHEN last_position THEN 1 END"))
+    rides = checkpointed(_rides(visits, chain_exits(taps.where(is_placed), stops)))
+    stretches = _accumulate(_with_usual_exits(rides, ends)).withColumns(
+        {"is_crowded": F.col("riders_aboard") > capacity, "day": F.col("run_started_at").cast("date")}
+    )
+    drawn = stretches
     for end in ("from", "to"):
         places = stops.selectExpr("id_ruta", f"position + 1 {end}_stop", f"latitude {end}_lat", f"longitude {end}_lon")
-        marked = marked.join(places, ["id_ruta", f"{end}_stop"])
-    is_crowded = (F.col("riders_aboard") > F.col("limit")).alias("is_crowded")
-    return marked.select(*stretches.columns, is_crowded, "from_lat", "from_lon", "to_lat", "to_lon")
+        drawn = drawn.join(places, ["id_ruta", f"{end}_stop"])
+    drawn = drawn.select(*stretches.columns, "from_lat", "from_lon", "to_lat", "to_lon")
+
+    unplaced = taps.where(~is_placed).groupBy("id_transporte", "id_ruta", "day").agg(F.expr("count(*) unplaced_riders"))
+    return drawn.unionByName(unplaced, allowMissingColumns=True).fillna(0, ["boarded", "unplaced_riders"])
 
 
 def chain_exits(taps: DataFrame, stops: DataFrame) -> DataFrame:
@@ -88,11 +100,10 @@ def _rides(visits: DataFrame, exits: DataFrame) -> DataFrame:
     )
 
 
-def _with_usual_exits(rides: DataFrame, stops: DataFrame) -> DataFrame:
+def _with_usual_exits(rides: DataFrame, ends: DataFrame) -> DataFrame:
     """Let riders without an exit leave at the median one of their stop, or else halfway to the terminus."""
     origin = ["id_ruta", "direction", "position"]
     usual = rides.groupBy(*origin).agg(F.percentile("exit", 0.5, F.col("riders")).cast("int").alias("usual_exit"))
-    ends = stops.groupBy("id_ruta").agg(F.max("position").alias("last_position"))
     halfway = F.expr("int(IF(direction = 0, position + last_position + 1, position) div 2)")
     filled = look_up(rides, usual.join(ends, "id_ruta"), origin)
     return filled.withColumn("exit", F.coalesce("exit", "usual_exit", halfway))
@@ -102,12 +113,13 @@ def _accumulate(rides: DataFrame) -> DataFrame:
     changes = (
         rides.selectExpr(*RUN, "stack(2, position + 1, riders, exit + 1, -riders) AS (from_stop, change)")
         .groupBy(*RUN, "from_stop")
-        .agg(F.sum("change").alias("change"))
+        .agg(F.sum("change").alias("change"), F.sum(F.greatest("change", F.lit(0))).alias("boarded"))
     )
     along = Window.partitionBy(*RUN).orderBy(F.expr("IF(direction = 0, from_stop, -from_stop)"))
     return changes.select(
         *RUN,
         "from_stop",
         F.lead("from_stop").over(along).alias("to_stop"),
+        "boarded",
         F.sum("change").over(along).alias("riders_aboard"),
     ).where("riders_aboard > 0")

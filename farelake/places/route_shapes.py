@@ -12,9 +12,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.geo import distance_km, has_position, map_cell, pack_cell
+from farelake.events import select_travels
+from farelake.functions.geo import distance_km, has_position, map_cell, pack_cell, unpack_cell
 from farelake.functions.times import seconds_between
-from farelake.network.routes import route_travels
 from farelake.operators.joins import look_up
 from farelake.operators.neighbours import by_minute, consecutive_pairs
 from farelake.operators.skew import hot_keys
@@ -24,71 +24,85 @@ from farelake.session import checkpointed
 # Cells of about 110 m: a stop takes in its own cell and the eight around it.
 CELLS_PER_DEGREE = 1000
 
-# A place with less of a route's boardings is noise. This also bounds a route's number of stops.
-MIN_STOP_SHARE = 0.002
-MIN_STOP_BOARDINGS = 2
-
 # After a longer silence, a vehicle's next boarding says nothing about the way it went.
 MAX_HOP_TIME = timedelta(minutes=30)
 
-# A stop is one-way if it has this many hops and less than this share of them go the other way.
-_ONE_WAY_HOPS, _ONE_WAY_SHARE = 40, 0.05
+# The scatter of stray fixes is measured in squares of this many cells a side.
+_SQUARE_CELLS = 32
 
 
-def locate_boardings(events: DataFrame) -> DataFrame:
-    """The travels with a route, a vehicle, a time and a valid position, each with its map ``cell``."""
-    return (
-        route_travels(events, "idsam", "fechahoraevento")
-        .where(has_position())
-        .select(
-            "id_ruta",
-            F.col("idsam").alias("id_transporte"),
-            "serialtarjeta",
-            F.col("fechahoraevento").alias("time"),
-            "latitude",
-            "longitude",
-            pack_cell(*map_cell(CELLS_PER_DEGREE)).alias("cell"),
-        )
+def distinct_boardings(events: DataFrame) -> DataFrame:
+    """Every travel once. It has a map ``cell`` if its route, vehicle, time and position are all known."""
+    renamed = ["idrutaestacion AS id_ruta", "idsam AS id_transporte", "fechahoraevento AS time"]
+    travels = select_travels(events).selectExpr(*renamed, "serialtarjeta", "consecutivoevento", "latitude", "longitude")
+    is_located = has_position() & F.expr("id_ruta IS NOT NULL AND id_transporte IS NOT NULL AND time IS NOT NULL")
+    cell = F.when(is_located, pack_cell(*map_cell(CELLS_PER_DEGREE)))
+    return checkpointed(travels.distinct().withColumn("cell", cell))
+
+
+def map_routes(boardings: DataFrame, min_fixes: int = 2, max_kmh: float = 120) -> tuple[DataFrame, DataFrame]:
+    """The routes' ordered stops, and the hops between them.
+
+    A place that vehicles mostly reach or leave at more than ``max_kmh`` is a wrong fix and no stop.
+    """
+    boardings = boardings.where("cell IS NOT NULL")
+    places = checkpointed(find_stops(boardings, min_fixes))
+    hops = checkpointed(count_hops(boardings, places))
+    ends = (axis / CELLS_PER_DEGREE for end in ("stop", "next_stop") for axis in unpack_cell(F.col(end), end))
+    # A minute's grace covers the spread of tap times at a stop.
+    is_too_fast = distance_km(*ends) > max_kmh * (F.col("seconds") + 60) / 3600
+    doubts = hops.select(
+        "id_ruta",
+        F.explode(F.array("stop", "next_stop")).alias("stop"),
+        F.when(is_too_fast, F.col("hops")).otherwise(-F.col("hops")).alias("doubt"),
     )
+    unreachable = doubts.groupBy("id_ruta", "stop").agg(F.sum("doubt").alias("doubt")).where("doubt > 0")
+    return checkpointed(order_stops(places.join(unreachable, ["id_ruta", "stop"], "left_anti"), hops)), hops
 
 
-def find_stops(boardings: DataFrame) -> DataFrame:
+def find_stops(boardings: DataFrame, min_fixes: int) -> DataFrame:
     """Each route's stops: cells busier than all their neighbours, placed at the mean of the fixes around.
 
-    ``stop`` is the packed cell, and ``boardings`` counts those fixes.
+    ``stop`` is the packed cell, and ``fixes`` counts those fixes; riders who board together make one. It takes
+    ``min_fixes``, and four standard deviations more than the scatter in the vicinity would put there by chance.
+    That scatter is read off the share of empty cells, so a quiet stop is found however busy the others are.
     """
-    sums = (F.sum(axis).alias(axis) for axis in ("latitude", "longitude"))
-    cells = checkpointed(boardings.groupBy("id_ruta", "cell").agg(F.count("*").alias("boardings"), *sums))
+    axes = ("latitude", "longitude")
+    fixes = boardings.select("id_ruta", "cell", "id_transporte", F.col("time").cast("date"), *axes).distinct()
+    sums = (F.sum(axis).alias(axis) for axis in axes)
+    cells = checkpointed(fixes.groupBy("id_ruta", "cell").agg(F.count("*").alias("fixes"), *sums))
     peaks = (
         cells.withColumn("stop", _cells_around("cell"))
         .groupBy("id_ruta", "stop")
         .agg(
-            F.max(F.struct("boardings", "cell"))["cell"].alias("busiest"),
-            F.sum("boardings").alias("boardings"),
-            *((F.sum(axis) / F.sum("boardings")).alias(axis) for axis in ("latitude", "longitude")),
+            F.max(F.struct("fixes", "cell"))["cell"].alias("busiest"),
+            F.sum("fixes").alias("fixes"),
+            *((F.sum(axis) / F.sum("fixes")).alias(axis) for axis in axes),
         )
         .where("stop = busiest")
+        .withColumn("square", _square_of("stop"))
     )
-    needed = F.greatest(MIN_STOP_SHARE * F.sum("boardings"), F.lit(MIN_STOP_BOARDINGS)).alias("needed")
-    frequent = peaks.join(cells.groupBy("id_ruta").agg(needed), "id_ruta").where("boardings >= needed")
-    return frequent.drop("busiest", "needed")
+    by_chance = -9 * F.log1p(-F.count("*") / (_SQUARE_CELLS**2 + 1))
+    needed = F.greatest(by_chance + 4 * F.sqrt(by_chance), F.lit(min_fixes)).alias("needed")
+    scatter = cells.groupBy("id_ruta", _square_of("cell").alias("square")).agg(needed)
+    return peaks.join(scatter, ["id_ruta", "square"]).where("fixes >= needed").drop("busiest", "square", "needed")
 
 
 def at_stops(boardings: DataFrame, stops: DataFrame, label: str) -> DataFrame:
-    """The boardings near a stop of their route, with that stop's ``label`` column; the busier stop wins."""
+    """Give the boardings near a stop of their route its ``label`` column, and others null; the busier stop wins."""
     catchment = (
         stops.withColumn("cell", _cells_around("stop"))
         .groupBy("id_ruta", "cell")
-        .agg(F.max(F.struct("boardings", label))[label].alias(label))
+        .agg(F.max(F.struct("fixes", label))[label].alias(label))
     )
-    return look_up(boardings, catchment, ["id_ruta", "cell"])
+    return look_up(boardings, catchment, ["id_ruta", "cell"], "left")
 
 
 def count_hops(boardings: DataFrame, stops: DataFrame) -> DataFrame:
     """How often, and in how many ``seconds`` typically, a vehicle went from a ``stop`` to ``next_stop``."""
     time, before = F.col("time"), F.col("previous.time")
     moves = consecutive_pairs(
-        at_stops(boardings, stops, "stop"),
+        at_stops(boardings, stops, "stop").where("stop IS NOT NULL"),
         ["id_transporte", "id_ruta"],
         ["time", "stop"],
         by_minute("time"),
@@ -108,30 +122,28 @@ def order_stops(stops: DataFrame, hops: DataFrame) -> DataFrame:
 
     def arrange(route_stops: pa.Table, route_hops: pa.Table) -> pa.Table:
         route_stops = route_stops.sort_by("stop")
-        names, counts = route_stops["stop"].to_numpy(), np.zeros((route_stops.num_rows,) * 2)
-        ends = tuple(names.searchsorted(route_hops[end].to_numpy()) for end in ("stop", "next_stop"))
-        counts[ends] = route_hops["hops"].to_numpy()
-        path = best_order(route_stops["latitude"].to_numpy(), route_stops["longitude"].to_numpy(), counts)
+        names, latitudes, longitudes = (route_stops[name].to_numpy() for name in ("stop", "latitude", "longitude"))
+        ends = np.array([route_hops[end].to_numpy() for end in ("from_stop", "next_stop")])
+        are_stops = np.isin(ends, names).all(axis=0)
+        counts = route_hops["hops"].to_numpy()[are_stops]
+        path = best_order(latitudes, longitudes, names.searchsorted(ends[:, are_stops]), counts)
         return route_stops.append_column("position", [path.argsort().astype(np.int32)])
 
     # The code travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(inspect.getmodule(best_order))
     schema = ", ".join([*(f"{name} {kind}" for name, kind in stops.dtypes), "position int"])
-    return stops.groupBy("id_ruta").cogroup(hops.drop("seconds").groupBy("id_ruta")).applyInArrow(arrange, schema)
+    moves = hops.selectExpr("id_ruta AS route", "stop AS from_stop", "next_stop AS next_stop", "hops AS hops")
+    return stops.groupBy("id_ruta").cogroup(moves.groupBy("route")).applyInArrow(arrange, schema)
 
 
-def infer_route_shapes(events: DataFrame) -> DataFrame:
+def infer_route_shapes(events: DataFrame, min_fixes: int = 2) -> DataFrame:
     """Each route's stops in order, per direction; the line through them is its path.
 
-    ``direction`` 0 starts at the southern end and 1 runs back. ``hops`` counts the observed moves to
-    or from the stop in that direction, and ``seconds_to_next`` is the median time to the next stop
-    where vehicles were seen to make that hop.
+    ``direction`` 0 starts at the southern end and 1 runs back. Every stop is listed both ways, and ``hops`` counts
+    the observed moves to or from it in that direction, so one that is served one way has next to none in the other.
+    ``seconds_to_next`` is the median time to the next stop where vehicles were seen to make that hop.
     """
-    boardings = locate_boardings(events)
-    stops = checkpointed(find_stops(boardings))
-    hops = checkpointed(count_hops(boardings, stops))
-    ordered = checkpointed(order_stops(stops, hops))
-
+    ordered, hops = map_routes(distinct_boardings(events), min_fixes)
     positions = ordered.select("id_ruta", "stop", "position")
     directed = (
         hops.join(positions, ["id_ruta", "stop"])
@@ -143,11 +155,8 @@ def infer_route_shapes(events: DataFrame) -> DataFrame:
         .groupBy("id_ruta", "stop")
         .agg(F.array(*(F.expr(f"sum(IF(direction = {way}, hops, 0))") for way in (0, 1))).alias("use"))
     )
-    served = (
-        ordered.join(use, ["id_ruta", "stop"], "left")
-        .selectExpr("*", "posexplode(nvl(use, array(0L, 0L))) AS (direction, hops)", "use[0] + use[1] AS both_ways")
-        .where(f"nvl(both_ways, 0) < {_ONE_WAY_HOPS} OR hops >= {_ONE_WAY_SHARE} * both_ways")
-    )
+    served = ordered.join(use, ["id_ruta", "stop"], "left")
+    served = served.selectExpr("*", "posexplode(nvl(use, array(0L, 0L))) AS (direction, hops)")
 
     along = Window.partitionBy("id_ruta", "direction").orderBy(F.expr("IF(direction = 0, position, -position)"))
     here = (F.col("latitude"), F.col("longitude"))
@@ -165,3 +174,7 @@ def infer_route_shapes(events: DataFrame) -> DataFrame:
 def _cells_around(cell: str) -> Column:
     """A generator of a packed cell and its eight neighbours."""
     return F.explode(F.array(*(F.col(cell) + (north * 2**32 + east) for north, east in product((-1, 0, 1), repeat=2))))
+
+
+def _square_of(cell: str) -> Column:
+    return F.col(cell).bitwiseAND(~((_SQUARE_CELLS - 1) * (2**32 + 1)))

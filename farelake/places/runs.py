@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import seconds_between
+from farelake.operators.joins import look_up
 from farelake.operators.neighbours import by_minute
-from farelake.places.route_shapes import MAX_HOP_TIME, at_stops, count_hops, find_stops, locate_boardings, order_stops
+from farelake.places.route_shapes import MAX_HOP_TIME, at_stops, distinct_boardings, map_routes
 from farelake.session import checkpointed
 
 VISIT = ["id_transporte", "minute", "id_ruta", "position"]
@@ -15,23 +16,43 @@ RUN = ["id_transporte", "id_ruta", "direction", "run_started_at"]
 
 
 def place_taps(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The routes' ordered stops, and the distinct taps that can be placed at one, with its ``position``."""
-    boardings = locate_boardings(events)
-    found = checkpointed(find_stops(boardings))
-    stops = checkpointed(order_stops(found, count_hops(boardings, found)))
-    placed = at_stops(boardings, stops, "position")
-    taps = checkpointed(placed.select("serialtarjeta", "time", "id_transporte", "id_ruta", "position").distinct())
-    return stops, taps.withColumns({"minute": by_minute("time"), "day": F.col("time").cast("date")})
+    """The routes' ordered stops, and every distinct tap with the ``position`` of its stop, if it is at one."""
+    boardings = distinct_boardings(events)
+    stops, _ = map_routes(boardings)
+    taps = at_stops(boardings, stops, "position").select("serialtarjeta", "time", "id_transporte", "id_ruta", "position")
+    return stops, _with_slots(checkpointed(taps))
 
 
-def assign_runs(taps: DataFrame) -> DataFrame:
+def place_strays(taps: DataFrame) -> DataFrame:
+    """Move each tap without a position to its vehicle's nearest visit in time, if one is a hop's time away at most."""
+    visit = F.struct("time", "id_ruta", "position")
+    timeline = taps.dropna(subset=["id_transporte", "time"]).groupBy(*VISIT, "day").agg(F.min("time").alias("time"))
+    latest = F.last(F.when(F.col("position").isNotNull(), visit), ignorenulls=True)
+    service_day = Window.partitionBy("id_transporte", "day")
+    around = F.array(*(latest.over(service_day.orderBy(order)) for order in (visit.asc(), visit.desc())))
+    ranked = F.transform(F.array_compact("around"), lambda near: F.struct(F.abs(near.time - F.col("time")), near))
+    moves = (
+        timeline.withColumn("around", around)
+        .where("position IS NULL")
+        .groupBy("id_transporte", "minute")
+        .agg(F.min(F.array_min(ranked)).alias("nearest"))
+        .selectExpr("id_transporte", "minute", "inline(array(nearest)) AS (distance, visit)")
+        .where(F.col("distance") <= MAX_HOP_TIME)
+    )
+    strays = look_up(taps.where("position IS NULL"), moves, ["id_transporte", "minute"], "left")
+    moved = strays.withColumn("visit", F.coalesce("visit", visit)).select("serialtarjeta", "id_transporte", "visit.*")
+    return taps.where("position IS NOT NULL").unionByName(_with_slots(checkpointed(moved)))
+
+
+def assign_runs(taps: DataFrame, known_direction: Column | None = None) -> DataFrame:
     """Group taps into visits of a stop, and give each visit the ``direction`` and start of its run.
 
     A vehicle has at most one visit per minute and stop, which bounds the rows of its day. Next to a
     turn, the hops into and out of a stop disagree; the quicker one is taken, since the other went
-    by way of the terminus.
+    by way of the terminus. Where ``known_direction`` is not null for a tap, that decides instead.
     """
-    visits = taps.groupBy(*VISIT, "day").agg(F.min("time").alias("time"), F.count("*").alias("boarded"))
+    known = F.min(F.lit(known_direction).cast("int")).alias("known")
+    visits = taps.groupBy(*VISIT, "day").agg(F.min("time").alias("time"), F.count("*").alias("boarded"), known)
     service_day = Window.partitionBy("id_transporte", "id_ruta", "day")
     forwards = service_day.orderBy("time", "position")
     step = F.col("position") - F.lag("position").over(forwards)
@@ -43,10 +64,15 @@ def assign_runs(taps: DataFrame) -> DataFrame:
     directed = (
         visits.withColumns({"hop": hop, "arrives": arrives})
         .withColumns({"halt_no": F.count_if("arrives").over(forwards), "next_hop": F.lead("hop").over(forwards)})
-        .withColumn("direction", F.zeroifnull(F.min(F.least("hop", "next_hop")).over(halt)["direction"]))
+        .withColumn("quickest", F.min(F.least("hop", "next_hop")).over(halt))
+        .withColumn("direction", F.coalesce("known", "quickest.direction", F.lit(0)))
     )
     direction = F.col("direction")
     carries_on = direction.eqNullSafe(F.col("hop.direction")) & direction.eqNullSafe(F.lag(direction).over(forwards))
     starts = directed.withColumn("starts_at", F.when(F.col("arrives") & ~carries_on, F.col("time")))
     run_started_at = F.max("starts_at").over(forwards).alias("run_started_at")
     return starts.select(*VISIT, "day", "time", "boarded", "direction", run_started_at)
+
+
+def _with_slots(taps: DataFrame) -> DataFrame:
+    return taps.withColumns({"minute": by_minute("time"), "day": F.col("time").cast("date")})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import datetime, timedelta
 
@@ -49,7 +50,10 @@ def test_stops_are_found_in_order_in_both_directions(events):
 
 def test_loads_are_those_of_the_commuters(events):
     runs = {}
-    for row in estimate_load(events).collect():
+    rows = estimate_load(events, capacity=4).collect()
+    assert sum(row.boarded for row in rows) == 2 * DAYS * len(COMMUTES) and sum(row.unplaced_riders for row in rows) == 5
+    for row in (row for row in rows if not row.unplaced_riders):
+        assert row.is_crowded == (row.riders_aboard == 5)
         first, last = sorted((row.from_stop, row.to_stop))
         loads = runs.setdefault((row.direction, row.run_started_at), {})
         loads |= dict.fromkeys(range(first, last), row.riders_aboard)
@@ -59,13 +63,49 @@ def test_loads_are_those_of_the_commuters(events):
     assert list(runs.values()) == [true_loads] * 2 * DAYS
 
 
-def test_headways_count_a_follower_at_the_stops_where_nobody_boarded_it(spark):
-    def run(vehicle, minute, stops):
-        for stop in stops:
-            time = datetime(2022, 1, 3, 7) + timedelta(minutes=minute + 4 * stop)
-            yield event(time, vehicle=vehicle, lat=STOPS[stop][0], lon=STOPS[stop][1])
+def run(vehicle, minute, stops, places=STOPS, **fields):
+    """The taps of a vehicle that sets out so many minutes after seven, and takes four to each further stop."""
+    for stop in stops:
+        time = datetime(2022, 1, 3, 7) + timedelta(minutes=minute + 4 * stop)
+        yield event(time, **{"vehicle": vehicle, "lat": places[stop][0], "lon": places[stop][1], **fields})
 
+
+def test_headways_count_a_follower_where_nobody_boarded_it_and_a_three_hourly_service(spark):
     rows = [*run("leader", 0, range(8)), *run("follower", 1, [0, 7]), *run("next", 20, range(8)), event(lat=None)]
-    rows += run("after a break", 300, range(8))
+    rows += [*run("after a break", 200, range(8)), *run("after another", 380, range(8))]
     wait = (60**2 + 1140**2) / (2 * 1200)
-    assert_same_rows(measure_headways(events_of(spark, rows * 2)), [("R1", 0, 7, 16, 600.0, wait, 0.5)])
+    three_hourly = [("R1", 0, hour, 8, 10800.0, 5400.0, 0.0, 8, 10800.0) for hour in (10, 13)]
+    found = measure_headways(events_of(spark, rows * 2))
+    assert_same_rows(found, [("R1", 0, 7, 16, 600.0, wait, 0.5, 0, None), *three_hourly])
+
+
+def test_riders_without_a_fix_or_route_board_at_the_nearest_stop_in_time(spark):
+    rows = [*run("V1", 0, range(8), card=None), *run("V2", 30, range(8), card=None)]
+    rows += [*run("V1", 1, [2], card="no fix", lat=None), *run("V1", -1, [2], card="no route", route=None)]
+    rows += [*run("V1", 0, [5], card="far off", lat=10.0), *run("V1", 200, [0], card="hours later", lat=None)]
+    found = estimate_load(events_of(spark, rows)).where("id_transporte = 'V1' AND boarded + unplaced_riders > 0")
+    assert_same_rows(
+        found.select("from_stop", "boarded", "unplaced_riders"),
+        [(None, 0, 1), *((stop, riders, 0) for stop, riders in enumerate([1, 1, 3, 1, 1, 2, 1, 1], 1))],
+    )
+
+
+def test_winding_routes_are_recovered_with_their_quiet_stops_and_without_wrong_fixes(spark):
+    chance, routes, rows = random.Random(6), {}, []
+    for name, length in (("short", 15), ("long", 40), ("very long", 600)):
+        heading, places = 0.0, [(-33.5, -70.6)]
+        for _ in range(length - 1):
+            heading = 0.8 * heading + chance.gauss(0, 0.4)
+            places.append((places[-1][0] + 0.006 * math.cos(heading), places[-1][1] + 0.006 * math.sin(heading)))
+        routes[name] = places
+        for number in range(6000 // length):
+            fixes = [(north + chance.gauss(0, 0.0001), east + chance.gauss(0, 0.0001)) for north, east in places]
+            # Stop 7 is used on three runs only, and on those stop 3 always gets the same wrong fix.
+            fixes[3] = (-35.0, -70.6) if number < 3 else fixes[3]
+            used = [stop for stop in range(length) if number < 3 or stop != 7 and chance.random() < 0.6]
+            rows += run(f"{name} {number}", 0, used, fixes, route=name)
+
+    found = infer_route_shapes(events_of(spark, rows)).where("direction = 0").orderBy("stop_no").collect()
+    for name, places in routes.items():
+        drawn = [degrees for row in found if row.id_ruta == name for degrees in (row.latitude, row.longitude)]
+        assert drawn == pytest.approx([degrees for place in places for degrees in place], abs=0.0004)
