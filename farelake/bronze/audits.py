@@ -72,8 +72,9 @@ def reconcile_with_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     # a few rows for the exact comparisons, which a collision cannot mislead.
     key_hash = F.xxhash64(*EVENT_KEY).alias("key_hash")
     delivered_keys = delivered.select(key_hash).distinct()
-    related = checkpointed(look_up(silver.select(*EVENT_COLUMNS, key_hash), delivered_keys, ["key_hash"], "left_semi"))
-    stored_rows = related.select(*EVENT_COLUMNS).distinct().withColumn("same_row", F.lit(True))
+    stored = silver.select(*EVENT_COLUMNS, key_hash).distinct()
+    related = checkpointed(look_up(stored, delivered_keys, ["key_hash"], "left_semi"))
+    stored_rows = related.select(*EVENT_COLUMNS).withColumn("same_row", F.lit(True))
     stored_keys = related.select(*EVENT_KEY).dropna().distinct().withColumn("same_key", F.lit(True))
 
     lines = delivered.groupBy(*delivered.columns).count()

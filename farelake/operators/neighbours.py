@@ -70,7 +70,7 @@ def latest_within(
     events = events.select(*keys, time, slots_in_reach.alias("_slot"), F.lit(False).alias("_is_probe"))
 
     slot = [*keys, "_slot"]
-    timeline = look_up(events, probes.select(*slot).distinct(), slot, "left_semi").union(probes).distinct()
+    timeline = look_up(events.distinct(), probes.select(*slot).distinct(), slot, "left_semi").union(probes.distinct())
     so_far = Window.partitionBy(*slot).orderBy(time, "_is_probe")
     return (
         timeline.withColumn(found, F.max(F.when(~F.col("_is_probe"), moment)).over(so_far))

@@ -5,53 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import look_up
 from farelake.session import checkpointed
 
-_CHECKPOINT_EVERY = 5
 
-# Not a real node: it gathers the score of the nodes without a way out.
-_POOL = -(2**63)
+def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """The ``score`` of every ``node`` in ``edges`` (``source``, ``target`` and a positive ``weight``).
 
+    Nodes start with equal scores that add up to 1. A node without outgoing edges hands its score evenly to all
+    nodes. So does the damping, and together they hand out whatever the edges leave of 1. That is one number per
+    iteration, and no key of a join stands for all nodes.
+    """
+    transitions = checkpointed(transition_shares(checkpointed(edges)))
+    received = checkpointed(transitions.select("node").distinct()).withColumn("score", F.lit(0.0))
+    for _ in range(iterations):
+        handed_on = transitions.join(_topped_up(received), "node").groupBy(F.col("target").alias("node"))
+        received = checkpointed(handed_on.agg(F.sum(damping * F.col("share") * F.col("score")).alias("score")))
+    return _topped_up(received)
 
-def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of every ``node`` in ``edges`` (bigint ``source`` and ``target``, positive ``weight``).
 
-    Nodes start with equal scores that add up to 1. A node without outgoing edges hands its score
-    evenly to all nodes. That share travels through one extra node instead of being summed
-    separately, so that an iteration is a single join and aggregation and needs no action of its own.
+def transition_shares(edges: DataFrame) -> DataFrame:
+    """The ``share`` of each ``node``'s score that goes to each ``target``.
+
+    A share of 0 from every node to itself keeps those in play that no edge leads to.
     """
-    edges = checkpointed(edges.select("source", "target", "weight"))
     ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (node, weight)")
     nodes = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("outflow") == 0)).first()
-    if node_count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    transitions = checkpointed(_transitions(edges, nodes, node_count))
-    pool = edges.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL), F.lit(dead_ends / node_count))
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score")).union(pool)
-    handed_on = damping * F.col("score") + F.when(F.col("node") == _POOL, 1 - damping).otherwise(0.0)
-    for iteration in range(iterations):
-        if iteration and iteration % _CHECKPOINT_EVERY == 0:
-            scores = checkpointed(scores)
-        scores = (
-            transitions.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * handed_on).alias("score"))
-        )
-    return scores.where(F.col("node") != _POOL)
-
-
-def _transitions(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
-    """The ``share`` of each ``node``'s score that goes to each ``target``, the pool included."""
-    along_edges = (
-        edges.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .select("node", "target", (F.col("weight") / F.col("outflow")).alias("share"))
-    )
-    from_pool = nodes.select(F.lit(_POOL), "node", F.lit(1 / node_count))
-    shares = along_edges.union(from_pool).join(nodes.withColumnRenamed("node", "target"), "target")
-    # Whatever reaches a dead end reaches the pool too, whose score is therefore the sum of theirs.
-    targets = F.when(F.col("outflow") == 0, F.array("target", F.lit(_POOL))).otherwise(F.array("target"))
-    pool_stays = edges.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL), F.lit(_POOL), F.lit(0.0))
-    return shares.select("node", F.explode(targets).alias("target"), "share").union(pool_stays)
+    along_edges = look_up(edges.withColumnRenamed("source", "node"), nodes, ["node"])
+    shares = along_edges.selectExpr("node", "target", "weight / outflow AS share")
+    return shares.union(nodes.selectExpr("node", "node", "0"))
+
+
+def _topped_up(received: DataFrame) -> DataFrame:
+    """Share out evenly what the scores lack of 1."""
+    lacking = received.agg(F.try_divide(1 - F.sum("score"), F.count("*"))).scalar()
+    return received.withColumn("score", F.col("score") + lacking)
