@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -45,6 +45,10 @@ class DateRange:
     def __str__(self) -> str:
         return f"{self.start}..{self.end}"
 
+    def among(self, days: Iterable[date | None]) -> list[date]:
+        """Those of some dates that lie in the range, in order."""
+        return sorted(day for day in days if day in self)
+
     def split(self, days: int) -> Iterator[DateRange]:
         """Consecutive pieces of at most ``days`` dates each."""
         for offset in range(0, len(self), days):

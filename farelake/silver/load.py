@@ -8,6 +8,7 @@ stopped run is simply run again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -16,18 +17,17 @@ from pyspark.sql import functions as F
 from farelake.events import SOURCE_PATH
 from farelake.operators.joins import look_up
 from farelake.session import checkpointed
+from farelake.silver import ledger
 from farelake.silver.conform import is_good_row, malformed_rows, silver_columns
+from farelake.silver.ledger import commit_run, not_yet_loaded, open_silver, tally_files
 from farelake.sources.commits import Change
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingFolder
-from farelake.sources.layouts import BRONZE_COLUMNS, FILE_LEDGER, QUARANTINE, SILVER_EVENTS
+from farelake.sources.layouts import BRONZE_COLUMNS, FILE_LEDGER, SILVER_EVENTS
 from farelake.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-# Values of the ledger's status column. A refused file is tried again by the next run.
-LOADED, STREAMED, REFUSED = "loaded", "streamed", "refused"
-
 FILES_PER_RUN = 10_000
 
 
@@ -36,21 +36,28 @@ def load_landing_folder(
 ) -> list[int]:
     """Load the folder's new files, and return the numbers of the runs that it took.
 
-    Files that the ledger already lists are not opened, so the cost follows the new files only.
+    The folder is listed once, and files that the ledger already has are not opened.
     """
-    _open_tables(lake)
-    new_files = _not_yet_loaded(lake, landing.list_files())
-    entries = (row.entry for row in new_files.toLocalIterator())
+    open_silver(lake)
+    entries = (row.entry for row in not_yet_loaded(lake, landing.list_files()).toLocalIterator())
     return [store_files(lake, landing.read(batch), strict=strict) for batch in batched(entries, files_per_run)]
 
 
 def load_bronze(lake: Lake, bronze: DataFrame, *, strict: bool = False, run_no: int | None = None) -> int | None:
     """Load the raw rows of files not loaded before. Returns the run's number, or None if there are none."""
-    _open_tables(lake)
-    if _not_yet_loaded(lake, bronze.select(SOURCE_PATH).distinct()).isEmpty():
+    open_silver(lake)
+    if not_yet_loaded(lake, bronze.select(SOURCE_PATH).distinct()).isEmpty():
         logger.info("no new files")
         return None
-    return store_files(lake, _not_yet_loaded(lake, bronze), strict=strict, run_no=run_no)
+    return store_files(lake, not_yet_loaded(lake, bronze), strict=strict, run_no=run_no)
+
+
+def load_new_files(lake: Lake, raw: LandingFolder | DataFrame) -> None:
+    """Load what is new in a landing folder, or among raw rows."""
+    if isinstance(raw, LandingFolder):
+        load_landing_folder(lake, raw)
+    else:
+        load_bronze(lake, raw)
 
 
 def load_one_file(lake: Lake, bronze: DataFrame, path: str, *, strict: bool = False) -> int | None:
@@ -64,7 +71,7 @@ def store_files(
     *,
     strict: bool = False,
     run_no: int | None = None,
-    status: str = LOADED,
+    status: str = ledger.LOADED,
     key: str | None = None,
 ) -> int:
     """Commit raw rows as one run, and return its number: ``run_no``, or else the ledger's next.
@@ -72,9 +79,7 @@ def store_files(
     Bad rows go to the quarantine. With ``strict``, a file that has any is refused as a whole: it
     adds no rows to either table, and the ledger reports how many of its rows are bad.
     """
-    silver, quarantine, ledger = _open_tables(lake)
-    run_no = run_no or _last_run(ledger) + 1
-
+    silver, quarantine = open_silver(lake)
     if strict:
         bad_rows = checkpointed(malformed_rows(bronze).select(SOURCE_PATH))
         clean_files = look_up(bronze, bad_rows.distinct(), [SOURCE_PATH], "left_anti")
@@ -83,69 +88,48 @@ def store_files(
         events, bad_rows = _stage_good_rows(silver, bronze)
         quarantined = [quarantine.stage(malformed_rows(bad_rows), rebalance=False)]
 
-    entries = _count_by_file(silver.read_staged(events), bad_rows).withColumns(
-        {
-            "run_no": F.lit(run_no),
-            "status": F.when(F.lit(strict) & (F.col("bad_rows") > 0), REFUSED).otherwise(status),
-        }
-    )
-    silver.commits.commit([events, ledger.stage(entries, rebalance=False), *quarantined], key)
-    logger.info("run %d added events on %d dates", run_no, len(events.added))
-    return run_no
+    outcome = F.when(F.lit(strict) & (F.col("bad_rows") > 0), ledger.REFUSED).otherwise(status)
+    tally = tally_files(silver.read_staged(events), bad_rows)
+    return commit_run(lake, [events, *quarantined], tally, outcome, run_no, key)
 
 
-def events_of_run(lake: Lake, run_no: int) -> DataFrame:
-    """The silver rows of the files that a run loaded."""
-    files = lake.read(FILE_LEDGER).where((F.col("run_no") == run_no) & (F.col("status") != REFUSED))
-    return lake.read(SILVER_EVENTS).join(files, SOURCE_PATH, "left_semi")
+def reload_files(lake: Lake, landing: LandingFolder, paths: Collection[str]) -> int | None:
+    """Load files that were mended under their old paths, and return the run's number, or None without paths.
 
-
-def refused_files(lake: Lake) -> DataFrame:
-    """The files that strict runs refused and no run has loaded since, with their last count of bad rows."""
-    refusals = lake.read(FILE_LEDGER).where(F.col("status") == REFUSED)
-    latest = refusals.groupBy(SOURCE_PATH).agg(F.max_by("bad_rows", "run_no").alias("bad_rows"))
-    return _not_yet_loaded(lake, latest)
-
-
-def audit_ledger(lake: Lake) -> DataFrame:
-    """Each loaded file with its run, and the rows that silver and the quarantine really hold of it."""
-    runs = lake.read(FILE_LEDGER).where(F.col("status") != REFUSED).select(SOURCE_PATH, "run_no")
-    stored = _count_by_file(lake.read(SILVER_EVENTS), lake.read(QUARANTINE))
-    return runs.join(stored, SOURCE_PATH, "left").fillna(0, ["loaded_rows", "bad_rows"])
+    What they hold now takes the place of all that their earlier versions left in silver and in the quarantine,
+    so a reload may be repeated. A file that has been emptied withdraws its rows; one that is gone is an error.
+    """
+    silver, quarantine = open_silver(lake)
+    if not paths:
+        return None
+    named = lake.spark.range(1, numPartitions=1).select(F.explode(F.lit(sorted(paths))).alias(SOURCE_PATH))
+    events, bad_rows = _stage_good_rows(silver, landing.read(landing.entries_of(paths)))
+
+    loaded_dates = ledger.listed_dates(lake.read(FILE_LEDGER).join(named, SOURCE_PATH, "left_semi"), "dates")
+    old_events, old_bad_rows = silver.find(named, {None, *loaded_dates}), quarantine.find(named)
+    changes = [
+        events,
+        silver.stage(old_events.others, replace=old_events.files),
+        quarantine.stage(old_bad_rows.others.unionByName(malformed_rows(bad_rows)), replace=old_bad_rows.files),
+    ]
+    added = silver.read_staged(events)
+    tally = tally_files(added, bad_rows, changed=added.unionByName(old_events.matching))
+    tally = named.distinct().join(tally, SOURCE_PATH, "left").fillna(0)
+    return commit_run(lake, changes, tally, ledger.RELOADED)
 
 
 def import_events(lake: Lake, events: DataFrame) -> Table:
-    """Append events that are typed already, such as the history exported from an earlier system."""
+    """Append events that are typed already, such as the history exported from an earlier system.
+
+    This is not a run: gold dates that are built already must be backfilled to count these events.
+    """
     silver = lake.table(SILVER_EVENTS)
     silver.write(events.withColumns({SOURCE_PATH: F.lit(None), "copies": F.lit(1)}))
     return silver
 
 
-def _open_tables(lake: Lake) -> tuple[Table, Table, Table]:
-    """Create the load's tables if absent. Opening silver also completes a stopped run's ledger entries."""
-    return lake.table(SILVER_EVENTS), lake.table(QUARANTINE), lake.table(FILE_LEDGER)
-
-
 def _stage_good_rows(silver: Table, bronze: DataFrame) -> tuple[Change, DataFrame]:
     """Stage the good rows, and return the bad ones as they came, from a single pass over ``bronze``."""
     fields = F.when(~is_good_row(), F.array(*BRONZE_COLUMNS)).alias("raw_fields")
     change, rejected = silver.stage_accepted(bronze.select(*silver_columns(), fields), "raw_fields")
     return change, rejected.selectExpr(*(f"raw_fields[{place}] {name}" for place, name in enumerate(BRONZE_COLUMNS)))
-
-
-def _not_yet_loaded(lake: Lake, rows: DataFrame) -> DataFrame:
-    ledger = lake.table(FILE_LEDGER)
-    if not ledger.has_files():
-        return rows
-    return rows.join(ledger.read().where(F.col("status") != REFUSED), SOURCE_PATH, "left_anti")
-
-
-def _last_run(ledger: Table) -> int:
-    return ledger.read().agg(F.zeroifnull(F.max("run_no"))).first()[0] if ledger.has_files() else 0
-
-
-def _count_by_file(good_rows: DataFrame, bad_rows: DataFrame) -> DataFrame:
-    rows = good_rows.selectExpr(SOURCE_PATH, "true AS good").union(bad_rows.selectExpr(SOURCE_PATH, "false"))
-    return rows.groupBy(SOURCE_PATH).agg(
-        F.count_if("good").alias("loaded_rows"), F.count_if(~F.col("good")).alias("bad_rows")
-    )

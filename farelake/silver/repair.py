@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelake.silver.conform import MALFORMED, TYPED_FIELDS, is_good_row, silver_columns
+from farelake.silver.ledger import REPLAYED, commit_run, open_silver, tally_files
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import QUARANTINE, SILVER_EVENTS
-from farelake.sources.table import EVERYTHING, dates_of
+from farelake.sources.layouts import QUARANTINE
+from farelake.sources.table import EVERYTHING
 
 # Per type, the misspellings that can be put right, and their proper form: a time with dashes or
 # without a fraction, a whole number with a currency sign or a point, and a decimal comma.
@@ -33,17 +32,19 @@ def mend(text: Column, data_type: str) -> Column:
     return F.when(~text.rlike(_MISSING_PATTERN), F.regexp_replace(text, *_RESPELLINGS[data_type]))
 
 
-def replay_quarantine(lake: Lake) -> list[date | None]:
-    """Move the rows that are good once mended from the quarantine to silver, and return their dates.
+def replay_quarantine(lake: Lake) -> int | None:
+    """Move the rows that are good once mended from the quarantine to silver, as a run; return its number, if any.
 
     Both tables change in one commit, so every row stays in exactly one of them.
     """
-    silver, quarantine = lake.table(SILVER_EVENTS), lake.table(QUARANTINE)
+    silver, quarantine = open_silver(lake)
     mended = {name: mend(F.col(name), data_type) for name, data_type in TYPED_FIELDS.items()}
     rows = quarantine.read().withColumn("original", F.struct(*QUARANTINE.columns)).withColumns(mended)
     is_recovered = (F.col("reason") == MALFORMED) & is_good_row()
 
     recovered = silver.stage(rows.where(is_recovered).select(*silver_columns()))
+    if not recovered.added:
+        return None
     remaining = quarantine.stage(rows.where(~is_recovered).select("original.*"), replace=EVERYTHING)
-    silver.commits.commit([recovered, remaining])
-    return dates_of(recovered.added)
+    tally = tally_files(silver.read_staged(recovered), bad_rows=quarantine.read([]))
+    return commit_run(lake, [recovered, remaining], tally, REPLAYED)

@@ -5,6 +5,9 @@ commit, and a rerun cannot tell which half. So jobs write to a hidden folder fir
 note that says where the files belong, and only then rename them into place. Without a note nothing
 has changed; with one, the next writer finishes the renames.
 
+A rename need not be atomic. It may copy and then delete, file by file, as on an object store: a file
+that has reached its place is not moved again, and a note counts for the furthest step that it reached.
+
 Nothing is deleted: superseded files stay in the table's ``_replaced`` folder, from where a bad run
 can be undone. A table has one writer at a time.
 """
@@ -12,6 +15,7 @@ can be undone. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -23,10 +27,13 @@ from farelake.sources.storage import Storage
 # A note moves through these folders as its commit advances.
 _CLEARING, _FILLING, _DONE = "clearing", "filling", "done"
 
+# The hidden folders of a table, for files that are not published yet and for those that no longer are.
+STAGING, REPLACED = "_staging", "_replaced"
+
 
 @dataclass(frozen=True)
 class Change:
-    """Files waiting in ``staged`` to join a table. Entries are date folders, or files if it has none."""
+    """Files waiting in ``staged`` to join a table. Entries are date folders or files, by their paths within it."""
 
     table: str
     location: str
@@ -50,12 +57,12 @@ class CommitLog:
 
     def is_done(self, key: str) -> bool:
         """Whether a commit with this key has been completed."""
-        return self._storage.exists(f"{self._folder}/{_DONE}/{_note_name(key)}")
+        return self._has_done(_note_name(key))
 
     def unfinished(self) -> list[tuple[str, str]]:
         """Step and note name of every commit that was begun but not completed."""
-        steps = (_FILLING, _CLEARING)
-        return [(step, note) for step in steps for note in self._storage.names(f"{self._folder}/{step}")]
+        steps = {note: step for step in (_CLEARING, _FILLING) for note in self._storage.names(f"{self._folder}/{step}")}
+        return [(step, note) for note, step in steps.items() if not self._has_done(note)]
 
     def commit(self, changes: Sequence[Change], key: str | None = None) -> None:
         """Publish the changes together: after a stop, either none or all of them take effect."""
@@ -71,6 +78,9 @@ class CommitLog:
             listed = json.loads(self._storage.read_text(f"{self._folder}/{step}/{note}"))
             self._finish([Change(**change) for change in listed], step, note)
 
+    def _has_done(self, note: str) -> bool:
+        return self._storage.exists(f"{self._folder}/{_DONE}/{note}")
+
     def _finish(self, changes: Sequence[Change], step: str, note: str) -> None:
         if step == _CLEARING:
             for change in changes:
@@ -86,11 +96,10 @@ class CommitLog:
         self._storage.move(source, f"{self._folder}/{step}/{note}")
 
     def _set_aside(self, change: Change) -> None:
-        if not change.replaced:
-            return
-        shelf = f"{change.location}/_replaced/{unique_name()}"
-        self._storage.make_folder(shelf)
-        left = set(change.replaced).intersection(self._storage.names(change.location))
+        shelf = f"{change.location}/{REPLACED}/{unique_name()}"
+        left = [name for name in change.replaced if self._storage.exists(f"{change.location}/{name}")]
+        for folder in {posixpath.dirname(f"{shelf}/{name}") for name in left}:
+            self._storage.make_folder(folder)
         self._storage.move_all({f"{change.location}/{name}": f"{shelf}/{name}" for name in left})
 
     def _moves(self, source: str, target: str) -> dict[str, str]:

@@ -9,7 +9,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.session import scratch_folder
-from farelake.sources.layouts import Layout
+from farelake.sources.landing import LandingFolder
+from farelake.sources.layouts import LAYOUTS, Layout
 from farelake.sources.storage import Storage
 from farelake.sources.table import EVERYTHING, Dates, Table, sql_text
 
@@ -49,9 +50,16 @@ class Lake:
         self._created: set[str] = set()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
+    def of_layers(
+        cls, spark: SparkSession, *, silver: str, gold: str, prefix: str = "", storage: Storage | None = None
+    ) -> Lake:
+        """A lake with one location per layer, such as two buckets. The tables of streams lie below that of gold."""
+        return cls(spark, gold, prefix=prefix, locations={"silver": silver, "gold": gold}, storage=storage)
+
+    @staticmethod
+    def scratch(spark: SparkSession) -> ScratchLake:
         """A new, empty lake in the cluster's shared folder, for trial runs."""
-        return cls(spark, scratch_folder(spark, "lake"), prefix=f"lake_{uuid.uuid4().hex[:12]}_")
+        return ScratchLake(spark)
 
     def table(self, layout: Layout) -> Table:
         """Open a table for writing: create it if absent, and finish a write that was stopped."""
@@ -77,6 +85,17 @@ class Lake:
             table.refresh_catalog()
         return tables
 
+    def sql(self, statement: str, landing: LandingFolder | None = None) -> DataFrame:
+        """Run a query over the stored tables.
+
+        With a ``landing`` folder, it can also name ``bronze_events``: the raw rows of the files that are in the
+        folder now, each with its ``source_path``. The lake's prefix goes in front of that name too.
+        """
+        self.register(LAYOUTS.values())
+        if landing is not None:
+            landing.read().createOrReplaceTempView(f"{self.prefix}bronze_events")
+        return self.spark.sql(statement)
+
     def _readable(self, layout: Layout) -> Table:
         table = self._locate(layout)
         if not self.storage.exists(table.location):
@@ -106,3 +125,17 @@ class Lake:
             table.create_if_absent()
         self._created.update((namespace, layout.name))
         return table
+
+
+class ScratchLake(Lake):
+    """A lake in a new folder of its own making, all of whose files were therefore written by the current run."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark, "lake"), prefix=f"lake_{uuid.uuid4().hex[:12]}_")
+        self.storage.make_scratch(self.root)
+
+    def discard_superseded(self) -> None:
+        """Delete the files that the trial has replaced. A lasting lake leaves that to the store's expiry rules."""
+        for table in self.register(LAYOUTS.values()):
+            for folder in table.superseded_folders():
+                self.storage.delete_scratch(folder)

@@ -3,13 +3,18 @@
 Fields may be quoted with ``"``, which is doubled inside. A field left empty is null, while ``""`` is
 empty text. A row's ``source_path`` is its file's path within the folder. A large file may come in
 parts instead, inside a folder named ``source_path=<percent-encoded name>``.
+
+A short line ends in nulls. The last field of an over-long line takes in the surplus ones, commas and all,
+so it is no number, and the line counts as a bad row instead of being loaded with its values shifted.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +24,10 @@ from farelake.sources.layouts import ddl
 from farelake.sources.storage import Storage
 from farelake.sources.table import escape_glob, list_files
 
-RAW_SCHEMA = ddl(dict.fromkeys(RAW_FIELDS, "string"))
+# Spark fills this column with the whole of a line that has too few or too many fields.
+_ODD_LINE = "_odd_line"
+
+RAW_SCHEMA = ddl(dict.fromkeys([*RAW_FIELDS, _ODD_LINE], "string"))
 
 _PARTS_PREFIX = f"{SOURCE_PATH}="
 
@@ -42,22 +50,36 @@ class LandingFolder:
         files = list_files(self.spark, self.folder)
         return files.select(self._source_path(), self._entry().alias("entry")).distinct()
 
+    def entries_of(self, paths: Collection[str]) -> list[str]:
+        """The entries that select the named files. An empty file needs none, and a missing one is an error."""
+        entries = dict(self.list_files().where(F.col(SOURCE_PATH).isin(*paths)).collect())
+        for path in set(paths) - set(entries):
+            if not Storage(self.spark).exists(f"{self.folder}/{path}"):
+                raise FileNotFoundError(f"{self.folder} holds no file {path}")
+        return sorted(entries.values())
+
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:
-        """The raw rows of all files, or of the listed ones.
+        """The raw rows of all files, or of the listed ones, in which case the folder is not listed again.
 
-        Files are opened only if they are among the ``entries`` and pass any later filter on ``source_path``.
+        Files are opened only if they pass any later filter on ``source_path``.
         """
-        rows = self.spark.read.options(**self._options()).csv(escape_glob(self.folder), RAW_SCHEMA)
-        if entries is not None:
-            rows = rows.where(self._entry().isin(*entries))
-        return rows.select("*", self._source_path())
+        paths = [f"{self.folder}/{unquote(entry)}" for entry in entries] if entries else [self.folder]
+        rows = self.spark.read.options(**self._options()).csv(list(map(escape_glob, paths)), RAW_SCHEMA)
+        return rows.select(*self._columns()).where(F.lit(entries is None or bool(entries)))
 
     def read_stream(self, files_per_batch: int) -> DataFrame:
         """The raw rows of each file as it lands."""
         reader = self.spark.readStream.options(
             **self._options(), maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
         )
-        return reader.csv(self.folder, RAW_SCHEMA).select("*", self._source_path())
+        return reader.csv(self.folder, RAW_SCHEMA).select(*self._columns())
+
+    def _columns(self) -> list[Column | str]:
+        *leading, last = RAW_FIELDS
+        field = f'(?>(?:"[^"]*+")*+.*?{re.escape(self.delimiter)})'
+        rest = F.regexp_extract(_ODD_LINE, rf"(?s)\A{field}{{{len(leading)}}}({field}.*?)\r?\n?\z", 1)
+        with_surplus = F.when(rest != "", F.replace(rest, F.lit(self.delimiter), F.lit(",")))
+        return [*leading, F.coalesce(with_surplus, last).alias(last), self._source_path()]
 
     def _options(self) -> dict[str, object]:
         return {
@@ -65,6 +87,9 @@ class LandingFolder:
             "escape": '"',
             "multiLine": self.multiline,
             "recursiveFileLookup": True,
+            "columnNameOfCorruptRecord": _ODD_LINE,
+            # Spark counts a line's fields only if it parses all of them.
+            "columnPruning": False,
             # By default "" is read as null too; a marker that no file holds keeps the two apart.
             "nullValue": uuid.uuid4().hex,
             **({"lineSep": "\n"} if self.multiline else {}),

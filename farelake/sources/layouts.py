@@ -56,6 +56,7 @@ DAILY_COLUMNS = {
     "last_travel_hour": "bigint",
     "snapshot_date": "date",
 }
+CARD_DAY = ["user_id", "snapshot_date"]
 
 ARRAY_COLUMNS = {
     "activity_array": "array<int>",
@@ -102,7 +103,15 @@ QUARANTINE = Layout(
 )
 FILE_LEDGER = Layout(
     "silver.file_ledger",
-    {SOURCE_PATH: "string", "run_no": "int", "status": "string", "loaded_rows": "bigint", "bad_rows": "bigint"},
+    {
+        SOURCE_PATH: "string",
+        "run_no": "int",
+        "status": "string",
+        "loaded_rows": "bigint",
+        "bad_rows": "bigint",
+        "dates": "array<date>",
+        "travel_dates": "array<date>",
+    },
     committed_with=SILVER_EVENTS,
 )
 
@@ -118,6 +127,16 @@ HOURLY_TRAVELS_AUDIT = Layout(
     committed_with=HOURLY_TRAVELS,
 )
 DAILY_ACTIVITY = Layout("gold.daily_activity", DAILY_COLUMNS, "snapshot_date")
+DAILY_CHANGES = Layout(
+    "gold.daily_changes",
+    {
+        "user_id": "string",
+        "snapshot_date": "date",
+        **dict.fromkeys(["travels_before", "travels_after", "amount_before", "amount_after"], "bigint"),
+        "run_no": "int",
+    },
+    committed_with=DAILY_ACTIVITY,
+)
 CUMULATED_ACTIVITY = Layout("gold.cumulated_activity", CUMULATED_COLUMNS, "snapshot_date")
 RESTATEMENTS = Layout(
     "gold.restatements",
@@ -140,6 +159,14 @@ RETIRED_STATE = Layout(
     "snapshot_date",
     committed_with=CARRIED_STATE,
 )
+ABSORBED_RUNS = Layout("gold.absorbed_runs", {"run_no": "int"})
+DAY_FIGURES = ["silver_rows", "travels", "revenue", "daily_cards", "weekly_cards", "monthly_cards"]
+PUBLISHED_FIGURES = Layout(
+    "gold.published_figures",
+    {"run_date": "date", "day": "date", **dict.fromkeys(DAY_FIGURES, "bigint"), "run_no": "int"},
+    "run_date",
+    ("day",),
+)
 STARTER = Layout("gold.starter", {"id": "bigint"})
 ROUTE_CARD_SKETCHES = Layout(
     "gold.route_card_sketches",
@@ -158,7 +185,8 @@ LIVE_HOURLY_CARDS = Layout(
     committed_with=LIVE_HOURLY_TRAVELS,
 )
 LIVE_CARD_STATE = Layout(
-    "live.card_state", {"user_id": "string", "first_date": "date", "spent_by_date": "map<date, bigint>"}
+    "live.card_state",
+    {"user_id": "string", "first_date": "date", "spent_by_date": "map<date, bigint>", "is_folded": "boolean"},
 )
 LIVE_ROUTE_QUARTERS = Layout(
     "live.route_quarters",

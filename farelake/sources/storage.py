@@ -8,13 +8,17 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-_RENAMES_AT_ONCE = 8
-
 
 class Storage:
-    """The few Hadoop file-system calls that publishing a write needs."""
+    """The few Hadoop file-system calls that publishing a write needs.
+
+    An object store renames a file by copying it within the store. Raise ``renames_at_once`` there, as far as its
+    client has connections.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, renames_at_once: int = 8):
+        self._renames_at_once = renames_at_once
+        self._scratch: tuple[str, ...] = ()
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -48,6 +52,20 @@ class Storage:
         if not system.mkdirs(path):
             raise OSError(f"could not create {folder}")
 
+    def make_scratch(self, folder: str) -> None:
+        """Create a new folder, below which ``delete_scratch`` may delete."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        self._scratch += (f"{self.qualify(folder)}/",)
+
+    def delete_scratch(self, folder: str) -> None:
+        """Delete a folder below one that this object made with ``make_scratch``, and refuse any other."""
+        if not self.qualify(folder).startswith(self._scratch):
+            raise PermissionError(f"{folder} was not made by this run")
+        system, path = self._resolve(folder)
+        system.delete(path, True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
         system, path = self._resolve(source)
@@ -56,7 +74,7 @@ class Storage:
 
     def move_all(self, moves: Mapping[str, str]) -> None:
         """Make several renames at once: on a remote store, each is mostly spent waiting."""
-        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        with ThreadPoolExecutor(self._renames_at_once) as pool:
             list(pool.map(self.move, moves.keys(), moves.values()))
 
     def write_text(self, location: str, text: str) -> None:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Container, Iterable
+from collections import Counter
+from collections.abc import Callable, Container, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.sources.commits import Change, CommitLog, unique_name
+from farelake.dates import distinct_dates
+from farelake.operators.joins import look_up, unseen_rows
+from farelake.session import checkpointed
+from farelake.sources.commits import REPLACED, STAGING, Change, CommitLog, unique_name
 from farelake.sources.layouts import Layout, ddl
 from farelake.sources.storage import Storage
 
@@ -28,6 +34,18 @@ class _Everything:
 EVERYTHING = _Everything()
 
 
+class Files(frozenset[str]):
+    """Some files of a table, by their paths within it. A date's folder stands for all of its files."""
+
+
+class Found(NamedTuple):
+    """The ``files`` that hold some keys, with their rows: the ``matching`` ones and all ``others``."""
+
+    files: Files
+    matching: DataFrame
+    others: DataFrame
+
+
 class Footprint(NamedTuple):
     """What a date takes up in the store."""
 
@@ -83,8 +101,12 @@ class Table:
         totals = list_files(self.spark, self.location).groupBy(day).agg(F.count("*"), F.sum("length"))
         return {day: Footprint(*figures) for day, *figures in totals.collect()}
 
-    def read(self, dates: Dates = EVERYTHING) -> DataFrame:
-        """The rows of the chosen dates, in declared column order. Other dates are not even listed."""
+    def superseded_folders(self) -> list[str]:
+        """The hidden folders that hold replaced files, and those of writes that never took effect."""
+        return [folder for name in (REPLACED, STAGING) if self._storage.exists(folder := f"{self.location}/{name}")]
+
+    def read(self, dates: Dates | Files = EVERYTHING) -> DataFrame:
+        """The rows of the chosen dates or files, in declared column order. Other dates are not even listed."""
         if dates is EVERYTHING:
             return self._read(self.location, [self.location])
         return self._read(self.location, [f"{self.location}/{name}" for name in self._entries(dates)])
@@ -93,8 +115,38 @@ class Table:
         """The rows of a change that is not committed yet."""
         return self._read(change.staged, [change.staged])
 
-    def stage(self, rows: DataFrame, replace: Dates = (), *, rebalance: bool = True) -> Change:
-        """Write rows to a hidden folder; once committed, they take the place of the ``replace`` dates.
+    def find(self, keys: DataFrame, dates: Dates = EVERYTHING) -> Found:
+        """Search the chosen dates for rows that equal one of the ``keys`` in its columns, reading only those.
+
+        Rows are joined by file and key, so that a key with very many rows meets in no task but file by file.
+        """
+        hits, located = keys, [*keys.columns, "_file"]
+        files = Files(self._entries(dates))
+        if files:
+            stored_keys = self._with_file(files).select(*located).distinct()
+            hits = checkpointed(look_up(stored_keys, keys, keys.columns, "left_semi"))
+            files = self._as_files([unquote(row[0]) for row in hits.select("_file").distinct().collect()])
+        if not files:
+            return Found(files, self.read(files), self.read(files))
+        sides = (look_up(self._with_file(files), hits, located, how).drop("_file") for how in ("left_semi", "left_anti"))
+        return Found(files, *sides)
+
+    def unseen(self, rows: DataFrame, telling: Sequence[str]) -> DataFrame:
+        """The distinct ``rows`` that the table lacks. Stored rows are narrowed down by the ``telling`` columns first."""
+        keys = checkpointed(rows.select(self.layout.date_column, *telling).distinct())
+        return unseen_rows(rows, self.find(keys, distinct_dates(keys, self.layout.date_column)).matching)
+
+    def stage_merge(self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> Change:
+        """Stage an upsert: ``combine`` turns the rows, and the stored ones with the same keys, into what is kept.
+
+        Only files that hold one of the keys are rewritten. A key must always come with the same date.
+        """
+        rows = checkpointed(self._cast(rows))
+        found = self.find(rows.select(*keys), distinct_dates(rows, self.layout.date_column))
+        return self.stage(found.others.unionByName(combine(found.matching.unionByName(rows))), found.files)
+
+    def stage(self, rows: DataFrame, replace: Dates | Files = (), *, rebalance: bool = True) -> Change:
+        """Write rows to a hidden folder; once committed, they take the place of the ``replace`` dates or files.
 
         Rebalancing brings each date's rows together and lets Spark split large dates over many
         tasks. Turn it off for rows that are already spread well, such as one date's aggregate.
@@ -119,7 +171,7 @@ class Table:
         return self._change(kept, ()), reader.parquet(escape_glob(rejected))
 
     def write(
-        self, rows: DataFrame, replace: Dates = (), *, rebalance: bool = True, key: str | None = None
+        self, rows: DataFrame, replace: Dates | Files = (), *, rebalance: bool = True, key: str | None = None
     ) -> list[date | None]:
         """Stage and commit rows, and return their dates. ``key`` names the commit for ``is_done``."""
         change = self.stage(rows, replace, rebalance=rebalance)
@@ -136,14 +188,26 @@ class Table:
             rows = rows.hint("rebalance", *partitioning)
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *self.layout.sort_by)
-        staged = f"{self.location}/_staging/{unique_name()}"
+        staged = f"{self.location}/{STAGING}/{unique_name()}"
         rows.write.partitionBy(*partitioning).parquet(staged)
         return staged
 
-    def _change(self, staged: str, replace: Dates) -> Change:
+    def _change(self, staged: str, replace: Dates | Files) -> Change:
         return Change(self.name, self.location, staged, self._storage.names(staged), self._entries(replace))
 
-    def _entries(self, dates: Dates) -> list[str]:
+    def _with_file(self, files: Files) -> DataFrame:
+        depth = 2 if self.layout.date_column else 1
+        return self.read(files).withColumn("_file", F.substring_index("_metadata.file_path", "/", -depth))
+
+    def _as_files(self, paths: list[str]) -> Files:
+        """Name a date by its folder if all its files are chosen, so that replacing them leaves no empty one."""
+        chosen = Counter(filter(None, map(posixpath.dirname, paths)))
+        whole = {name for name, count in chosen.items() if count == len(self._storage.names(f"{self.location}/{name}"))}
+        return Files(whole.union(path for path in paths if posixpath.dirname(path) not in whole))
+
+    def _entries(self, dates: Dates | Files) -> list[str]:
+        if isinstance(dates, Files):
+            return sorted(dates)
         names = self._storage.names(self.location) if dates else []
         return [name for name in names if dates is EVERYTHING or _date_of(name) in dates]
 

@@ -13,12 +13,21 @@ from tests.odd_rows import write_odd_dataset
 from tests.rows import arrow_table
 
 
+def dataset_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Tests run thousands of tiny jobs, whose time goes into compiling their code.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Clocks there skip 02:00-03:00 on 2022-03-13, which no wall-clock time may notice.
@@ -44,14 +53,14 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A dataset that is large enough to measure the accuracy of estimates and models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return dataset_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """The smallest dataset, with odd rows added to every table."""
     folder = tmp_path_factory.mktemp("odd")
-    write_odd_dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_odd_dataset(dataset_dir("sf0.001"), folder)
     return str(folder)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from itertools import count
 from pathlib import Path
 
@@ -23,19 +24,32 @@ def reopened(lake: Lake, *layouts: Layout) -> Lake:
     return Lake(lake.spark, lake.root, prefix=lake.prefix)
 
 
-def stopping_after(lake: Lake, renames: int) -> Lake:
-    """The same lake, for a job that dies once it has made so many renames."""
+def stopping_after(lake: Lake, renames: int, *, copying: bool = False) -> Lake:
+    """The same lake, for a job that dies once it has made so many renames.
+
+    With ``copying``, it dies as on an object store: the next rename has copied its first file, and deleted nothing.
+    """
     made = count(1)
 
     class StoppingStorage(Storage):
         def move(self, source: str, target: str) -> None:
             if next(made) > renames:
+                if copying:
+                    _copy_first_file(*(Path(location.removeprefix("file:")) for location in (source, target)))
                 raise Stopped
             super().move(source, target)
 
     return Lake(lake.spark, lake.root, prefix=lake.prefix, storage=StoppingStorage(lake.spark))
 
 
+def _copy_first_file(source: Path, target: Path) -> None:
+    if source.is_dir():
+        target.mkdir()
+        source = min(source.glob("*.parquet"))
+    shutil.copy(source, target)
+
+
 def data_files(table: Table, day: object = "*") -> set[Path]:
     """The published files of one date of a table, or of all."""
-    return set(Path(table.location.removeprefix("file:")).glob(f"{table.layout.date_column}={day}/*.parquet"))
+    folder = f"{table.layout.date_column}={day}/" if table.layout.date_column else ""
+    return set(Path(table.location.removeprefix("file:")).glob(f"{folder}*.parquet"))

@@ -10,7 +10,7 @@ import pytest
 from farelake.silver.conform import conform, malformed_rows
 from farelake.silver.load import load_bronze
 from farelake.silver.repair import replay_quarantine
-from farelake.sources.layouts import QUARANTINE, SILVER_EVENTS
+from farelake.sources.layouts import FILE_LEDGER, QUARANTINE, SILVER_EVENTS
 from tests import odd_rows
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import bronze_of, raw
@@ -61,8 +61,8 @@ def test_replay_recovers_only_what_needs_no_guess(spark, lake):
     hopeless = [raw("01/04/2022 08:00:00.0", amount="$1"), raw(amount="250.5"), raw(amount="4294967295")]
     load_bronze(lake, bronze_of(spark, mendable + hopeless))
 
-    assert replay_quarantine(lake) == [date(2022, 4, 1)]
-    assert replay_quarantine(lake) == []
+    assert [replay_quarantine(lake), replay_quarantine(lake)] == [2, None]
+    assert lake.read(FILE_LEDGER).where("run_no = 2").first().travel_dates == [date(2022, 4, 1)]
 
     eight = datetime(2022, 4, 1, 8)
     assert_same_rows(

@@ -6,10 +6,11 @@ from datetime import date
 
 import pytest
 
-from farelake.silver import load
+from farelake.silver import ledger, load
 from farelake.silver.upsert import upsert_events
 from farelake.sources.landing import LandingFolder
 from farelake.sources.layouts import QUARANTINE, SILVER_EVENTS
+from farelake.streaming.ingest import start_silver_ingest
 from tests.comparison import assert_same_rows, rows_of
 from tests.lakes import Stopped, data_files, reopened, stopping_after
 from tests.odd_rows import ODD_TEXTS
@@ -39,8 +40,8 @@ def test_each_file_is_loaded_once(spark, lake, tmp_path):
     assert load.load_landing_folder(lake, landing, files_per_run=1) == [2, 3]
 
     assert cards_in(lake) == ["A", "A", "B", "C", "C"] and cards_in(lake, QUARANTINE) == ["bad"]
-    assert load.events_of_run(lake, 1).count() == 3
-    assert_same_rows(load.audit_ledger(lake).where("run_no = 1"), [("a.csv", 1, 2, 1), (AWKWARD_PATH, 1, 1, 0)])
+    assert ledger.events_of_run(lake, 1).count() == 3
+    assert_same_rows(ledger.audit_ledger(lake).where("run_no = 1"), [("a.csv", 1, 2, 1), (AWKWARD_PATH, 1, 1, 0)])
 
 
 def test_loaded_files_are_not_opened_again(spark, lake, tmp_path):
@@ -59,11 +60,11 @@ def test_strict_load_refuses_a_file_until_it_is_put_right(spark, lake):
     clean, mixed = [raw(card="A")], [raw(card="B", path="b.csv"), raw(card="C", path="b.csv", kind="?")]
     load.load_bronze(lake, bronze_of(spark, clean + mixed), strict=True)
     assert cards_in(lake) == ["A"] and cards_in(lake, QUARANTINE) == []
-    assert rows_of(load.refused_files(lake)) == [("b.csv", 1)]
+    assert rows_of(ledger.refused_files(lake)) == [("b.csv", 1)]
 
     mixed[1]["tipoevento"] = "4"
     load.load_bronze(lake, bronze_of(spark, clean + mixed), strict=True)
-    assert cards_in(lake) == ["A", "B", "C"] and load.refused_files(lake).isEmpty()
+    assert cards_in(lake) == ["A", "B", "C"] and ledger.refused_files(lake).isEmpty()
 
 
 @pytest.mark.parametrize("renames", [0, 2, 4])
@@ -90,3 +91,56 @@ def test_stopped_upsert_moves_a_corrected_event_to_its_new_date(spark, lake):
         [("A", 7, date(2022, 4, 1)), ("B", 100, jan(2)), ("B", 100, jan(2))],
     )
     assert data_files(silver, jan(2)) == untouched and cards_in(lake, QUARANTINE) == ["keyless"]
+
+
+def test_redelivered_file_has_each_of_its_bad_rows_stored_once(spark, lake):
+    first = [raw(), raw(card="twice", amount="x"), raw(card="twice", amount="x")]
+    second = [*first, raw(card="new", amount="y")]
+    assert [upsert_events(lake, bronze_of(spark, rows)) for rows in (first, second, second)] == [1, 2, None]
+    assert cards_in(lake) == ["A"] and cards_in(lake, QUARANTINE) == ["new", "twice", "twice"]
+    assert load.load_bronze(lake, bronze_of(spark, second)) is None
+
+
+LINES = [
+    'whole,"V,1",2022/04/01 08:00:00.0,GEN,100,1,1,4,-33.45,-70.66,R1,1',
+    'short,"a "",,,,,,,,,,,,"" b",2022/04/01 08:00:00.0,GEN,100',
+    'commas,"V,1",2022/04/01 08:00:00.0,GEN,100,1,1,4,-33,45,-70,66,R1,1',
+    "shifted,V1,2022/04/01 08:00:00.0,GEN,100,1,1,4,-33,45,,,",
+]
+
+
+@pytest.mark.parametrize(("delimiter", "multiline"), [(",", False), ("\t", False), ("|", True)])
+def test_surplus_fields_end_up_in_the_last_one(spark, tmp_path, delimiter, multiline):
+    (tmp_path / "a.csv").write_text("\n".join(LINES).replace(",", delimiter))
+    rows = LandingFolder(spark, str(tmp_path), delimiter, multiline).read().select("serialtarjeta", "tipotransporte")
+    assert_same_rows(rows, [("whole", "1"), ("short", None), ("commas", "66,R1,1"), ("shifted", ",")])
+
+
+@pytest.mark.parametrize("how", ["batch", "stream", "strict"])
+def test_over_long_lines_never_reach_silver(spark, lake, tmp_path, how):
+    (tmp_path / "a.csv").write_text("\n".join(LINES))
+    landing = LandingFolder(spark, str(tmp_path))
+    if how == "stream":
+        start_silver_ingest(lake, landing.read_stream(1)).awaitTermination()
+    else:
+        load.load_landing_folder(lake, landing, strict=how == "strict")
+    expected = ([], [], [("a.csv", 2)]) if how == "strict" else (["short", "whole"], ["commas", "shifted"], [])
+    assert (cards_in(lake), cards_in(lake, QUARANTINE), rows_of(ledger.refused_files(lake))) == expected
+
+
+def test_stopped_reload_replaces_what_a_file_left_and_nothing_else(spark, lake, tmp_path):
+    others = [raw(card="A"), raw(card="still bad", kind="?")]
+    old = [raw(None, card="undated", path=AWKWARD_PATH), raw(card="B", amount="x", path=AWKWARD_PATH)]
+    landing = LandingFolder(spark, land(tmp_path, [*others, *old, raw(card="gone", path=AWKWARD_PATH)]))
+    load.load_landing_folder(lake, landing)
+    (tmp_path / AWKWARD_PATH).write_text("")
+    land(tmp_path, [raw(card="B", path=AWKWARD_PATH), raw(card="newly bad", bus="?", path=AWKWARD_PATH)])
+
+    with pytest.raises(FileNotFoundError):
+        load.reload_files(lake, landing, ["unknown.csv"])
+    with pytest.raises(Stopped):
+        load.reload_files(stopping_after(lake, 3), landing, [AWKWARD_PATH])
+    assert load.reload_files(reopened(lake), landing, [AWKWARD_PATH]) == 3
+
+    assert cards_in(lake) == ["A", "B"] and cards_in(lake, QUARANTINE) == ["newly bad", "still bad"]
+    assert_same_rows(ledger.audit_ledger(lake), [("a.csv", 1, 1, 1), (AWKWARD_PATH, 3, 1, 1)])

@@ -59,6 +59,20 @@ def test_replacing_touches_only_the_chosen_dates(spark, lake):
         assert_same_rows(rows, [(jan(1), 1), (jan(1), 10), (jan(2), 20), (None, 40)])
 
 
+def test_only_files_that_hold_a_key_are_rewritten_and_an_emptied_date_goes(spark, lake):
+    table = lake.table(NUMBERS)
+    table.write(numbers(spark, (jan(1), 1)))
+    untouched = data_files(table)
+    table.write(numbers(spark, (jan(1), 2), (jan(1), 3), (jan(2), 2), (None, None), (None, 4)))
+
+    found = table.find(frame(spark, {"number": "bigint"}, [(2,), (None,), (9,)]))
+    assert_same_rows(found.matching, [(jan(1), 2), (jan(2), 2), (None, None)])
+    table.write(found.others, replace=found.files)
+
+    assert untouched < data_files(table) and table.last_date() == jan(1)
+    assert_same_rows(lake.query(NUMBERS), [(jan(1), 1), (jan(1), 3), (None, 4)])
+
+
 def test_reader_with_a_catalog_of_its_own_sees_every_write(spark, lake):
     reader, written = Lake(spark, lake.root, prefix=f"other_{lake.prefix}"), []
     for rows in ([(jan(1), 1), (None, 2)], [(jan(1), 3), (jan(2), 4)]):
@@ -82,27 +96,29 @@ def test_two_lakes_cannot_share_a_catalog_name(spark, lake, tmp_path):
         Lake(spark, str(tmp_path), prefix=lake.prefix).table(NUMBERS)
 
 
-def test_commit_to_two_tables_is_whole_or_absent_wherever_it_stops(spark):
+@pytest.mark.parametrize("copying", [False, True], ids=["atomic renames", "copy and delete"])
+def test_commit_to_two_tables_is_whole_or_absent_wherever_it_stops(spark, copying):
     old, new = [(jan(1), 1), (jan(2), 2)], [(jan(1), 10), (jan(2), 20), (jan(3), 30)]
     for renames in count():
         lake = Lake.scratch(spark)
         lake.table(NUMBERS).write(numbers(spark, *old))
-        dying, finished = stopping_after(lake, renames), False
+        dying, finished = stopping_after(lake, renames, copying=copying), False
         table, notes = dying.table(NUMBERS), dying.table(NOTES)
         changes = [table.stage(numbers(spark, *new), [jan(2)]), notes.stage(frame(spark, NOTES.columns, [("done",)]))]
         with suppress(Stopped):
             table.commits.commit(changes, "mine")
             finished = True
 
-        if renames and not finished:
+        has_note = renames > 0 or copying
+        if has_note and not table.commits.is_done("mine"):
             for layout in (NUMBERS, NOTES):
                 with pytest.raises(UnfinishedWrite):
                     lake.read(layout)
         restarted = reopened(lake, NUMBERS, NOTES)
         opened = restarted.table(NUMBERS if renames % 2 else NOTES)
-        assert opened.commits.is_done("mine") == (renames > 0)
-        assert_same_rows(restarted.query(NUMBERS), [old[0], *new] if renames else old)
-        assert lake.read(NOTES).count() == min(renames, 1)
+        assert opened.commits.is_done("mine") == has_note
+        assert_same_rows(restarted.query(NUMBERS), [old[0], *new] if has_note else old)
+        assert lake.read(NOTES).count() == has_note
         if finished:
             break
     assert renames > 5
