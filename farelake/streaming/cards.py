@@ -35,12 +35,19 @@ def start_card_state(
     The 30 days end on the card's own latest travel, so the state has a fixed size and can be read
     as of any later date. Travels dated after ``today``, by default the day of the batch, come from
     a bad clock and are ignored; they would push the real days out.
+
+    A card's state is the sum of its rows, so a batch appends one row for each of its cards and rewrites nothing.
+    Once such rows outnumber the folded ones, all are folded to one per card, which costs each row a constant share.
     """
     table = lake.table(LIVE_CARD_STATE)
 
     def update(batch: DataFrame, key: str) -> None:
         arrivals = batch.where(DateRange(since, today or date.today()).covers("fecha_evento"))
-        table.write(_add_to_state(table.read(), arrivals), replace=EVERYTHING, rebalance=False, key=key)
+        days = arrivals.selectExpr("user_id", "fecha_evento first_date", "fecha_evento day", "montoevento amount")
+        table.write(_gather(days).withColumn("is_folded", F.lit(False)), rebalance=False, key=key)
+        counts = dict(table.read().groupBy("is_folded").count().collect())
+        if counts.get(False, 0) > counts.get(True, 0):
+            table.write(_fold(table.read()).withColumn("is_folded", F.lit(True)), EVERYTHING, rebalance=False)
 
     travels = select_travels(events, "serialtarjeta").selectExpr("serialtarjeta user_id", "fecha_evento", "montoevento")
     return start_stream(travels, table, update, every)
@@ -53,7 +60,7 @@ def read_card_state(lake: Lake, as_of: date) -> DataFrame:
     idle_days = F.datediff(F.lit(as_of), F.array_max(F.map_keys("spent_by_date")))
     spans = {"is_daily_active": 1, "is_weekly_active": WEEK_DAYS, "is_monthly_active": MONTH_DAYS}
     return (
-        lake.read(LIVE_CARD_STATE)
+        _fold(lake.read(LIVE_CARD_STATE))
         .withColumn("spent", spent)
         .select(
             "user_id",
@@ -64,21 +71,19 @@ def read_card_state(lake: Lake, as_of: date) -> DataFrame:
     )
 
 
-def _add_to_state(state: DataFrame, arrivals: DataFrame) -> DataFrame:
-    added = (
-        arrivals.groupBy("user_id", "fecha_evento")
-        .agg(F.zeroifnull(F.sum("montoevento")).alias("amount"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("fecha_evento", "amount"))).alias("added"))
-    )
-    both = "map_zip_with(spent_by_date, added, (day, old, new) -> nvl(old, 0) + nvl(new, 0))"
+def _fold(rows: DataFrame) -> DataFrame:
+    return _gather(rows.select("user_id", "first_date", F.explode("spent_by_date").alias("day", "amount")))
+
+
+def _gather(days: DataFrame) -> DataFrame:
+    """One state row per card, from rows of ``first_date``, ``day`` and ``amount``."""
+    is_recent = f"datediff(max(day), entry.day) < {MONTH_DAYS}"
     return (
-        state.join(added, "user_id", "full")
-        .selectExpr("user_id", "first_date", f"coalesce({both}, spent_by_date, added) AS days")
-        .selectExpr("*", "array_max(map_keys(days)) AS latest")
-        .selectExpr(
-            "user_id",
-            "least(first_date, array_min(map_keys(days))) AS first_date",
-            f"map_filter(days, (day, amount) -> datediff(latest, day) < {MONTH_DAYS}) AS spent_by_date",
+        days.groupBy("user_id", "day")
+        .agg(F.min("first_date").alias("first_date"), F.zeroifnull(F.sum("amount")).alias("amount"))
+        .groupBy("user_id")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.expr(f"map_from_entries(filter(collect_list(struct(day, amount)), entry -> {is_recent})) spent_by_date"),
         )
     )

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.dates import distinct_dates
 from farelake.events import EVENT_COLUMNS, SOURCE_PATH
-from farelake.operators.joins import unseen_rows
-from farelake.silver.load import LOADED, STREAMED, store_files
+from farelake.silver.ledger import STREAMED, is_delivery
+from farelake.silver.load import store_files
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import FILE_LEDGER, LIVE_EVENTS, SILVER_EVENTS
 from farelake.streaming.runner import start_stream
@@ -18,7 +17,7 @@ from farelake.streaming.runner import start_stream
 def start_silver_ingest(lake: Lake, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Load a stream of raw rows into silver and the quarantine, leaving out files that a batch run loaded."""
     silver, ledger = lake.table(SILVER_EVENTS), lake.table(FILE_LEDGER)
-    loaded_before = ledger.read().where(F.col("status") == LOADED)
+    loaded_before = ledger.read().where(is_delivery() & (F.col("status") != STREAMED))
 
     def load(batch: DataFrame, key: str) -> None:
         store_files(lake, batch, status=STREAMED, key=key)
@@ -34,7 +33,6 @@ def start_event_dedupe(lake: Lake, events: DataFrame, every: str | None = None)
     table = lake.table(LIVE_EVENTS)
 
     def append_unseen(batch: DataFrame, key: str) -> None:
-        seen = table.read(distinct_dates(batch, "fecha_evento"))
-        table.write(unseen_rows(batch, seen), key=key)
+        table.write(table.unseen(batch, ["serialtarjeta", "fechahoraevento"]), key=key)
 
     return start_stream(events.select(*EVENT_COLUMNS), table, append_unseen, every)

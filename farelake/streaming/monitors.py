@@ -1,4 +1,4 @@
-"""Streaming aggregates over few keys, which Spark's state store holds: route load and travel faults."""
+"""Streams that watch the network: route load and travel faults."""
 
 from __future__ import annotations
 
@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.dates import distinct_dates
 from farelake.events import select_travels
 from farelake.network.routes import route_travels
-from farelake.session import checkpointed
+from farelake.session import session_setting
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import LIVE_QUALITY, LIVE_ROUTE_QUARTERS
 from farelake.sources.table import EVERYTHING
-from farelake.streaming.runner import start_aggregate_stream
+from farelake.streaming.runner import start_stream
 
 # What would make a travel fail the tests of the hourly table, by the column that counts it.
 _FAULTS = {
@@ -26,21 +25,19 @@ _FAULTS = {
 
 def start_route_load(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert each route's travels and revenue per quarter of an hour into ``live.route_quarters``."""
-    table = lake.table(LIVE_ROUTE_QUARTERS)
-    quarters = (
-        route_travels(events, "fechahoraevento")
-        .groupBy("id_ruta", F.window("fechahoraevento", "15 minutes"))
-        .agg(F.count("*").alias("travels"), F.sum("montoevento").alias("revenue"))
-        .selectExpr("id_ruta", "window.start AS quarter_start", "travels", "revenue", "date(window.start) AS day")
-    )
+    table, keys = lake.table(LIVE_ROUTE_QUARTERS), ["id_ruta", "quarter_start", "day"]
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("travels").alias("travels"), F.sum("revenue").alias("revenue"))
 
     def upsert(batch: DataFrame, key: str) -> None:
-        changed = checkpointed(batch)
-        touched = distinct_dates(changed, "day")
-        unchanged = table.read(touched).join(changed, ["id_ruta", "quarter_start"], "left_anti")
-        table.write(unchanged.unionByName(changed), replace=touched, key=key)
+        table.commits.commit([table.stage_merge(add_up(batch), keys, add_up)], key)
 
-    return start_aggregate_stream(quarters, table, upsert, every, output_mode="update")
+    travels = route_travels(events, "fechahoraevento").withColumn("window", F.window("fechahoraevento", "15 minutes"))
+    quarters = travels.selectExpr(
+        "id_ruta", "window.start AS quarter_start", "date(window.start) AS day", "1 AS travels", "montoevento AS revenue"
+    )
+    return start_stream(quarters, table, upsert, every)
 
 
 def read_route_load(lake: Lake) -> DataFrame:
@@ -53,8 +50,14 @@ def read_route_load(lake: Lake) -> DataFrame:
     )
 
 
-def start_quality_monitor(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Publish each entity's daily counts of faulty travels to ``live.travel_faults`` after every batch."""
+def start_quality_monitor(
+    lake: Lake, events: DataFrame, every: str | None = None, state_partitions: int = 8
+) -> StreamingQuery:
+    """Publish each entity's daily counts of faulty travels to ``live.travel_faults`` after every batch.
+
+    Spark's state store holds the counts. They are few, and each of its ``state_partitions`` writes files in every
+    batch, so that number need not grow with the cluster. The stream's first start fixes it.
+    """
     table = lake.table(LIVE_QUALITY)
     conditions = {**_FAULTS, "faulty_travels": " OR ".join([*_FAULTS.values(), "fecha_evento IS NULL"])}
     faults = (F.count_if(F.expr(test)).alias(name) for name, test in conditions.items())
@@ -63,4 +66,5 @@ def start_quality_monitor(lake: Lake, events: DataFrame, every: str | None = Non
     def publish(current: DataFrame, key: str) -> None:
         table.write(current, replace=EVERYTHING, key=key)
 
-    return start_aggregate_stream(counts, table, publish, every, output_mode="complete")
+    with session_setting(lake.spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+        return start_stream(counts, table, publish, every, output_mode="complete")

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import MAXYEAR, MINYEAR, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.dates import ONE_DAY, distinct_dates
+from farelake.dates import distinct_dates
 from farelake.events import REFUND, TRAVEL
 from farelake.operators.neighbours import latest_within
 from farelake.session import checkpointed
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import LIVE_FARES, LIVE_REFUNDS
+from farelake.sources.table import Table
 from farelake.streaming.runner import start_stream
 
 REFUND_TIME = timedelta(minutes=15)
 
 _CHARGE = ["serialtarjeta", "idsam", "montoevento"]
+_REFUND = [*_CHARGE, "refunded_at", "day"]
 
 
 def match_refunds(refunds: DataFrame, fares: DataFrame) -> DataFrame:
@@ -30,20 +32,22 @@ def match_refunds(refunds: DataFrame, fares: DataFrame) -> DataFrame:
 def start_refund_matching(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``live.refund_matches`` current, and remember the fares in ``live.fares``.
 
-    A late fare can be a better match for a refund that is stored already, so the refunds of every
-    date within reach of a batch are matched afresh.
+    New refunds are matched with the fares of their cards. A late fare can be a better match for a refund that is
+    stored already, so those of the new fares' cards are matched too, and the later of two matches is kept.
     """
     matches, fares = lake.table(LIVE_REFUNDS), lake.table(LIVE_FARES)
 
+    def keep_latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_REFUND).agg(F.max("charged_at").alias("charged_at"))
+
     def rematch(batch: DataFrame, key: str) -> None:
-        last_in_reach = F.least((F.col("time") + REFUND_TIME).cast("date"), F.lit(date.max))
-        touched = distinct_dates(batch, F.explode(F.array("day", last_in_reach)))
-        new_fares = batch.where(F.col("tipoevento") == TRAVEL).drop("tipoevento")
-        new_refunds = batch.where(F.col("tipoevento") == REFUND).select(*_CHARGE, "time")
-        refunds = checkpointed(new_refunds.union(matches.read(touched).select(*_CHARGE, "refunded_at")))
-        in_reach = fares.read(touched | {day - ONE_DAY for day in touched - {date.min}}).unionByName(new_fares)
-        rows = match_refunds(refunds, in_reach).withColumn("day", F.col("refunded_at").cast("date"))
-        matches.commits.commit([matches.stage(rows, replace=touched), fares.stage(new_fares)], key)
+        batch = checkpointed(batch.distinct())
+        new_fares, new_refunds = (batch.where(f"tipoevento = {kind}").drop("tipoevento") for kind in (TRAVEL, REFUND))
+        revisited = _within_reach(matches, new_fares, REFUND_TIME).select(*_CHARGE, "refunded_at", "day")
+        candidates = _within_reach(fares, new_refunds, -REFUND_TIME).unionByName(new_fares)
+        rows = match_refunds(checkpointed(new_refunds.union(revisited)), candidates)
+        rows = rows.withColumn("day", F.col("refunded_at").cast("date"))
+        matches.commits.commit([matches.stage_merge(rows, _REFUND, keep_latest), fares.stage(new_fares)], key)
 
     charges = (
         events.where(F.col("tipoevento").isin(TRAVEL, REFUND))
@@ -51,3 +55,10 @@ def start_refund_matching(lake: Lake, events: DataFrame, every: str | None = Non
         .dropna()
     )
     return start_stream(charges, matches, rematch, every)
+
+
+def _within_reach(table: Table, charges: DataFrame, reach: timedelta) -> DataFrame:
+    """The stored rows with the card, reader and amount of one of the charges, on its date or ``reach`` from it."""
+    farthest = (F.col("time") + reach).cast("date")
+    days = F.explode(F.array("day", F.when(F.year(farthest).between(MINYEAR, MAXYEAR), farthest)))
+    return table.read(distinct_dates(charges, days)).join(charges, _CHARGE, "left_semi")

@@ -2,7 +2,8 @@
 
 Events arrive weeks late and none may be dropped, so no job sets a watermark, and Spark's state
 store would never forget a key. It is therefore used only where keys are few. Whatever grows with
-cards or events is kept in date-partitioned tables, of which a batch reads only the dates it touches.
+cards, routes or events is kept in date-partitioned tables. A batch searches the key columns of the dates
+that it touches, and rewrites only the files that hold one of its keys.
 """
 
 from __future__ import annotations
@@ -13,15 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.events import EVENT_COLUMNS
-from farelake.session import session_setting
 from farelake.sources.layouts import ddl
 from farelake.sources.table import Table
 
 ApplyBatch = Callable[[DataFrame, str], object]
 
-# Every partition of a query's state writes files in every batch, whether it holds a key or not.
-_STATE_PARTITIONS = 8
-
 
 def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Typed events from Parquet files as they appear in a folder to which files are only ever added."""
@@ -50,11 +47,3 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.location}/_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).foreachBatch(process).start()
-
-
-def start_aggregate_stream(
-    totals: DataFrame, table: Table, apply_batch: ApplyBatch, every: str | None, output_mode: str
-) -> StreamingQuery:
-    """``start_stream`` for an aggregate over few keys, whose state needs few partitions on any cluster."""
-    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
-        return start_stream(totals, table, apply_batch, every, output_mode)

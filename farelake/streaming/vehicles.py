@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.dates import distinct_dates
 from farelake.events import select_travels
 from farelake.gold.travels import keyed_travels
-from farelake.operators.joins import unseen_rows
 from farelake.operators.spells import merge_pieces, spell_pieces
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import HOURLY_KEY, LIVE_HOURLY_CARDS, LIVE_HOURLY_TRAVELS, LIVE_VEHICLE_SPELLS
+from farelake.sources.layouts import (
+    HOURLY_COLUMNS,
+    HOURLY_KEY,
+    LIVE_HOURLY_CARDS,
+    LIVE_HOURLY_TRAVELS,
+    LIVE_VEHICLE_SPELLS,
+)
 from farelake.streaming.runner import start_stream
 
 # A vehicle on which nobody boards for longer than this is taken to be out of service.
@@ -29,14 +33,15 @@ def start_hourly_travels(lake: Lake, events: DataFrame, every: str | None = None
     """
     hourly, seen = lake.table(LIVE_HOURLY_TRAVELS), lake.table(LIVE_HOURLY_CARDS)
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in HOURLY_COLUMNS if name not in HOURLY_KEY)
+        return rows.groupBy(*HOURLY_KEY).agg(*totals)
+
     def add(batch: DataFrame, key: str) -> None:
-        touched = distinct_dates(batch, "fecha_viaje")
-        unseen = seen.stage(unseen_rows(batch.where("card IS NOT NULL").drop("amount"), seen.read(touched)))
+        unseen = seen.stage(seen.unseen(batch.where("card IS NOT NULL").drop("amount"), ["card", "hora_viaje"]))
         new_cards = seen.read_staged(unseen).selectExpr(*HOURLY_KEY, "NULL", "1", "0")
-        new_travels = batch.selectExpr(*HOURLY_KEY, "amount", "0", "1")
-        totals = (F.sum(name).alias(name) for name in ("total_recaudado", "cantidad_tarjetas", "cantidad_viajes"))
-        rows = hourly.read(touched).union(new_cards).union(new_travels).groupBy(*HOURLY_KEY).agg(*totals)
-        hourly.commits.commit([hourly.stage(rows, replace=touched), unseen], key)
+        added = batch.selectExpr(*HOURLY_KEY, "amount", "0", "1").union(new_cards).toDF(*HOURLY_COLUMNS)
+        hourly.commits.commit([hourly.stage_merge(add_up(added), HOURLY_KEY, add_up), unseen], key)
 
     return start_stream(keyed_travels(events), hourly, add, every)
 
@@ -49,9 +54,9 @@ def start_vehicle_spells(lake: Lake, events: DataFrame, every: str | None = None
     table, keys = lake.table(LIVE_VEHICLE_SPELLS), ["id_transporte", "day"]
 
     def merge(batch: DataFrame, key: str) -> None:
-        touched = distinct_dates(batch, "day")
-        pieces = table.read(touched).unionByName(spell_pieces(batch, keys, SERVICE_GAP))
-        table.write(merge_pieces(pieces, keys, SERVICE_GAP), replace=touched, key=key)
+        pieces = spell_pieces(batch, keys, SERVICE_GAP)
+        change = table.stage_merge(pieces, keys, lambda rows: merge_pieces(rows, keys, SERVICE_GAP).drop("spell_no"))
+        table.commits.commit([change], key)
 
     travels = select_travels(events, "idsam", "fechahoraevento").selectExpr(
         "idsam AS id_transporte", "date(fechahoraevento) AS day", "fechahoraevento", "montoevento"

@@ -14,13 +14,14 @@ from farelake.events import EVENT_COLUMNS, REFUND, select_travels
 from farelake.gold.daily import daily_activity
 from farelake.gold.period_fold import fold_period
 from farelake.gold.travels import hourly_travels
-from farelake.silver.load import audit_ledger, load_landing_folder
+from farelake.silver.ledger import audit_ledger
+from farelake.silver.load import load_landing_folder
 from farelake.sources import layouts
 from farelake.sources.landing import LandingFolder
 from farelake.streaming import cards, ingest, monitors, refunds, vehicles
 from farelake.streaming.runner import read_event_stream
 from tests.comparison import assert_same_rows
-from tests.lakes import reopened, stopping_after
+from tests.lakes import data_files, reopened, stopping_after
 from tests.rows import arrow_table, event, events_of, jan, land, random_events, raw
 
 EARLIER = random_events(4, 300, days=2)
@@ -114,3 +115,30 @@ def test_stream_and_batch_loads_leave_each_others_files_alone(spark, lake, tmp_p
 
     assert load_landing_folder(lake, landing) == []
     assert_same_rows(audit_ledger(lake), [("batch.csv", 1, 1, 0), ("it's [new].csv", 2, 1, 1)])
+
+
+@pytest.mark.parametrize(
+    ("start_job", "layout"),
+    [
+        (cards.start_card_state, layouts.LIVE_CARD_STATE),
+        (cards.start_daily_activity, layouts.LIVE_DAILY_ACTIVITY),
+        (vehicles.start_hourly_travels, layouts.LIVE_HOURLY_TRAVELS),
+        (ingest.start_event_dedupe, layouts.LIVE_EVENTS),
+        (refunds.start_refund_matching, layouts.LIVE_REFUNDS),
+        (monitors.start_route_load, layouts.LIVE_ROUTE_QUARTERS),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_one_late_event_rewrites_at_most_one_of_many_files(spark, lake, tmp_path, configure, start_job, layout):
+    configure({"spark.sql.files.maxRecordsPerFile": "50"})
+    riders = [{"card": f"C{number}", "vehicle": f"V{number}", "route": f"R{number}"} for number in range(1000)]
+    stored = [row for rider in riders for row in (event(**rider), event("2022-01-01 08:10", kind=REFUND, **rider))]
+    files = []
+    for number, batch in enumerate([stored, [event("2022-01-01 08:05", **riders[7])]]):
+        pq.write_table(arrow_table(EVENT_COLUMNS, batch), tmp_path / f"{number}.parquet")
+        start_job(lake, read_event_stream(spark, str(tmp_path), files_per_batch=1)).awaitTermination()
+        files.append(data_files(lake.table(layout)))
+
+    before, after = files
+    assert len(before) >= 20 and len(before - after) <= 1
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in after - before) <= 50
