@@ -11,6 +11,7 @@ from farelake.cli.arguments import CommandFailed, key_and_value
 from farelake.plans.full_run import LayersDisagree
 from farelake.session import build_session
 from farelake.sources.lake import Lake, MissingTable, UnfinishedWrite
+from farelake.sources.storage import Storage
 
 logger = logging.getLogger("farelake")
 
@@ -24,6 +25,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--prefix", default="", help="put this before the namespaces in Spark's catalog")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)
+    parser.add_argument("--renames-at-once", type=int, default=8, help="raise this on an object store (default: 8)")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for group in (silver, gold, streams, reports):
         group.add_commands(commands)
@@ -36,8 +38,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
+    storage = Storage(spark, args.renames_at_once)
     try:
-        args.run(Lake(spark, args.lake, prefix=args.prefix, locations=dict(args.location)), args)
+        args.run(Lake(spark, args.lake, prefix=args.prefix, locations=dict(args.location), storage=storage), args)
     except (CommandFailed, LayersDisagree, MissingTable, UnfinishedWrite) as failure:
         logger.error("%s", failure)
         return 1

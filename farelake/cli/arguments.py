@@ -81,16 +81,16 @@ def run_options_of(args: Namespace) -> RunOptions:
         raise CommandFailed(error) from error
 
 
-def add_landing(parser: ArgumentParser) -> None:
-    """Add what ``landing_of`` reads."""
-    parser.add_argument("landing", help="the folder of delimited text files")
+def add_landing(parser: ArgumentParser, name: str = "landing") -> None:
+    """Add what ``landing_of`` reads; the name ``--landing`` makes it optional."""
+    parser.add_argument(name, help="the folder of delimited text files")
     parser.add_argument("--delimiter", default=",", help="what separates the fields (default: a comma)")
     parser.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
 
 
-def landing_of(lake: Lake, args: Namespace) -> LandingFolder:
-    """The landing folder."""
-    return LandingFolder(lake.spark, args.landing, args.delimiter, args.multiline)
+def landing_of(lake: Lake, args: Namespace) -> LandingFolder | None:
+    """The landing folder, if one is given."""
+    return None if args.landing is None else LandingFolder(lake.spark, args.landing, args.delimiter, args.multiline)
 
 
 def add_output(parser: ArgumentParser) -> None:

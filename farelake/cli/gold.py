@@ -18,9 +18,11 @@ from farelake.gold.travels import (
     publish_audited,
 )
 from farelake.operators.quality import run_checks
+from farelake.plans.erasure import erase_dormant_cards
 from farelake.plans.full_run import run_lake
 from farelake.plans.late_arrivals import absorb_late_events
-from farelake.plans.nightly import run_active_users
+from farelake.plans.nightly import advance_active_users, run_active_users
+from farelake.plans.scheduled import run_scheduled
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import DAILY_ACTIVITY, HOURLY_TRAVELS, LAYOUTS, SILVER_EVENTS, STARTER, STATE_COLUMNS, ddl
 
@@ -41,13 +43,23 @@ def add_commands(commands: Commands) -> None:
     arguments.add_run_variables(nightly)
     nightly.add_argument("--carried-state", metavar="PATH", help="Parquet card state to start an empty table from")
     nightly.add_argument("--retire", action="store_true", help="archive idle cards instead of carrying them on")
+    nightly.add_argument("--one-day", action="store_true", help="run load-daily and load-cumulated once each instead")
     arguments.add_period(add_command(commands, "backfill-cards", _backfill_cards))
     arguments.add_history(add_command(commands, "catch-up-cumulated", _catch_up_cumulated))
 
     late = add_command(commands, "absorb-late", _absorb_late)
-    late.add_argument("run_no", type=int, help="the number that load-silver logged")
+    late.add_argument("run_no", type=int, nargs="?", help="the number of one silver run (default: all pending ones)")
     arguments.add_history(late)
 
+    scheduled = add_command(commands, "run-scheduled", _run_scheduled)
+    for add in (arguments.add_landing, arguments.add_history, arguments.add_output):
+        add(scheduled)
+    arguments.add_date(scheduled, "--today", "the last date to build", date.today())
+
+    erasure = add_command(commands, "erase-dormant", _erase_dormant)
+    erasure.add_argument("--today", required=True, type=date.fromisoformat, help="the last day of the retention period")
+    erasure.add_argument("--retention-days", required=True, type=int, help="how long an unused card's serial is kept")
+
     everything = add_command(commands, "run-all", _run_all)
     for add in (arguments.add_landing, arguments.add_period, arguments.add_output):
         add(everything)
@@ -87,10 +99,11 @@ def _load_cumulated(lake: Lake, args: Namespace) -> None:
 
 
 def _active_users(lake: Lake, args: Namespace) -> None:
-    """The nightly card job: load-daily, and then load-cumulated."""
+    """The nightly card job: bring the daily and the cumulated table up to today, at most 31 days at a time."""
     reader = lake.spark.read.schema(ddl(STATE_COLUMNS))
     state = reader.parquet(args.carried_state) if args.carried_state else None
-    run_active_users(lake, lake.query(SILVER_EVENTS), run_options_of(args), state, retire=args.retire)
+    run = run_active_users if args.one_day else advance_active_users
+    run(lake, lake.query(SILVER_EVENTS), run_options_of(args), state, retire=args.retire)
 
 
 def _backfill_cards(lake: Lake, args: Namespace) -> None:
@@ -106,10 +119,23 @@ def _catch_up_cumulated(lake: Lake, args: Namespace) -> None:
 
 
 def _absorb_late(lake: Lake, args: Namespace) -> None:
-    """Correct the gold dates that were built before a silver load brought more of their events."""
+    """Correct the gold dates that were built before a load, reload, merge or replay changed their events."""
     absorb_late_events(lake, args.run_no, args.initial_load_date)
 
 
+def _run_scheduled(lake: Lake, args: Namespace) -> None:
+    """Do whatever is due: load new files, correct and extend gold, and publish the daily figures."""
+    figures = run_scheduled(lake, arguments.landing_of(lake, args), args.today, args.initial_load_date)
+    arguments.deliver(figures.orderBy("day", ascending=False), args)
+
+
+def _erase_dormant(lake: Lake, args: Namespace) -> None:
+    """Erase the serials of dormant cards from silver and the gold card tables."""
+    erasure = erase_dormant_cards(lake, args.today, args.retention_days)
+    erasure.counts.groupBy("table_name").sum("erased_rows").show(truncate=False)
+    print("The serials remain in these folders until the store expires them:", *erasure.superseded, sep="\n")
+
+
 def _run_all(lake: Lake, args: Namespace) -> None:
     """Load new landing files, rebuild a period of all gold tables, and check that the layers agree."""
     totals = run_lake(lake, arguments.landing_of(lake, args), period_of(args))

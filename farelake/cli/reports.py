@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 
 from farelake.bronze import audits as raw_audits
+from farelake.bronze.preview import preview_landing
 from farelake.cli import arguments
 from farelake.cli.arguments import Commands, add_command, deliver, landing_of, period_of
 from farelake.gold.state_audit import check_continuity
@@ -29,7 +30,6 @@ PERIOD_REPORTS = {
     "clock-faults": audits.find_clock_faults,
     "cohorts": engagement.follow_cohorts,
     "demand-forecast": forecast_next_week,
-    "fare-caps": capping.price_caps,
     "growth": engagement.account_for_growth,
     "median-hours": cards.median_travel_hours,
     "route-trend": routes.daily_trend,
@@ -58,10 +58,8 @@ EVENT_REPORTS = {
     "place-rank": flows.rank_places,
     "rider-segments": segments.segment_riders,
     "route-shapes": route_shapes.infer_route_shapes,
-    "settlement": settlement.settle_entities,
     "shared-riders": routes.shared_riders,
     "spend-quantiles": estimates.daily_spend_quantiles,
-    "tariff-history": revenue.trace_tariffs,
     "top-ups": cards.follow_top_ups,
     "top-vehicles": vehicles.top_vehicles,
     "transfers": routes.count_transfers,
@@ -71,6 +69,13 @@ EVENT_REPORTS = {
     "zones": cells.find_zones,
 }
 
+# Reports on money, which are given the period's events and the period.
+FARE_REPORTS = {
+    "fare-caps": capping.price_caps,
+    "settlement": settlement.settle_entities,
+    "tariff-history": revenue.trace_tariffs,
+}
+
 # Reports that are given the period's snapshots of card state.
 STATE_REPORTS = {"active-days": engagement.tally_active_days, "state-continuity": check_continuity}
 
@@ -86,7 +91,7 @@ LANDING_AUDITS = {
 def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     report = add_command(commands, "report", _report)
-    names = sorted([*PERIOD_REPORTS, *EVENT_REPORTS, *STATE_REPORTS])
+    names = sorted([*PERIOD_REPORTS, *EVENT_REPORTS, *FARE_REPORTS, *STATE_REPORTS])
     report.add_argument("name", choices=names, metavar="NAME", help="one of %(choices)s")
     arguments.add_period(report)
 
@@ -96,7 +101,11 @@ def add_commands(commands: Commands) -> None:
 
     sql = add_command(commands, "sql", _sql)
     sql.add_argument("statement")
-    for parser in (report, audit, sql):
+    arguments.add_landing(sql, "--landing")
+
+    preview = add_command(commands, "preview-landing", _preview_landing)
+    arguments.add_landing(preview)
+    for parser in (report, audit, sql, preview):
         arguments.add_output(parser)
     add_command(commands, "tables", _tables)
 
@@ -108,6 +117,8 @@ def _report(lake: Lake, args: Namespace) -> None:
         result = PERIOD_REPORTS[args.name](lake.query(SILVER_EVENTS), period)
     elif args.name in EVENT_REPORTS:
         result = EVENT_REPORTS[args.name](lake.read(SILVER_EVENTS, period))
+    elif args.name in FARE_REPORTS:
+        result = FARE_REPORTS[args.name](lake.read(SILVER_EVENTS, period), period)
     else:
         result = STATE_REPORTS[args.name](lake.read(CUMULATED_ACTIVITY, period))
     deliver(result, args)
@@ -119,9 +130,13 @@ def _audit_landing(lake: Lake, args: Namespace) -> None:
 
 
 def _sql(lake: Lake, args: Namespace) -> None:
-    """Run a Spark SQL query over the stored tables."""
-    lake.register(LAYOUTS.values())
-    deliver(lake.spark.sql(args.statement), args)
+    """Run a Spark SQL query over the stored tables, and over a landing folder as bronze_events."""
+    deliver(lake.sql(args.statement, landing_of(lake, args)), args)
+
+
+def _preview_landing(lake: Lake, args: Namespace) -> None:
+    """Show which stored dates each landing file would touch."""
+    deliver(preview_landing(lake, landing_of(lake, args)), args)
 
 
 def _tables(lake: Lake, args: Namespace) -> None:

@@ -6,7 +6,8 @@ from argparse import Namespace
 
 from farelake.cli.arguments import CommandFailed, Commands, add_command, add_landing, landing_of
 from farelake.events import EVENT_COLUMNS
-from farelake.silver.load import import_events, load_landing_folder, load_one_file, refused_files
+from farelake.silver.ledger import refused_files
+from farelake.silver.load import import_events, load_landing_folder, load_one_file, reload_files
 from farelake.silver.maintenance import TARGET_FILE_BYTES, compact, remove_repeats
 from farelake.silver.repair import replay_quarantine
 from farelake.silver.upsert import upsert_events
@@ -21,6 +22,10 @@ def add_commands(commands: Commands) -> None:
     load.add_argument("--file", metavar="PATH", help="load only this file, named by its path within the folder")
     load.add_argument("--strict", action="store_true", help="refuse every file that has a bad row")
 
+    reload = add_command(commands, "reload-silver", _reload)
+    add_landing(reload)
+    reload.add_argument("paths", nargs="+", metavar="PATH", help="a mended file, by its path within the folder")
+
     add_landing(add_command(commands, "upsert-silver", _upsert))
     add_command(commands, "import-silver", _import).add_argument("events", help="a Parquet file or folder")
     add_command(commands, "replay-quarantine", _replay)
@@ -43,6 +48,14 @@ def _load(lake: Lake, args: Namespace) -> None:
         raise CommandFailed(f"{refused} files are refused and the others loaded; {FILE_LEDGER.name} lists them all")
 
 
+def _reload(lake: Lake, args: Namespace) -> None:
+    """Load mended files again, in place of what their earlier versions left."""
+    try:
+        reload_files(lake, landing_of(lake, args), args.paths)
+    except FileNotFoundError as error:
+        raise CommandFailed(error) from error
+
+
 def _upsert(lake: Lake, args: Namespace) -> None:
     """Merge a folder of corrections, so that each of their events is stored once."""
     upsert_events(lake, landing_of(lake, args).read())
@@ -55,8 +68,8 @@ def _import(lake: Lake, args: Namespace) -> None:
 
 def _replay(lake: Lake, args: Namespace) -> None:
     """Move the quarantined rows that can be mended to silver."""
-    dates = sorted(filter(None, replay_quarantine(lake)))
-    print("dates that gained events:", ", ".join(map(str, dates)) or "none")
+    if replay_quarantine(lake) is None:
+        print("no quarantined row can be mended")
 
 
 def _dedupe(lake: Lake, args: Namespace) -> None:

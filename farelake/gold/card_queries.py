@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 from farelake.dates import ONE_DAY
 from farelake.events import SOURCE_PATH, select_travels
 from farelake.gold.card_state import DAILY_VALUES, fold_day, roll_up, unnest_days
-from farelake.gold.cumulated import (
-    backfill_cumulated,
-    catch_up_cumulated,
-    repair_late_travels,
-    retire_cards,
-    seed_cumulated,
-)
+from farelake.gold.cumulated import backfill_cumulated, catch_up_cumulated, retire_cards, seed_cumulated
 from farelake.gold.daily import backfill_daily, daily_activity, load_daily, merge_daily
+from farelake.gold.restate import repair_late_travels
 from farelake.gold.state_audit import check_continuity
 from farelake.plans.load_window import RunOptions
 from farelake.silver.conform import conform

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.dates import DateRange, distinct_dates
+from farelake.dates import DateRange
 from farelake.events import AIR_CONDITIONED_BUS, INTERNAL_BUS, NORMAL_BUS, select_travels
 from farelake.plans.load_window import RunOptions
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import DAILY_ACTIVITY, DAILY_COLUMNS
+from farelake.sources.layouts import CARD_DAY, DAILY_ACTIVITY, DAILY_CHANGES, DAILY_COLUMNS
 from farelake.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
 
 def combine_daily(rows: DataFrame) -> DataFrame:
     """Combine daily rows made from different events into the rows that all those events would give."""
-    return rows.groupBy("user_id", "snapshot_date").agg(
+    return rows.groupBy(*CARD_DAY).agg(
         F.max("is_active_today").alias("is_active_today"),
         *(F.sum(name).alias(name) for name in ("num_travels", "amount_spent", *_BUS_COUNTS)),
         F.min("first_travel_hour").alias("first_travel_hour"),
@@ -68,29 +68,41 @@ def backfill_daily(lake: Lake, events: DataFrame, period: DateRange) -> list[dat
     return lake.table(DAILY_ACTIVITY).write(rows, replace=period)
 
 
-def refresh_daily(lake: Lake, events: DataFrame, arrivals: DataFrame, period: DateRange) -> list[date]:
-    """Rebuild from ``events`` the days of ``period`` on which ``arrivals`` have a travel, and return them.
+def restate_daily(lake: Lake, events: DataFrame, dates: list[date], run_no: int) -> None:
+    """Build some dates afresh from ``events``, and record under ``run_no`` the card-days that changed.
 
-    Unlike ``merge_daily``, this reads those days' events again, but may be repeated at any time.
+    Unlike ``merge_daily``, this reads those days' events again, but it can withdraw travels and be repeated.
     """
-    touched = sorted(distinct_dates(select_travels(arrivals, period=period), "fecha_evento"))
-    if touched:
-        rows = daily_activity(events.where(F.col("fecha_evento").isin(touched)))
-        lake.table(DAILY_ACTIVITY).write(rows, replace=touched)
-    return touched
+    table, log = lake.table(DAILY_ACTIVITY), lake.table(DAILY_CHANGES)
+    if dates:
+        fresh = table.stage(daily_activity(events.where(F.col("fecha_evento").isin(dates))), replace=dates)
+        changes = _differences(table.read(dates), table.read_staged(fresh)).withColumn("run_no", F.lit(run_no))
+        table.commits.commit([fresh, log.stage(changes, rebalance=False)])
 
 
-def merge_daily(table: Table, arrivals: DataFrame, delivery: str) -> set[date]:
-    """Add events that a daily table has not counted yet, and return the dates rewritten.
+def merge_daily(table: Table, arrivals: DataFrame, delivery: str) -> None:
+    """Add events that a daily table has not counted yet.
 
     Earlier events are not read: the arrivals' rows are combined with the stored ones of the same
-    dates. ``delivery`` names the arrivals, and a delivery that was merged before is skipped.
+    cards and days. ``delivery`` names the arrivals, and a delivery that was merged before is skipped.
     """
-    if table.commits.is_done(delivery):
-        return set()
-    travels = select_travels(arrivals, "fecha_evento")
-    touched = distinct_dates(travels, "fecha_evento")
-    if touched:
-        rows = combine_daily(table.read(touched).unionByName(daily_activity(travels)))
-        table.write(rows, replace=touched, key=delivery)
-    return touched
+    if not table.commits.is_done(delivery):
+        rows = daily_activity(select_travels(arrivals, "fecha_evento"))
+        table.commits.commit([table.stage_merge(rows, CARD_DAY, combine_daily)], delivery)
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The card-days whose rows differ in any column, or exist on one side only, with both sides' totals."""
+    values = [name for name in DAILY_COLUMNS if name not in CARD_DAY]
+    old, new = (
+        rows.withColumnsRenamed({name: f"{name}_{side}" for name in values})
+        for side, rows in (("before", before), ("after", after))
+    )
+    both = old.unionByName(new, allowMissingColumns=True)
+    sums = both.groupBy(*CARD_DAY).agg(*(F.sum(name).alias(name) for name in both.columns if name not in CARD_DAY))
+    totals = (
+        F.zeroifnull(f"{column}_{side}").alias(f"{name}_{side}")
+        for name, column in (("travels", "num_travels"), ("amount", "amount_spent"))
+        for side in ("before", "after")
+    )
+    return sums.where(" OR ".join(f"NOT {name}_before <=> {name}_after" for name in values)).select(*CARD_DAY, *totals)

@@ -18,7 +18,7 @@ from farelake.plans.load_window import RunOptions
 from farelake.session import checkpointed
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import HOURLY_KEY, HOURLY_TRAVELS, HOURLY_TRAVELS_AUDIT
-from farelake.sources.table import EVERYTHING
+from farelake.sources.table import EVERYTHING, Dates, Table
 
 logger = logging.getLogger(__name__)
 
@@ -54,16 +54,20 @@ def keyed_travels(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_travels(events: DataFrame) -> DataFrame:
-    """Aggregate travel events by vehicle, route, bus type, exact position, hour and date."""
-    return (
-        keyed_travels(events)
-        .groupBy(*HOURLY_KEY)
-        .agg(
-            F.sum("amount").cast("double").alias("total_recaudado"),
-            F.count_distinct("card").alias("cantidad_tarjetas"),
-            F.count("*").alias("cantidad_viajes"),
-        )
+def hourly_travels(events: DataFrame, *, in_file_order: bool = False) -> DataFrame:
+    """Aggregate travel events by vehicle, route, bus type, exact position, hour and date.
+
+    Travels are reduced per card first, and then the cards are counted. With ``in_file_order`` that second step is
+    partitioned by ranges of date and hour, so that its tasks can write the table without another shuffle.
+    """
+    totals = [F.sum("amount").alias("amount"), F.count("*").alias("travels")]
+    by_card = keyed_travels(events).groupBy(*HOURLY_KEY, "card").agg(*totals)
+    if in_file_order:
+        by_card = by_card.repartitionByRange(*dict.fromkeys(["fecha_viaje", "hora_viaje", *HOURLY_KEY]))
+    return by_card.groupBy(*HOURLY_KEY).agg(
+        F.sum("amount").cast("double").alias("total_recaudado"),
+        F.count("card").alias("cantidad_tarjetas"),
+        F.sum("travels").alias("cantidad_viajes"),
     )
 
 
@@ -72,8 +76,7 @@ def load_travels(lake: Lake, events: DataFrame, options: RunOptions) -> TravelsR
     table = lake.table(HOURLY_TRAVELS)
     window, loaded_at, dates = options.window(table.last_date()), _now(), []
     if window:
-        rows = _stamped(hourly_travels(select_travels(events, period=window)), loaded_at)
-        dates = table.write(rows, replace=window if options.replace else (), rebalance=len(window) > 1)
+        dates = _store(table, select_travels(events, period=window), loaded_at, window if options.replace else ())
     logger.info("hourly travels of %s: %d dates stored", window, len(dates))
     return TravelsRun(window, loaded_at, dates)
 
@@ -88,17 +91,21 @@ def catch_up_travels(lake: Lake, events: DataFrame, options: RunOptions) -> list
 
 
 def refresh_late_dates(lake: Lake, events: DataFrame, arrivals: DataFrame, period: DateRange) -> TravelsRun:
-    """Rebuild the dates of ``period`` on which ``arrivals`` have a travel; other dates keep their files.
+    """Rebuild the dates of ``period`` on which ``arrivals`` have a travel.
 
     Distinct cards cannot be added up, so those dates are built afresh from ``events``, which must
     include the arrivals.
     """
-    table, loaded_at = lake.table(HOURLY_TRAVELS), _now()
     touched = sorted(distinct_dates(select_travels(arrivals, period=period), "fecha_evento"))
-    if touched:
-        rows = hourly_travels(events.where(F.col("fecha_evento").isin(touched)))
-        table.write(_stamped(rows, loaded_at), replace=touched)
-    return TravelsRun(period, loaded_at, touched)
+    return TravelsRun(period, rebuild_dates(lake, events, touched), touched)
+
+
+def rebuild_dates(lake: Lake, events: DataFrame, dates: list[date]) -> datetime:
+    """Build some dates afresh from ``events``, and return their load time. Other dates keep their files."""
+    table, loaded_at = lake.table(HOURLY_TRAVELS), _now()
+    if dates:
+        _store(table, events.where(F.col("fecha_evento").isin(dates)), loaded_at, replace=dates)
+    return loaded_at
 
 
 def drop_superseded_loads(lake: Lake) -> set[date | None]:
@@ -121,6 +128,10 @@ def publish_audited(lake: Lake, events: DataFrame) -> None:
     published.commits.commit(changes)
 
 
+def _store(table: Table, events: DataFrame, loaded_at: datetime, replace: Dates) -> list[date]:
+    return table.write(_stamped(hourly_travels(events, in_file_order=True), loaded_at), replace, rebalance=False)
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 

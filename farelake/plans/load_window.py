@@ -52,7 +52,7 @@ class RunOptions:
             return DateRange(self.reprocess_date, self.reprocess_date)
         if self.process_all:
             return DateRange(self.initial_load_date, self.end_date or self.today)
-        start = last_loaded + ONE_DAY if last_loaded else self.initial_load_date
+        start = missing_dates(DateRange(self.initial_load_date, self.today), last_loaded).start
         return DateRange(start, min(start + INCREMENTAL_REACH, self.today))
 
     def day(self, last_loaded: date | None) -> date:
@@ -60,6 +60,11 @@ class RunOptions:
         return self.window(last_loaded).start
 
 
+def missing_dates(history: DateRange, last_loaded: date | None) -> DateRange:
+    """The dates of ``history`` that come after a table's last one."""
+    return DateRange(last_loaded + ONE_DAY, history.end) if last_loaded else history
+
+
 def preview_windows(events: DataFrame, windows: Mapping[str, DateRange]) -> DataFrame:
     """For each named window, how many travels it selects and on how many dates. Nothing is written."""
     span = DateRange(min(w.start for w in windows.values()), max(w.end for w in windows.values()))

@@ -6,10 +6,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from farelake.gold.cumulated import load_cumulated, seed_cumulated
-from farelake.gold.daily import load_daily
+from farelake.dates import DateRange
+from farelake.gold.cumulated import backfill_cumulated, load_cumulated, seed_cumulated
+from farelake.gold.daily import backfill_daily, load_daily
 from farelake.plans.load_window import RunOptions
 from farelake.sources.lake import Lake
+from farelake.sources.layouts import CUMULATED_ACTIVITY, DAILY_ACTIVITY
+
+
+def advance_active_users(
+    lake: Lake, events: DataFrame, options: RunOptions, carried_state: DataFrame | None = None, *, retire: bool = False
+) -> DateRange:
+    """Build the same dates in both card tables, and return them: by default those after the last snapshot.
+
+    The calendar drives this job, so a day without travels is a day of zeros and holds nothing up, and missed
+    nights are made up for. Dates are replaced rather than appended, together with all later snapshots, which
+    build on them. ``carried_state`` and ``retire`` are those of ``run_active_users``.
+    """
+    if carried_state is not None:
+        seed_cumulated(lake, carried_state)
+    last = lake.table(CUMULATED_ACTIVITY).last_date()
+    if due := options.window(last):
+        backfill_daily(lake, events, due)
+        affected = DateRange(due.start, max(due.end, last or due.end))
+        backfill_cumulated(lake, lake.read(DAILY_ACTIVITY, affected), affected, retire=retire)
+    return due
 
 
 def run_active_users(
@@ -17,9 +38,10 @@ def run_active_users(
 ) -> date:
     """Load one day of card activity, fold it into the cumulated table, and return the new snapshot's date.
 
-    Without a given day, each table takes the day after its own last one. An empty cumulated table
-    starts from ``carried_state``. With ``retire``, idle cards are archived instead of carried on.
-    If the daily load raises, nothing is folded.
+    Without a given day, each table takes the day after its own last one. After a day without travels the daily
+    table therefore stays behind while the snapshots fill up with zeros; ``advance_active_users`` has no such fault.
+    An empty cumulated table starts from ``carried_state``. With ``retire``, idle cards are archived instead of
+    carried on. If the daily load raises, nothing is folded.
     """
     if carried_state is not None:
         seed_cumulated(lake, carried_state)

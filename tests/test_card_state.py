@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from farelake import DateRange
-from farelake.gold.card_state import DAILY_VALUES, fold_day, roll_up, with_figures
+from farelake.gold.card_state import DAILY_VALUES, fold_day, publish_day, roll_up, with_figures
 from farelake.gold.cumulated import backfill_cumulated
 from farelake.gold.daily import daily_activity
 from farelake.gold.period_fold import fold_period
@@ -61,6 +61,14 @@ def test_day_that_was_stored_twice_counts_once(daily):
     assert_same_rows(fold_period(daily.union(daily), PERIOD), fold_period(daily, PERIOD))
 
 
+def test_both_folds_take_the_version_of_a_day_with_most_travels(spark):
+    older, newer = (daily_activity(events_of(spark, [event(), event(card="new")] * travels)) for travels in (1, 2))
+    daily, previous = older.union(newer), state_of(spark, [state("A", [5])])
+    nightly = publish_day(previous, daily, jan(1))
+    assert_same_rows(nightly.select("user_id", "amount_spent_array"), [("A", [200, 5]), ("new", [200])])
+    assert_same_rows(nightly, fold_period(daily, DateRange(jan(1), jan(1)), previous))
+
+
 def test_backfill_in_parts_equals_one_in_a_piece(lake, daily):
     backfill_cumulated(lake, daily, PERIOD, days_per_commit=32)
     stored = lake.read(CUMULATED_ACTIVITY)

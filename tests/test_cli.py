@@ -35,13 +35,13 @@ def test_two_nights_with_a_late_file(farelake, lake, tmp_path, capsys):
     assert farelake("load-silver", landing) == 0
     assert farelake("replay-quarantine") == 0
     assert farelake("load-travels", "--today", jan(1)) == 0
-    assert farelake("active-users", "--carried-state", carried) == 0
+    assert farelake("active-users", "--carried-state", carried, "--one-day") == 0
 
     land(tmp_path / "landing", [travel(1, path="b.csv"), travel(2, path="b.csv")])
     assert farelake("load-silver", landing) == 0
-    assert farelake("absorb-late", 2) == 0
+    assert farelake("absorb-late", 3) == 0
     assert farelake("load-travels", "--today", jan(2), "--catch-up") == 0
-    assert farelake("active-users") == 0
+    assert farelake("active-users", "--today", jan(2)) == 0
 
     spent = lake.read(layouts.CUMULATED_ACTIVITY, [jan(2)]).select("user_id", "amount_spent_array")
     assert_same_rows(spent, [("A", [100, 200, 5]), ("B", [0, 70])])
@@ -62,6 +62,21 @@ def test_whole_lake_in_one_command(farelake, tmp_path):
     assert totals == [(jan(1), 1, 1, 100, 1, 1, 1), (jan(2), 0, 0, 0, 0, 1, 1), (jan(3), 2, 1, 100, 1, 2, 2)]
 
 
+def test_scheduled_runs_take_in_a_mended_file_and_dormant_cards_are_erased(farelake, lake, tmp_path, capsys):
+    landing = land(tmp_path / "landing", [travel(1, card="B"), travel(3)])
+    assert farelake("run-scheduled", landing, "--today", jan(2)) == 0
+    land(tmp_path / "landing", [travel(3, amount="77")])
+    assert farelake("sql", f"SELECT max(montoevento) FROM {lake.prefix}bronze_events", "--landing", landing) == 0
+    assert "|77 " in capsys.readouterr().out
+    assert farelake("preview-landing", landing) == 0
+    assert [farelake("reload-silver", landing, path) for path in ("typo.csv", "a.csv")] == [1, 0]
+    assert farelake("run-scheduled", landing, "--today", jan(3)) == 0
+
+    assert farelake("erase-dormant", "--today", jan(3), "--retention-days", 2) == 0
+    assert "silver/events/_replaced" in capsys.readouterr().out
+    assert_same_rows(lake.read(layouts.DAILY_ACTIVITY).select("user_id", "amount_spent"), [(None, 100), ("A", 177)])
+
+
 def test_imported_history_is_cleaned_backfilled_and_reported(farelake, lake, tmp_path):
     history = exported(tmp_path / "history.parquet", EVENT_COLUMNS, [event(), event("2022-01-03 08:00")])
     for words in (["import-silver", history], ["import-silver", history], ["compact", "silver.events"]):
@@ -99,7 +114,8 @@ def test_starter_table_is_refreshed_and_tested(farelake, tmp_path):
 
 
 def test_every_report_takes_what_the_command_gives_it():
-    for table, given in ((reports.PERIOD_REPORTS, 2), (reports.EVENT_REPORTS, 1), (reports.STATE_REPORTS, 1)):
+    with_period, without = reports.PERIOD_REPORTS | reports.FARE_REPORTS, reports.EVENT_REPORTS | reports.STATE_REPORTS
+    for table, given in ((with_period, 2), (without, 1)):
         for report in table.values():
             inspect.signature(report).bind(*[None] * given)
 

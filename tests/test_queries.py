@@ -13,6 +13,7 @@ from farelake.network import queries as network
 from farelake.operators import words
 from farelake.places import queries as places
 from farelake.plans import queries as plans
+from farelake.plans import upkeep_queries as upkeep
 from farelake.riders import queries as riders
 from farelake.silver import queries as silver
 from farelake.sketches import queries as sketches
@@ -60,6 +61,10 @@ STATEMENTS = {
     words.word_count: words.WORD_COUNT_SQL,
     plans.active_users_run: plans.FIRST_SNAPSHOT_SQL,
     plans.lake_end_to_end: plans.LAKE_TOTALS_SQL,
+    upkeep.lake_late_arrivals: upkeep.ABSORBED_FIGURES_SQL,
+    upkeep.lake_corrections: upkeep.CORRECTED_CARD_DAYS_SQL,
+    upkeep.lake_scheduled_runs: upkeep.PUBLISHED_FIGURES_SQL,
+    upkeep.lake_card_erasure: upkeep.ERASED_TABLES_SQL,
     plans.load_window_plan: plans.LOAD_WINDOWS_SQL,
     riders.active_cards_by_day: riders.ACTIVE_CARDS_SQL,
     riders.card_growth_accounting: riders.GROWTH_ACCOUNTING_SQL,

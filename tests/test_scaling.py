@@ -7,19 +7,25 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from farelake import DateRange
+from farelake import DateRange, RunOptions
 from farelake.events import select_travels
-from farelake.gold.card_state import fold_day, roll_up, with_figures
+from farelake.gold.card_state import publish_day, with_figures
+from farelake.gold.cumulated import backfill_cumulated
 from farelake.gold.daily import daily_activity
-from farelake.gold.period_fold import fold_period
+from farelake.gold.travels import load_travels
 from farelake.operators.joins import look_up
 from farelake.operators.neighbours import consecutive_pairs
+from farelake.operators.pagerank import transition_shares
+from farelake.places.flows import balance_moves
+from farelake.plans.nightly import run_active_users
 from farelake.session import checkpointed
 from farelake.silver.load import import_events
-from farelake.sources.layouts import ARRAY_COLUMNS, SILVER_EVENTS
-from tests.rows import events_of, jan, random_events, state, state_of
+from farelake.sources.landing import LandingFolder
+from farelake.sources.layouts import ARRAY_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS
+from tests.rows import events_of, jan, land, random_events, raw, state, state_of
 
 ROWS = 60_000
 
@@ -49,8 +55,12 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+
+
 def shuffles_of(rows) -> int:
-    return len(re.findall(r"^\(\d+\) Exchange", plan_of(rows), re.MULTILINE))
+    return len(shuffled_columns(plan_of(rows)))
 
 
 def largest_task_share(rows) -> float:
@@ -66,12 +76,56 @@ def test_gold_job_reads_only_its_dates_columns_and_event_type(spark, lake):
     assert "latitude" not in plan
 
 
-def test_snapshots_of_a_period_take_one_shuffle_and_figures_none(spark):
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all that is written to tables, as Spark would run them."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        if "_staging" in path:
+            plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_backfill_shuffles_histories_but_no_snapshots(spark, lake, written_plans):
     daily = checkpointed(daily_activity(events_of(spark, random_events(1, 20))))
-    assert shuffles_of(fold_period(daily, DateRange(jan(1), jan(90)))) == 1
+    backfill_cumulated(lake, daily, DateRange(jan(1), jan(40)))
+    by_card, by_block = shuffled_columns(*written_plans)
+    assert "activity_array" not in by_card and "snapshot_date" not in by_block
+    assert {stored.files for stored in lake.table(CUMULATED_ACTIVITY).footprints().values()} == {1}
     assert shuffles_of(with_figures(state_of(spark, [state("A", [1])]))) == 0
 
 
+def test_nightly_fold_scans_each_input_once_and_shuffles_once(spark, lake, written_plans):
+    run_active_users(lake, events_of(spark, random_events(1, 20)), RunOptions(), state_of(spark, [state("A", [1])]))
+    assert len(shuffled_columns(written_plans[-1])) == 1
+    assert len(re.findall(r"^\(\d+\) Scan parquet", written_plans[-1], re.MULTILINE)) == 2
+
+
+def test_hourly_table_is_written_by_the_tasks_that_aggregate_it(spark, lake, written_plans):
+    load_travels(lake, events_of(spark, random_events(1, 20)), RunOptions())
+    assert len(shuffled_columns(*written_plans)) == 2
+
+
+def test_batch_of_landing_files_is_read_without_listing_the_folder(spark, tmp_path):
+    landing = LandingFolder(spark, land(tmp_path, [raw(path="a.csv"), raw(path="b.csv")]))
+    assert landing.read(["b.csv"]).inputFiles() == [f"file://{tmp_path}/b.csv"]
+
+
+def test_no_key_of_pagerank_has_more_rows_than_its_own_edges(spark):
+    edges = spark.range(500).selectExpr("id AS source", "id + 500 AS target", "1 AS weight")
+    assert transition_shares(edges).groupBy("node").count().agg(F.max("count")).first()[0] == 2
+
+
+def test_balancing_shuffles_the_matrix_a_few_times_however_long_it_iterates(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    flows = balance_moves(events_of(spark, random_events(1, 20, lat=[1.0, 2.0])), iterations=10)
+    assert sum("moves" in columns for columns in shuffled_columns(plan_of(flows))) <= 4
+
+
 def test_pairs_of_ordinary_keys_take_one_shuffle(skewed):
     assert shuffles_of(consecutive_pairs(skewed.where("key != 'hot'"), ["key"], ["id"], F.shiftright("id", 8))) == 1
 
@@ -93,8 +147,8 @@ def test_nameless_state_rows_are_spread_in_the_fold(spark, skewed):
     arrays = (f"CAST(array(id) AS {kind}) AS {array}" for array, kind in ARRAY_COLUMNS.items())
     previous = skewed.selectExpr("nullif(key, 'hot') AS user_id", *arrays)
     daily = daily_activity(events_of(spark, random_events(1, 20, days=1)))
-    published = roll_up(fold_day(previous, daily, jan(1)))
-    assert published.toArrow().num_rows > ROWS and "skew=true" in plan_of(published)
+    published = publish_day(previous, daily, jan(1))
+    assert published.count() > ROWS and largest_task_share(published) < 0.1
 
 
 @pytest.mark.usefixtures("as_if_large")
