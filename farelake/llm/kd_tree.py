@@ -6,45 +6,62 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from farelake.llm.arrays import bounds_of, ranges
-
-_LEAF_POINTS = 64
+_LEAF_POINTS = 128
 
 
 class KdTree:
-    """Points halved at the median of their widest coordinate until each leaf holds few."""
+    """Points halved at the median of their widest coordinate until each leaf holds few.
+
+    Leaves are blocks of one size, coordinate by coordinate. A spare place has row -1 and lies infinitely far away.
+    """
 
     def __init__(self, points: np.ndarray):
         leaves = list(_split(points, np.arange(len(points))))
-        self._rows = np.concatenate(leaves)
-        self._points = points[self._rows]
-        self._sizes = np.array([len(leaf) for leaf in leaves])
-        self._starts = bounds_of(self._sizes)[:-1]
-        self._lows = np.minimum.reduceat(self._points, self._starts)
-        self._highs = np.maximum.reduceat(self._points, self._starts)
-
-    def neighbours(self, query: np.ndarray, first_batch: int) -> Iterator[tuple[np.ndarray, float]]:
-        """Yield growing batches of rows, nearest first, each with a squared distance that all later rows exceed.
-
-        This is best-first search: leaves are opened in the order of their boxes' distance, and only when the
-        batch reaches that far. Points at equal distances stay in one batch.
-        """
-        gaps = _squared_lengths(np.clip(query, self._lows, self._highs) - query)
-        leaves = np.argsort(gaps)
-        gaps, opened, wanted = np.append(gaps[leaves], np.inf), 0, first_batch
-        places, distances = np.empty(0, np.int64), np.empty(0, query.dtype)
-        while opened < len(leaves) or len(places):
-            reach = np.partition(distances, wanted - 1)[wanted - 1] if len(places) >= wanted else np.inf
-            if opened < len(leaves) and gaps[opened] <= reach:
-                stop = min(np.searchsorted(gaps, reach, "right"), 4 * opened + 4)
-                more = ranges(self._starts[leaves[opened:stop]], self._sizes[leaves[opened:stop]])
-                places = np.concatenate([places, more])
-                distances = np.concatenate([distances, _squared_lengths(self._points.take(more, axis=0) - query)])
-                opened = stop
-            else:
-                is_due = distances <= reach
-                yield self._rows[places[is_due]], float(reach)
-                places, distances, wanted = places[~is_due], distances[~is_due], 2 * wanted
+        self.lows, self.highs = (np.array([edge(points[leaf], axis=0) for leaf in leaves]) for edge in (np.min, np.max))
+        size = max(map(len, leaves))
+        self.rows = np.array([np.pad(leaf, (0, size - len(leaf)), constant_values=-1) for leaf in leaves])
+        self.blocks = np.pad(points, ((0, 1), (0, 0)), constant_values=np.inf)[self.rows].transpose(0, 2, 1).copy()
+
+
+class Neighbours:
+    """A best-first search: leaves are opened in the order of their boxes' distance, once a batch reaches that far.
+
+    All points within the squared distance ``reach`` have been handed out, and no others.
+    """
+
+    def __init__(self, tree: KdTree, query: np.ndarray):
+        self._tree, self._query, self.reach = tree, query[:, None], -np.inf
+        gaps = np.square(np.clip(query, tree.lows, tree.highs) - query).sum(axis=1)
+        self._leaves = np.argsort(gaps)
+        self._gaps, self._opened, self._handed_out = gaps[self._leaves], 0, 0
+        self._rows, self._distances = np.empty_like(tree.rows), np.empty(tree.rows.shape, query.dtype)
+
+    def take(self, count: int, limit: float) -> np.ndarray:
+        """The rows of the next ``count`` points and their ties, but none beyond the squared distance ``limit``."""
+        last, reach = self._handed_out + count - 1, min(limit, float(np.finfo(self._query.dtype).max))
+        self._open(min(np.searchsorted(self._gaps, reach, "right"), 2 * last // self._rows.shape[1] + 2))
+        reach = self._distance_at(last, reach)
+        if self._open(np.searchsorted(self._gaps, reach, "right")):
+            reach = self._distance_at(last, reach)
+        distances = self._distances[: self._opened]
+        rows = self._rows.take(np.flatnonzero((distances > self.reach) & (distances <= reach)))
+        self._handed_out += len(rows)
+        self.reach = limit if len(rows) < count else reach
+        return rows
+
+    def _distance_at(self, place: int, limit: float) -> float:
+        distances = self._distances[: self._opened].ravel()
+        return min(float(np.partition(distances, place)[place]), limit) if place < len(distances) else limit
+
+    def _open(self, leaves: int) -> bool:
+        if leaves <= self._opened:
+            return False
+        new, self._opened = slice(self._opened, leaves), leaves
+        offsets = self._tree.blocks.take(self._leaves[new], axis=0)
+        offsets -= self._query
+        np.square(offsets, out=offsets).sum(axis=1, out=self._distances[new])
+        self._rows[new] = self._tree.rows[self._leaves[new]]
+        return True
 
 
 def _split(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
@@ -55,7 +72,3 @@ def _split(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
     rows = rows[np.argpartition(inside[:, np.ptp(inside, axis=0).argmax()], half)]
     yield from _split(points, rows[:half])
     yield from _split(points, rows[half:])
-
-
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)

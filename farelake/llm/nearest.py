@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.kd_tree import KdTree
+from farelake.llm.kd_tree import KdTree, Neighbours
 from farelake.session import spread
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -88,16 +88,19 @@ class ProjectedIndex:
         """The ids and scores of the best vectors found, and how many vectors were verified."""
         length = math.hypot(*query)
         projected = (self._directions[:, :-1] @ (query / length)).astype(np.float32)
+        neighbours, needed_reach = Neighbours(self._tree, projected), np.inf
         best, scores, verified = np.empty(0, np.int64), np.empty(0), 0
-        for rows, reach in self._tree.neighbours(projected, 8 * k):
-            found = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+        while neighbours.reach < needed_reach:
+            rows = neighbours.take(max(16 * k, 3 * verified), needed_reach)
+            found = np.vecdot(self._vectors.take(rows, axis=0), query)
             verified += len(rows)
-            contends = (self._ids[rows] != query_id) & (found >= (scores[-1] if len(best) == k else -np.inf))
-            best, scores = np.concatenate([best, rows[contends]]), np.concatenate([scores, found[contends]])
+            contenders = np.flatnonzero(found >= (scores[-1] if len(best) == k else -np.inf))
+            contenders = contenders[self._ids[rows[contenders]] != query_id]
+            best, scores = np.concatenate([best, rows[contenders]]), np.concatenate([scores, found[contenders]])
             order = np.lexsort((self._ids[best], -scores))[:k]
             best, scores = best[order], scores[order]
-            if len(best) == k and reach >= quantile * (2 - 2 * scores[-1] / length / self._radius + _NOISE):
-                break
+            if len(best) == k:
+                needed_reach = float(quantile * (2 - 2 * scores[-1] / length / self._radius + _NOISE))
         return self._ids[best], np.cumsum(self._vectors[best] * query, axis=1)[:, -1], verified
 
 

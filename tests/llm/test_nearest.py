@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from farelake.llm.kd_tree import KdTree
+from farelake.llm.kd_tree import KdTree, Neighbours
 from farelake.llm.nearest import ProjectedIndex, chi_square_quantile, nearest_neighbours
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import with_clashing_columns
@@ -61,11 +61,13 @@ def test_the_search_stops_early_where_neighbours_are_close():
 
 def test_the_tree_hands_out_all_points_by_growing_distance():
     points = np.random.default_rng(3).integers(0, 9, (1500, 4)).astype(np.float32)
-    distances, seen, passed = ((points - points[0]) ** 2).sum(axis=1), [], -1
-    for rows, reach in KdTree(points).neighbours(points[0], 5):
-        assert passed < distances[rows].min() and distances[rows].max() <= reach
-        seen, passed = [*seen, *rows], reach
-    assert sorted(seen) == list(range(1500))
+    distances, neighbours, seen = ((points - points[0]) ** 2).sum(axis=1), Neighbours(KdTree(points), points[0]), []
+    for count, limit in [(5, math.inf), (1000, 9.0), (200, math.inf), (1, 99.0), (5000, math.inf)]:
+        rows = neighbours.take(count, limit)
+        seen += rows.tolist()
+        assert len(rows) >= count or neighbours.reach == limit
+        assert sorted(seen) == np.flatnonzero(distances <= neighbours.reach).tolist()
+    assert len(seen) == 1500
 
 
 def test_chi_square_quantiles_are_those_of_the_tables():
