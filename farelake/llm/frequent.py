@@ -1,0 +1,22 @@
+"""Choosing a bounded set of frequent keys to broadcast, without a sort that meets in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Counts are compared in classes, this many to each doubling.
+_CLASSES_PER_DOUBLING = 8
+
+
+def frequent_rows(rows: DataFrame, count: str, at_most: int) -> DataFrame:
+    """The rows with the greatest positive ``count``, in as many whole classes as make ``at_most`` rows or fewer.
+
+    ``rows`` is read twice, and only the classes' sizes are collected.
+    """
+    level = F.floor(_CLASSES_PER_DOUBLING * F.log2(count))
+    for least, size in sorted(rows.groupBy(level).count().collect(), reverse=True):
+        at_most -= size
+        if at_most < 0:
+            return rows.where(level > least)
+    return rows

@@ -1,44 +1,32 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Documents with equal sets are represented by the one with the smallest id. Representatives meet in cells, and in
-each cell an R-tree of count vectors proposes the pairs that are then verified on the sets themselves.
-
-Cells come from prefix filtering, which loses no pair: with all shingles in one order, rare ones first, similar
-sets have several shingles in common among their first. A cell is named after the smallest id that holds such a
-shingle, so near copies share a few cells rather than one per shingle. Large cells are cut into tiles.
+Documents with equal sets are represented by the one with the smallest id. Representatives meet in the cells of a
+lossless filter, and large cells are cut into tiles. In each tile an R-tree of count vectors proposes the pairs that
+are then verified on the sets themselves.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import cached_property, partial
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import bounds_of, list_array, ranges, run_starts
 from farelake.llm.count_tree import CountTree, count_vectors, reaches
+from farelake.llm.prefix_filter import gather_cells, sketch_sets
 from farelake.llm.shingles import ShingleSets
-from farelake.llm.texts import map_slices, text_rows
+from farelake.llm.texts import arrow_schema, text_rows
 from farelake.operators.components import connected_components
 from farelake.operators.joins import look_up
 from farelake.session import checkpointed, spread
 
-# Prefixes are long enough for similar sets to share this many shingles in them, which chance seldom does.
-_WITNESSES = 8
-
-# The most frequent shingles, which are broadcast and ordered last. Any order gives the same result.
-_FREQUENT_SHINGLES = 1 << 18
-
 # What a document weighs in a tile besides its shingles, which bounds a tile's rows too.
 _ROW_WEIGHT = 100
 
-_LINKS = pa.schema({"doc_a": pa.int64(), "doc_b": pa.int64(), "similarity": pa.float64()})
+_LINKS = "doc_a long, doc_b long, similarity double"
 
 
 class JaccardJoin:
@@ -47,19 +35,25 @@ class JaccardJoin:
     A-Z count as lower case, and shingles are compared by 64-bit hashes. A text with fewer words has one shingle.
     A null or blank text has none and is linked with nothing. Rows that share an id are one document with several
     texts. A row without an id joins its exact copies, if any, and links nothing. Other columns are ignored.
-    No task holds much more than twice ``tile_shingles`` shingles.
+    A tile holds at most two chunks of about ``chunk_shingles`` shingles.
     """
 
-    def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = 500_000):
-        if width < 1 or not 0 < threshold <= 1:
-            raise ValueError("width must be positive, and threshold above 0 and at most 1")
-        self._texts, self._width, self._tile_shingles = text_rows(docs), width, tile_shingles
-        self._threshold = Fraction(threshold).limit_denominator(10**6)
+    def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, chunk_shingles: int = 250_000):
+        if width < 1 or not 0.5 <= threshold <= 1:
+            raise ValueError("width must be positive, and threshold between 0.5 and 1")
+        self._width, self._chunk_shingles = width, chunk_shingles
+        self._threshold, texts = Fraction(threshold).limit_denominator(10**6), text_rows(docs)
+        self._rows, self._sets = sketch_sets(texts, width, self._threshold)
+
+        members = checkpointed(gather_cells(self._sets))
+        cells = members.groupBy("cell").agg(F.count("*").alias("members"), self._chunks(F.lit(True)).alias("chunks"))
+        self._cells = checkpointed(look_up(members, cells.where("members > 1").drop("members"), ["cell"]))
+        self._candidates = checkpointed(texts.join(self._cells, "doc_id", "left_semi").distinct())
 
     def membership(self) -> DataFrame:
         """A row per input row: ``doc_id``, ``n_shingles``, and the ``representative`` of its set."""
         representatives = self._sets.select("digest", F.col("doc_id").alias("representative"))
-        joined = look_up(self._sketches, representatives, ["digest"], "left")
+        joined = look_up(self._rows, representatives, ["digest"], "left")
         return joined.select("doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative"))
 
     def pairs(self) -> DataFrame:
@@ -70,86 +64,44 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """``membership`` with each row's ``component_id``, the smallest id that links lead to.
 
-        Documents that are known to be connected are not compared again. Large cells are first searched in a ring
-        of tiles, and the largest group found there is then compared only with the rest of its cell. So a group of
-        near copies costs time in proportion to its size, not to its pairs.
+        Documents that are known to be connected are not compared again. The members of large cells are first
+        searched in a ring of tiles, and a cell's largest group is then compared only with the rest of it. So a group
+        of near copies costs time in proportion to its size, not to its pairs.
         """
         cells, links = self._cells.withColumn("is_settled", F.lit(False)), []
-        large = self._cells.where("chunks > 2")
-        if not large.isEmpty():
-            links = [checkpointed(self._search(_ring_tiles(large), spanning=True))]
-            groups = connected_components(links[0].select("doc_a", "doc_b")).selectExpr("node AS doc_id", "component")
-            cells = checkpointed(cells.where("chunks <= 2").unionByName(_settle(large, groups)))
-        found = self._search(self._tiles(cells), spanning=True)
-        found = found.unionByName(links[0]) if links else found
-        groups = connected_components(found.select("doc_a", "doc_b")).selectExpr("node AS representative", "component")
-        return look_up(self.membership(), groups, ["representative"], "left").select(
+        if not (large := self._cells.where("chunks > 2")).isEmpty():
+            links.append(checkpointed(self._search(_ring_tiles(large), spanning=True)))
+            cells = checkpointed(_settle(self._cells, _components(links, "doc_id")))
+        links.append(self._search(self._tiles(cells), spanning=True))
+        return look_up(self.membership(), _components(links, "representative"), ["representative"], "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id"), "representative"
         )
 
-    @cached_property
-    def _sketches(self) -> DataFrame:
-        counted = map_slices(self._texts, partial(_count_recurring, self._width), "token long, holders long")
-        totals = counted.groupBy("token").agg(F.sum("holders").alias("holders"))
-        frequent = totals.orderBy(F.desc("holders"), "token").limit(_FREQUENT_SHINGLES).toArrow()
-        shared = self._texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
-        columns = "doc_id long, n_shingles long, digest binary, prefix array<long>, witnesses long"
-        return checkpointed(map_slices(self._texts, partial(_sketch, self._width, self._threshold, shared), columns))
-
-    @cached_property
-    def _sets(self) -> DataFrame:
-        alike = [F.first(name).alias(name) for name in ("n_shingles", "prefix", "witnesses")]
-        named = self._sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        return named.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
-
-    @cached_property
-    def _cells(self) -> DataFrame:
-        """``cell``, ``doc_id``, the document's ``weight``, and into how many ``chunks`` the cell must be cut."""
-        postings = self._sets.select("doc_id", "n_shingles", "witnesses", F.explode("prefix").alias("token"))
-        tokens = postings.groupBy("token").agg(F.min("doc_id").alias("cell"), F.max("doc_id").alias("last"))
-        held = look_up(postings, tokens.where("cell < last").drop("last"), ["token"])
-        held = held.groupBy("doc_id", "n_shingles", "witnesses").agg(
-            F.sort_array(F.collect_list(F.struct("token", "cell"))).alias("shared")
-        )
-        # The first shingle that two similar sets share is followed by their other witnesses.
-        leading = F.slice(F.col("shared.cell"), 1, F.size("shared") - F.col("witnesses").cast("int") + 1)
-        members = held.where(F.size("shared") >= F.col("witnesses")).select(
-            F.explode(F.array_distinct(leading)).alias("cell"), "doc_id", (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
-        )
-        members = checkpointed(members)
-        cells = members.groupBy("cell").agg(F.count("*").alias("members"), self._chunks(F.lit(True)).alias("chunks"))
-        return checkpointed(look_up(members, cells.where("members > 1").drop("members"), ["cell"]))
-
-    @cached_property
-    def _candidates(self) -> DataFrame:
-        return checkpointed(self._texts.join(self._cells, "doc_id", "left_semi").distinct())
-
     def _chunks(self, counts: Column) -> Column:
-        return F.ceil(F.sum(F.when(counts, F.col("weight")).otherwise(0)) / self._tile_shingles)
+        weight = F.when(counts, F.col("n_shingles") + _ROW_WEIGHT).otherwise(0)
+        return F.ceil(F.sum(weight) / self._chunk_shingles)
 
     def _tiles(self, cells: DataFrame) -> DataFrame:
         """Pair each chunk of a cell's unsettled documents with itself and with every other chunk."""
-        is_settled, loose, chunk = F.col("is_settled"), F.col("loose"), F.col("chunk")
-        counts = cells.groupBy("cell").agg(
-            self._chunks(~is_settled).alias("loose"), self._chunks(is_settled).alias("settled")
-        )
-        dealt = look_up(cells, counts.where(loose > 0), ["cell"]).select(
+        is_settled, loose, chunk, other = map(F.col, ("is_settled", "loose", "chunk", "other"))
+        counts = [self._chunks(~is_settled).alias("loose"), self._chunks(is_settled).alias("settled")]
+        partners = loose + F.when(is_settled, 0).otherwise(F.col("settled"))
+        dealt = look_up(cells, cells.groupBy("cell").agg(*counts).where(loose > 0), ["cell"]).select(
             "cell",
             "doc_id",
             F.when(is_settled, loose + _dealt("settled")).otherwise(_dealt("loose")).alias("chunk"),
-            F.explode(F.sequence(F.lit(0), loose + F.when(is_settled, 0).otherwise(F.col("settled")) - 1)).alias("other"),
-        )
-        return dealt.select(
-            F.struct("cell", F.least(chunk, "other").alias("low"), F.greatest(chunk, "other").alias("high")).alias("tile"),
-            "doc_id",
-            (chunk <= F.col("other")).alias("is_probe"),
-            (chunk >= F.col("other")).alias("is_indexed"),
+            F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
         )
+        tile = F.struct("cell", F.least(chunk, other), F.greatest(chunk, other)).alias("tile")
+        return dealt.select(tile, "doc_id", (chunk <= other).alias("is_probe"), (chunk >= other).alias("is_indexed"))
 
     def _search(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        search = partial(_search_tile, self._width, self._threshold, spanning)
-        filled = spread(tiles.join(self._candidates, "doc_id"), "tile")
-        return filled.groupBy("tile").applyInArrow(lambda tile: search(tile), "doc_a long, doc_b long, similarity double")
+        width, threshold, schema = self._width, self._threshold, arrow_schema(_LINKS)
+
+        def search(tile: pa.Table) -> pa.Table:
+            return pa.table(_search_tile(tile, width, threshold, spanning), schema=schema)
+
+        return spread(tiles.join(self._candidates, "doc_id"), "tile").groupBy("tile").applyInArrow(search, _LINKS)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -158,14 +110,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Of rows that share that id, the one with the least text stays. Rows without an id all stay.
     """
     classes = JaccardJoin(docs, width, threshold).classes()
-    verdicts = classes.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    ids = classes.groupBy("doc_id").agg(F.expr("min(component_id) = doc_id AS stays"), F.count("*").alias("rows"))
+    thinned = checkpointed(ids.where("NOT stays OR rows > 1"))
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
-    verdicts = checkpointed(verdicts.where("doc_id != component_id OR rows > 1"))
-    repeated = rows.join(verdicts.where("doc_id = component_id"), "doc_id", "left_semi")
-    kept = rows.join(verdicts, "doc_id", "left_anti")
-    if not verdicts.where("doc_id = component_id").isEmpty():
+    kept = rows.join(thinned, "doc_id", "left_anti")
+    if not (repeated := thinned.where("stays")).isEmpty():
         turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("document.text").asc_nulls_last()))
-        kept = kept.unionByName(repeated.withColumn("turn", turn).where("turn = 1").drop("turn"))
+        firsts = rows.join(repeated, "doc_id", "left_semi").withColumn("turn", turn).where("turn = 1")
+        kept = kept.unionByName(firsts.drop("turn"))
     return kept.select("document.*")
 
 
@@ -173,10 +125,16 @@ def _dealt(chunks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), chunks)
 
 
+def _components(links: list[DataFrame], node: str) -> DataFrame:
+    edges = reduce(DataFrame.union, links).select("doc_a", "doc_b")
+    return connected_components(edges).select(F.col("node").alias(node), "component")
+
+
 def _ring_tiles(cells: DataFrame) -> DataFrame:
-    """Put each chunk of a cell into one tile with the next, so that links can chain all of them."""
+    """Take each document's largest cell, and put every chunk into one tile with the next, so that links chain them."""
+    homes = cells.groupBy("doc_id").agg(F.max(F.struct("chunks", "cell")).alias("home")).select("doc_id", "home.*")
     numbers = F.explode(F.array(_dealt("chunks"), (_dealt("chunks") + 1) % F.col("chunks")))
-    return cells.withColumn("number", numbers).selectExpr(
+    return homes.withColumn("number", numbers).selectExpr(
         "struct(cell, number) AS tile", "doc_id", "true AS is_probe", "true AS is_indexed"
     )
 
@@ -190,35 +148,14 @@ def _settle(cells: DataFrame, groups: DataFrame) -> DataFrame:
     return look_up(labelled, largest, ["cell"], "left").select(*cells.columns, is_settled.alias("is_settled"))
 
 
-def _count_recurring(width: int, part: pa.RecordBatch) -> list:
-    """The shingles that at least three of these texts hold; one that is frequent in the corpus soon is such."""
-    tokens = np.sort(ShingleSets.of(part["text"], width).tokens)
-    firsts = run_starts(tokens)
-    holders = np.diff(firsts, append=len(tokens))
-    return [tokens[firsts[holders > 2]].view(np.int64), holders[holders > 2]]
-
-
-def _sketch(width: int, threshold: Fraction, frequent: Broadcast, part: pa.RecordBatch) -> list:
-    """Each set's size, digest and prefix. The top bits of a prefix token grow with the shingle's frequency."""
-    sets, (tokens, holders) = ShingleSets.of(part["text"], width), frequent.value
-    digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(part))]
-    levels = np.append(np.log2(holders).clip(1, 31), 0).astype(np.uint64) << np.uint64(58)
-    keys = levels[pd.Index(tokens).get_indexer(sets.tokens.view(np.int64))] | sets.tokens >> np.uint64(6)
-    ordered = ShingleSets.from_rows(keys, sets.bounds)
-    least_overlaps = -(-ordered.sizes * threshold.numerator // threshold.denominator)
-    witnesses = np.minimum(least_overlaps, _WITNESSES)
-    lengths = ordered.sizes - least_overlaps + witnesses
-    prefixes = list_array(ordered.tokens[ranges(ordered.bounds[:-1], lengths)].view(np.int64), bounds_of(lengths))
-    return [part["doc_id"], sets.sizes, digests, prefixes, witnesses]
-
-
-def _search_tile(width: int, threshold: Fraction, spanning: bool, tile: pa.Table) -> pa.Table:
+def _search_tile(tile: pa.Table, width: int, threshold: Fraction, spanning: bool) -> list[np.ndarray]:
     """The links between a tile's probes and its indexed rows; if ``spanning``, only those that connect anew."""
     tile = tile.sort_by("doc_id")
     ids, is_probe, is_indexed = (tile[name].to_numpy() for name in ("doc_id", "is_probe", "is_indexed"))
     sets = ShingleSets.of(tile["text"].combine_chunks(), width)
     points, sizes, rows = count_vectors(sets), sets.sizes, np.arange(len(tile))
-    tree, groups, links = CountTree(points, rows[is_indexed & (sizes > 0)]), rows.copy(), []
+    tree, groups = CountTree(points, rows[is_indexed & (sizes > 0)]), rows.copy()
+    links = [(ids[:0], ids[:0], np.empty(0))]
     for row in rows[is_probe & (sizes > 0)]:
         is_wanted = (ids > ids[row] if is_indexed[row] else ids != ids[row]) & (groups != groups[row])
         if not is_wanted.any() or not len(others := tree.search(points[row], threshold, is_wanted)):
@@ -231,4 +168,4 @@ def _search_tile(width: int, threshold: Fraction, spanning: bool, tile: pa.Table
         others, overlaps = others[linked], overlaps[linked]
         similarities = overlaps / (sizes[row] + sizes[others] - overlaps)
         links.append((np.minimum(ids[row], ids[others]), np.maximum(ids[row], ids[others]), similarities))
-    return pa.table([np.concatenate(column) for column in zip(*links)], schema=_LINKS) if links else _LINKS.empty_table()
+    return [np.concatenate(column) for column in zip(*links)]
