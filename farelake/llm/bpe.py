@@ -35,7 +35,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     encode = _column_function(BytePairCodec(tokenizer_file).encode, "binary")
     encoded = text_rows(docs).select("doc_id", encode("text").alias("token_ids"))
-    return encoded.selectExpr("doc_id", f"length(token_ids) DIV {ID_BYTES} AS n_tokens", "token_ids")
+    return encoded.select("doc_id", _token_count("token_ids"), "token_ids")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -47,6 +47,26 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.withColumn("text", decode("token_ids"))
 
 
+def round_trip_documents(docs: DataFrame, tokenizer_file: str, *carry: Column) -> DataFrame:
+    """Encode and decode in one pass, to check the ids against the text that they come from.
+
+    Returns ``doc_id``, ``text`` (empty for null) and the ``carry`` columns, then ``n_tokens`` and ``token_ids`` as
+    ``encode_documents`` does, and what they are ``decoded`` to.
+    """
+    codec = BytePairCodec(tokenizer_file)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+    rows, convert = text_rows(docs, *carry), _column_function(both_ways, "token_ids binary, decoded string")
+    return rows.withColumn("both", convert("text")).select(*rows.columns, _token_count("both.token_ids"), "both.*")
+
+
+def _token_count(packed: str) -> Column:
+    return F.expr(f"length({packed}) DIV {ID_BYTES} AS n_tokens")
+
+
 def _column_function(convert: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[str], Column]:
     def task(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:

@@ -50,6 +50,16 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     return words
 
 
+def text_of_grade(rng: random.Random, grade: int) -> str:
+    """Made-up junk (0), prose with made-up insults (1), or clean prose (2)."""
+    words = prose(rng, rng.randrange(40, 200))
+    if grade == 0:
+        words = rng.choice([[f"{word.upper()}!!" for word in words], [words[0]] * len(words)])
+    if grade == 1:
+        words[::20] = [f"grump{rng.randrange(1000)}" for _ in words[::20]]
+    return " ".join(words)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("clash") for name in CLASHING_COLUMNS})
 

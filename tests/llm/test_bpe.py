@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from farelake.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from farelake.llm.bpe import BytePairCodec, decode_documents, encode_documents, round_trip_documents
 from farelake.llm.recipe import BPE_FILE, tokenizer_file
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -51,6 +51,10 @@ def test_documents_make_the_round_trip(spark, library):
         decode_documents(encoded, tokenizer_file(BPE_FILE)),
         [(doc_id, len(ids), packed(ids), text) for doc_id, ids, text in expected],
     )
+    assert_same_rows(
+        round_trip_documents(documents(spark, rows), tokenizer_file(BPE_FILE)),
+        [(doc_id, text, len(ids), packed(ids), text) for doc_id, ids, text in expected],
+    )
     assert encode_documents(documents(spark, []), tokenizer_file(BPE_FILE)).collect() == []
 
 

@@ -4,42 +4,21 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from farelake.llm.arrays import bounds_of
 from farelake.llm.count_tree import CountTree, count_vectors
 from farelake.llm.jaccard import JaccardJoin, drop_near_duplicates
+from farelake.llm.prefix_filter import gap_signatures
 from farelake.llm.shingles import ShingleSets
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose, words_of
-
-
-def shingles_of(text: str | None, width: int) -> frozenset:
-    words = words_of(text, lower=True)
-    return frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
-
-
-def all_links(sets: list[tuple], percent: int) -> list[tuple]:
-    named = sorted((row for row in sets if row[0] is not None and row[1]), key=lambda row: row[0])
-    return [
-        (one, other, len(a & b) / len(a | b))
-        for (one, a), (other, b) in combinations(named, 2)
-        if one != other
-        and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
-        and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
-    ]
-
-
-def all_classes(rows: list[tuple], width: int = 5, percent: int = 80) -> list[tuple]:
-    sets = [(doc_id, shingles_of(text, width)) for doc_id, text in rows]
-    groups = {doc_id: {doc_id} for doc_id, _ in rows}
-    for one, other, _ in all_links(sets, percent):
-        merged = groups[one] | groups[other]
-        groups.update(dict.fromkeys(merged, merged))
-    return [(doc_id, len(shingles), min(groups[doc_id])) for doc_id, shingles in sets]
+from tests.llm.brute_force import all_classes, all_links, shingles_of
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 
 
 @pytest.fixture(scope="module")
@@ -57,9 +36,9 @@ def rows():
     return [*enumerate(map(" ".join, texts)), *ODD_ROWS]
 
 
-@pytest.mark.parametrize("width, percent, tile_shingles", [(5, 80, 500_000), (5, 80, 5_000), (2, 55, 20_000)])
-def test_classes_and_pairs_are_those_of_all_comparisons(spark, rows, width, percent, tile_shingles):
-    join = JaccardJoin(documents(spark, rows), width, percent / 100, tile_shingles)
+@pytest.mark.parametrize("width, percent, chunk_shingles", [(5, 80, 500_000), (5, 80, 5_000), (2, 55, 20_000)])
+def test_classes_and_pairs_are_those_of_all_comparisons(spark, rows, width, percent, chunk_shingles):
+    join = JaccardJoin(documents(spark, rows), width, percent / 100, chunk_shingles)
     assert_same_rows(join.classes().drop("representative"), all_classes(rows, width, percent))
 
     named = sorted((row for row in rows if row[0] is not None), key=lambda row: -row[0])
@@ -87,3 +66,14 @@ def test_the_tree_rules_out_unrelated_sets_of_the_same_size():
     points = count_vectors(ShingleSets.of(pa.array(map(" ".join, [*texts, edited(rng, texts[17], 3)])), 5))
     tree = CountTree(points, np.arange(400))
     assert tree.search(points[400], Fraction(4, 5), np.ones(401, bool)).tolist() == [17]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(["=", "a=", "b=", "=a", "=b"]), min_size=1, max_size=40), st.integers(0, 150))
+def test_sets_at_the_very_threshold_share_their_witnesses(beginning, common_tail):
+    """Each sign is a shingle of one set or of both; those that differ come first, where they do most harm."""
+    signs = "".join(beginning) + "=" * common_tail
+    one, other = ([token for token, sign in enumerate(signs) if sign in own] for own in ("=a", "=b"))
+    sets = ShingleSets(np.array(one + other, np.uint64), bounds_of([len(one), len(other)]))
+    signatures, bounds, witnesses = gap_signatures(sets, Fraction(signs.count("="), len(signs)))
+    assert len(np.intersect1d(signatures[: bounds[1]], signatures[bounds[1] :])) >= witnesses.max() >= 1

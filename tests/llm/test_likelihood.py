@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelake.llm.lattice import Lattice, SubwordModel
 from farelake.llm.likelihood import score_likelihood
 from tests.comparison import assert_same_rows
+from tests.llm.brute_force import base_figures
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 
 SINGLE_BYTES = {bytes([byte]): -9.0 for byte in range(256)}
@@ -31,24 +32,6 @@ def chance_of(pieces: list[bytes]) -> float:
     return math.prod(CHANCES[piece] for piece in pieces)
 
 
-def base_figures(rows: list[tuple], is_held_out) -> list[tuple]:
-    tokens = [(doc_id, [*words_of(text, lower=True), None]) for doc_id, text in rows]
-    counts = Counter(token for doc_id, listed in tokens if not is_held_out(doc_id) for token in listed)
-    total = counts.total()
-    smoothed = total + 0.5 * (len(counts) + 1)
-    return [
-        (
-            doc_id,
-            is_held_out(doc_id),
-            len(listed),
-            sum(token in counts for token in listed),
-            total,
-            sum(math.log10((counts[token] + 0.5) / smoothed) for token in listed),
-        )
-        for doc_id, listed in tokens
-    ]
-
-
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(9)

@@ -10,6 +10,7 @@ import pytest
 from farelake.llm.kd_tree import KdTree, Neighbours
 from farelake.llm.nearest import ProjectedIndex, chi_square_quantile, nearest_neighbours
 from tests.comparison import assert_same_rows, rows_of
+from tests.llm.brute_force import recall
 from tests.llm.corpora import with_clashing_columns
 
 
@@ -17,16 +18,6 @@ def embeddings(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
 
 
-def recall(found: list[tuple], vectors: np.ndarray, k: int) -> float:
-    """The share of the true neighbours of every twentieth vector that were found, with their exact scores."""
-    products = vectors @ vectors.T
-    np.fill_diagonal(products, -np.inf)
-    assert [hit[3] for hit in found] == pytest.approx([products[query, other] for query, _, other, _ in found])
-    true = {(query, other) for query in range(0, len(vectors), 20) for other in np.argsort(-products[query])[:k]}
-    assert len(found) == len(true)
-    return len(true & {(query, other) for query, _, other, _ in found}) / len(true)
-
-
 @pytest.mark.parametrize("spread_of_lengths", [0.0, 0.7])
 def test_recall_is_over_nine_in_ten(spark, spread_of_lengths):
     rng = np.random.default_rng(1)

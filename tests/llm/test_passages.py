@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,39 +17,8 @@ from farelake.llm.substring_dedup import remove_repeated_passages
 from farelake.llm.suffix_dedup import remove_repeated_bytes
 from farelake.llm.texts import Words
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose, words_of
-
-
-def runs_of(is_removed: list[bool]) -> list[dict]:
-    runs = [list(places) for removed, places in groupby(range(len(is_removed)), is_removed.__getitem__) if removed]
-    return [{"start": run[0], "end": run[-1] + 1} for run in runs]
-
-
-def cut(symbols, width: int, repeats) -> tuple:
-    is_removed = [False] * len(symbols)
-    for start in range(len(symbols) - width + 1):
-        if repeats(symbols[start : start + width]):
-            is_removed[start : start + width] = [True] * width
-    kept = [symbol for symbol, removed in zip(symbols, is_removed) if not removed]
-    return len(symbols), sum(is_removed), runs_of(is_removed), kept
-
-
-def without_earlier_passages(rows: list[tuple], width: int) -> list[tuple]:
-    texts, earliest, result = [(doc_id, tuple(words_of(text))) for doc_id, text in rows], {}, []
-    for doc_id, words in sorted(text for text in texts if text[0] is not None):
-        for start in range(len(words) - width + 1):
-            earliest.setdefault(words[start : start + width], doc_id)
-    for doc_id, words in texts:
-        *figures, kept = cut(words, width, lambda window: doc_id is not None and earliest[window] < doc_id)
-        result.append((doc_id, *figures, " ".join(kept)))
-    return result
-
-
-def without_repeated_bytes(rows: list[tuple], width: int) -> list[tuple]:
-    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    counts = Counter(data[start : start + width] for _, data in texts for start in range(len(data) - width + 1))
-    cuts = [(doc_id, *cut(data, width, lambda window: counts[window] > 1)) for doc_id, data in texts]
-    return [(*figures, bytes(kept)) for *figures, kept in cuts]
+from tests.llm.brute_force import without_earlier_passages, without_repeated_bytes
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 
 
 @pytest.fixture(scope="module")

@@ -10,16 +10,7 @@ import pytest
 from farelake.llm.ordinal import SparseRows, fit_ordinal
 from farelake.llm.quality import grade_documents, ratings_from_flags, select_documents, train_grader
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, documents, prose
-
-
-def text_of_grade(rng: random.Random, grade: int) -> str:
-    words = prose(rng, rng.randrange(40, 200))
-    if grade == 0:
-        words = rng.choice([[f"{word.upper()}!!" for word in words], [words[0]] * len(words)])
-    if grade == 1:
-        words[::20] = [f"grump{rng.randrange(1000)}" for _ in words[::20]]
-    return " ".join(words)
+from tests.llm.corpora import ODD_ROWS, documents, prose, text_of_grade
 
 
 def ratings_of(spark, rows):

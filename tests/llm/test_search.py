@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 import random
-from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -13,26 +11,8 @@ import pytest
 from farelake.llm.search import SearchIndex
 from farelake.llm.wand import Hits, Shard, build_shards, tally_terms
 from tests.comparison import rows_of
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose, words_of
-
-
-def best_by_bm25(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
-    counted = [(doc_id, Counter(words_of(text, lower=True))) for doc_id, text in rows if doc_id is not None]
-    holders = Counter(word for _, counts in counted for word in counts)
-    mean_length = sum(counts.total() for _, counts in counted) / len(counted)
-
-    def score(words: set[str], counts: Counter) -> float:
-        damping = 1.2 * (0.25 + 0.75 * counts.total() / mean_length)
-        rarity = {word: (len(counted) - holders[word] + 0.5) / (holders[word] + 0.5) for word in words & set(counts)}
-        return math.fsum(math.log1p(rarity[word]) * counts[word] * 2.2 / (counts[word] + damping) for word in rarity)
-
-    asked, result = defaultdict(set), []
-    for query_id, text in queries:
-        asked[query_id] |= set(words_of(text, lower=True))
-    for query_id in sorted(set(asked) - {None}):
-        ranked = sorted((-score(asked[query_id], counts), doc_id) for doc_id, counts in counted)[:k]
-        result += [(query_id, rank, doc_id, -cost) for rank, (cost, doc_id) in enumerate(ranked, 1) if cost]
-    return result
+from tests.llm.brute_force import best_by_bm25
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 
 
 def assert_same_hits(found, expected: list[tuple]) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +11,7 @@ from hypothesis import strategies as st
 from farelake.llm.secret_scan import DEFAULT_RULES, SecretRule, find_secrets, redact_secrets
 from farelake.llm.trigrams import ANY_TEXT, search_postings, trigram_postings, trigram_query
 from tests.comparison import assert_same_rows
+from tests.llm.brute_force import secrets_in
 from tests.llm.corpora import ODD_ROWS, documents
 
 # Made-up pieces of credentials, and of texts that only look like them.
@@ -23,16 +23,6 @@ FRAGMENTS = [
 ]
 
 
-def secrets_in(text: str | None, rules=DEFAULT_RULES) -> list[dict]:
-    spans = [
-        (match.start(), number, match.end(), rule.kind)
-        for number, rule in enumerate(rules)
-        for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.group]) >= rule.min_length
-    ]
-    return [{"kind": kind, "start": start, "end": end} for start, _, end, kind in sorted(spans)]
-
-
 def masked(text: str | None) -> str | None:
     parts, reached = [], 0
     for span in secrets_in(text):
