@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm import recipe
-from farelake.llm.bpe import encode_documents
+from farelake.llm.bpe import round_trip_documents
 from farelake.llm.curriculum import mix_documents, ramp_schedule
 from farelake.llm.jaccard import drop_near_duplicates
 from farelake.llm.quality import ratings_from_flags, select_documents, train_grader
@@ -41,8 +41,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row of the mix into ``doc_id``, ``n_tokens`` and packed ``token_ids``."""
-    return encode_documents(docs, recipe.tokenizer_file(recipe.BPE_FILE))
+    """Turn each row of the mix into packed ``token_ids``, and say whether they decode to its text again.
+
+    Spark does not read files in the order of their names, so ``mix_order`` keeps each row's place in the mix.
+    """
+    mix_order = F.struct(
+        F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int").alias("part"),
+        F.input_file_block_start().alias("offset"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    coded = round_trip_documents(docs, recipe.tokenizer_file(recipe.BPE_FILE), mix_order.alias("mix_order"))
+    return coded.selectExpr("doc_id", "n_tokens", "token_ids", "decoded = text AS round_trips", "mix_order")
 
 
 STAGES = [
