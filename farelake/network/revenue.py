@@ -53,7 +53,9 @@ def usual_fares(charges: DataFrame) -> DataFrame:
     )
 
 
-def trace_tariffs(events: DataFrame, period: DateRange, *, max_fare: int = MAX_FARE, min_support: int = 10) -> DataFrame:
+def trace_tariffs(
+    events: DataFrame, period: DateRange, *, max_fare: int = MAX_FARE, min_support: int = 10
+) -> DataFrame:
     """The periods in which the usual fare of a product and bus type stayed the same, and the demand in them.
 
     ``fare_ratio`` and ``demand_ratio`` compare the fare and the travels per day with the period before. A fare

@@ -19,7 +19,8 @@ def place_taps(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The routes' ordered stops, and every distinct tap with the ``position`` of its stop, if it is at one."""
     boardings = distinct_boardings(events)
     stops, _ = map_routes(boardings)
-    taps = at_stops(boardings, stops, "position").select("serialtarjeta", "time", "id_transporte", "id_ruta", "position")
+    placed = at_stops(boardings, stops, "position")
+    taps = placed.select("serialtarjeta", "time", "id_transporte", "id_ruta", "position")
     return stops, _with_slots(checkpointed(taps))
 
 

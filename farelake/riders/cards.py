@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farelake.dates import DateRange
 from farelake.events import EVENT_COLUMNS, REFUND, TOP_UP, TRANSFER_TIME, TRAVEL, select_travels
 from farelake.functions.aggregates import most_frequent
+from farelake.network.fares import MAX_FARE
 from farelake.operators.spells import merge_pieces, spell_pieces
 
 
@@ -76,16 +77,24 @@ def keep_ledger(events: DataFrame) -> DataFrame:
     return days.withColumn("balance", F.sum(change).over(Window.partitionBy("user_id").orderBy("fecha_evento")))
 
 
-def follow_top_ups(events: DataFrame) -> DataFrame:
+def follow_top_ups(
+    events: DataFrame, period: DateRange, *, max_fare: int = MAX_FARE, max_top_up: int = 1_000_000
+) -> DataFrame:
     """For each day on which a card was topped up, when fares had used that money up, or how much is ``unspent``.
 
     Fares, less refunds, use the oldest money first. A card's opening balance is not known, and is
-    taken as the least with which it never owes anything.
+    taken as the least with which it never owes anything. Rows dated outside ``period``, or with an amount below 0 or
+    above its maximum, move no money; ``doubtful_rows`` tells how many of them a card has.
     """
+    greatest = F.when(F.col("tipoevento") == TOP_UP, max_top_up).otherwise(max_fare)
+    is_sound = period.covers("fecha_evento").eqNullSafe(True) & F.zeroifnull("montoevento").between(0, greatest)
+    doubtful = events.where(F.col("tipoevento").isin(TOP_UP, TRAVEL, REFUND) & ~is_sound)
+    doubts = doubtful.groupBy(F.col("serialtarjeta").alias("user_id")).agg(F.count("*").alias("doubtful_rows"))
+
     so_far = Window.partitionBy("user_id").orderBy("fecha_evento")
     lifetime = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opening = F.greatest(-F.min("balance").over(lifetime), F.lit(0))
-    days = keep_ledger(events).withColumns(
+    days = keep_ledger(events.where(is_sound)).withColumns(
         {
             "paid_in": opening + F.sum("topped_up").over(so_far),
             "used": F.sum(F.col("spent") - F.col("refunded")).over(so_far),
@@ -100,6 +109,8 @@ def follow_top_ups(events: DataFrame) -> DataFrame:
         marks.withColumns({"used_up_on": used_up_on, "unspent": F.least(F.greatest(unspent, F.lit(0)), "topped_up")})
         .where("is_top_up AND topped_up > 0")
         .select("user_id", F.col("fecha_evento").alias("topped_up_on"), "topped_up", "used_up_on", "unspent")
+        .join(doubts, "user_id", "left")
+        .fillna(0, "doubtful_rows")
     )
 
 

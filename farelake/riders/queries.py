@@ -150,19 +150,24 @@ FROM (
 
 def top_up_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each top-up lasted, and how much prepaid money still lies on the cards."""
-    return cards.follow_top_ups(read_events(spark, data_dir))
+    return cards.follow_top_ups(read_events(spark, data_dir), QUARTER)
 
 
 TOP_UP_USAGE_SQL = f"""
-WITH days AS (
+WITH sound AS (
+    FROM silver_events WHERE fecha_evento BETWEEN '2022-01-01' AND '2022-03-31'
+      AND coalesce(montoevento, 0) BETWEEN 0 AND IF(tipoevento = 1, 1000000, 100000)
+), doubtful AS (FROM (FROM silver_events EXCEPT ALL FROM sound) WHERE tipoevento IN (1, 4, 6)), days AS (
     SELECT *, sum(topped_up) OVER card - least(min(balance) OVER (PARTITION BY user_id), 0) AS paid_in,
            sum(topped_up) OVER card - balance AS used
-    FROM ({RUNNING_BALANCE_SQL}) WINDOW card AS (PARTITION BY user_id ORDER BY fecha_evento)
+    FROM ({RUNNING_BALANCE_SQL.replace("silver_events", "sound")})
+    WINDOW card AS (PARTITION BY user_id ORDER BY fecha_evento)
 )
 SELECT user_id, paid.fecha_evento AS topped_up_on, paid.topped_up,
        min(other.fecha_evento) FILTER (other.used >= paid.paid_in) AS used_up_on,
-       min(least(greatest(paid.paid_in - other.used, 0), paid.topped_up))::BIGINT AS unspent
-FROM days paid JOIN days other USING (user_id) WHERE paid.topped_up > 0 GROUP BY ALL
+       min(least(greatest(paid.paid_in - other.used, 0), paid.topped_up))::BIGINT AS unspent,
+       (SELECT count(*) FROM doubtful WHERE serialtarjeta = paid.user_id) AS doubtful_rows
+FROM days paid JOIN days other USING (user_id) WHERE paid.topped_up > 0 GROUP BY 1, 2, 3
 """
 
 

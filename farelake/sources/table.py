@@ -128,11 +128,11 @@ class Table:
             files = self._as_files([unquote(row[0]) for row in hits.select("_file").distinct().collect()])
         if not files:
             return Found(files, self.read(files), self.read(files))
-        sides = (look_up(self._with_file(files), hits, located, how).drop("_file") for how in ("left_semi", "left_anti"))
-        return Found(files, *sides)
+        rows = self._with_file(files)
+        return Found(files, *(look_up(rows, hits, located, how).drop("_file") for how in ("left_semi", "left_anti")))
 
     def unseen(self, rows: DataFrame, telling: Sequence[str]) -> DataFrame:
-        """The distinct ``rows`` that the table lacks. Stored rows are narrowed down by the ``telling`` columns first."""
+        """The distinct ``rows`` that the table lacks. Its own are narrowed down by the ``telling`` columns first."""
         keys = checkpointed(rows.select(self.layout.date_column, *telling).distinct())
         return unseen_rows(rows, self.find(keys, distinct_dates(keys, self.layout.date_column)).matching)
 

@@ -35,7 +35,7 @@ def start_route_load(lake: Lake, events: DataFrame, every: str | None = None) ->
 
     travels = route_travels(events, "fechahoraevento").withColumn("window", F.window("fechahoraevento", "15 minutes"))
     quarters = travels.selectExpr(
-        "id_ruta", "window.start AS quarter_start", "date(window.start) AS day", "1 AS travels", "montoevento AS revenue"
+        "id_ruta", "window.start AS quarter_start", "date(window.start) AS day", "1 travels", "montoevento revenue"
     )
     return start_stream(quarters, table, upsert, every)
 

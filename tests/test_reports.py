@@ -110,12 +110,12 @@ def test_stray_day_does_not_interrupt_a_supported_fare(spark):
     )
 
 
-def test_oldest_money_is_used_first(spark):
+def test_oldest_money_is_used_first_and_none_by_dirt(spark):
     top_ups = [at("07:00", 2, kind=TOP_UP, amount=200), at("07:00", 3, kind=TOP_UP, amount=500)]
     fares = [at("08:00", day) for day in (1, 2, 3, 4, 5)] + [at("08:05", 3, kind=REFUND)]
     assert_same_rows(
-        follow_top_ups(events_of(spark, top_ups + fares)),
-        [("A", jan(2), 200, jan(4), 0), ("A", jan(3), 500, None, 400)],
+        follow_top_ups(events_of(spark, top_ups + fares + DIRT), JANUARY),
+        [("A", jan(2), 200, jan(4), 0, 2), ("A", jan(3), 500, None, 400, 2)],
     )
 
 

@@ -51,7 +51,8 @@ def test_stops_are_found_in_order_in_both_directions(events):
 def test_loads_are_those_of_the_commuters(events):
     runs = {}
     rows = estimate_load(events, capacity=4).collect()
-    assert sum(row.boarded for row in rows) == 2 * DAYS * len(COMMUTES) and sum(row.unplaced_riders for row in rows) == 5
+    assert sum(row.boarded for row in rows) == 2 * DAYS * len(COMMUTES)
+    assert sum(row.unplaced_riders for row in rows) == 5
     for row in (row for row in rows if not row.unplaced_riders):
         assert row.is_crowded == (row.riders_aboard == 5)
         first, last = sorted((row.from_stop, row.to_stop))
