@@ -81,7 +81,7 @@ class ProjectedIndex:
         self._radius = lengths.max()
         on_sphere = np.column_stack([vectors / self._radius, np.sqrt(1 - (lengths / self._radius) ** 2)])
         self._directions = np.random.default_rng(seed).standard_normal((projections, on_sphere.shape[1]))
-        # Unlike a matrix product, einsum rounds equal rows alike, which keeps copies tied.
+        # Unlike a matrix product, einsum gives equal rows equal results, which keeps copies tied.
         self._tree = KdTree(np.einsum("ij,kj->ik", on_sphere, self._directions).astype(np.float32))
 
     def search(self, query_id: int, query: np.ndarray, k: int, quantile: float) -> tuple[np.ndarray, np.ndarray, int]:

@@ -71,7 +71,7 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, spreads: np.ndarray, step
         by_fence = np.bincount(levels, by_lower, cuts + 2) + np.bincount(levels + 1, by_upper, cuts + 2)
         by_gap = np.cumsum(by_fence[-2:0:-1])[::-1] * np.append(1.0, np.diff(thresholds))
         by_weight = rows.transposed_times(1 - lower - upper, len(weights))[used] * spreads[used] + point[cuts:]
-        return point[cuts:] @ point[cuts:] / 2 - np.log(likelihood).sum(), np.append(by_gap, by_weight)
+        return _dot(point[cuts:], point[cuts:]) / 2 - np.log(likelihood).sum(), np.append(by_gap, by_weight)
 
     return OrdinalModel(grades, *unpack(_minimize(loss_and_slope, np.zeros(cuts + len(used)), steps)))
 
@@ -80,32 +80,37 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """An inner product that, unlike that of BLAS, does not depend on how many threads the machine has."""
+    return (one * other).sum()
+
+
 def _minimize(loss_and_slope: Callable, point: np.ndarray, steps: int) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search. It ends early once a step gains next to nothing."""
     history = deque(maxlen=10)
     loss, slope = loss_and_slope(point)
     for _ in range(steps):
         move = -_newton_step(slope, history)
-        while not (tried := loss_and_slope(point + move))[0] <= loss + 1e-4 * (slope @ move):
+        while not (tried := loss_and_slope(point + move))[0] <= loss + 1e-4 * _dot(slope, move):
             move /= 2
         gain, change = loss - tried[0], tried[1] - slope
         point, (loss, slope) = point + move, tried
         if gain <= 1e-6 * loss:
             break
-        if move @ change > 0:
+        if _dot(move, change) > 0:
             history.append((move, change))
     return point
 
 
 def _newton_step(slope: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return slope / max(np.linalg.norm(slope), 1.0)
+        return slope / max(_dot(slope, slope) ** 0.5, 1.0)
     step, shares = slope.copy(), []
     for move, change in reversed(history):
-        shares.append(move @ step / (move @ change))
+        shares.append(_dot(move, step) / _dot(move, change))
         step -= shares[-1] * change
     move, change = history[-1]
-    step *= move @ change / (change @ change)
+    step *= _dot(move, change) / _dot(change, change)
     for (move, change), share in zip(history, reversed(shares)):
-        step += (share - change @ step / (move @ change)) * move
+        step += (share - _dot(change, step) / _dot(move, change)) * move
     return step

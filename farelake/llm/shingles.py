@@ -21,7 +21,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> ShingleSets:
-        """Every ``width`` consecutive words, with A-Z in lower case. Fewer words make one shingle, and none make none."""
+        """Every ``width`` consecutive words, with A-Z in lower case. Fewer words, if any, make one shingle."""
         words = Words.of(texts, lower=True)
         padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], width - 1), 0)
         counts = np.maximum(words.lengths - width + 1, words.lengths > 0)

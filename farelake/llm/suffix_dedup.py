@@ -90,7 +90,7 @@ def _anchored_pieces(width: int, part: pa.RecordBatch) -> list:
     rows, starts, ends, anchor_places, anchors = winnow(data, bounds, width, max(width // 4, 1), _hash_byte_grams)
     view = data.data
     contents = [xxhash.xxh3_64_intdigest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-    places = [values.astype(np.int32) for values in (starts - bounds[rows], ends - bounds[rows], anchor_places - starts)]
+    places = np.array([starts - bounds[rows], ends - bounds[rows], anchor_places - starts], np.int32)
     keys = [part[name].take(rows) for name in DOCUMENT_KEY]
     return [*keys, *places, anchors, np.array(contents, np.uint64).view(np.int64)]
 

@@ -30,7 +30,8 @@ def test_hits_are_those_of_scoring_everything(spark, configure, k, shard_posting
     rows = [*enumerate(map(" ".join, texts)), *ODD_ROWS]
     queries = [*rows[:545:20], rows[545], *ODD_ROWS, (8000, "no such words"), (8001, "W1")]
     index = SearchIndex(documents(spark, rows), shard_postings)
-    assert_same_hits(index.search(documents(spark, queries), k, block_terms=block_terms), best_by_bm25(rows, queries, k))
+    found = index.search(documents(spark, queries), k, block_terms=block_terms)
+    assert_same_hits(found, best_by_bm25(rows, queries, k))
 
 
 @pytest.mark.parametrize("rows, queries", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])

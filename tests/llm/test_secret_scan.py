@@ -16,10 +16,11 @@ from tests.llm.corpora import ODD_ROWS, documents
 
 # Made-up pieces of credentials, and of texts that only look like them.
 FRAGMENTS = [
-    *["PassWord", "passwd", "API_KEY", "apikey", "token", "secret", "ſecret", " = ", ":", '"', "'", "short", "made-up-1"],
+    *["PassWord", "passwd", "API_KEY", "apikey", "token", "secret", "ſecret", " = ", ":", '"', "'", "short"],
     *["AKIA", "MADEUP000000", "MADEUP00000", "0123456789abcdef", "0123456789abcde", " ", "\n", "😀", "é", "İ"],
-    *["token=made-up-value", "ghp_" + "Z" * 36, "xoxb-made-up-token", "db://name:made-up@host"],
-    *["eyJmade-up-1.eyJmade-up-2.made-up-3", "-----BEGIN TEST PRIVATE KEY-----\nMADEUP\n-----END TEST PRIVATE KEY-----"],
+    *["made-up-1", "token=made-up-value", "ghp_" + "Z" * 36, "xoxb-made-up-token", "db://name:made-up@host"],
+    "eyJmade-up-1.eyJmade-up-2.made-up-3",
+    "-----BEGIN TEST PRIVATE KEY-----\nMADEUP\n-----END TEST PRIVATE KEY-----",
 ]
 
 
