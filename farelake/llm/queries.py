@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm import recipe
-from farelake.llm.bpe import decode_documents, encode_documents
+from farelake.llm.bpe import round_trip_documents
 from farelake.llm.curriculum import plan_mix, ramp_schedule
 from farelake.llm.jaccard import JaccardJoin
 from farelake.llm.lattice import SubwordModel
@@ -72,11 +72,10 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, and the text that they decode to."""
-    tokenizer_file = recipe.tokenizer_file(recipe.BPE_FILE)
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_file)
-    return decode_documents(encoded, tokenizer_file).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
-    )
+    docs = read_corpus_table(spark, data_dir, "documents")
+    coded = round_trip_documents(docs, recipe.tokenizer_file(recipe.BPE_FILE))
+    digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    return coded.select("doc_id", "n_tokens", *digests)
 
 
 def lattice_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
