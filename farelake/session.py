@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Runs and stream batches repeat dozens of plans, whose compiled code is more than Spark keeps by default.
+COMMON_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+
 # Spark's defaults suit a cluster. On one machine they start hundreds of idle tasks per shuffle, run
 # a job just to list a table's dates, and leave all of a small write's files to a single task.
 LOCAL_SETTINGS = {
@@ -23,7 +26,7 @@ LOCAL_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to the cluster; the jobs need no particular setting."""
-    builder = SparkSession.builder.appName("farelake").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("farelake").config(map=COMMON_SETTINGS)
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
     return builder.config(map=dict(settings or {})).getOrCreate()
