@@ -2,10 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on everything that the
 stage before it kept. Its result is written as Parquet and read again, so a lost executor repeats one stage at most.
+
+All stages but the last keep the columns that they are given, whatever their names, and an empty table stays empty.
+Texts are taken whole, however long. What a stage does with nulls and repeated rows is said in its docstring.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,28 +20,37 @@ from farelake.llm.curriculum import mix_documents, ramp_schedule
 from farelake.llm.jaccard import drop_near_duplicates
 from farelake.llm.quality import ratings_from_flags, select_documents, train_grader
 from farelake.llm.secret_scan import redact_secrets
-from farelake.session import checkpointed
+from farelake.session import build_session, checkpointed
 
 
 def keep_clean_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn grades from the corpus's labels, and drop what is more likely junk or toxic than clean, or is blank."""
+    """Learn grades from the corpus's labels, and drop what is more likely junk or toxic than clean.
+
+    Null and blank texts go as junk. Rows are graded one by one, whatever their ids. Without labels all stay.
+    """
     ratings = ratings_from_flags(recipe.read_corpus_table(spark, sf_dir, "labels"))
     return select_documents(docs, train_grader(docs, ratings), recipe.CLEAN_GRADE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    One row of a repeated id stays. Rows without an id, and texts without words, are in no group and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and bring ``n_chars`` up to date. No document is dropped."""
+    """Mask the credentials in every text, and bring ``n_chars`` up to date. Every row stays, and a null text null."""
     masked = redact_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight, and sort them into training order."""
+    """Repeat or leave out documents until each source has its weight, and sort them into training order.
+
+    Null is a source of its own. Texts without words are left out, and repeated rows are documents of their own.
+    """
     return mix_documents(docs, ramp_schedule(docs, recipe.SOURCE_WEIGHTS), recipe.MIX_BUDGET, recipe.MAX_EPOCHS)
 
 
@@ -44,6 +58,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Turn each row of the mix into packed ``token_ids``, and say whether they decode to its text again.
 
     Spark does not read files in the order of their names, so ``mix_order`` keeps each row's place in the mix.
+    Every row gives one row, and a null text no tokens.
     """
     mix_order = F.struct(
         F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int").alias("part"),
@@ -69,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a raw corpus into token ids in training order.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
