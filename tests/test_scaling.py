@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -25,6 +23,7 @@ from farelake.session import checkpointed
 from farelake.silver.load import import_events
 from farelake.sources.landing import LandingFolder
 from farelake.sources.layouts import ARRAY_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS
+from tests.plans import plan_of, shuffled_columns
 from tests.rows import events_of, jan, land, random_events, raw, state, state_of
 
 ROWS = 60_000
@@ -49,16 +48,6 @@ def skewed(spark):
     return spark.range(ROWS, numPartitions=8).selectExpr("IF(id % 3 = 0, 'hot', string(id % 5000)) AS key", "id")
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
-def shuffled_columns(plan: str) -> list[str]:
-    return re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
-
-
 def shuffles_of(rows) -> int:
     return len(shuffled_columns(plan_of(rows)))
 
