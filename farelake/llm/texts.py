@@ -25,6 +25,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Tasks work on this much text at a time, or on one longer document, whatever the size of Arrow's batches.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Names a document even where rows with different texts share an id.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
@@ -35,7 +37,13 @@ def whole_text() -> Column:
 
 
 def text_rows(docs: DataFrame, *more: Column) -> DataFrame:
-    """Only ``doc_id``, ``text`` and ``more``, so that no other column can clash with a working name."""
+    """Only ``doc_id``, ``text`` and ``more``, so that no other column can clash with a working name.
+
+    Texts reach Python in Arrow batches, of which each task holds several copies outside the JVM's heap. Unless the
+    session has chosen a size for them, it is given one that suits two slices.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, 7 * SLICE_BYTES // 4)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *more)
 
 
