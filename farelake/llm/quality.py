@@ -68,11 +68,7 @@ def train_grader(
     sizes = examples.select("doc_id", F.size("x.columns").alias("size")).orderBy(*turn).limit(max_examples).toArrow()
     fitting = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_values, "right"))
     kept = docs.sparkSession.createDataFrame(sizes.select(["doc_id"])[:fitting])
-    sample = examples.join(F.broadcast(kept), "doc_id").select("doc_id", "grade", "x.*").toArrow().sort_by("doc_id")
-    columns, values = sample["columns"].combine_chunks(), sample["values"].combine_chunks()
-    bounds = bounds_of(pc.list_value_length(columns).to_numpy())
-    rows = SparseRows(columns.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy(), bounds)
-    grades = sample["grade"].to_numpy()
+    rows, grades = _fetch(examples.join(F.broadcast(kept), "doc_id").orderBy("doc_id").select("grade", "x.*"))
     return fit_ordinal(rows, grades, _prior_spreads(rows, grades), steps)
 
 
@@ -129,6 +125,14 @@ def _example_columns(part: pa.RecordBatch) -> list:
     return [part["doc_id"], part["grade"], *lists]
 
 
+def _fetch(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The examples as plain arrays, so that Arrow's copy of them is free again during the fit."""
+    sample = examples.toArrow()
+    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
+    bounds = bounds_of(pc.list_value_length(sample["columns"]).to_numpy())
+    return SparseRows(columns.astype(np.intp), values, bounds), sample["grade"].to_numpy().copy()
+
+
 def _prior_spreads(rows: SparseRows, grades: np.ndarray) -> np.ndarray:
     """Let a weight range the wider, the more one-sided its feature is across some threshold.
 
