@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.llm.broadcasts import rows_among
 from farelake.llm.count_tree import CountTree, count_vectors, reaches
 from farelake.llm.prefix_filter import gather_cells, sketch_sets
 from farelake.llm.shingles import ShingleSets
@@ -48,7 +49,7 @@ class JaccardJoin:
         members = checkpointed(gather_cells(self._sets))
         cells = members.groupBy("cell").agg(F.count("*").alias("members"), self._chunks(F.lit(True)).alias("chunks"))
         self._cells = checkpointed(look_up(members, cells.where("members > 1").drop("members"), ["cell"]))
-        self._candidates = checkpointed(texts.join(self._cells, "doc_id", "left_semi").distinct())
+        self._candidates = checkpointed(rows_among(texts, self._cells).distinct())
 
     def membership(self) -> DataFrame:
         """A row per input row: ``doc_id``, ``n_shingles``, and the ``representative`` of its set."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import bounds_of, combine_hashes, list_array, ranges, run_starts
-from farelake.llm.frequent import frequent_rows
+from farelake.llm.broadcasts import frequent_rows
 from farelake.llm.shingles import ShingleSets
 from farelake.llm.texts import map_slices
 from farelake.session import checkpointed
