@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import list_array, row_sums
+from farelake.llm.broadcasts import frequent_rows
 from farelake.llm.lattice import Lattice, SubwordModel
 from farelake.llm.texts import SLICE_BYTES, Words, map_slices, text_rows
 from farelake.session import checkpointed, spread
@@ -106,8 +107,8 @@ def _score_words(model: SubwordModel, words: DataFrame) -> DataFrame:
 
 def _sum_by_document(rows: DataFrame, words: DataFrame, broadcast_words: int) -> DataFrame:
     """Add up the figures of each row's words."""
-    frequent = words.where(F.octet_length("text") <= _BROADCAST_WORD_BYTES).orderBy(F.desc("seen"), "text")
-    table = frequent.limit(broadcast_words).select("text", *_SUMS).toArrow()
+    short_words = words.where(F.octet_length("text") <= _BROADCAST_WORD_BYTES)
+    table = frequent_rows(short_words, "seen", broadcast_words).select("text", *_SUMS).toArrow()
     figures = [np.append(table[name].to_numpy(), 0.0) for name in _SUMS]
     shared = rows.sparkSession.sparkContext.broadcast((table["text"].combine_chunks(), figures))
 
