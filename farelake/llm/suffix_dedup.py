@@ -52,7 +52,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     distinct = checkpointed(pieces.groupBy("anchor", "content").agg(F.count("*").alias("copies"), *example))
     copied = look_up(pieces, distinct.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
     contested = look_up(distinct, distinct.where("copies = 1").select("anchor").distinct(), ["anchor"])
-    ranked = _repeats_among(_with_bytes(texts, contested, cell_bytes), min_bytes, cell_bytes)
+    ranked = checkpointed(_repeats_among(_with_bytes(texts, contested, cell_bytes), min_bytes, cell_bytes))
 
     columns = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
     return map_slices(with_spans(texts, copied.select(*_SPAN).unionByName(ranked)), _cut_bytes, columns)
