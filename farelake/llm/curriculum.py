@@ -58,16 +58,20 @@ def plan_mix(
         "source",
         F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("ticket"),
-    ).withColumn("stretch", F.shiftrightunsigned("ticket", 64 - _STRETCH_BITS))
+    )
+    stretch = F.struct("source", F.shiftrightunsigned("ticket", 64 - _STRETCH_BITS))
+    # This is the very type that Parquet gives back; joining on any other would take one more shuffle.
+    queued = queued.withColumn("stretch", stretch.cast("struct<source: string, number: long>"))
 
     stretches = checkpointed(queued.groupBy("source", "stretch").agg(F.sum("size").alias("size")))
     supply = stretches.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = _with_targets(look_up(supply, _integrate(schedule), ["source"], "left"), budget, max_epochs)
-    offsets = stretches.select("source", "stretch", _sum_before("size", ["source"], ["stretch"]).alias("offset"))
+    offsets = stretches.withColumn("offset", _sum_before("size", ["source"], ["stretch"])).drop("size")
 
-    placed = look_up(queued, look_up(offsets, sources, ["source"]), ["source", "stretch"])
-    ahead = F.col("offset") + _sum_before("size", ["source", "stretch"], ["ticket", "size"])
-    placed = placed.withColumn("middle", ahead + F.col("size") / 2)
+    # The window and the join have the same key, so the documents are shuffled once for both.
+    placed = queued.withColumn("ahead", _sum_before("size", ["stretch"], ["ticket", "size"]))
+    placed = placed.join(look_up(offsets, sources, ["source"]), "stretch")
+    placed = placed.withColumn("middle", F.col("offset") + F.col("ahead") + F.col("size") / 2)
     supplied = F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in range(max_epochs)))
     demanded = F.filter(supplied, lambda words: (F.col("size") > 0) & (words <= F.col("target")))
     positions = F.transform(demanded, lambda words: _progress_at(words / F.col("target") * F.col("area")))

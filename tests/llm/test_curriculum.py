@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 
 from farelake.llm.curriculum import mix_documents, plan_mix, ramp_schedule
+from farelake.session import checkpointed
 from tests.llm.corpora import ODD_ROWS, documents, words_of
+from tests.plans import plan_of, shuffled_columns
 
 
 def schedule_of(spark, knots):
@@ -69,3 +71,11 @@ def test_a_corpus_without_words_makes_an_empty_mix(spark, rows):
     docs = documents(spark, rows)
     plan = plan_mix(docs, ramp_schedule(docs, (5, 2, 1)))
     assert [tuple(row)[1:] for row in plan.collect()] == [(0, 0, 0.0, [])] * len(rows)
+
+
+def test_texts_are_shuffled_once_to_be_placed_and_once_to_be_sorted_without_python(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = checkpointed(documents(spark, ODD_ROWS))
+    plan = plan_of(mix_documents(docs, ramp_schedule(docs, (5, 2, 1))))
+    assert sum("document" in columns for columns in shuffled_columns(plan)) == 2
+    assert "Python" not in plan and "Arrow" not in plan
