@@ -14,6 +14,9 @@ import numpy as np
 
 from farelake.llm.arrays import row_sums
 
+# About how much a row's loss curves with its score once most rows are fitted well; it is never more than a half.
+_ROW_CURVATURE = 0.02
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -56,7 +59,7 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, spreads: np.ndarray, step
     weights = np.zeros(len(spreads))
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), weights)
-    used, cuts = np.flatnonzero(spreads), len(grades) - 1
+    used, cuts, inner_rows = np.flatnonzero(spreads), len(grades) - 1, np.bincount(levels)[1:-1]
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights[used] = point[cuts:] * spreads[used]
@@ -65,15 +68,27 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, spreads: np.ndarray, step
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         thresholds, weights = unpack(point)
         fences, scores = np.concatenate([[-np.inf], thresholds, [np.inf]]), rows.times(weights)
-        lower, upper = _sigmoid(fences[levels] - scores), _sigmoid(fences[levels + 1] - scores)
-        likelihood = np.maximum(upper - lower, 1e-300)
-        by_lower, by_upper = lower * (1 - lower) / likelihood, -upper * (1 - upper) / likelihood
-        by_fence = np.bincount(levels, by_lower, cuts + 2) + np.bincount(levels + 1, by_upper, cuts + 2)
-        by_gap = np.cumsum(by_fence[-2:0:-1])[::-1] * np.append(1.0, np.diff(thresholds))
-        by_weight = rows.transposed_times(1 - lower - upper, len(weights))[used] * spreads[used] + point[cuts:]
-        return _dot(point[cuts:], point[cuts:]) / 2 - np.log(likelihood).sum(), np.append(by_gap, by_weight)
-
-    return OrdinalModel(grades, *unpack(_minimize(loss_and_slope, np.zeros(cuts + len(used)), steps)))
+        short, over, gaps = fences[levels] - scores, scores - fences[levels + 1], np.exp(point[1:cuts])
+        # A grade's probability is a difference of two sigmoids. As a product of three factors it cannot cancel to 0.
+        loss = (np.logaddexp(0, short) + np.logaddexp(0, over)).sum() - _dot(inner_rows, np.log(-np.expm1(-gaps)))
+        below, above = _sigmoid(short), _sigmoid(over)
+        by_fence = np.bincount(levels, below, cuts + 2) - np.bincount(levels + 1, above, cuts + 2)
+        by_gap = np.cumsum(by_fence[-2:0:-1])[::-1]
+        by_gap[1:] = gaps * (by_gap[1:] - inner_rows / np.expm1(gaps))
+        by_weight = rows.transposed_times(above - below, len(weights))[used] * spreads[used] + point[cuts:]
+        return loss + _dot(point[cuts:], point[cuts:]) / 2, np.append(by_gap, by_weight)
+
+    # Common features curve the loss far more than rare ones, so each coordinate is searched in its own unit.
+    mass = np.bincount(rows.columns, np.square(rows.values), len(weights))[used] * spreads[used] ** 2
+    units = (1 + _ROW_CURVATURE * np.append(np.full(cuts, len(ratings)), mass)) ** -0.5
+
+    def in_units(point: np.ndarray) -> tuple[float, np.ndarray]:
+        # A trial step may overflow a gap; the line search then shortens it.
+        with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+            loss, slope = loss_and_slope(point * units)
+        return loss, slope * units
+
+    return OrdinalModel(grades, *unpack(units * _minimize(in_units, np.zeros(len(units)), steps)))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import bounds_of, combine_hashes, flat_bytes, list_array, owners_of, run_starts
+from farelake.llm.arrays import bounds_of, combine_hashes, flat_bytes, list_array, owners_of, ranges, run_starts
 from farelake.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from farelake.llm.texts import Words, map_slices, slice_bounds, string_hashes, text_rows, whole_text
 from farelake.session import checkpointed
@@ -34,9 +34,18 @@ _STEM_BYTES = 4
 # The prior standard deviation of a weight, per unit of its feature's log-count ratio.
 _PRIOR_SPREAD = 10
 
+# The log-likelihood ratio that about one feature in 5,000 reaches by chance, and the share of the spread that is
+# left to those far below it.
+_CHANCE_EVIDENCE = 7
+_UNPROVEN_SHARE = 0.05
+
 # The feature of a word that repeats the one before it.
 _ECHO = 0
 
+# The features after it mark, with this value, each eighth of a text that repeats an earlier phrase of three words.
+_REPEAT_STEPS = 8
+_REPEAT_MARK = 0.5
+
 
 def ratings_from_flags(labels: DataFrame) -> DataFrame:
     """Turn 0/1 flags ``quality`` and ``toxic`` into a ``grade``: 0 for junk, 1 for toxic prose, 2 for clean prose.
@@ -49,7 +58,7 @@ def ratings_from_flags(labels: DataFrame) -> DataFrame:
 
 
 def train_grader(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, max_values: int = 8_000_000, steps: int = 60
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, max_values: int = 8_000_000, steps: int = 150
 ) -> OrdinalModel:
     """Fit a model to ``ratings``, rows of ``doc_id`` and a numeric ``grade``.
 
@@ -89,17 +98,32 @@ def select_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """For each text, the square root of the share of its words that have each spelling, stem and shape, or echo."""
+    """For each text, the square root of the share of its words that have each spelling, stem and shape, or echo.
+
+    Marks for the share of repeated phrases are added, since no word gives away a text that says one line many times.
+    """
     words = Words.of(texts)
     owners = owners_of(words.bounds) << FEATURE_BITS
     hashed = [(hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) for hashes in _word_traits(words.distinct)]
     echoes = (words.codes[1:] == words.codes[:-1]) & (owners[1:] == owners[:-1])
-    cells = np.concatenate([*(owners | features[words.codes] for features in hashed), owners[1:][echoes] | _ECHO])
+    marks = _repeat_marks(words)
+    cells = np.concatenate([*(owners | trait[words.codes] for trait in hashed), owners[1:][echoes] | _ECHO, marks])
     cells.sort()
     starts = run_starts(cells)
     rows, columns = np.divmod(cells[starts], 1 << FEATURE_BITS)
-    shares = np.diff(starts, append=len(cells)) / words.lengths[rows]
-    return SparseRows(columns, np.sqrt(shares, dtype=np.float32), np.searchsorted(rows, np.arange(len(texts) + 1)))
+    values = np.sqrt(np.diff(starts, append=len(cells)) / words.lengths[rows], dtype=np.float32)
+    values[np.searchsorted(cells[starts], marks)] = _REPEAT_MARK
+    return SparseRows(columns, values, np.searchsorted(rows, np.arange(len(texts) + 1)))
+
+
+def _repeat_marks(words: Words) -> np.ndarray:
+    """The marks of repeated phrases, each as its text's number followed by the bits of its feature."""
+    owners, hashes = owners_of(words.bounds), words.hashes()
+    phrases = combine_hashes(combine_hashes(hashes[:-2], hashes[1:-1]), hashes[2:]) >> np.uint64(32)
+    phrases = np.sort((owners[2:] << 32 | phrases.astype(np.int64))[owners[2:] == owners[:-2]])
+    repeats = np.bincount(phrases[1:][phrases[1:] == phrases[:-1]] >> 32, minlength=len(words.lengths))
+    steps = _REPEAT_STEPS * repeats // np.maximum(words.lengths, 1)
+    return ranges((np.arange(len(steps)) << FEATURE_BITS) + _ECHO + 1, steps)
 
 
 def _word_traits(words: pa.Array) -> Iterator[np.ndarray]:
@@ -134,18 +158,26 @@ def _fetch(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
 
 
 def _prior_spreads(rows: SparseRows, grades: np.ndarray) -> np.ndarray:
-    """Let a weight range the wider, the more one-sided its feature is across some threshold.
+    """Let a weight range the wider, the more one-sided its feature is between some grade and the higher ones.
 
-    That is the log-count ratio of Wang and Manning, "Baselines and Bigrams" (2012). It lets a few telling words
-    outweigh the many others even when ratings are scarce. Features of a single document get no weight.
+    That is the log-count ratio of Wang and Manning, "Baselines and Bigrams" (2012). It counts in full only where
+    the log-likelihood ratio of Dunning (1993) rules out chance, so a few telling words outweigh the many rare ones
+    even when ratings are scarce. Features of a single document get no weight.
     """
     width = 1 << FEATURE_BITS
-    holders, ratio = np.bincount(rows.columns, minlength=width), np.zeros(width)
+    holders, spreads = np.bincount(rows.columns, minlength=width), np.zeros(width)
+    shared = np.flatnonzero(holders > 1)
+    higher = holders[shared]
     for grade in np.unique(grades)[:-1]:
-        below = np.bincount(rows.columns[np.repeat(grades <= grade, np.diff(rows.bounds))], minlength=width)
-        share = (below.sum() + 1) / (holders.sum() + 2)
-        ratio = np.maximum(ratio, np.abs(np.log((below / share + 1) / ((holders - below) / (1 - share) + 1))))
-    return _PRIOR_SPREAD * ratio * (holders > 1)
+        own = np.bincount(rows.columns[np.repeat(grades == grade, np.diff(rows.bounds))], minlength=width)[shared]
+        both, higher = np.maximum(higher, 1), higher - own
+        share = (own.sum() + 1) / (own.sum() + higher.sum() + 2)
+        sides = [(own, share), (higher, 1 - share)]
+        evidence = sum(count * np.log(np.maximum(count, 1) / (both * expected)) for count, expected in sides)
+        trust = _UNPROVEN_SHARE + 1 / (1 + np.exp(_CHANCE_EVIDENCE - evidence))
+        ratio = np.abs(np.log((own / share + 1) / (higher / (1 - share) + 1)))
+        spreads[shared] = np.maximum(spreads[shared], _PRIOR_SPREAD * trust * ratio)
+    return spreads
 
 
 def _figures(model: OrdinalModel, min_grade: float) -> Column:

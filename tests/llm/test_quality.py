@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farelake.llm.ordinal import SparseRows, fit_ordinal
-from farelake.llm.quality import grade_documents, ratings_from_flags, select_documents, train_grader
+from farelake.llm.quality import grade_documents, hashed_features, ratings_from_flags, select_documents, train_grader
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, text_of_grade
 
@@ -37,6 +38,30 @@ def test_held_out_documents_get_their_grades(docs, model):
     assert model.thresholds[0] < model.thresholds[1]
 
 
+def test_few_ratings_teach_repeated_lines_and_two_insults_in_a_long_text(spark):
+    rng = random.Random(13)
+
+    def text(grade: int) -> str:
+        words = prose(rng, rng.randrange(100, 300), vocabulary=20_000)
+        insults = [f"{rng.choice(['grump', 'snark', 'blerg'])}{rng.randrange(1000)}" for _ in range(2)]
+        return " ".join([words[:40] * 5, words + insults, words][grade])
+
+    grades = [min(number % 6, 2) for number in range(1200)]
+    docs = documents(spark, list(enumerate(map(text, grades))))
+    model = train_grader(docs, ratings_of(spark, list(enumerate(grades[:300]))))
+    graded = grade_documents(docs.where("doc_id >= 300"), model, min_grade=2).collect()
+    kept = [np.mean([row.keep for row in graded if grades[row.doc_id] == grade]) for grade in range(3)]
+    assert kept == pytest.approx([0, 0, 1], abs=0.02)
+
+
+def test_features_of_a_text_do_not_depend_on_the_texts_beside_it():
+    texts = ["a b c " * 9, "", "a", "b c", "a b", "c a b c", " ", "d d d d d d d d"]
+    together = hashed_features(pa.array(texts))
+    for text, own in zip(texts, map(slice, together.bounds[:-1], together.bounds[1:])):
+        alone = hashed_features(pa.array([text]))
+        assert [*alone.columns, *alone.values] == [*together.columns[own], *together.values[own]]
+
+
 def test_every_row_is_graded_and_selection_follows_the_grades(docs, model):
     graded = grade_documents(docs, model, min_grade=2)
     assert_same_rows(graded.select("doc_id"), docs.select("doc_id"))
@@ -69,3 +94,12 @@ def test_the_regression_recovers_known_weights_and_thresholds():
     model = fit_ordinal(rows, ratings, np.ones(2), steps=100)
     assert [*model.weights, *model.thresholds] == pytest.approx([1.5, -0.7, -1.0, 0.5, 2.0], abs=0.07)
     assert model.probabilities(rows).sum(axis=1) == pytest.approx(1.0)
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("grades", [2, 3, 5])
+def test_the_regression_stays_finite_when_a_wide_prior_separates_the_grades(grades):
+    ratings = np.arange(600) % grades
+    rows = SparseRows(ratings, np.ones(600), np.arange(601))
+    model = fit_ordinal(rows, ratings, np.full(grades, 1e4), steps=100)
+    assert model.probabilities(rows)[np.arange(600), ratings].min() > 0.99
