@@ -20,20 +20,15 @@ from farelake.operators.skew import hot_keys
 _SLOT_REACHES = 10
 
 
-def by_minute(time: str) -> Column:
-    """The usual ``stretch`` for rows ordered by time."""
-    return time_slot(F.col(time), timedelta(minutes=1))
-
-
 def consecutive_pairs(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    stretch: Column,
     *,
     where: Column | None = None,
     cyclic: bool = False,
     hot: Sequence | None = None,
+    stretch_rows: int = 65_536,
 ) -> DataFrame:
     """Pair each distinct ``order`` tuple of a key with the one before it, in a struct ``previous``.
 
@@ -41,8 +36,8 @@ def consecutive_pairs(
     first row is in no pair, unless ``cyclic`` makes it follow the key's last.
 
     Calling this scans the first key column for its ``hot`` values, unless they are given. Ordinary
-    keys take a single shuffle and sort. Hot ones are cut into pieces by ``stretch``, which must never
-    decrease along ``order``.
+    keys take a single shuffle and sort. Hot ones are sorted by range and cut into stretches of at most
+    ``stretch_rows``, so they spread even if a stuck clock gives all their rows one time.
     """
     rows = rows.select(*keys, *order)
     wanted = F.col("previous").isNotNull() if where is None else F.col("previous").isNotNull() & where
@@ -52,7 +47,8 @@ def consecutive_pairs(
 
     is_hot = F.col(keys[0]).isin(*hot) | F.col(keys[0]).isNull()
     ordinary = _pair_whole_keys(rows.where(~is_hot), keys, order, cyclic)
-    return ordinary.union(_pair_stretches(rows.where(is_hot), keys, order, cyclic, stretch, wanted)).where(wanted)
+    stretches = _in_stretches(rows.where(is_hot), stretch_rows)
+    return ordinary.union(_pair_stretches(stretches, keys, order, cyclic, wanted)).where(wanted)
 
 
 def latest_within(
@@ -88,19 +84,25 @@ def _pair_whole_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
+def _in_stretches(rows: DataFrame, stretch_rows: int) -> DataFrame:
+    """The distinct rows, with a number ``_stretch`` that never decreases along their columns.
+
+    Distinct rows have no ties, so a task that is run again numbers them as it did before.
+    """
+    in_order = rows.distinct().repartitionByRange(*rows.columns).sortWithinPartitions(*rows.columns)
+    return in_order.withColumn("_stretch", F.expr(f"monotonically_increasing_id() DIV {stretch_rows}"))
+
+
 def _pair_stretches(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cyclic: bool, stretch: Column, wanted: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cyclic: bool, wanted: Column
 ) -> DataFrame:
     """Rows look back within their stretch; then only the two ends of each stretch meet per key."""
     current, previous = F.struct(*order), F.col("previous")
     within = Window.partitionBy(*keys, "_stretch").orderBy(*order)
     is_end = previous.isNull() | F.col("_is_last")
-    linked = (
-        rows.distinct()
-        .withColumn("_stretch", stretch)
-        .withColumns({"previous": F.lag(current).over(within), "_is_last": F.lead(F.lit(1)).over(within).isNull()})
-        .where(is_end | wanted)
-    )
+    linked = rows.withColumns(
+        {"previous": F.lag(current).over(within), "_is_last": F.lead(F.lit(1)).over(within).isNull()}
+    ).where(is_end | wanted)
 
     # Inner rows already have their partner and stay grouped by stretch.
     across = Window.partitionBy(*keys, F.when(~is_end, F.col("_stretch"))).orderBy(*order)

@@ -60,7 +60,6 @@ def chain_exits(taps: DataFrame, stops: DataFrame) -> DataFrame:
         taps.where("serialtarjeta IS NOT NULL"),
         ["serialtarjeta", "day"],
         ["time", *VISIT],
-        F.col("minute"),
         where=F.abs(F.col("time") - F.col("previous.time")) >= MIN_RIDE_TIME,
         cyclic=True,
     )

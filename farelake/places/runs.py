@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.times import seconds_between
+from farelake.functions.times import seconds_between, time_slot
 from farelake.operators.joins import look_up
-from farelake.operators.neighbours import by_minute
 from farelake.places.route_shapes import MAX_HOP_TIME, at_stops, distinct_boardings, map_routes
 from farelake.session import checkpointed
 
@@ -76,4 +77,5 @@ def assign_runs(taps: DataFrame, known_direction: Column | None = None) -> DataF
 
 
 def _with_slots(taps: DataFrame) -> DataFrame:
-    return taps.withColumns({"minute": by_minute("time"), "day": F.col("time").cast("date")})
+    time = F.col("time")
+    return taps.withColumns({"minute": time_slot(time, timedelta(minutes=1)), "day": time.cast("date")})

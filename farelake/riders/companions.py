@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.events import select_travels
 from farelake.operators.components import connected_components
 from farelake.operators.joins import look_up
-from farelake.operators.neighbours import by_minute, consecutive_pairs
+from farelake.operators.neighbours import consecutive_pairs
 
 
 def link_companions(events: DataFrame, within: timedelta = timedelta(seconds=10), min_dates: int = 5) -> DataFrame:
@@ -24,7 +24,7 @@ def link_companions(events: DataFrame, within: timedelta = timedelta(seconds=10)
     day = F.col("time").cast("date")
     together = (F.col("card") != F.col("previous.card")) & (F.col("time") - F.col("previous.time") <= within)
     links = (
-        consecutive_pairs(taps, ["idsam"], ["time", "card"], by_minute("time"), where=together)
+        consecutive_pairs(taps, ["idsam"], ["time", "card"], where=together)
         .groupBy(F.least("card", "previous.card").alias("one"), F.greatest("card", "previous.card").alias("other"))
         .agg(F.count_distinct(day).alias("shared_dates"))
         .where(F.col("shared_dates") >= min_dates)

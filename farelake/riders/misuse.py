@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.events import select_travels
 from farelake.functions.geo import distance_km, has_position
 from farelake.functions.times import seconds_between
-from farelake.operators.neighbours import by_minute, consecutive_pairs
+from farelake.operators.neighbours import consecutive_pairs
 
 
 def find_double_charges(events: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
@@ -23,7 +23,6 @@ def find_double_charges(events: DataFrame, within: timedelta = timedelta(seconds
         fares.selectExpr(*keys, "fechahoraevento AS charged_at", "-montoevento AS debit"),
         keys,
         ["charged_at", "debit"],
-        by_minute("charged_at"),
         where=(time > before) & (time - before <= within),
     )
     return repeated.select(*keys, time, before.alias("previous_at"), (-F.col("debit")).alias("amount"))
@@ -32,9 +31,7 @@ def find_double_charges(events: DataFrame, within: timedelta = timedelta(seconds
 def find_impossible_travel(events: DataFrame, min_km: float = 5.0, max_kmh: float = 100.0) -> DataFrame:
     """Cards with two boardings in a row that are over ``min_km`` apart, and too far for ``max_kmh``."""
     boardings = select_travels(events, "serialtarjeta", "fechahoraevento").where(has_position())
-    moves = consecutive_pairs(
-        boardings, ["serialtarjeta"], ["fechahoraevento", "latitude", "longitude"], by_minute("fechahoraevento")
-    ).select(
+    moves = consecutive_pairs(boardings, ["serialtarjeta"], ["fechahoraevento", "latitude", "longitude"]).select(
         "serialtarjeta",
         distance_km(*map(F.col, ("previous.latitude", "previous.longitude", "latitude", "longitude"))).alias("km"),
         (seconds_between(F.col("previous.fechahoraevento"), F.col("fechahoraevento")) / 3600).alias("hours"),

@@ -49,14 +49,8 @@ def find_counter_gaps(events: DataFrame) -> DataFrame:
     """The holes in each card's event counter."""
     counter, before = F.col("consecutivoevento"), F.col("previous.consecutivoevento")
     missing = counter.cast("bigint") - before - 1
-    # Splitting the 32 bits in half bounds both a stretch and the number of stretches by 65,536.
-    gaps = consecutive_pairs(
-        events.dropna(subset=EVENT_KEY),
-        ["serialtarjeta"],
-        ["consecutivoevento"],
-        F.shiftright(counter, 16),
-        where=missing > 0,
-    )
+    counted = events.dropna(subset=EVENT_KEY)
+    gaps = consecutive_pairs(counted, ["serialtarjeta"], ["consecutivoevento"], where=missing > 0)
     return gaps.select(
         "serialtarjeta",
         before.alias("counter_before"),

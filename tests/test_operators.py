@@ -42,7 +42,7 @@ def test_consecutive_pairs(spark, chance, cyclic, with_hot_keys):
 
     table = frame(spark, KEYED, rows)
     wanted = F.expr("(value + previous.value) % 3 != 0")
-    found = consecutive_pairs(table, ["key"], ["value"], F.shiftright("value", 3), where=wanted, cyclic=cyclic)
+    found = consecutive_pairs(table, ["key"], ["value"], where=wanted, cyclic=cyclic, stretch_rows=8)
 
     assert hot_keys(table, "key") == (["hot", "warm"] if with_hot_keys else [])
     assert_same_rows(found.select("key", "value", F.col("previous.value").alias("before")), expected)

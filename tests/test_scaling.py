@@ -116,12 +116,21 @@ def test_balancing_shuffles_the_matrix_a_few_times_however_long_it_iterates(spar
 
 
 def test_pairs_of_ordinary_keys_take_one_shuffle(skewed):
-    assert shuffles_of(consecutive_pairs(skewed.where("key != 'hot'"), ["key"], ["id"], F.shiftright("id", 8))) == 1
+    assert shuffles_of(consecutive_pairs(skewed.where("key != 'hot'"), ["key"], ["id"])) == 1
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_pairs_of_a_hot_key_are_spread(skewed):
-    assert largest_task_share(consecutive_pairs(skewed, ["key"], ["id"], F.shiftright("id", 8))) < 0.1
+    assert largest_task_share(consecutive_pairs(skewed, ["key"], ["id"], stretch_rows=256)) < 0.1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_pairs_of_a_hot_key_are_whole_and_spread_when_its_clock_is_stuck(skewed):
+    taps = skewed.withColumn("time", F.expr("TIMESTAMP_NTZ '2000-01-01 00:00:00'"))
+    pairs = consecutive_pairs(taps, ["key"], ["time", "id"], stretch_rows=256)
+    assert largest_task_share(pairs) < 0.1
+    steps = pairs.where("key = 'hot'").groupBy(F.expr("id - previous.id")).count()
+    assert steps.collect() == [(3, ROWS // 3 - 1)]
 
 
 @pytest.mark.usefixtures("as_if_large")
