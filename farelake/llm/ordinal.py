@@ -7,8 +7,9 @@ are fitted as a first value and the logarithms of their gaps, which keeps them i
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 
@@ -17,6 +18,12 @@ from farelake.llm.arrays import row_sums
 # About how much a row's loss curves with its score once most rows are fitted well; it is never more than a half.
 _ROW_CURVATURE = 0.02
 
+# Products take about this many values at a time, so that they need no second array of the matrix's size.
+_BLOCK_VALUES = 1 << 16
+
+# The prior standard deviation of the one factor by which calibration scales all weights.
+_SCALE_SPREAD = 10.0
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -28,15 +35,29 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector of one weight per column."""
-        products = weights.take(self.columns)
-        products *= self.values
-        return row_sums(products, self.bounds)
+        sums = np.zeros(len(self.bounds) - 1)
+        for own, block in self.blocks():
+            sums[own] = row_sums(weights.take(block.columns) * block.values, block.bounds)
+        return sums
 
     def transposed_times(self, factors: np.ndarray, width: int) -> np.ndarray:
         """The product of the transpose with a vector of one factor per row."""
-        products = np.repeat(factors, np.diff(self.bounds))
-        products *= self.values
-        return np.bincount(self.columns, products, width)
+        sums = np.zeros(width)
+        for own, block in self.blocks():
+            np.add.at(sums, block.columns, np.repeat(factors[own], np.diff(block.bounds)) * block.values)
+        return sums
+
+    def squared(self) -> SparseRows:
+        """The matrix of the squares of the values."""
+        return replace(self, values=np.square(self.values))
+
+    def blocks(self) -> Iterator[tuple[slice, SparseRows]]:
+        """Stretches of whole rows: which rows they are, and an uncopied matrix of just them."""
+        firsts = np.searchsorted(self.bounds, np.arange(0, self.bounds[-1], _BLOCK_VALUES))
+        for first, last in pairwise(np.union1d(firsts, [0, len(self.bounds) - 1])):
+            bounds = self.bounds[first : last + 1]
+            held = slice(bounds[0], bounds[-1])
+            yield slice(first, last), SparseRows(self.columns[held], self.values[held], bounds - bounds[0])
 
 
 @dataclass(frozen=True)
@@ -79,7 +100,7 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, spreads: np.ndarray, step
         return loss + _dot(point[cuts:], point[cuts:]) / 2, np.append(by_gap, by_weight)
 
     # Common features curve the loss far more than rare ones, so each coordinate is searched in its own unit.
-    mass = np.bincount(rows.columns, np.square(rows.values), len(weights))[used] * spreads[used] ** 2
+    mass = rows.squared().transposed_times(np.ones(len(ratings)), len(weights))[used] * spreads[used] ** 2
     units = (1 + _ROW_CURVATURE * np.append(np.full(cuts, len(ratings)), mass)) ** -0.5
 
     def in_units(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -91,6 +112,41 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, spreads: np.ndarray, step
     return OrdinalModel(grades, *unpack(units * _minimize(in_units, np.zeros(len(units)), steps)))
 
 
+def calibrate(model: OrdinalModel, rows: SparseRows, ratings: np.ndarray, spreads: np.ndarray) -> OrdinalModel:
+    """Fit the scale and the thresholds again, to the scores that the training rows would get if they were unseen.
+
+    The fit pushes each row well inside its own grade by that row's rare features, most of all the rows of a scarce
+    grade. Unseen rows get no such push, so the first thresholds let too many of that grade pass for the next.
+    A model whose left-out scores do not rise with the grades stays as it is.
+    """
+    if len(model.grades) < 2:
+        return model
+    scores = left_out_scores(model, rows, ratings, spreads)
+    column = SparseRows(np.zeros(len(scores), np.intp), scores, np.arange(len(scores) + 1))
+    refitted = fit_ordinal(column, ratings, np.array([_SCALE_SPREAD]), steps=100)
+    (scale,) = refitted.weights
+    return replace(refitted, weights=scale * model.weights) if scale > 0 else model
+
+
+def left_out_scores(model: OrdinalModel, rows: SparseRows, ratings: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """About the score of each training row under a fit without it: one Newton step, with a diagonal Hessian.
+
+    See Rahnama Rad and Maleki, "A Scalable Estimate of the Out-of-Sample Prediction Error via Approximate
+    Leave-One-Out Cross-Validation" (2020).
+    """
+    levels, scores = np.searchsorted(model.grades, ratings), rows.times(model.weights)
+    fences, squares = np.concatenate([[-np.inf], model.thresholds, [np.inf]]), rows.squared()
+    below, above = _sigmoid(fences[levels] - scores), _sigmoid(scores - fences[levels + 1])
+    curvatures = below * (1 - below) + above * (1 - above)
+    by_column = squares.transposed_times(curvatures, len(spreads))
+    for own, block in squares.blocks():
+        variances = spreads[block.columns] ** 2
+        of_others = by_column[block.columns] - np.repeat(curvatures[own], np.diff(block.bounds)) * block.values
+        leverages = row_sums(block.values * variances / (1 + variances * of_others), block.bounds)
+        scores[own] += (above[own] - below[own]) * leverages
+    return scores
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 

@@ -1,13 +1,14 @@
 """Grading documents by ordinal regression on hashed text.
 
-The model is fitted on a bounded sample of the rated documents. Grading is a column expression that runs in the
-scan's own tasks and shuffles nothing.
+The model is fitted and calibrated on a bounded sample of the rated documents. Grading is a column expression that
+runs in the scan's own tasks and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import bounds_of, combine_hashes, flat_bytes, list_array, owners_of, ranges, run_starts
-from farelake.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
+from farelake.llm.ordinal import OrdinalModel, SparseRows, calibrate, fit_ordinal
 from farelake.llm.texts import Words, map_slices, slice_bounds, string_hashes, text_rows, whole_text
 from farelake.session import checkpointed
 
@@ -78,7 +79,8 @@ def train_grader(
     fitting = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_values, "right"))
     kept = docs.sparkSession.createDataFrame(sizes.select(["doc_id"])[:fitting])
     rows, grades = _fetch(examples.join(F.broadcast(kept), "doc_id").orderBy("doc_id").select("grade", "x.*"))
-    return fit_ordinal(rows, grades, _prior_spreads(rows, grades), steps)
+    spreads = _prior_spreads(rows, grades)
+    return calibrate(fit_ordinal(rows, grades, spreads, steps), rows, grades, spreads)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
@@ -154,7 +156,7 @@ def _fetch(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
     sample = examples.toArrow()
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     bounds = bounds_of(pc.list_value_length(sample["columns"]).to_numpy())
-    return SparseRows(columns.astype(np.intp), values, bounds), sample["grade"].to_numpy().copy()
+    return SparseRows(columns, values, bounds), sample["grade"].to_numpy().copy()
 
 
 def _prior_spreads(rows: SparseRows, grades: np.ndarray) -> np.ndarray:
@@ -164,12 +166,12 @@ def _prior_spreads(rows: SparseRows, grades: np.ndarray) -> np.ndarray:
     the log-likelihood ratio of Dunning (1993) rules out chance, so a few telling words outweigh the many rare ones
     even when ratings are scarce. Features of a single document get no weight.
     """
-    width = 1 << FEATURE_BITS
-    holders, spreads = np.bincount(rows.columns, minlength=width), np.zeros(width)
+    width, present = 1 << FEATURE_BITS, replace(rows, values=np.broadcast_to(1.0, rows.values.shape))
+    holders, spreads = present.transposed_times(np.ones(len(grades)), width), np.zeros(width)
     shared = np.flatnonzero(holders > 1)
     higher = holders[shared]
     for grade in np.unique(grades)[:-1]:
-        own = np.bincount(rows.columns[np.repeat(grades == grade, np.diff(rows.bounds))], minlength=width)[shared]
+        own = present.transposed_times(grades == grade, width)[shared]
         both, higher = np.maximum(higher, 1), higher - own
         share = (own.sum() + 1) / (own.sum() + higher.sum() + 2)
         sides = [(own, share), (higher, 1 - share)]

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farelake.llm.ordinal import SparseRows, fit_ordinal
+from farelake.llm.ordinal import SparseRows, calibrate, fit_ordinal, left_out_scores
 from farelake.llm.quality import grade_documents, hashed_features, ratings_from_flags, select_documents, train_grader
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, text_of_grade
@@ -103,3 +103,46 @@ def test_the_regression_stays_finite_when_a_wide_prior_separates_the_grades(grad
     rows = SparseRows(ratings, np.ones(600), np.arange(601))
     model = fit_ordinal(rows, ratings, np.full(grades, 1e4), steps=100)
     assert model.probabilities(rows)[np.arange(600), ratings].min() > 0.99
+
+
+def test_products_over_many_blocks_equal_those_of_the_dense_matrix():
+    rng = np.random.default_rng(14)
+    dense = rng.standard_normal((9, 100_000)) * np.array([0, 1, 1, 0, 0, 1, 1, 0, 0])[:, None]
+    dense[5, 10:] = 0
+    owners, columns = np.nonzero(dense)
+    rows = SparseRows(columns.astype(np.int32), dense[owners, columns], np.searchsorted(owners, np.arange(10)))
+    weights, factors = rng.standard_normal(100_000), rng.standard_normal(9)
+    np.testing.assert_allclose(rows.times(weights), dense @ weights)
+    np.testing.assert_allclose(rows.transposed_times(factors, 100_000), factors @ dense, atol=1e-12)
+
+
+def test_left_out_scores_come_near_those_of_a_fit_without_each_row():
+    rng, spreads = np.random.default_rng(15), np.full(10, 2.0)
+    columns, ratings = np.arange(60) % 10, rng.integers(3, size=60)
+
+    def rows_of(chosen: np.ndarray) -> SparseRows:
+        return SparseRows(chosen, np.ones(len(chosen)), np.arange(len(chosen) + 1))
+
+    def margin_without(row: int) -> float:
+        refitted = fit_ordinal(rows_of(np.delete(columns, row)), np.delete(ratings, row), spreads, steps=100)
+        return refitted.weights[columns[row]] - refitted.thresholds.mean()
+
+    model = fit_ordinal(rows_of(columns), ratings, spreads, steps=100)
+    exact = np.array([margin_without(row) for row in range(60)]) + model.thresholds.mean()
+    error = np.abs(left_out_scores(model, rows_of(columns), ratings, spreads) - exact).mean()
+    assert error < 0.2 * np.abs(model.weights[columns] - exact).mean()
+
+
+def test_calibration_gives_unseen_rows_their_true_chance_of_a_scarce_grade():
+    rng, count = np.random.default_rng(16), 4000
+    signals = rng.standard_normal(count)
+    ratings = (2 * signals + rng.logistic(size=count) > -3).astype(float)
+    # Each training row also has a feature of its own, by which the fit learns its grade by heart.
+    columns = np.column_stack([np.zeros(count, int), 1 + np.arange(count)]).ravel()
+    seen = SparseRows(columns, np.column_stack([signals, np.ones(count)]).ravel(), 2 * np.arange(count + 1))
+    unseen, spreads = SparseRows(np.zeros(count, int), signals, np.arange(count + 1)), np.full(count + 1, 5.0)
+    model = fit_ordinal(seen, ratings, spreads, steps=200)
+    calibrated = calibrate(model, seen, ratings, spreads)
+    scarce = np.mean(ratings == 0)
+    assert model.probabilities(unseen)[:, 0].mean() < 0.8 * scarce
+    assert calibrated.probabilities(unseen)[:, 0].mean() == pytest.approx(scarce, rel=0.05)
