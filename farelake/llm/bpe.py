@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from farelake.llm.arrays import binary_array, flat_bytes, ranges
 from farelake.llm.merges import MERGED, Merges
 from farelake.llm.pre_tokens import WordCutter
-from farelake.llm.texts import slice_bounds, text_rows
+from farelake.llm.texts import column_function, text_rows
 
 ID_BYTES = 4
 
@@ -33,7 +32,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     text becomes its id. A null or empty text has no tokens. Repeated rows and null ids pass through, and
     other columns are ignored.
     """
-    encode = _column_function(BytePairCodec(tokenizer_file).encode, "binary")
+    encode = column_function(BytePairCodec(tokenizer_file).encode, "binary")
     encoded = text_rows(docs).select("doc_id", encode("text").alias("token_ids"))
     return encoded.select("doc_id", _token_count("token_ids"), "token_ids")
 
@@ -43,7 +42,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null ids spell an empty text, ids outside the vocabulary nothing, and broken UTF-8 becomes U+FFFD.
     """
-    decode = _column_function(BytePairCodec(tokenizer_file).decode, "string")
+    decode = column_function(BytePairCodec(tokenizer_file).decode, "string")
     return encoded.withColumn("text", decode("token_ids"))
 
 
@@ -59,7 +58,7 @@ def round_trip_documents(docs: DataFrame, tokenizer_file: str, *carry: Column) -
         ids = codec.encode(texts)
         return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
-    rows, convert = text_rows(docs, *carry), _column_function(both_ways, "token_ids binary, decoded string")
+    rows, convert = text_rows(docs, *carry), column_function(both_ways, "token_ids binary, decoded string")
     return rows.withColumn("both", convert("text")).select(*rows.columns, _token_count("both.token_ids"), "both.*")
 
 
@@ -67,16 +66,6 @@ def _token_count(packed: str) -> Column:
     return F.expr(f"length({packed}) DIV {ID_BYTES} AS n_tokens")
 
 
-def _column_function(convert: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[str], Column]:
-    def task(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            values = column.cast(pa.binary()).fill_null(b"")
-            for offset, length in slice_bounds(values):
-                yield convert(values.slice(offset, length))
-
-    return F.arrow_udf(task, kind)
-
-
 def _require_plain_byte_level(description: dict) -> None:
     model, splitter = description["model"], description["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.arrays import bounds_of, combine_hashes, flat_bytes, list_array, owners_of, ranges, run_starts
 from farelake.llm.ordinal import OrdinalModel, SparseRows, calibrate, fit_ordinal
-from farelake.llm.texts import Words, map_slices, slice_bounds, string_hashes, text_rows, whole_text
+from farelake.llm.texts import Words, column_function, map_slices, string_hashes, text_rows, whole_text
 from farelake.session import checkpointed
 
 FEATURE_BITS = 20
@@ -188,16 +188,14 @@ def _figures(model: OrdinalModel, min_grade: float) -> Column:
     if not len(model.grades):
         return F.lit(None).cast(kind)
 
-    def grade(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            for offset, length in slice_bounds(texts):
-                rows = hashed_features(texts.slice(offset, length))
-                chances = model.probabilities(rows)
-                chances[np.diff(rows.bounds) == 0] = model.grades == model.grades[0]
-                figures = [(chances * model.grades).sum(axis=1), chances[:, model.grades >= min_grade].sum(axis=1)]
-                yield pa.StructArray.from_arrays(figures, names)
+    def grade(texts: pa.Array) -> pa.Array:
+        rows = hashed_features(texts)
+        chances = model.probabilities(rows)
+        chances[np.diff(rows.bounds) == 0] = model.grades == model.grades[0]
+        figures = [(chances * model.grades).sum(axis=1), chances[:, model.grades >= min_grade].sum(axis=1)]
+        return pa.StructArray.from_arrays(figures, names)
 
-    return F.arrow_udf(grade, kind)(whole_text())
+    return column_function(grade, kind)(whole_text())
 
 
 def _reaches(probability: Column, least: float) -> Column:

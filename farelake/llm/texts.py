@@ -25,6 +25,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Tasks work on this much text at a time, or on one longer document, whatever the size of Arrow's batches.
 SLICE_BYTES = 4 << 20
 
+# Work that treats each text by itself gains little from long slices, and takes twenty times their bytes in memory.
+_COLUMN_SLICE_BYTES = 1 << 20
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Names a document even where rows with different texts share an id.
@@ -83,10 +86,29 @@ def map_slices(
     def task(batches):
         for part in slices(batches, limit):
             yield pa.record_batch(compute(part), schema=schema)
+        _release_memory()
 
     return rows.mapInArrow(task, columns)
 
 
+def column_function(convert: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column | str], Column]:
+    """A function of a string or binary column that has ``convert`` applied slice by slice, with nulls made empty."""
+
+    def task(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            values = column.fill_null("") if column.null_count else column
+            for offset, length in slice_bounds(values, _COLUMN_SLICE_BYTES):
+                yield convert(values.slice(offset, length))
+        _release_memory()
+
+    return F.arrow_udf(task, kind)
+
+
+def _release_memory() -> None:
+    """Spark keeps a Python worker for later tasks, and Arrow would keep all that this one has freed."""
+    pa.default_memory_pool().release_unused()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: ``codes`` point into ``distinct``, and ``bounds`` cut them by text."""
