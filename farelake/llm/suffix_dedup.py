@@ -2,7 +2,7 @@
 
 Ranking every byte of a corpus would shuffle many times its size, so three lossless steps thin the positions:
 
-- Pieces whose anchor occurs once cannot repeat, and are left out.
+- Pieces that share their anchor and the checksum of a core with no other cannot repeat, and are left out.
 - Pieces that are copies of one another are ranked once, with their number as a weight.
 - Equal strings have their anchors at equal offsets, so it is enough to rank the suffixes on a grid through each
   anchor. A string is then a core of whole grid cells, which is ranked, and a short rim on either side.
@@ -10,19 +10,17 @@ Ranking every byte of a corpus would shuffle many times its size, so three lossl
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import binary_array, flat_bytes, gram_hashes
-from farelake.llm.passages import Removal, winnow, with_spans
+from farelake.llm.arrays import binary_array, flat_bytes
+from farelake.llm.passages import Removal, with_spans
+from farelake.llm.piece_sieve import Grid, sift_pieces
 from farelake.llm.texts import DOCUMENT_KEY, keyed_text_rows, map_slices
 from farelake.operators.joins import look_up
-from farelake.session import checkpointed
+from farelake.session import checkpointed, spread
 
 # The grid has this many cells to the shortest string that is removed.
 _CELLS = 8
@@ -42,20 +40,14 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts, cell_bytes = keyed_text_rows(docs), max(min_bytes // _CELLS, 1)
-    columns = "doc_id long, text_hash int, start int, end int, anchor_offset int, anchor long, content long"
-    pieces = checkpointed(map_slices(texts, partial(_anchored_pieces, min_bytes), columns))
-    recurring = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-    pieces = checkpointed(look_up(pieces, recurring, ["anchor"]))
-
-    example = [F.first(name).alias(name) for name in (*_SPAN, "anchor_offset")]
-    distinct = checkpointed(pieces.groupBy("anchor", "content").agg(F.count("*").alias("copies"), *example))
-    copied = look_up(pieces, distinct.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
-    contested = look_up(distinct, distinct.where("copies = 1").select("anchor").distinct(), ["anchor"])
-    ranked = checkpointed(_repeats_among(_with_bytes(texts, contested, cell_bytes), min_bytes, cell_bytes))
+    texts, grid = keyed_text_rows(docs), Grid(min_bytes, max(min_bytes // _CELLS, 1))
+    pieces = checkpointed(sift_pieces(texts, grid))
+    ranked = checkpointed(_repeats_among(_with_bytes(texts, pieces.where("is_contested"), grid.cell_bytes), grid))
+    # A document's pieces lie in all buckets, so nothing would be gained by listing them before the shuffle.
+    spans = spread(pieces.where("copies > 1").select(*_SPAN).unionByName(ranked), *DOCUMENT_KEY)
 
     columns = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_slices(with_spans(texts, copied.select(*_SPAN).unionByName(ranked)), _cut_bytes, columns)
+    return map_slices(with_spans(texts, spans), _cut_bytes, columns)
 
 
 def rank_suffixes(cells: DataFrame, length: int) -> DataFrame:
@@ -79,29 +71,12 @@ def rank_suffixes(cells: DataFrame, length: int) -> DataFrame:
 
 
 def _rerank(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Counting before the sort-merge join, rather than in a window, lets Spark split a very frequent key."""
+    """Counting before the join, rather than in a window, lets Spark split a very frequent key."""
     classes = rows.groupBy(*key).agg(F.min("position").alias("least"), F.sum("copies").alias("total"))
-    joined = look_up(rows, classes.where("total > 1").drop("total"), key)
+    joined = look_up(rows, classes.where("total > 1").drop("total").hint("shuffle_hash"), key)
     return checkpointed(joined.select("piece", "position", "copies", F.col("least").alias("rank")))
 
 
-def _anchored_pieces(width: int, part: pa.RecordBatch) -> list:
-    data, bounds = flat_bytes(part["text"])
-    rows, starts, ends, anchor_places, anchors = winnow(data, bounds, width, max(width // 4, 1), _hash_byte_grams)
-    view = data.data
-    contents = [xxhash.xxh3_64_intdigest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-    places = np.array([starts - bounds[rows], ends - bounds[rows], anchor_places - starts], np.int32)
-    keys = [part[name].take(rows) for name in DOCUMENT_KEY]
-    return [*keys, *places, anchors, np.array(contents, np.uint64).view(np.int64)]
-
-
-def _hash_byte_grams(data: np.ndarray, gram: int) -> np.ndarray:
-    if gram <= 8:
-        return gram_hashes(data.astype(np.uint64), gram)
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    return gram_hashes(eights.copy(), gram, covered=8)
-
-
 def _with_bytes(texts: DataFrame, pieces: DataFrame, cell_bytes: int) -> DataFrame:
     """The pieces with their ``bytes``, a number, and the offset of the first cell of their ``grid``."""
     grid = (F.col("anchor_offset") % cell_bytes).alias("grid")
@@ -115,9 +90,9 @@ def _with_bytes(texts: DataFrame, pieces: DataFrame, cell_bytes: int) -> DataFra
     return checkpointed(cut.withColumn("piece", F.monotonically_increasing_id()))
 
 
-def _repeats_among(pieces: DataFrame, width: int, cell_bytes: int) -> DataFrame:
+def _repeats_among(pieces: DataFrame, grid: Grid) -> DataFrame:
     """The spans of the repeated strings in those pieces that have no copy."""
-    core_cells = (width - cell_bytes + 1) // cell_bytes
+    width, cell_bytes, core_cells = grid.width, grid.cell_bytes, grid.core_cells
     core_bytes, slots = core_cells * cell_bytes, 2 * width // cell_bytes + 1
     rim_bytes = width - core_bytes
 

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farelake.llm import suffix_dedup
 from farelake.llm.arrays import bounds_of, gram_hashes
 from farelake.llm.automaton import Automaton, build_automaton
 from farelake.llm.passages import winnow
@@ -55,6 +56,28 @@ def test_one_byte_short_of_the_threshold_stays_and_matches_stop_at_a_documents_e
     assert_same_rows(found.select("doc_id", "n_removed"), [(1, 200), (2, 0), (3, 200), (4, 0), (5, 0)])
 
 
+def test_texts_that_share_only_a_short_line_are_not_ranked(spark, monkeypatch):
+    rng, ranked, rank = random.Random(3), [], suffix_dedup.rank_suffixes
+
+    def counting(cells, length):
+        ranked.append(cells.count())
+        return rank(cells, length)
+
+    monkeypatch.setattr(suffix_dedup, "rank_suffixes", counting)
+    lines = [rng.randbytes(70).hex() for _ in range(20)]
+    texts = [rng.randbytes(150).hex() + line + rng.randbytes(150).hex() for line in lines * 3]
+    assert remove_repeated_bytes(documents(spark, list(enumerate(texts)))).where("n_removed > 0").isEmpty()
+    assert ranked == [0]
+
+
+def test_passage_that_crowds_one_task_is_also_found_in_the_others(spark):
+    rng = random.Random(4)
+    passage = rng.randbytes(100).hex()
+    rows = [(doc_id, rng.randbytes(80).hex() + passage + rng.randbytes(80).hex()) for doc_id in range(203)]
+    docs = documents(spark, rows[:200]).coalesce(1).union(documents(spark, rows[200:]).repartition(3))
+    assert_same_rows(remove_repeated_bytes(docs), without_repeated_bytes(rows, 200))
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_no_documents_give_no_rows(spark, remove):
     assert remove(documents(spark, [])).collect() == []
