@@ -26,6 +26,12 @@ _HIT_LISTS = "query_id long, hits array<struct<cost: double, doc_id: long>>"
 # The tasks' hits are merged in this many groups first, so that no query gathers a list from every task.
 _MERGE_GROUPS = 512
 
+# A task searches up to about this many shards in turn, so that the hits of the first prune in the others.
+_TASK_SHARDS = 12
+
+# Fewer tasks than this would leave cores idle while the longest ones finish.
+_TASKS_PER_CORE = 4
+
 
 class SearchIndex:
     """An inverted index of all documents' words, with A-Z in lower case, kept in the shared folder.
@@ -44,6 +50,8 @@ class SearchIndex:
         self._shards = checkpointed(_named(docs).mapInArrow(invert, SHARD_COLUMNS))
         lengths = self._shards.select(F.explode("lengths").alias("length"))
         self._documents, self._mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(_TASKS_PER_CORE * cores, self._shards.count() // _TASK_SHARDS)
 
     def search(
         self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 2_000_000
@@ -74,26 +82,27 @@ class SearchIndex:
     def _search_block(self, weighted: DataFrame, k: int, k1: float, b: float) -> DataFrame:
         table = weighted.select("query_id", "term", "weight").toArrow().sort_by("query_id")
         owners, terms, weights = (column.to_numpy() for column in table.columns)
-        firsts, (terms, codes) = run_starts(owners), np.unique(terms, return_inverse=True)
-        block = (owners[firsts], np.append(firsts, len(owners)), terms, codes.astype(np.int32), weights)
+        firsts, (terms, examples, codes) = run_starts(owners), np.unique(terms, return_index=True, return_inverse=True)
+        block = (owners[firsts], np.append(firsts, len(owners)), terms, codes.astype(np.int32), weights[examples])
         shared = weighted.sparkSession.sparkContext.broadcast(block)
         schema, mean_length = arrow_schema(_HIT_LISTS), self._mean_length or 1.0
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             query_ids, bounds, terms, codes, weights = shared.value
-            best = [Hits()] * len(query_ids)
+            # Queries with the same commonest term tend to be of one language, and to ask for the same lists.
+            order = np.argsort(np.minimum.reduceat(weights[codes], bounds[:-1]))
+            query_ids, queries = query_ids[order], [codes[bounds[query] : bounds[query + 1]] for query in order]
+            best = [Hits()] * len(queries)
             for row in (row for batch in batches for row in batch.to_struct_array()):
                 shard = Shard(row, mean_length, k1, b)
-                lists = shard.lists_of(terms)
-                for query, own in enumerate(map(slice, bounds[:-1], bounds[1:])):
-                    best[query] = shard.search(lists[codes[own]], weights[own], k, best[query])
+                best = shard.search_all(shard.lists_of(terms), weights, queries, k, best)
             counts = [len(hits.scores) for hits in best]
             if any(counts):
                 doc_ids, scores = map(np.concatenate, zip(*best))
                 hits = pa.StructArray.from_arrays([-scores * SCORE_UNIT, doc_ids], ["cost", "doc_id"])
                 yield pa.record_batch([query_ids, list_array(hits, bounds_of(counts))], schema=schema)
 
-        by_task = self._shards.mapInArrow(search, _HIT_LISTS)
+        by_task = self._shards.coalesce(self._tasks).mapInArrow(search, _HIT_LISTS)
         grouped = by_task.groupBy("query_id", F.pmod(F.hash("hits"), F.lit(_MERGE_GROUPS))).agg(_best(k))
         found = checkpointed(grouped.groupBy("query_id").agg(_best(k)))
         shared.destroy()

@@ -2,8 +2,9 @@
 
 The pruning is that of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011), with
 arrays in place of cursors, since whole documents serve as queries and have hundreds of terms. Every list knows its
-greatest impact, and long lists know it per block of documents. A document is a pivot, and has its long lists read,
-only while the sum of these bounds reaches the k-th best score so far. That threshold rises as pivots are scored.
+greatest impact, long lists know it per block of documents, and middling ones per document. A document is a pivot,
+and has those lists read, only while the sum of these bounds reaches the k-th best score so far. That threshold rises
+as pivots are scored. The bounds are summed for many queries at once, as a product of matrices.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from farelake.llm.arrays import bounds_of, list_array, owners_of, ranges, run_starts
+from farelake.llm.arrays import binary_array, bounds_of, list_array, owners_of, run_starts
 from farelake.llm.texts import Words, string_hashes
 
 SHARD_COLUMNS = (
@@ -27,8 +28,22 @@ SCORE_UNIT = 2.0**-32
 
 _BLOCK_DOCS = 8
 
-# A list is long if it holds more than this share of a shard's documents.
+# A list is long, or else middling, if it holds more than this share of a shard's documents.
 _LONG_SHARE = 0.2
+_MIDDLING_SHARE = 0.06
+
+# Such lists are laid out as a table of at most this size. Those that do not fit are read whole, like short ones.
+_TABLE_LISTS = 512
+_TABLE_CELLS = 1 << 22
+
+# Bounds are summed for this many queries at once, or for fewer if that gives more sums than this.
+_BATCH_QUERIES = 128
+_BATCH_CELLS = 1 << 20
+
+# Bounds are summed in single precision, and raised by more than a sum over the table's lists can lose by that.
+_BOUND_FACTOR = 1.0001
+
+_POSTING = np.dtype([("doc", np.intp), ("units", float)])
 
 
 class Hits(NamedTuple):
@@ -106,21 +121,12 @@ class Shard:
         self._doc_ids, lengths, self._terms, self._holders = (
             row[name].values.to_numpy() for name in ("doc_ids", "lengths", "terms", "holders")
         )
-        self._starts, self._k1 = bounds_of(self._holders), k1
+        self._starts = bounds_of(self._holders)
         self._postings, counts = (_unpack(row[name], self._starts[-1]) for name in ("postings", "counts"))
-        self._damping = np.maximum(k1 * (1 - b + b * lengths / mean_length), np.finfo(float).tiny)
-        self._impacts = self._impact(counts, self._damping[self._postings])
-        self._list_maxima = np.maximum.reduceat(self._impacts, self._starts[:-1])
-
-        long_lists = np.flatnonzero(self._holders > _LONG_SHARE * len(lengths))
-        self._long_number = np.full(len(self._terms), -1, np.int32)
-        self._long_number[long_lists] = np.arange(len(long_lists))
-        self._long_counts = np.zeros((len(lengths), len(long_lists)), counts.dtype)
-        self._block_maxima = np.zeros((len(long_lists), -(-len(lengths) // _BLOCK_DOCS)))
-        for number, term in enumerate(long_lists):
-            places = slice(self._starts[term], self._starts[term + 1])
-            self._long_counts[self._postings[places], number] = counts[places]
-            np.maximum.at(self._block_maxima[number], self._postings[places] // _BLOCK_DOCS, self._impacts[places])
+        damping = np.maximum(k1 * (1 - b + b * lengths / mean_length), np.finfo(float).tiny)
+        self._impacts = damping.take(self._postings)
+        self._impacts += counts
+        np.divide(counts * (k1 + 1.0), self._impacts, out=self._impacts)
         self.pivots_scored = 0
 
     def lists_of(self, terms: np.ndarray) -> np.ndarray:
@@ -130,39 +136,93 @@ class Shard:
 
     def search(self, lists: np.ndarray, weights: np.ndarray, k: int, best: Hits) -> Hits:
         """The ``k`` best of this shard's matching documents and of ``best``, whose scores prune from the start."""
-        lists, weights = lists[lists >= 0], weights[lists >= 0] / SCORE_UNIT
-        # Rounding adds less than a unit per term.
-        margin = len(lists)
-        if weights @ self._list_maxima[lists] + margin < _threshold(best, k):
-            return best
-
-        numbers = self._long_number[lists]
-        is_short = numbers < 0
-        known = self._read_lists(lists[is_short], weights[is_short])
-        numbers, weights = numbers[~is_short], weights[~is_short]
-        bounds = known + np.repeat(weights @ self._block_maxima[numbers], _BLOCK_DOCS)[: len(known)]
-
-        pivots, batch = np.flatnonzero(bounds >= max(_threshold(best, k) - margin, 0.5)), 2 * k
+        return self.search_all(lists, weights, [np.arange(len(lists))], k, [best])[0]
+
+    def search_all(
+        self, lists: np.ndarray, weights: np.ndarray, queries: list[np.ndarray], k: int, best: list[Hits]
+    ) -> list[Hits]:
+        """``search`` for queries that point into ``lists`` and ``weights``. It is quickest if neighbours are alike."""
+        list_weights = np.zeros(len(self._terms))
+        list_weights[lists[lists >= 0]] = weights[lists >= 0] / SCORE_UNIT
+        weighted = _WeightedLists(self._starts, self._postings, self._impacts, list_weights, len(self._doc_ids))
+        found, step = [], max(min(_BATCH_QUERIES, _BATCH_CELLS // len(self._doc_ids)), 1)
+        for first in range(0, len(queries), step):
+            batch = [own[own >= 0] for own in map(lists.take, queries[first : first + step])]
+            for own, asked, bounds, hits in zip(batch, *weighted.table_bounds(batch), best[first : first + step]):
+                if weighted.maxima.take(own).sum() >= _threshold(hits, k):
+                    hits = self._score_pivots(weighted, asked, weighted.read_short_lists(own), bounds, k, hits)
+                found.append(hits)
+        return found
+
+    def _score_pivots(
+        self, weighted: _WeightedLists, asked: np.ndarray, known: np.ndarray, rest: np.ndarray, k: int, best: Hits
+    ) -> Hits:
+        bounds = known + rest
+        pivots, batch = np.flatnonzero(bounds >= _threshold(best, k)), 2 * k
         while len(pivots):
             if len(pivots) > batch:
                 pivots = pivots[np.argpartition(-bounds[pivots], batch)]
             docs, pivots, batch = pivots[:batch], pivots[batch:], 4 * batch
-            impacts = self._impact(self._long_counts[docs[:, None], numbers], self._damping[docs, None])
-            best = _keep_best(best, self._doc_ids[docs], known[docs] + np.rint(impacts * weights).sum(axis=1), k)
-            pivots = pivots[bounds[pivots] + margin >= _threshold(best, k)]
+            scores = known[docs] + weighted.table[docs] @ asked
+            if scores.max() >= _threshold(best, k):
+                best = _keep_best(best, self._doc_ids.take(weighted.stored_numbers[docs], mode="clip"), scores, k)
+                pivots = pivots[bounds[pivots] >= _threshold(best, k)]
             self.pivots_scored += len(docs)
         return best
 
-    def _read_lists(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What short lists add to each document. A posting of theirs is a block of its own, so its bound is exact."""
-        holders = self._holders[lists]
-        places = ranges(self._starts[lists], holders)
-        added = self._impacts.take(places)
-        added *= np.repeat(weights, holders)
-        return np.bincount(self._postings.take(places), np.rint(added, out=added), len(self._doc_ids))
 
-    def _impact(self, counts: np.ndarray, damping: np.ndarray) -> np.ndarray:
-        return counts * (self._k1 + 1.0) / (counts + damping)
+class _WeightedLists:
+    """A shard's lists with the units that each posting adds to a score, which are the same for all queries.
+
+    Documents are numbered anew, the first of every block first, so that the blocks' bounds are added as whole rows.
+    The last block is filled up with documents that hold nothing.
+    """
+
+    def __init__(self, starts: np.ndarray, docs: np.ndarray, impacts: np.ndarray, weights: np.ndarray, count: int):
+        holders, blocks = np.diff(starts), -(-count // _BLOCK_DOCS)
+        self.stored_numbers = np.arange(blocks * _BLOCK_DOCS).reshape(blocks, _BLOCK_DOCS).T.ravel()
+        postings = np.empty(len(docs), _POSTING)
+        postings["doc"] = np.argsort(self.stored_numbers)[docs]
+        np.rint(np.multiply(impacts, np.repeat(weights, holders), out=postings["units"]), out=postings["units"])
+        self.maxima = np.maximum.reduceat(postings["units"], starts[:-1])
+
+        tabled = np.flatnonzero((holders > _MIDDLING_SHARE * count) & (weights > 0))
+        tabled = tabled[np.argsort(-holders[tabled])][: min(_TABLE_LISTS, _TABLE_CELLS // count)]
+        self._columns = np.full(len(holders), -1, np.int16)
+        self._columns[tabled] = np.arange(len(tabled))
+        self.table = np.zeros((blocks * _BLOCK_DOCS, len(tabled)))
+        rough = np.zeros(self.table.shape[::-1], np.float32)
+        for column, number in enumerate(tabled):
+            own = postings[starts[number] : starts[number + 1]]
+            self.table[own["doc"], column] = rough[column, own["doc"]] = own["units"]
+        long = np.count_nonzero(holders[tabled] > _LONG_SHARE * count)
+        self._block_maxima, self._middling = rough[:long].reshape(long, _BLOCK_DOCS, blocks).max(axis=1), rough[long:]
+
+        # As byte strings, lists are fetched by copying them whole, not posting by posting.
+        short = np.flatnonzero((self._columns < 0) & (weights != 0))
+        packed = binary_array(postings.view(np.uint8), starts * _POSTING.itemsize)
+        self._short_lists = np.full(len(holders), b"", object)
+        self._short_lists[short] = packed.take(short).to_numpy(zero_copy_only=False)
+
+    def table_bounds(self, queries: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, a 1 for each column of ``table`` that it asks for, and the most that these add to a document."""
+        asked = np.zeros((len(queries), self.table.shape[1] + 1))
+        for marks, lists in zip(asked, queries):
+            marks[self._columns.take(lists)] = 1
+        asked = asked[:, :-1]
+        long, middling = np.hsplit((asked * _BOUND_FACTOR).astype(np.float32), [len(self._block_maxima)])
+        used = np.flatnonzero(middling.any(axis=0))
+        bounds = (middling[:, used] @ self._middling[used]).reshape(len(queries), _BLOCK_DOCS, -1)
+        bounds += (long @ self._block_maxima)[:, None]
+        return asked, bounds.reshape(len(queries), -1)
+
+    def read_short_lists(self, lists: np.ndarray) -> np.ndarray:
+        """What those of the lists that are not in ``table`` add to each document, exactly."""
+        postings = np.frombuffer(b"".join(self._short_lists.take(lists).tolist()), _POSTING)
+        known = np.zeros(len(self.table))
+        # A type that was pickled with the task is a copy of NumPy's own, and would miss the fast loop of ``at``.
+        np.add.at(known, postings["doc"], postings["units"].view(np.float64))
+        return known
 
 
 def _threshold(best: Hits, k: int) -> float:

@@ -49,3 +49,18 @@ def test_most_documents_are_never_scored():
     hits = shard.search(lists, np.log(3001 / row["holders"].values.to_numpy()[lists]), 10, Hits())
     assert hits.doc_ids[0] == 0
     assert shard.pivots_scored < 1000
+
+
+def test_queries_searched_together_get_the_hits_of_scoring_everything():
+    rng = random.Random(7)
+    rows = [(doc_id, " ".join(prose(rng, rng.randrange(1, 120)))) for doc_id in range(301)]
+    part = pa.record_batch(list(map(list, zip(*rows))), names=["doc_id", "text"])
+    tally, columns = tally_terms(part), next(build_shards([part], 10**9))
+    row = dict(zip(["doc_ids", "lengths", "terms", "holders", "postings", "counts"], (column[0] for column in columns)))
+    shard, holders = Shard(row, tally.lengths.mean(), 1.2, 0.75), np.bincount(tally.codes)
+    weights = np.log1p((len(rows) - holders + 0.5) / (holders + 0.5))
+    queries = [tally.codes[tally.docs == doc] for doc in range(150)]
+    found = shard.search_all(shard.lists_of(tally.terms), weights, queries, 5, [Hits()] * len(queries))
+    expected = best_by_bm25(rows, rows[:150], 5)
+    assert [doc_id for hits in found for doc_id in hits.doc_ids] == [hit[2] for hit in expected]
+    assert shard.pivots_scored < len(queries) * len(rows) / 3
