@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake import DateRange, RunOptions
 from farelake.events import select_travels
+from farelake.functions.day_arrays import mean, total
 from farelake.gold.card_state import publish_day, with_figures
 from farelake.gold.cumulated import backfill_cumulated
 from farelake.gold.daily import daily_activity
@@ -24,7 +26,7 @@ from farelake.silver.load import import_events
 from farelake.sources.landing import LandingFolder
 from farelake.sources.layouts import ARRAY_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS
 from tests.plans import plan_of, shuffled_columns
-from tests.rows import events_of, jan, land, random_events, raw, state, state_of
+from tests.rows import events_of, frame, jan, land, random_events, raw, state, state_of
 
 ROWS = 60_000
 
@@ -153,3 +155,29 @@ def test_nameless_state_rows_are_spread_in_the_fold(spark, skewed):
 def test_large_date_is_written_by_many_tasks(spark, lake):
     silver = import_events(lake, events_of(spark, random_events(1, 5000, days=1)))
     assert silver.footprints()[jan(1)].files > 1
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The path and plan of every Parquet write, and how many files each of its tasks may keep open."""
+    made, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        open_files = int(writer._df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        made.append(SimpleNamespace(path=path, plan=plan_of(writer._df), open_files=open_files))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return made
+
+
+def test_snapshots_are_written_without_being_sorted_by_date(spark, lake, writes):
+    backfill_cumulated(lake, daily_activity(events_of(spark, random_events(1, 20))), DateRange(jan(1), jan(24)))
+    assert writes[-1].open_files > 24
+
+
+def test_sums_and_means_skip_nulls_in_arrays_of_any_length(spark):
+    arrays = [[], [None], [None, 4], [*range(30)], [1] * 33 + [None], [None] * 31 + [5]]
+    rows = frame(spark, {"days": "array<bigint>"}, [(days,) for days in arrays])
+    figures = rows.select(total("days"), mean("days"), total("days", 7)).collect()
+    assert figures == [(None,) * 3, (None,) * 3, (4, 4, 4), (435, 14.5, 21), (33, 1, 7), (5, 5, None)]
