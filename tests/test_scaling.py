@@ -15,6 +15,7 @@ from farelake.functions.day_arrays import mean, total
 from farelake.gold.card_state import publish_day, with_figures
 from farelake.gold.cumulated import backfill_cumulated
 from farelake.gold.daily import daily_activity
+from farelake.gold.restate import repair_late_travels
 from farelake.gold.travels import load_travels
 from farelake.operators.joins import look_up
 from farelake.operators.neighbours import consecutive_pairs
@@ -181,3 +182,26 @@ def test_sums_and_means_skip_nulls_in_arrays_of_any_length(spark):
     rows = frame(spark, {"days": "array<bigint>"}, [(days,) for days in arrays])
     figures = rows.select(total("days"), mean("days"), total("days", 7)).collect()
     assert figures == [(None,) * 3, (None,) * 3, (4, 4, 4), (435, 14.5, 21), (33, 1, 7), (5, 5, None)]
+
+
+@pytest.fixture
+def repair(spark, lake, writes):
+    """A function that restates 20 stored snapshots for late travels, and returns what it wrote."""
+    period, events, late = DateRange(jan(1), jan(20)), random_events(1, 20), random_events(2, 20)
+    backfill_cumulated(lake, daily_activity(events_of(spark, events)), period)
+
+    def run():
+        writes.clear()
+        repair_late_travels(lake, daily_activity(events_of(spark, events + late)), events_of(spark, late), period, "a")
+        return writes
+
+    return run
+
+
+def shuffled_snapshots(writes) -> list[str]:
+    shuffles = (columns for write in writes for columns in shuffled_columns(write.plan))
+    return [columns for columns in shuffles if "activity_array" in columns and "snapshot_date" in columns]
+
+
+def test_repair_shuffles_no_snapshots_but_those_of_forked_cards(repair):
+    assert not shuffled_snapshots(write for write in repair() if "is_forked" not in write.plan)
