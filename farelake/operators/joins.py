@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.session import checkpointed
+
 
 def look_up(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``rows.join(per_key, on, how)``, for inner and left joins with one row per key on the right.
@@ -20,6 +22,12 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "
     return rows.join(per_key.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Compute ``rows`` once, and have joins broadcast them unless there are more than ``at_most``."""
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= at_most else rows.hint("merge")
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct ``rows`` that are not in ``seen``: ``rows.subtract(seen)`` with one shuffle, not two."""
     both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.dates import distinct_dates
-from farelake.operators.joins import look_up, unseen_rows
-from farelake.session import checkpointed, session_setting
+from farelake.operators.joins import broadcast_if_few, look_up, unseen_rows
+from farelake.session import bounded_tasks, checkpointed, session_setting
 from farelake.sources.commits import REPLACED, STAGING, Change, CommitLog, unique_name
 from farelake.sources.layouts import Layout, ddl
 from farelake.sources.storage import Storage
@@ -26,6 +26,10 @@ _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+# A page is 32,768 rows of a file, whose bitmap takes 4 KB. Up to 128 MB of them are broadcast.
+_PAGE = ["_file", "_page"]
+_BROADCAST_PAGES = 1 << 15
+
 
 class _Everything:
     def __contains__(self, _day: object) -> bool:
@@ -120,18 +124,21 @@ class Table:
     def find(self, keys: DataFrame, dates: Dates = EVERYTHING) -> Found:
         """Search the chosen dates for rows that equal one of the ``keys`` in its columns, reading only those.
 
-        Rows are joined by file and key, so that a key with very many rows meets in no task but file by file.
+        Only keys are shuffled. The places of the hits come back as bitmaps, which pick the rows as the files are read.
         """
-        hits, located = keys, [*keys.columns, "_file"]
-        files = Files(self._entries(dates))
+        marks, files = keys, Files(self._entries(dates))
         if files:
-            stored_keys = self._with_file(files).select(*located).distinct()
-            hits = checkpointed(look_up(stored_keys, keys, keys.columns, "left_semi"))
-            files = self._as_files([unquote(row[0]) for row in hits.select("_file").distinct().collect()])
+            stored = self._with_places(files).select(*keys.columns, *_PAGE, "_bit")
+            hits = look_up(stored, keys, keys.columns, "left_semi").repartition(*_PAGE)
+            with bounded_tasks(self.spark, stored.count()):
+                bitmaps = hits.groupBy(*_PAGE).agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+                marks = broadcast_if_few(bitmaps, _BROADCAST_PAGES)
+            files = self._as_files([unquote(row[0]) for row in marks.select("_file").distinct().collect()])
         if not files:
             return Found(files, self.read(files), self.read(files))
-        rows = self._with_file(files)
-        return Found(files, *(look_up(rows, hits, located, how).drop("_file") for how in ("left_semi", "left_anti")))
+        rows = self._with_places(files).join(marks, _PAGE, "left")
+        is_hit = F.expr("getbit(int(conv(hex(substring(_marks, int(_bit DIV 8) + 1, 1)), 16, 10)), _bit % 8) <=> 1")
+        return Found(files, *(rows.where(side).select(*self.layout.columns) for side in (is_hit, ~is_hit)))
 
     def unseen(self, rows: DataFrame, telling: Sequence[str]) -> DataFrame:
         """The distinct ``rows`` that the table lacks. Its own are narrowed down by the ``telling`` columns first."""
@@ -198,9 +205,14 @@ class Table:
     def _change(self, staged: str, replace: Dates | Files) -> Change:
         return Change(self.name, self.location, staged, self._storage.names(staged), self._entries(replace))
 
-    def _with_file(self, files: Files) -> DataFrame:
-        depth = 2 if self.layout.date_column else 1
-        return self.read(files).withColumn("_file", F.substring_index("_metadata.file_path", "/", -depth))
+    def _with_places(self, files: Files) -> DataFrame:
+        depth, number = 2 if self.layout.date_column else 1, F.col("_metadata.row_index") + 1
+        return self.read(files).select(
+            "*",
+            F.substring_index("_metadata.file_path", "/", -depth).alias("_file"),
+            F.bitmap_bucket_number(number).alias("_page"),
+            F.bitmap_bit_position(number).alias("_bit"),
+        )
 
     def _as_files(self, paths: list[str]) -> Files:
         """Name a date by its folder if all its files are chosen, so that replacing them leaves no empty one."""

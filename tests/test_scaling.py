@@ -25,7 +25,7 @@ from farelake.plans.nightly import run_active_users
 from farelake.session import checkpointed
 from farelake.silver.load import import_events
 from farelake.sources.landing import LandingFolder
-from farelake.sources.layouts import ARRAY_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS
+from farelake.sources.layouts import ARRAY_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS, Layout
 from tests.plans import plan_of, shuffled_columns
 from tests.rows import events_of, frame, jan, land, random_events, raw, state, state_of
 
@@ -205,3 +205,13 @@ def shuffled_snapshots(writes) -> list[str]:
 
 def test_repair_shuffles_no_snapshots_but_those_of_forked_cards(repair):
     assert not shuffled_snapshots(write for write in repair() if "is_forked" not in write.plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_found_rows_are_told_from_the_others_without_a_shuffle(spark, lake):
+    table = lake.table(Layout("gold.numbers", {"id": "bigint"}))
+    table.write(spark.range(70_000, numPartitions=2), rebalance=False)
+    found = table.find(spark.range(0, 90_000, 7))
+    assert shuffles_of(found.matching) == shuffles_of(found.others) == 0
+    assert found.matching.groupBy(F.expr("id % 7 = 0")).count().collect() == [(True, 10_000)]
+    assert found.others.groupBy(F.expr("id % 7 = 0")).count().collect() == [(False, 60_000)]
