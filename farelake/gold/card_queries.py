@@ -18,6 +18,7 @@ from farelake.gold.daily import backfill_daily, daily_activity, load_daily, merg
 from farelake.gold.restate import repair_late_travels
 from farelake.gold.state_audit import check_continuity
 from farelake.plans.load_window import RunOptions
+from farelake.session import bounded_tasks
 from farelake.silver.conform import conform
 from farelake.silver.queries import ALL_EVENTS_SQL, TYPED_BRONZE_SQL
 from farelake.sources.dataset import QUARTER, YEAR_TO_DATE, read_bronze, read_events, read_table
@@ -179,7 +180,8 @@ def cumulated_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter's snapshots that the late travels among the raw rows restate, with new and old figures."""
     lake, events = Lake.scratch(spark), read_events(spark, data_dir)
     arrivals = conform(read_bronze(spark, data_dir)).drop(SOURCE_PATH)
-    backfill_cumulated(lake, daily_activity(events), QUARTER)
+    with bounded_tasks(spark, events.count()):
+        backfill_cumulated(lake, daily_activity(events), QUARTER)
     repair_late_travels(lake, daily_activity(events.unionByName(arrivals)), arrivals, QUARTER, delivery="april")
     return lake.read(RESTATEMENTS).drop("delivery")
 

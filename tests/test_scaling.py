@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farelake import DateRange, RunOptions
-from farelake.events import select_travels
+from farelake.events import EVENT_COLUMNS, select_travels
 from farelake.functions.day_arrays import mean, total
+from farelake.gold import card_queries
 from farelake.gold.card_state import publish_day, with_figures
 from farelake.gold.cumulated import backfill_cumulated
 from farelake.gold.daily import daily_activity
@@ -25,9 +27,9 @@ from farelake.plans.nightly import run_active_users
 from farelake.session import checkpointed
 from farelake.silver.load import import_events
 from farelake.sources.landing import LandingFolder
-from farelake.sources.layouts import ARRAY_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS, Layout
+from farelake.sources.layouts import ARRAY_COLUMNS, BRONZE_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS, Layout
 from tests.plans import plan_of, shuffled_columns
-from tests.rows import events_of, frame, jan, land, random_events, raw, state, state_of
+from tests.rows import arrow_table, as_raw, events_of, frame, jan, land, random_events, raw, state, state_of
 
 ROWS = 60_000
 
@@ -215,3 +217,32 @@ def test_found_rows_are_told_from_the_others_without_a_shuffle(spark, lake):
     assert shuffles_of(found.matching) == shuffles_of(found.others) == 0
     assert found.matching.groupBy(F.expr("id % 7 = 0")).count().collect() == [(True, 10_000)]
     assert found.others.groupBy(F.expr("id % 7 = 0")).count().collect() == [(False, 60_000)]
+
+
+@pytest.fixture
+def tasks_of(spark, tmp_path, monkeypatch, writes):
+    """A function that runs a query on events that are worth ``tasks``, and lists the sizes of its shuffles."""
+    tasks = spark.sparkContext.defaultParallelism + 9
+    events, late = random_events(1, 50 * tasks), [as_raw(row, "a.csv") for row in random_events(2, 50 * tasks)]
+    pq.write_table(arrow_table(EVENT_COLUMNS, events), tmp_path / "silver_events.parquet")
+    pq.write_table(arrow_table(BRONZE_COLUMNS, late), tmp_path / "bronze_events.parquet")
+    monkeypatch.setattr("farelake.session.TASK_ROWS", 50)
+
+    def run(query, folder: str) -> set[int]:
+        query(spark, str(tmp_path))
+        plans = " ".join(write.plan for write in writes if folder in write.path)
+        return set(map(int, re.findall(r"partitioning\(.*, (\d+)\), (?:ENSURE|REPARTITION)", plans)))
+
+    run.tasks = tasks
+    return run
+
+
+@pytest.mark.parametrize(
+    "query, folder",
+    [
+        (card_queries.cumulated_late_repair, "cumulated_activity"),
+    ],
+)
+def test_more_events_get_more_tasks_and_not_larger_ones(spark, tasks_of, query, folder):
+    assert tasks_of.tasks in tasks_of(query, folder)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
