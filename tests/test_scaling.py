@@ -26,6 +26,7 @@ from farelake.places.flows import balance_moves
 from farelake.plans.nightly import run_active_users
 from farelake.session import checkpointed
 from farelake.silver.load import import_events
+from farelake.silver.queries import silver_upsert
 from farelake.sources.landing import LandingFolder
 from farelake.sources.layouts import ARRAY_COLUMNS, BRONZE_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS, Layout
 from tests.plans import plan_of, shuffled_columns
@@ -246,3 +247,7 @@ def tasks_of(spark, tmp_path, monkeypatch, writes):
 def test_more_events_get_more_tasks_and_not_larger_ones(spark, tasks_of, query, folder):
     assert tasks_of.tasks in tasks_of(query, folder)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_merge_sizes_its_tasks_by_the_stored_and_the_delivered_events(tasks_of):
+    assert 2 * tasks_of.tasks in tasks_of(silver_upsert, "checkpoint")
