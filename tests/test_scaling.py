@@ -24,6 +24,7 @@ from farelake.operators.neighbours import consecutive_pairs
 from farelake.operators.pagerank import transition_shares
 from farelake.places.flows import balance_moves
 from farelake.plans.nightly import run_active_users
+from farelake.plans.queries import lake_end_to_end
 from farelake.session import checkpointed
 from farelake.silver.load import import_events
 from farelake.silver.queries import silver_upsert
@@ -242,6 +243,7 @@ def tasks_of(spark, tmp_path, monkeypatch, writes):
     "query, folder",
     [
         (card_queries.cumulated_late_repair, "cumulated_activity"),
+        (lake_end_to_end, "gold"),
     ],
 )
 def test_more_events_get_more_tasks_and_not_larger_ones(spark, tasks_of, query, folder):
