@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from farelake.events import EVENT_COLUMNS, EVENT_KEY, RAW_FIELDS, SOURCE_PATH, select_travels
 from farelake.functions.parsing import is_blank
-from farelake.operators.joins import look_up
-from farelake.session import checkpointed
+from farelake.operators.joins import key_hashes, look_up, narrow_down
+from farelake.session import bounded_tasks, checkpointed
 from farelake.silver.conform import conform, is_good_row, typed_columns
 
 
@@ -70,10 +70,13 @@ def reconcile_with_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
     # Silver is far larger than a delivery. Cutting it down by a hash of the key first leaves only
     # a few rows for the exact comparisons, which a collision cannot mislead.
-    key_hash = F.xxhash64(*EVENT_KEY).alias("key_hash")
-    delivered_keys = delivered.select(key_hash).distinct()
-    stored = silver.select(*EVENT_COLUMNS, key_hash).distinct()
-    related = checkpointed(look_up(stored, delivered_keys, ["key_hash"], "left_semi"))
+    with bounded_tasks(silver.sparkSession, silver.count() + bronze.count()):
+        shared = key_hashes(delivered, EVENT_KEY).join(key_hashes(silver, EVENT_KEY), "key_hash", "left_semi")
+        related = checkpointed(narrow_down(silver.select(*EVENT_COLUMNS), shared.distinct(), EVENT_KEY).distinct())
+        return checkpointed(_count_verdicts(delivered, related))
+
+
+def _count_verdicts(delivered: DataFrame, related: DataFrame) -> DataFrame:
     stored_rows = related.select(*EVENT_COLUMNS).withColumn("same_row", F.lit(True))
     stored_keys = related.select(*EVENT_KEY).dropna().distinct().withColumn("same_key", F.lit(True))
 

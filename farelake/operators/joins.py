@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from farelake.session import checkpointed
 
+# Spark's table of this many hashes takes about 400 MB.
+_BROADCAST_HASHES = 6_000_000
+
 
 def look_up(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``rows.join(per_key, on, how)``, for inner and left joins with one row per key on the right.
@@ -28,6 +31,20 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= at_most else rows.hint("merge")
 
 
+def key_hashes(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each row's 64-bit ``key_hash``, which is far cheaper to shuffle than its ``on`` columns."""
+    return rows.select(F.xxhash64(*on).alias("key_hash"))
+
+
+def narrow_down(rows: DataFrame, hashes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows with one of some distinct ``key_hashes``, which may include a stray one whose key only hashes alike.
+
+    ``rows`` are not shuffled, unless there are too many hashes to broadcast.
+    """
+    wanted = broadcast_if_few(hashes.select("key_hash"), _BROADCAST_HASHES)
+    return rows.join(wanted, F.xxhash64(*on) == F.col("key_hash"), "left_semi")
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct ``rows`` that are not in ``seen``: ``rows.subtract(seen)`` with one shuffle, not two."""
     both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))

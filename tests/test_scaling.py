@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farelake import DateRange, RunOptions
+from farelake.bronze.audits import reconcile_with_silver
 from farelake.events import EVENT_COLUMNS, select_travels
 from farelake.functions.day_arrays import mean, total
 from farelake.gold import card_queries
@@ -31,7 +32,7 @@ from farelake.silver.queries import silver_upsert
 from farelake.sources.landing import LandingFolder
 from farelake.sources.layouts import ARRAY_COLUMNS, BRONZE_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS, Layout
 from tests.plans import plan_of, shuffled_columns
-from tests.rows import arrow_table, as_raw, events_of, frame, jan, land, random_events, raw, state, state_of
+from tests.rows import arrow_table, as_raw, bronze_of, events_of, frame, jan, land, random_events, raw, state, state_of
 
 ROWS = 60_000
 
@@ -253,3 +254,10 @@ def test_more_events_get_more_tasks_and_not_larger_ones(spark, tasks_of, query,
 
 def test_merge_sizes_its_tasks_by_the_stored_and_the_delivered_events(tasks_of):
     assert 2 * tasks_of.tasks in tasks_of(silver_upsert, "checkpoint")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_reconciling_cuts_silver_down_before_it_shuffles_whole_rows(spark, writes):
+    reconcile_with_silver(bronze_of(spark, [raw()]), events_of(spark, random_events(1, 20)))
+    plan = next(write.plan for write in writes if "producto" in "".join(shuffled_columns(write.plan)))
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
