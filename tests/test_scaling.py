@@ -245,6 +245,7 @@ def tasks_of(spark, tmp_path, monkeypatch, writes):
     [
         (card_queries.cumulated_late_repair, "cumulated_activity"),
         (lake_end_to_end, "gold"),
+        (card_queries.cumulated_backfill, "cumulated_activity"),
     ],
 )
 def test_more_events_get_more_tasks_and_not_larger_ones(spark, tasks_of, query, folder):
