@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.times import seconds_between
 from farelake.places.runs import RUN, assign_runs, place_taps
+from farelake.session import bounded_tasks, checkpointed
 
 
 def measure_headways(
@@ -20,7 +21,12 @@ def measure_headways(
     evenly, and grows towards the whole of it as they come in pairs, at most ``bunched`` apart. Gaps longer than
     ``service_break`` count in every figure, and are also reported as ``breaks``. The night is not a gap.
     """
-    _, taps = place_taps(events)
+    with bounded_tasks(events.sparkSession, events.count()):
+        _, taps = place_taps(events)
+        return checkpointed(_summarise_gaps(taps, bunched, service_break))
+
+
+def _summarise_gaps(taps: DataFrame, bunched: timedelta, service_break: timedelta) -> DataFrame:
     at_stop = Window.partitionBy("id_ruta", "direction", "position", "day").orderBy("second")
     gap = F.col("gap")
     is_break = gap > service_break.total_seconds()

@@ -24,6 +24,7 @@ from farelake.operators.joins import look_up
 from farelake.operators.neighbours import consecutive_pairs
 from farelake.operators.pagerank import transition_shares
 from farelake.places.flows import balance_moves
+from farelake.places.queries import route_headways
 from farelake.plans.nightly import run_active_users
 from farelake.plans.queries import lake_end_to_end
 from farelake.session import checkpointed
@@ -246,6 +247,7 @@ def tasks_of(spark, tmp_path, monkeypatch, writes):
         (card_queries.cumulated_late_repair, "cumulated_activity"),
         (lake_end_to_end, "gold"),
         (card_queries.cumulated_backfill, "cumulated_activity"),
+        (route_headways, "checkpoint"),
     ],
 )
 def test_more_events_get_more_tasks_and_not_larger_ones(spark, tasks_of, query, folder):
