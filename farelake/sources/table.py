@@ -10,7 +10,7 @@ from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.dates import distinct_dates
@@ -126,10 +126,18 @@ class Table:
 
         Only keys are shuffled. The places of the hits come back as bitmaps, which pick the rows as the files are read.
         """
+        return self._find(keys, keys.columns, dates)
+
+    def find_alike(self, rows: DataFrame, columns: Sequence[str], dates: Dates) -> Found:
+        """``find`` by a 64-bit hash of some columns. It shuffles less, but a stray key may come to match too."""
+        key_hash = F.xxhash64(*(F.col(name).cast(self.layout.columns[name]) for name in columns)).alias("key_hash")
+        return self._find(rows.select(key_hash), [key_hash], dates)
+
+    def _find(self, keys: DataFrame, stored_key: Sequence[str | Column], dates: Dates) -> Found:
         marks, files = keys, Files(self._entries(dates))
         if files:
-            stored = self._with_places(files).select(*keys.columns, *_PAGE, "_bit")
-            hits = look_up(stored, keys, keys.columns, "left_semi").repartition(*_PAGE)
+            stored = self._with_places(files).select(*stored_key, *_PAGE, "_bit")
+            hits = look_up(stored, keys.distinct(), keys.columns).repartition(*_PAGE)
             with bounded_tasks(self.spark, stored.count()):
                 bitmaps = hits.groupBy(*_PAGE).agg(F.bitmap_construct_agg("_bit").alias("_marks"))
                 marks = broadcast_if_few(bitmaps, _BROADCAST_PAGES)
@@ -150,9 +158,15 @@ class Table:
 
         Only files that hold one of the keys are rewritten. A key must always come with the same date.
         """
-        rows = checkpointed(self._cast(rows))
-        found = self.find(rows.select(*keys), distinct_dates(rows, self.layout.date_column))
-        return self.stage(found.others.unionByName(combine(found.matching.unionByName(rows))), found.files)
+        rows, day = checkpointed(self._cast(rows)), self.layout.date_column
+        found = self.find_alike(rows, keys, distinct_dates(rows, day))
+        both = found.matching.unionByName(rows)
+        if day in keys:
+            merged = combine(both.repartitionByRange(*dict.fromkeys([day, *keys])))
+        else:
+            merged = combine(both).hint("rebalance", day)
+        with bounded_tasks(self.spark, rows.count()):
+            return self.stage(found.others.unionByName(merged), found.files, rebalance=False)
 
     def stage(self, rows: DataFrame, replace: Dates | Files = (), *, rebalance: bool = True) -> Change:
         """Write rows to a hidden folder; once committed, they take the place of the ``replace`` dates or files.

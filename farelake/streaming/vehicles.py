@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.dates import distinct_dates
 from farelake.events import select_travels
 from farelake.gold.travels import keyed_travels
 from farelake.operators.spells import merge_pieces, spell_pieces
+from farelake.session import bounded_tasks, checkpointed
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import (
     HOURLY_COLUMNS,
@@ -24,6 +26,8 @@ from farelake.streaming.runner import start_stream
 # A vehicle on which nobody boards for longer than this is taken to be out of service.
 SERVICE_GAP = timedelta(minutes=90)
 
+_CARD_IN_GROUP = list(dict.fromkeys(["fecha_viaje", "hora_viaje", *HOURLY_KEY, "card"]))
+
 
 def start_hourly_travels(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add each batch of events to ``live.hourly_travels``.
@@ -38,10 +42,16 @@ def start_hourly_travels(lake: Lake, events: DataFrame, every: str | None = None
         return rows.groupBy(*HOURLY_KEY).agg(*totals)
 
     def add(batch: DataFrame, key: str) -> None:
-        unseen = seen.stage(seen.unseen(batch.where("card IS NOT NULL").drop("amount"), ["card", "hora_viaje"]))
-        new_cards = seen.read_staged(unseen).selectExpr(*HOURLY_KEY, "NULL", "1", "0")
-        added = batch.selectExpr(*HOURLY_KEY, "amount", "0", "1").union(new_cards).toDF(*HOURLY_COLUMNS)
-        hourly.commits.commit([hourly.stage_merge(add_up(added), HOURLY_KEY, add_up), unseen], key)
+        known = seen.find_alike(batch, _CARD_IN_GROUP, distinct_dates(batch, "fecha_viaje")).matching
+        both = known.withColumn("is_known", F.lit(True)).unionByName(batch, allowMissingColumns=True)
+        # In ranges of dates, the tasks' rows can go to the table without another shuffle.
+        cards = both.repartitionByRange(*_CARD_IN_GROUP).groupBy(*_CARD_IN_GROUP)
+        totals = ["sum(amount) amount", "count_if(is_known IS NULL) travels", "count(is_known) = 0 is_new"]
+        with bounded_tasks(lake.spark, batch.count()):
+            cards, counts = checkpointed(cards.agg(*map(F.expr, totals))), "is_new AND card IS NOT NULL"
+            unseen = seen.stage(cards.where(counts), rebalance=False)
+            added = cards.selectExpr(*HOURLY_KEY, "amount", f"int({counts})", "travels").toDF(*HOURLY_COLUMNS)
+            hourly.commits.commit([hourly.stage_merge(added, HOURLY_KEY, add_up), unseen], key)
 
     return start_stream(keyed_travels(events), hourly, add, every)
 

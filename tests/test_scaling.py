@@ -32,6 +32,8 @@ from farelake.silver.load import import_events
 from farelake.silver.queries import silver_upsert
 from farelake.sources.landing import LandingFolder
 from farelake.sources.layouts import ARRAY_COLUMNS, BRONZE_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS, Layout
+from farelake.streaming.runner import read_event_stream
+from farelake.streaming.vehicles import start_hourly_travels
 from tests.plans import plan_of, shuffled_columns
 from tests.rows import arrow_table, as_raw, bronze_of, events_of, frame, jan, land, random_events, raw, state, state_of
 
@@ -264,3 +266,15 @@ def test_reconciling_cuts_silver_down_before_it_shuffles_whole_rows(spark, write
     reconcile_with_silver(bronze_of(spark, [raw()]), events_of(spark, random_events(1, 20)))
     plan = next(write.plan for write in writes if "producto" in "".join(shuffled_columns(write.plan)))
     assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
+
+
+def stream_shuffles(spark, lake, folder, writes, start_job) -> list[str]:
+    """The columns of the shuffles that a streaming job makes for its first batch."""
+    pq.write_table(arrow_table(EVENT_COLUMNS, random_events(1, 20)), folder / "events.parquet")
+    start_job(lake, read_event_stream(spark, str(folder), 1)).awaitTermination()
+    return [columns for write in writes for columns in shuffled_columns(write.plan)]
+
+
+def test_hourly_stream_shuffles_its_groups_once_for_each_table(spark, lake, tmp_path, writes):
+    shuffles = stream_shuffles(spark, lake, tmp_path, writes, start_hourly_travels)
+    assert sum("latitude" in columns for columns in shuffles) == 2
