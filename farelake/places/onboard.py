@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.geo import distance_km
-from farelake.operators.joins import look_up
+from farelake.operators.joins import broadcast_if_few, look_up
 from farelake.operators.neighbours import consecutive_pairs
+from farelake.places.route_shapes import BROADCAST_PLACES
 from farelake.places.runs import RUN, VISIT, assign_runs, place_strays, place_taps
-from farelake.session import checkpointed
+from farelake.session import bounded_tasks, checkpointed, spread
 
 # How far riders are taken to walk from where they get off to where they next board.
 MAX_WALK_KM = 1.0
@@ -30,8 +31,12 @@ def estimate_load(events: DataFrame, capacity: int = 40) -> DataFrame:
     nearest stop in time if it lacks a route or a usable fix. Failing that, it is among the ``unplaced_riders``
     of a row without a run, one per vehicle, route and day.
     """
-    stops, taps = place_taps(events)
-    ends = checkpointed(stops.groupBy("id_ruta").agg(F.max("position").alias("last_position")))
+    with bounded_tasks(events.sparkSession, events.count()):
+        return _load_by_stretch(*place_taps(events), capacity)
+
+
+def _load_by_stretch(stops: DataFrame, taps: DataFrame, capacity: int) -> DataFrame:
+    ends = broadcast_if_few(stops.groupBy("id_ruta").agg(F.max("position").alias("last_position")), BROADCAST_PLACES)
     taps = look_up(place_strays(taps), ends, ["id_ruta"], "left")
     is_placed = F.expr("position IS NOT NULL AND last_position > 0")
 
@@ -83,7 +88,8 @@ def chain_exits(taps: DataFrame, stops: DataFrame) -> DataFrame:
         .select(*onward, F.array_min(walks).alias("nearest"))
         .where(F.col("nearest.km") <= MAX_WALK_KM)
     )
-    return look_up(chained, exits, onward).groupBy(*VISIT, "nearest.exit").agg(F.count("*").alias("riders"))
+    leaving = look_up(chained, broadcast_if_few(exits, BROADCAST_PLACES), onward).select(*VISIT, "nearest.exit")
+    return leaving.repartition(*VISIT).groupBy(*VISIT, "exit").agg(F.count("*").alias("riders"))
 
 
 def _rides(visits: DataFrame, exits: DataFrame) -> DataFrame:
@@ -104,13 +110,14 @@ def _with_usual_exits(rides: DataFrame, ends: DataFrame) -> DataFrame:
     origin = ["id_ruta", "direction", "position"]
     usual = rides.groupBy(*origin).agg(F.percentile("exit", 0.5, F.col("riders")).cast("int").alias("usual_exit"))
     halfway = F.expr("int(IF(direction = 0, position + last_position + 1, position) div 2)")
-    filled = look_up(rides, usual.join(ends, "id_ruta"), origin)
+    filled = look_up(rides, broadcast_if_few(usual.join(ends, "id_ruta"), BROADCAST_PLACES), origin)
     return filled.withColumn("exit", F.coalesce("exit", "usual_exit", halfway))
 
 
 def _accumulate(rides: DataFrame) -> DataFrame:
     changes = (
-        rides.selectExpr(*RUN, "stack(2, position + 1, riders, exit + 1, -riders) AS (from_stop, change)")
+        spread(rides, *RUN)
+        .selectExpr(*RUN, "stack(2, position + 1, riders, exit + 1, -riders) AS (from_stop, change)")
         .groupBy(*RUN, "from_stop")
         .agg(F.sum("change").alias("change"), F.sum(F.greatest("change", F.lit(0))).alias("boarded"))
     )

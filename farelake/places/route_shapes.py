@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelake.events import select_travels
 from farelake.functions.geo import distance_km, has_position, map_cell, pack_cell, unpack_cell
 from farelake.functions.times import seconds_between
-from farelake.operators.joins import look_up
+from farelake.operators.joins import broadcast_if_few, look_up
 from farelake.operators.neighbours import consecutive_pairs
 from farelake.operators.skew import hot_keys
 from farelake.places.stop_order import best_order
@@ -30,6 +30,9 @@ MAX_HOP_TIME = timedelta(minutes=30)
 # The scatter of stray fixes is measured in squares of this many cells a side.
 _SQUARE_CELLS = 32
 
+# Tables about stops grow with the network, not with its travels, and are broadcast up to this many rows.
+BROADCAST_PLACES = 1_000_000
+
 
 def distinct_boardings(events: DataFrame) -> DataFrame:
     """Every travel once. It has a map ``cell`` if its route, vehicle, time and position are all known."""
@@ -95,7 +98,7 @@ def at_stops(boardings: DataFrame, stops: DataFrame, label: str) -> DataFrame:
         .groupBy("id_ruta", "cell")
         .agg(F.max(F.struct("fixes", label))[label].alias(label))
     )
-    return look_up(boardings, catchment, ["id_ruta", "cell"], "left")
+    return look_up(boardings, broadcast_if_few(catchment, BROADCAST_PLACES), ["id_ruta", "cell"], "left")
 
 
 def count_hops(boardings: DataFrame, stops: DataFrame) -> DataFrame:

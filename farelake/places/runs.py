@@ -28,7 +28,8 @@ def place_taps(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 def place_strays(taps: DataFrame) -> DataFrame:
     """Move each tap without a position to its vehicle's nearest visit in time, if one is a hop's time away at most."""
     visit = F.struct("time", "id_ruta", "position")
-    timeline = taps.dropna(subset=["id_transporte", "time"]).groupBy(*VISIT, "day").agg(F.min("time").alias("time"))
+    by_day = taps.dropna(subset=["id_transporte", "time"]).repartition("id_transporte", "day")
+    timeline = by_day.groupBy(*VISIT, "day").agg(F.min("time").alias("time"))
     latest = F.last(F.when(F.col("position").isNotNull(), visit), ignorenulls=True)
     service_day = Window.partitionBy("id_transporte", "day")
     around = F.array(*(latest.over(service_day.orderBy(order)) for order in (visit.asc(), visit.desc())))
@@ -54,7 +55,8 @@ def assign_runs(taps: DataFrame, known_direction: Column | None = None) -> DataF
     by way of the terminus. Where ``known_direction`` is not null for a tap, that decides instead.
     """
     known = F.min(F.lit(known_direction).cast("int")).alias("known")
-    visits = taps.groupBy(*VISIT, "day").agg(F.min("time").alias("time"), F.count("*").alias("boarded"), known)
+    by_day = taps.repartition("id_transporte", "id_ruta", "day")
+    visits = by_day.groupBy(*VISIT, "day").agg(F.min("time").alias("time"), F.count("*").alias("boarded"), known)
     service_day = Window.partitionBy("id_transporte", "id_ruta", "day")
     forwards = service_day.orderBy("time", "position")
     step = F.col("position") - F.lag("position").over(forwards)

@@ -25,6 +25,7 @@ from farelake.operators.neighbours import consecutive_pairs
 from farelake.operators.pagerank import transition_shares
 from farelake.places.flows import balance_moves
 from farelake.places.queries import route_headways
+from farelake.places.runs import assign_runs
 from farelake.plans.nightly import run_active_users
 from farelake.plans.queries import lake_end_to_end
 from farelake.session import checkpointed
@@ -278,3 +279,10 @@ def stream_shuffles(spark, lake, folder, writes, start_job) -> list[str]:
 def test_hourly_stream_shuffles_its_groups_once_for_each_table(spark, lake, tmp_path, writes):
     shuffles = stream_shuffles(spark, lake, tmp_path, writes, start_hourly_travels)
     assert sum("latitude" in columns for columns in shuffles) == 2
+
+
+def test_taps_become_visits_and_runs_with_one_shuffle(spark):
+    names = ["id_transporte", "minute", "id_ruta", "position", "day"]
+    values = (f"id % {place + 2} AS {name}" for place, name in enumerate(names))
+    taps = spark.range(9).selectExpr(*values, "CAST(timestamp_seconds(id) AS timestamp_ntz) AS time")
+    assert shuffles_of(assign_runs(taps)) == 1
