@@ -12,6 +12,7 @@ from farelake.events import EVENT_COLUMNS, REFUND, TOP_UP, TRANSFER_TIME, TRAVEL
 from farelake.functions.aggregates import most_frequent
 from farelake.network.fares import MAX_FARE
 from farelake.operators.spells import merge_pieces, spell_pieces
+from farelake.session import bounded_tasks, checkpointed
 
 
 def median_travel_hours(events: DataFrame, period: DateRange) -> DataFrame:
@@ -119,6 +120,8 @@ def chain_journeys(events: DataFrame, gap: timedelta = TRANSFER_TIME) -> DataFra
     travels = select_travels(events, "serialtarjeta", "fechahoraevento")
     pieces = spell_pieces(travels, ["serialtarjeta", "idrutaestacion"], gap)
     journeys = merge_pieces(pieces, ["serialtarjeta"], gap, F.count_distinct("idrutaestacion").alias("routes"))
+    with bounded_tasks(events.sparkSession, events.count()):
+        journeys = checkpointed(journeys)
     return journeys.selectExpr(
         "serialtarjeta AS user_id",
         "spell_no AS journey_no",

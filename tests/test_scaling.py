@@ -28,6 +28,7 @@ from farelake.places.queries import route_headways
 from farelake.places.runs import assign_runs
 from farelake.plans.nightly import run_active_users
 from farelake.plans.queries import lake_end_to_end
+from farelake.riders.queries import card_journeys
 from farelake.session import checkpointed
 from farelake.silver.load import import_events
 from farelake.silver.queries import silver_upsert
@@ -251,6 +252,7 @@ def tasks_of(spark, tmp_path, monkeypatch, writes):
         (lake_end_to_end, "gold"),
         (card_queries.cumulated_backfill, "cumulated_activity"),
         (route_headways, "checkpoint"),
+        (card_journeys, "checkpoint"),
     ],
 )
 def test_more_events_get_more_tasks_and_not_larger_ones(spark, tasks_of, query, folder):
