@@ -32,6 +32,7 @@ from farelake.riders.queries import card_journeys
 from farelake.session import checkpointed
 from farelake.silver.load import import_events
 from farelake.silver.queries import silver_upsert
+from farelake.silver.upsert import upsert_events
 from farelake.sources.landing import LandingFolder
 from farelake.sources.layouts import ARRAY_COLUMNS, BRONZE_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS, Layout
 from farelake.streaming.runner import read_event_stream
@@ -288,3 +289,10 @@ def test_taps_become_visits_and_runs_with_one_shuffle(spark):
     values = (f"id % {place + 2} AS {name}" for place, name in enumerate(names))
     taps = spark.range(9).selectExpr(*values, "CAST(timestamp_seconds(id) AS timestamp_ntz) AS time")
     assert shuffles_of(assign_runs(taps)) == 1
+
+
+def test_merge_shuffles_the_delivered_events_but_not_those_that_stay(spark, lake, writes):
+    import_events(lake, events_of(spark, random_events(1, 20, card=["A", "B"])))
+    upsert_events(lake, bronze_of(spark, [raw()]))
+    plan = [write.plan for write in writes if "silver/events/" in write.path][-1]
+    assert len(shuffled_columns(plan)) == 1 and plan.index("Union") < plan.index("- Exchange")
