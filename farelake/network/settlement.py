@@ -12,7 +12,7 @@ from farelake.events import TRANSFER_TIME
 from farelake.functions.aggregates import sums_of
 from farelake.network.fares import MAX_FARE, SET_ASIDE, screen_travels
 from farelake.operators.spells import number_spells, spell_pieces
-from farelake.session import checkpointed
+from farelake.session import bounded_tasks, checkpointed
 
 _FIGURES = ["journeys", "shared_journeys", "overlong_journeys", "unlinked_travels", "boardings", "collected", "earned"]
 
@@ -38,7 +38,11 @@ def settle_entities(
     """
     month = F.when(period.covers("fecha_evento"), F.trunc("fecha_evento", "month")).alias("month_start")
     travels = screen_travels(events, period, max_fare).select(month, *_LINK, "montoevento", "is_sound", *SET_ASIDE)
-    travels = checkpointed(travels)
+    with bounded_tasks(events.sparkSession, events.count()):
+        return checkpointed(_settle(checkpointed(travels), gap, max_boardings))
+
+
+def _settle(travels: DataFrame, gap: timedelta, max_boardings: int) -> DataFrame:
     is_linked = F.expr(" AND ".join(["is_sound", *(f"{name} IS NOT NULL" for name in _LINK)]))
 
     journeys = share_journeys(travels.where(is_linked), gap, max_boardings).withColumns(

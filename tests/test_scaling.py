@@ -20,6 +20,7 @@ from farelake.gold.cumulated import backfill_cumulated
 from farelake.gold.daily import daily_activity
 from farelake.gold.restate import repair_late_travels
 from farelake.gold.travels import load_travels
+from farelake.network.queries import entity_settlement
 from farelake.operators.joins import look_up
 from farelake.operators.neighbours import consecutive_pairs
 from farelake.operators.pagerank import transition_shares
@@ -254,6 +255,7 @@ def tasks_of(spark, tmp_path, monkeypatch, writes):
         (card_queries.cumulated_backfill, "cumulated_activity"),
         (route_headways, "checkpoint"),
         (card_journeys, "checkpoint"),
+        (entity_settlement, "checkpoint"),
     ],
 )
 def test_more_events_get_more_tasks_and_not_larger_ones(spark, tasks_of, query, folder):
