@@ -7,25 +7,27 @@ from pyspark.sql import functions as F
 
 from farelake.dates import ONE_DAY, DateRange
 from farelake.events import EVENT_COLUMNS, EVENT_KEY, TRAVEL
-from farelake.operators.joins import look_up
+from farelake.operators.joins import key_hashes, look_up, narrow_down
 from farelake.operators.neighbours import consecutive_pairs
-from farelake.session import checkpointed
+from farelake.session import bounded_tasks, checkpointed
 
 
 def find_key_conflicts(events: DataFrame) -> DataFrame:
     """Pairs of card and counter that have several rows; ``versions`` is 1 if those are plain repeats.
 
-    The keys alone are counted first. If few repeat, Spark filters by them before it compares whole rows.
+    Hashes of the keys are counted first, and whole rows are compared only where those repeat.
     """
     keyed = events.dropna(subset=EVENT_KEY)
-    repeated = checkpointed(keyed.groupBy(*EVENT_KEY).count().where("count > 1").select(*EVENT_KEY))
-    versions = look_up(keyed.groupBy(*EVENT_COLUMNS).count(), repeated, EVENT_KEY, "left_semi")
-    return versions.groupBy(*EVENT_KEY).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("versions"),
-        F.min("montoevento").alias("min_amount"),
-        F.max("montoevento").alias("max_amount"),
-    )
+    with bounded_tasks(events.sparkSession, events.count()):
+        repeated = key_hashes(keyed, EVENT_KEY).groupBy("key_hash").count().where("count > 1")
+        versions = narrow_down(keyed, repeated, EVENT_KEY).groupBy(*EVENT_COLUMNS).count()
+        keys = versions.groupBy(*EVENT_KEY).agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("versions"),
+            F.min("montoevento").alias("min_amount"),
+            F.max("montoevento").alias("max_amount"),
+        )
+        return checkpointed(keys.where("row_count > 1"))
 
 
 def find_calendar_gaps(events: DataFrame, period: DateRange) -> DataFrame:

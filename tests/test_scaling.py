@@ -32,7 +32,7 @@ from farelake.plans.queries import lake_end_to_end
 from farelake.riders.queries import card_journeys
 from farelake.session import checkpointed
 from farelake.silver.load import import_events
-from farelake.silver.queries import silver_upsert
+from farelake.silver.queries import silver_key_conflicts, silver_upsert
 from farelake.silver.upsert import upsert_events
 from farelake.sources.landing import LandingFolder
 from farelake.sources.layouts import ARRAY_COLUMNS, BRONZE_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS, Layout
@@ -256,6 +256,7 @@ def tasks_of(spark, tmp_path, monkeypatch, writes):
         (route_headways, "checkpoint"),
         (card_journeys, "checkpoint"),
         (entity_settlement, "checkpoint"),
+        (silver_key_conflicts, "checkpoint"),
     ],
 )
 def test_more_events_get_more_tasks_and_not_larger_ones(spark, tasks_of, query, folder):
