@@ -45,7 +45,12 @@ def narrow_down(rows: DataFrame, hashes: DataFrame, on: Sequence[str]) -> DataFr
     return rows.join(wanted, F.xxhash64(*on) == F.col("key_hash"), "left_semi")
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that are not in ``seen``: ``rows.subtract(seen)`` with one shuffle, not two."""
+def unseen_rows(rows: DataFrame, seen: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """The distinct ``rows`` that are not in ``seen``: ``rows.subtract(seen)`` with one shuffle, not two.
+
+    With an ``order`` of columns, that shuffle leaves each task a range of them.
+    """
     both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    if order:
+        both = both.repartitionByRange(*dict.fromkeys([*order, *rows.columns]))
     return both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")

@@ -149,9 +149,12 @@ class Table:
         return Found(files, *(rows.where(side).select(*self.layout.columns) for side in (is_hit, ~is_hit)))
 
     def unseen(self, rows: DataFrame, telling: Sequence[str]) -> DataFrame:
-        """The distinct ``rows`` that the table lacks. Its own are narrowed down by the ``telling`` columns first."""
-        keys = checkpointed(rows.select(self.layout.date_column, *telling).distinct())
-        return unseen_rows(rows, self.find(keys, distinct_dates(keys, self.layout.date_column)).matching)
+        """The distinct ``rows`` that the table lacks, in ranges of dates, so that they need no rebalancing.
+
+        The table's own rows are narrowed down by the ``telling`` columns first.
+        """
+        day = self.layout.date_column
+        return unseen_rows(rows, self.find_alike(rows, [day, *telling], distinct_dates(rows, day)).matching, [day])
 
     def stage_merge(self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> Change:
         """Stage an upsert: ``combine`` turns the rows, and the stored ones with the same keys, into what is kept.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.events import EVENT_COLUMNS, SOURCE_PATH
+from farelake.session import bounded_tasks
 from farelake.silver.ledger import STREAMED, is_delivery
 from farelake.silver.load import store_files
 from farelake.sources.lake import Lake
@@ -33,6 +34,7 @@ def start_event_dedupe(lake: Lake, events: DataFrame, every: str | None = None)
     table = lake.table(LIVE_EVENTS)
 
     def append_unseen(batch: DataFrame, key: str) -> None:
-        table.write(table.unseen(batch, ["serialtarjeta", "fechahoraevento"]), key=key)
+        with bounded_tasks(batch.sparkSession, batch.count()):
+            table.write(table.unseen(batch, ["serialtarjeta", "fechahoraevento"]), rebalance=False, key=key)
 
     return start_stream(events.select(*EVENT_COLUMNS), table, append_unseen, every)

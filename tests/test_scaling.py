@@ -36,6 +36,7 @@ from farelake.silver.queries import silver_key_conflicts, silver_upsert
 from farelake.silver.upsert import upsert_events
 from farelake.sources.landing import LandingFolder
 from farelake.sources.layouts import ARRAY_COLUMNS, BRONZE_COLUMNS, CUMULATED_ACTIVITY, SILVER_EVENTS, Layout
+from farelake.streaming.ingest import start_event_dedupe
 from farelake.streaming.runner import read_event_stream
 from farelake.streaming.vehicles import start_hourly_travels
 from tests.plans import plan_of, shuffled_columns
@@ -299,3 +300,7 @@ def test_merge_shuffles_the_delivered_events_but_not_those_that_stay(spark, lake
     upsert_events(lake, bronze_of(spark, [raw()]))
     plan = [write.plan for write in writes if "silver/events/" in write.path][-1]
     assert len(shuffled_columns(plan)) == 1 and plan.index("Union") < plan.index("- Exchange")
+
+
+def test_dedupe_stream_shuffles_its_events_once(spark, lake, tmp_path, writes):
+    assert len(stream_shuffles(spark, lake, tmp_path, writes, start_event_dedupe)) == 1
